@@ -52,6 +52,14 @@ def report_totals() -> list[Column]:
     ]
 
 
+def distinct_accounts() -> list[Column]:
+    """The report's aggregates that cannot be added up."""
+    return [
+        F.count_distinct("nameOrig").alias("unique_originators"),
+        F.count_distinct("nameDest").alias("unique_recipients"),
+    ]
+
+
 def combined_totals() -> list[Column]:
     """The aggregates that add up rows of :func:`report_totals`."""
     counts = [F.sum(count).alias(count) for count in REPORT_COUNTS]
@@ -76,14 +84,8 @@ def as_report(totals: DataFrame, date_column: str = "transaction_date") -> DataF
 
 def daily_report(silver: DataFrame) -> DataFrame:
     """Counts, volumes, exact distinct accounts and fraud rates per date and type."""
-    totals = typed(silver).groupBy(*REPORT_KEYS)
-    return as_report(
-        totals.agg(
-            *report_totals(),
-            F.count_distinct("nameOrig").alias("unique_originators"),
-            F.count_distinct("nameDest").alias("unique_recipients"),
-        )
-    )
+    groups = typed(silver).groupBy(*REPORT_KEYS)
+    return as_report(groups.agg(*report_totals(), *distinct_accounts()))
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
 """What the ingestion queries return, in SQL."""
 
-from tallyguard.plans.shared_sql import LANDED_ROWS, SPLIT_LINES, double, integer, total
+from tallyguard.plans.shared_sql import (
+    IN_CALENDAR,
+    LANDED_ROWS,
+    SPLIT_LINES,
+    double,
+    integer,
+    total,
+)
 
 LOADED_BRONZE = f"SELECT * FROM {LANDED_ROWS}"
 
@@ -45,3 +52,9 @@ SELECT file_name, line_no, line_text,
          WHEN len(f) > 11 THEN 'too_many_fields'
          WHEN {_UNPARSABLE} THEN 'bad_value' END AS reason
 FROM {SPLIT_LINES} WHERE reason IS NOT NULL"""
+
+# How an export's rows fall into files is up to Spark, so only its totals can be stated.
+EXPORTED_DAYS = f"""
+SELECT CASE WHEN {IN_CALENDAR} THEN ceil(step / 24) ELSE 0 END::INTEGER AS day_no,
+    count(*) AS row_count, {total()} AS total_amount
+FROM transactions_raw GROUP BY day_no"""

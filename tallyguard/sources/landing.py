@@ -23,7 +23,8 @@ ARRIVAL_FOLDER = "landed"
 
 def arrival_label(landed_at: str, part: str, file_name: str) -> Column:
     """The part of an arrival folder's name that follows the equals sign."""
-    return F.concat_ws("~", to_micros(landed_at), part, F.url_encode(file_name))
+    encoded_name = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.concat_ws("~", to_micros(landed_at), part, encoded_name)
 
 
 def arrival_order(folder_name: str) -> tuple[int, str, int]:

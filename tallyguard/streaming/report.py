@@ -15,7 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
 from tallyguard.operators.joins import join_summary, likely_matches
-from tallyguard.operators.reports import as_report, combined_totals, report_totals
+from tallyguard.operators.reports import (
+    as_report,
+    combined_totals,
+    distinct_accounts,
+    report_totals,
+)
 from tallyguard.operators.velocity import typed
 from tallyguard.sources.catalog import DAILY_REPORT
 from tallyguard.sources.lake import Lake
@@ -58,4 +63,7 @@ def start_report(lake: Lake, silver: DataFrame, report: TableSpec = DAILY_REPORT
         batch.lake.table(report).replace_partitions(as_report(sums, day))
 
     needed = typed(silver).select(*groups, *ACCOUNT_COLUMNS, "amount", "isFraud", "is_high_value")
+    no_rows = lake.spark.range(0).to(needed.schema.toNullable()).groupBy(groups)
+    blank = no_rows.agg(*report_totals(), *distinct_accounts())
+    lake.table(report).create(as_report(blank, day).schema)
     return for_each_batch(lake, needed, report.name, update)
