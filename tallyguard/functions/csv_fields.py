@@ -19,15 +19,19 @@ from pyspark.sql.types import (
 
 from tallyguard.functions.columns import ColumnOrName, as_column
 
-# A quote inside a quoted field is doubled, and white space belongs to the value.
+# A quote inside a quoted field is doubled, and white space belongs to the value. A junk line with
+# more fields than maxColumns would end the job, so that limit is far above Spark's own.
 CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxColumns": "200000",
 }
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_WHOLE_NUMBER = "[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Unquoted text that is certain to be a value of the type.
+_PLAIN_VALUES = {"int": "[+-]?[0-9]{1,9}", "double": _NUMBER, "string": '[^,"]++'}
 
 
 def as_text(schema: StructType) -> StructType:
@@ -39,9 +43,9 @@ def parse_field(text: ColumnOrName, data_type: DataType) -> Column:
     """The text as a value of the type, or null if it is not one."""
     text = as_column(text)
     if isinstance(data_type, IntegralType):
-        text = F.when(text.rlike(_WHOLE_NUMBER), text)
+        text = F.when(_is_all(text, _WHOLE_NUMBER), text)
     elif isinstance(data_type, FractionalType):
-        text = F.when(text.rlike(_NUMBER), text)
+        text = F.when(_is_all(text, _NUMBER), text)
     return text.try_cast(data_type)
 
 
@@ -54,3 +58,13 @@ def field_count(line: ColumnOrName) -> Column:
 def is_blank(line: ColumnOrName) -> Column:
     """Whether a line is empty or only spaces."""
     return F.trim(line) == ""
+
+
+def is_plainly_sound(line: ColumnOrName, schema: StructType) -> Column:
+    """Whether a line fits the schema at a glance. Other lines have to be parsed to tell."""
+    values = (_PLAIN_VALUES.get(column.dataType.simpleString(), "") for column in schema)
+    return _is_all(as_column(line), ",".join(f"(?:{value})?" for value in values))
+
+
+def _is_all(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

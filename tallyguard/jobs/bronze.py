@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyguard.functions.money import money_sum
-from tallyguard.operators.line_checks import check_lines
+from tallyguard.operators.line_checks import corrupt_lines, sound_records
+from tallyguard.operators.profiling import infer_types
+from tallyguard.session import side_by_side
 from tallyguard.sources.archive import data_lines
 from tallyguard.sources.catalog import BRONZE, BRONZE_BY_DELIVERY, CORRUPT_LINES
 from tallyguard.sources.lake import Lake
-from tallyguard.sources.landing import read_landing
+from tallyguard.sources.landing import read_landing, read_untyped
 from tallyguard.sources.schema import load_schema
 from tallyguard.sources.tables import LOAD_ID
 
@@ -54,13 +57,22 @@ def append_evolving(lake: Lake, delivery: DataFrame) -> int:
     return bronze.append(delivery.to(bronze.read().schema))
 
 
-def load_checked_lines(lake: Lake, lines: DataFrame) -> tuple[int, int]:
+def load_checked_lines(lake: Lake, lines: DataFrame) -> list[int]:
     """Type the sound lines into bronze and set the corrupt ones aside; return both counts."""
-    checked = check_lines(data_lines(lines), load_schema(lake.settings.schema_file))
-    sound = checked.where("reason IS NULL").selectExpr(
-        "record.*", "landed_at AS ingestion_timestamp", "file_name AS source_file"
+    body, schema = data_lines(lines), load_schema(lake.settings.schema_file)
+    return side_by_side(
+        lake.spark,
+        lambda: lake.table(BRONZE).overwrite(sound_records(body, schema)),
+        lambda: lake.table(CORRUPT_LINES).overwrite(corrupt_lines(body, schema)),
     )
-    corrupt = checked.where("reason IS NOT NULL").select(
-        "file_name", "line_no", "line_text", "reason"
+
+
+def infer_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema that fits every value of unfamiliar CSV files, ready for ``read_landing``."""
+    columns = infer_types(*read_untyped(spark, folder)).collect()
+    return StructType(
+        [
+            StructField(name or f"field_{number}", DataType.fromDDL(inferred_type))
+            for number, name, inferred_type, *_ in sorted(columns)
+        ]
     )
-    return lake.table(BRONZE).overwrite(sound), lake.table(CORRUPT_LINES).overwrite(corrupt)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyguard.functions.money import money_sum
 from tallyguard.jobs.bronze import load_landing, take_deliveries
 from tallyguard.jobs.gold import build_report, build_summary, build_velocity
-from tallyguard.jobs.silver import refresh_silver
+from tallyguard.jobs.silver import publish_validated, refresh_silver
+from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import BRONZE, DAILY_REPORT, DAILY_SUMMARY, SILVER
 from tallyguard.sources.lake import Lake
 
@@ -43,11 +44,15 @@ def refresh_layers(
     if "silver" in layers:
         bronze = lake.table(BRONZE)
         bronze.refresh()
-        written["silver"] = refresh_silver(lake, bronze.name)
+        if lake.settings.validate_silver:
+            written["silver"] = publish_validated(lake, bronze.read()).row_count
+        else:
+            written["silver"] = refresh_silver(lake, bronze.name)
     if "gold" in layers:
-        silver = lake.table(SILVER).read()
-        for name in lake.settings.gold_tables:
-            written[f"gold.{name}"] = _GOLD_BUILDERS[name](lake, silver)
+        silver, names = lake.table(SILVER).read(), lake.settings.gold_tables
+        builds = [partial(_GOLD_BUILDERS[name], lake, silver) for name in names]
+        for name, row_count in zip(names, side_by_side(lake.spark, *builds)):
+            written[f"gold.{name}"] = row_count
     return written
 
 

@@ -30,7 +30,8 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     if table.exists():
         Rewrites(table).finish_interrupted()
         stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)
-        rows = join_summary(rows, stored.select(*BUSINESS_KEY).distinct(), BUSINESS_KEY, "left_anti")
+        known_keys = stored.select(*BUSINESS_KEY).distinct()
+        rows = join_summary(rows, known_keys, BUSINESS_KEY, "left_anti")
     return table.replace_partitions(_placed(rows, load_id))
 
 

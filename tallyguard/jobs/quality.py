@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from tallyguard.operators import quality
 from tallyguard.operators.joins import join_summary
 from tallyguard.operators.rules import Rule
+from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import ACCEPTED, LOAD_VERDICTS, QUARANTINE, RULE_OUTCOMES
 from tallyguard.sources.lake import Lake
 
 
-def split_by_drop_rules(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, int]:
+def split_by_drop_rules(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> list[int]:
     """Store every row either as accepted or in quarantine, and return both counts."""
-    return (
-        lake.table(ACCEPTED).overwrite(quality.survivors(rows, rules)),
-        lake.table(QUARANTINE).overwrite(quality.dropped_rows(rows, rules)),
+    return side_by_side(
+        lake.spark,
+        lambda: lake.table(ACCEPTED).overwrite(quality.survivors(rows, rules)),
+        lambda: lake.table(QUARANTINE).overwrite(quality.dropped_rows(rows, rules)),
     )
 
 
@@ -35,7 +37,7 @@ def load_whole_files(lake: Lake, delivery: DataFrame, rules: Sequence[Rule]) ->
 
 
 def run_rule_sets(lake: Lake, rows: DataFrame, rule_sets: quality.RuleSets) -> int:
-    """Store the outcome of every rule. A condition that cannot be evaluated is named in the error."""
+    """Store every rule's outcome. A condition that cannot be evaluated is named in the error."""
     for rules in rule_sets.values():
         quality.require_well_formed(rows, rules.values())
     try:

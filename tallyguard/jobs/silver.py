@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row
 
 from tallyguard.operators.cleaning import stamp_processed, to_silver
@@ -11,14 +13,21 @@ from tallyguard.sources.catalog import SILVER
 from tallyguard.sources.lake import Lake
 
 
+class Published(NamedTuple):
+    """The rows that silver now holds, and the outcome of each rule."""
+
+    row_count: int
+    outcomes: list[Row]
+
+
 def refresh_silver(lake: Lake, bronze_name: str) -> int:
     """Replace silver with the clean, masked rows of the named table; return how many they are."""
     threshold = lake.settings.scoring.high_value_threshold
     return lake.table(SILVER).overwrite(to_silver(lake.spark.table(bronze_name), threshold))
 
 
-def publish_validated(lake: Lake, bronze: DataFrame) -> list[Row]:
-    """Replace silver under the declared rules, and return each rule's outcome.
+def publish_validated(lake: Lake, bronze: DataFrame) -> Published:
+    """Replace silver under the declared rules.
 
     The rules are checked before anything is written, so a failed rule leaves silver as it was.
     They see bronze before the gate, which would otherwise hide most of what they warn about.
@@ -26,5 +35,4 @@ def publish_validated(lake: Lake, bronze: DataFrame) -> list[Row]:
     rules = load_rules(lake.settings.rules_file)
     outcomes = check_rules(bronze, rules)
     silver = to_silver(survivors(bronze, rules), lake.settings.scoring.high_value_threshold)
-    lake.table(SILVER).overwrite(stamp_processed(silver))
-    return outcomes
+    return Published(lake.table(SILVER).overwrite(stamp_processed(silver)), outcomes)

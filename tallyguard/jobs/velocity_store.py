@@ -130,7 +130,8 @@ def repair_event_velocity(
             dates=F.collect_set(F.col(store.date_column).cast("string")),
         )
         dates = [date.fromisoformat(day) for day in late.measures["dates"]]
-        near = likely_matches(versions.read({store.date_column: dates}), late.rows, key, late.row_count)
+        same_days = versions.read({store.date_column: dates})
+        near = likely_matches(same_days, late.rows, key, late.row_count)
         summed = (
             late.rows.withColumn("is_late", F.lit(True))
             .unionByName(store.fullest(near), allowMissingColumns=True)
@@ -148,9 +149,9 @@ def repair_event_velocity(
 def score_changes(lake: Lake, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY) -> DataFrame:
     """The windows that a repair made or whose score it raised, with the score before and after."""
     versions, key = store.versions(lake), store.window_key
-    repaired = versions.read({LOAD_ID: [load_id]})
-    dates = [partition[store.date_column] for partition in versions.partitions({LOAD_ID: [load_id]})]
-    same_days = versions.read({store.date_column: list(map(date.fromisoformat, dates))})
+    repair = {LOAD_ID: [load_id]}
+    dates = [date.fromisoformat(part[store.date_column]) for part in versions.partitions(repair)]
+    repaired, same_days = versions.read(repair), versions.read({store.date_column: dates})
     others = likely_matches(same_days, repaired, key, repaired.count()).selectExpr(
         *key, "tx_count AS old_count", "fraud_score AS old_score"
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import hour_of_day
 from tallyguard.functions.columns import whole_quotient
-from tallyguard.operators.joins import join_summary
+from tallyguard.operators.joins import join_salted
 from tallyguard.sources.schema import TRANSACTION_TYPES
+from tallyguard.sources.scratch import Scratch
 
 # An account's habits start out as everyone's, with the weight of this many transactions.
 PRIOR_WEIGHT = 5.0
@@ -18,50 +19,53 @@ _TAIL_DEGREES = 4
 
 
 def anomaly_scores(rows: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Each clean row with its ``anomaly_score``, the score's four parts and its ``main_reason``.
+    """Each clean row with its ``anomaly_score``, the score's five parts and its ``main_reason``.
 
     Each part is a surprise in nats under the sender's habits: the size of the amount, the type,
-    the time of day, and how much of the balance is taken. The habits leave the row itself out, so
-    an outlier cannot make itself look normal, and lean on everyone's while an account is new.
+    the time of day, how much of the balance is taken, and whether the recipient's account is in
+    use. The habits leave the row itself out, so an outlier cannot make itself look normal, and
+    lean on everyone's while an account is new.
     """
     traits = _traits()
     described = rows.withColumns(
         {"_size": F.log("amount"), **{f"_{name}": value for name, (value, _) in traits.items()}}
     )
-    habits = [
-        F.count("*").alias("seen"),
-        F.sum("_size").alias("size_sum"),
-        F.sum(F.expr("_size * _size")).alias("size_squares"),
-        *[
-            F.expr(f"array({', '.join(f'count_if(_{name} = {n})' for n in range(classes))})").alias(
-                f"{name}_counts"
-            )
+    sums = {
+        "seen": F.count("*"),
+        "size_sum": F.sum("_size"),
+        "size_squares": F.sum(F.expr("_size * _size")),
+        **{
+            f"{name}_{number}": F.count_if(F.col(f"_{name}") == number)
             for name, (_, classes) in traits.items()
-        ],
-    ]
-    everyone = described.agg(*habits).first()
-    total = max(everyone.seen, 1)
+            for number in range(classes)
+        },
+    }
+    habits = Scratch(rows.sparkSession, "account_habits").save(
+        described.groupBy("nameOrig").agg(*[value.alias(name) for name, value in sums.items()]),
+        **{name: F.zeroifnull(F.sum(name)) for name in sums},
+    )
+    row_count = habits.measures["seen"]
+    usual = {name: value / max(row_count, 1) for name, value in habits.measures.items()}
     weight = F.col("seen") - 1 + prior_weight
 
     size = F.col("_size")
-    usual_size = (everyone.size_sum or 0.0) / total
-    usual_square = (everyone.size_squares or 0.0) / total
-    mean = (F.col("size_sum") - size + prior_weight * usual_size) / weight
-    square = (F.col("size_squares") - size * size + prior_weight * usual_square) / weight
+    mean = (F.col("size_sum") - size + prior_weight * usual["size_sum"]) / weight
+    square = (F.col("size_squares") - size * size + prior_weight * usual["size_squares"]) / weight
     surprises = {"amount": _heavy_tailed_surprise(size - mean, square - mean * mean)}
-    for name in traits:
-        own_class = F.col(f"_{name}")
-        usual = F.get(F.lit([count / total for count in everyone[f"{name}_counts"]]), own_class)
-        expected = F.get(f"{name}_counts", own_class) - 1 + prior_weight * usual
+    for name, (_, classes) in traits.items():
+        counts, own_class = [f"{name}_{number}" for number in range(classes)], F.col(f"_{name}")
+        usual_share = F.get(F.lit([usual[count] for count in counts]), own_class)
+        expected = F.get(F.array(*counts), own_class) - 1 + prior_weight * usual_share
         surprises[name] = F.log(weight / expected)
 
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     strongest = F.greatest(
         *[F.struct(part.alias("nats"), F.lit(name).alias("name")) for name, part in parts.items()]
     )
+    named = [nats.alias(f"{name}_surprise") for name, nats in surprises.items()]
     return (
-        join_summary(described, described.groupBy("nameOrig").agg(*habits), ["nameOrig"])
-        .select(*rows.columns, *[nats.alias(f"{name}_surprise") for name, nats in surprises.items()])
+        join_salted(described, habits.rows, "nameOrig", "seen", row_count)
+        .select(*rows.columns, *named)
         .withColumns({"anomaly_score": sum(parts.values()), "main_reason": strongest["name"]})
     )
 
@@ -76,10 +80,17 @@ def _traits() -> dict[str, tuple[Column, int]]:
                 WHEN amount = oldbalanceOrg THEN 1
                 ELSE 2 END"""
     )
+    recipient = F.expr(
+        """CASE WHEN type NOT IN ('TRANSFER', 'CASH_OUT') THEN 0
+                WHEN oldbalanceDest = 0 AND newbalanceDest = 0 THEN 1
+                WHEN oldbalanceDest = 0 THEN 2
+                ELSE 0 END"""
+    )
     return {
         "type": (kind.cast("int"), len(TRANSACTION_TYPES)),
         "time": (quarter_of_day.cast("int"), 5),
         "balance": (taken, 3),
+        "recipient": (recipient, 3),
     }
 
 

@@ -10,23 +10,25 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.sources.files import Files
+from tallyguard.sources.scratch import Scratch
 
 _REGULARIZATION = 1e-4
 
 # Thieves take odd sums, often all there is, at night, to accounts that are new or show no change.
+# Every feature has few possible values, so that transactions fall into few distinct examples.
 FEATURES = {
     "is_transfer": "type = 'TRANSFER'",
     "is_outflow": "type IN ('TRANSFER', 'CASH_OUT')",
-    "size": "ln(amount / 10000)",
-    "cash_out_size": "IF(type = 'CASH_OUT', ln(amount / 10000), 0)",
+    "size": "rint(4 * ln(amount / 10000)) / 4",
+    "cash_out_size": "IF(type = 'CASH_OUT', rint(4 * ln(amount / 10000)) / 4, 0)",
     "is_even_sum": "amount % 100 = 0",
     "at_night": "step > 0 AND (step - 1) % 24 < 6",
-    "share_of_balance": "IF(oldbalanceOrg > 0, least(amount / oldbalanceOrg, 1), 0)",
+    "share_taken": "IF(oldbalanceOrg > 0, rint(10 * least(amount / oldbalanceOrg, 1)) / 10, 0)",
     "takes_whole_balance": "amount = oldbalanceOrg",
     "empties_sender": "oldbalanceOrg > 0 AND newbalanceOrig = 0",
     "sender_untracked": "oldbalanceOrg = 0",
@@ -52,15 +54,21 @@ class FraudModel:
     def train(cls, history: DataFrame) -> FraudModel:
         """Fit the model to the rows labelled 0 or 1.
 
+        The history is read once, to count how often each distinct example occurs. The optimizer
+        then makes its many passes over those counts, whose number hardly grows with the history.
         One blank example of each class is added as a prior, so that a history without any fraud
         still gives a model with finite weights.
         """
-        examples = history.where("isFraud IN (0, 1)").select(
-            F.array(*map(_value, FEATURES.values())).alias("values"), F.col("isFraud").alias("label")
+        spark = history.sparkSession
+        values = [_value(feature).alias(name) for name, feature in FEATURES.items()]
+        counted = history.where("isFraud IN (0, 1)").groupBy(*values, "isFraud").count()
+        prior = spark.range(0, 2, 1, 1).select(*[F.lit(0.0) for _ in values], "id", F.lit(1))
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        learner = LogisticRegression(
+            labelCol="isFraud", weightCol="count", regParam=_REGULARIZATION, tol=1e-4
         )
-        prior = history.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(FEATURES)), "id")
-        vectors = examples.union(prior).select(array_to_vector(F.col("values")).alias("features"), "label")
-        fitted = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(vectors)
+        with Scratch(spark, "training_work") as scratch:
+            fitted = learner.fit(assembler.transform(scratch.save(counted.union(prior)).rows))
         return cls(FEATURES, dict(zip(FEATURES, map(float, fitted.coefficients))), fitted.intercept)
 
     @classmethod

@@ -9,7 +9,13 @@ from tallyguard.functions.clock import quarter_number, quarter_start
 from tallyguard.functions.columns import is_true
 from tallyguard.functions.money import from_cents
 from tallyguard.operators.joins import join_summary
-from tallyguard.operators.velocity import GOLD_KEYS, numbered_windows, quarters_per_window, typed
+from tallyguard.operators.velocity import (
+    GOLD_KEYS,
+    can_raise_suspicion,
+    numbered_windows,
+    quarters_per_window,
+    typed,
+)
 from tallyguard.settings import Scoring
 
 REVIEW_QUEUE_LENGTH = 20
@@ -77,7 +83,7 @@ def transactions_behind_alerts(rows: DataFrame, scoring: Scoring = Scoring()) ->
     rows, start = typed(rows), F.col("first_quarter")
     covered = F.sequence(start, start + (quarters_per_window(scoring) - 1))
     alerted_quarters = (
-        numbered_windows(rows, GOLD_KEYS, scoring)
+        numbered_windows(rows.where(can_raise_suspicion(scoring)), GOLD_KEYS, scoring)
         .where("is_suspicious")
         .withColumn("quarter", F.explode(covered))
         .groupBy(*GOLD_KEYS, "quarter")

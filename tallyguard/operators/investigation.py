@@ -11,7 +11,7 @@ from tallyguard.functions.columns import whole_quotient
 from tallyguard.functions.money import from_cents, to_cents
 from tallyguard.functions.scores import is_fraud
 from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
-from tallyguard.operators.joins import join_summary
+from tallyguard.operators.joins import join_summary, likely_matches
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 
 CASH_OUT_HOURS = 24
@@ -52,19 +52,21 @@ def account_profiles(silver: DataFrame) -> DataFrame:
 def answer_lookups(silver: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each request with a clear id and a range of dates, what the masked rows say of it.
 
-    Requests meet daily sums rather than rows, so one for the busiest account costs no more than
-    any other. A null bound is open.
+    Accounts that nobody asks about are left behind before the first shuffle. Requests then meet
+    daily sums rather than rows, so one for the busiest account costs no more than any other. A
+    null bound is open.
     """
+    requests = lookups.withColumn("masked_id", masked_id("account_id"))
+    mentions = on_both_sides(silver).withColumnRenamed("account", "masked_id")
     days = (
-        on_both_sides(silver)
-        .groupBy(F.col("account").alias("masked_id"), "transaction_date", "side")
+        likely_matches(mentions, requests, ["masked_id"], lookups.count())
+        .groupBy("masked_id", "transaction_date", "side")
         .agg(F.count("*").alias("tx_count"), F.sum(to_cents("amount")).alias("cents"))
     )
     in_range = F.expr(
         "transaction_date BETWEEN coalesce(from_date, transaction_date) "
         "AND coalesce(to_date, transaction_date)"
     )
-    requests = lookups.withColumn("masked_id", masked_id("account_id"))
     return (
         join_summary(requests, days, ["masked_id"], "left", also=in_range)
         .groupBy("lookup_id", "masked_id")

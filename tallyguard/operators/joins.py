@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A broadcast fingerprint is eight bytes, whatever the length of the key.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
+# A salted key holds about one part in this many of all rows, at most.
+SALT_PARTS = 20_000
 
 
 def join_summary(
@@ -32,6 +34,27 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, count: str, row_count: int
+) -> DataFrame:
+    """Join rows to their own summary, which has one row per key and the key's ``count`` of rows.
+
+    A key gets one salt for each part in ``SALT_PARTS`` that it holds of all ``row_count`` rows.
+    Fewer than ``SALT_PARTS`` keys can need more than one, which bounds the broadcast list of them
+    and the extra copies of the summary. A repeated task gives its rows the same salts again.
+    """
+    salts = F.col("_salts")
+    counted = summary.withColumn("_salts", F.ceil(F.col(count) / max(row_count / SALT_PARTS, 1)))
+    hot = F.broadcast(counted.where(salts > 1).select(key, salts))
+    # The partition's number separates exact copies of a row, which its values cannot.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.join(hot, key, "left").select(
+        *rows.columns, F.pmod(scatter, F.coalesce(salts, F.lit(1))).alias("_salt")
+    )
+    copied = counted.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"]).drop("_salt", "_salts")
+
+
 def likely_matches(
     stored: DataFrame, arriving: DataFrame, keys: Sequence[str], arriving_count: int
 ) -> DataFrame:

@@ -9,17 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyguard.functions.csv_fields import CSV_DIALECT, as_text, field_count, parse_field
+from tallyguard.functions.csv_fields import (
+    CSV_DIALECT,
+    as_text,
+    field_count,
+    is_plainly_sound,
+    parse_field,
+)
 from tallyguard.sources.schema import SOURCE_SCHEMA
 
 
-def check_lines(lines: DataFrame, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
+def sound_records(lines: DataFrame, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
+    """The lines that fit the schema, as bronze rows."""
+    return (
+        _checked(lines, schema)
+        .where("reason IS NULL")
+        .selectExpr("record.*", "landed_at AS ingestion_timestamp", "file_name AS source_file")
+    )
+
+
+def corrupt_lines(lines: DataFrame, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
+    """The lines that do not fit the schema, each with its place and the first reason that applies.
+
+    One pattern clears nearly all lines, so that only the doubtful ones are parsed.
+    """
+    return (
+        _checked(lines.where(~is_plainly_sound("line_text", schema)), schema)
+        .where("reason IS NOT NULL")
+        .select("file_name", "line_no", "line_text", "reason")
+    )
+
+
+def _checked(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's typed ``record``, and the ``reason`` why it is corrupt or else null."""
     parsed = F.from_csv("line_text", as_text(schema).toDDL(), CSV_DIALECT)
     # Passing through a generator keeps Spark from parsing the line again for every field.
-    split = lines.select(
-        "*", F.inline(F.array(F.struct(parsed.alias("text"), field_count("line_text").alias("width"))))
-    )
+    once = F.struct(parsed.alias("text"), field_count("line_text").alias("width"))
+    split = lines.select("*", F.inline(F.array(once)))
     texts = [F.col("text")[name] for name in schema.names]
     values = [parse_field(text, column.dataType) for text, column in zip(texts, schema)]
     unparsable = [text.isNotNull() & value.isNull() for text, value in zip(texts, values)]

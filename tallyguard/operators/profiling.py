@@ -100,7 +100,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def infer_types(fields: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """For each text column, the narrowest of int, bigint, double and string that fits every value."""
+    """Per text column, the narrowest of int, bigint, double and string that fits every value."""
     type_names = [data_type.simpleString() for data_type in _NARROWEST_FIRST] + ["string"]
     text, widest = F.col("text"), len(_NARROWEST_FIRST)
     need = F.when(text.isNull(), None)
@@ -149,7 +149,7 @@ def arrival_delays(rows: DataFrame) -> DataFrame:
 
 
 def balance_audit(rows: DataFrame) -> DataFrame:
-    """Per type and label, the rows whose balances do not move by the amount, or end at or below 0."""
+    """Per type and label, rows whose balances do not move by the amount or end at or below 0."""
     cents = to_cents("amount")
     sender_gain = F.when(F.col("type") == "CASH_IN", cents).otherwise(-cents)
     sender_before, sender_after, recipient_before, recipient_after = map(to_cents, BALANCE_COLUMNS)

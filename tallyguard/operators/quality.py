@@ -68,7 +68,7 @@ def count_rules(
 
 
 def rule_report(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """The rows that each rule checked and that broke it, overall or per group. Nothing is raised."""
+    """The rows that each rule checked and that broke it, overall or per group. It never raises."""
     marked, counters = count_rules(rows, rules)
     outcomes = [counter.outcome(number) for number, counter in enumerate(counters, start=1)]
     return _one_row_each(marked, outcomes, f"rule_no int, {_OUTCOME_FIELDS}", by)
@@ -196,7 +196,7 @@ def require_well_formed(rows: DataFrame, rules: Iterable[Rule]) -> None:
     """Raise for the first rule that is not a boolean condition on a row. No data is read."""
     for rule in rules:
         try:
-            rows.where(F.expr(rule.condition))
+            rows.where(~F.expr(rule.condition))
         except PySparkException as error:
             raise UnusableRule(f"rule {rule.name} cannot be evaluated: {error}") from error
 

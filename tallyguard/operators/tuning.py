@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import quarter_number
 from tallyguard.functions.scores import SCORE_LEVELS, fraud_score, is_fraud
+from tallyguard.operators.joins import join_summary
 from tallyguard.operators.velocity import quarters_per_window
 from tallyguard.settings import Scoring
 from tallyguard.sources.inputs import configuration_rows
@@ -152,7 +153,7 @@ def threshold_curve(rows: DataFrame) -> DataFrame:
         .orderBy(F.desc("threshold"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    totals = amounts.join(F.broadcast(bands), "band").select(
+    totals = join_summary(amounts, F.broadcast(bands), ["band"]).select(
         "threshold",
         (F.col("marked_above") + F.sum("marked").over(in_band)).alias("marked_rows"),
         (F.col("caught_above") + F.sum("caught").over(in_band)).alias("caught_rows"),

@@ -22,7 +22,7 @@ from tallyguard.functions.clock import (
     to_micros,
 )
 from tallyguard.functions.money import from_cents, money_sum, to_cents
-from tallyguard.functions.scores import fraud_score, is_fraud
+from tallyguard.functions.scores import SCORE_LEVELS, fraud_score, is_fraud
 from tallyguard.operators.cleaning import with_event_time
 from tallyguard.operators.joins import join_summary
 from tallyguard.settings import ALLOWED_LATENESS_HOURS, Scoring
@@ -83,6 +83,14 @@ def scored(windows: DataFrame, scoring: Scoring) -> DataFrame:
     )
 
 
+def can_raise_suspicion(scoring: Scoring) -> Column:
+    """Whether a row bears on a verdict. Without the others, the same windows are suspicious."""
+    if SCORE_LEVELS[0] >= scoring.fraud_score_threshold:
+        return F.lit(True)
+    high_value = F.col("amount") >= scoring.high_value_threshold
+    return high_value | is_fraud() if scoring.use_labels else high_value
+
+
 def quarters_per_window(scoring: Scoring) -> int:
     return scoring.velocity_window_hours * QUARTERS_PER_HOUR
 

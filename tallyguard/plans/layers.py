@@ -50,7 +50,8 @@ def gold_daily_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold report of counts, volumes, accounts and fraud rates per date and type."""
     lake = Lake.fresh(spark, "gold_report")
     gold.build_report(lake, keyed_silver(read_bronze(spark, data_dir)))
-    return lake.table(catalog.DAILY_REPORT).read().select(*reports.REPORT_KEYS, *reports.REPORT_COLUMNS)
+    stored = lake.table(catalog.DAILY_REPORT).read()
+    return stored.select(*reports.REPORT_KEYS, *reports.REPORT_COLUMNS)
 
 
 def gold_clustered_slice(

@@ -14,7 +14,7 @@ from tallyguard.operators.cleaning import clean, keyed_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
-from tallyguard.sources.schema import CORE_FIELDS
+from tallyguard.sources.schema import BALANCE_COLUMNS, CORE_FIELDS
 
 # Three weeks of hours.
 LAST_TRAINING_STEP = 504
@@ -44,5 +44,5 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every silver transaction is for its sender, and why, without using labels."""
     rows = keyed_silver(read_bronze(spark, data_dir))
-    scored = anomaly_scores(rows.select(*CORE_FIELDS, "oldbalanceOrg", "ingestion_timestamp"))
-    return mask_accounts(scored)
+    scored = anomaly_scores(rows.select(*CORE_FIELDS, *BALANCE_COLUMNS, "ingestion_timestamp"))
+    return mask_accounts(scored.drop(*BALANCE_COLUMNS))

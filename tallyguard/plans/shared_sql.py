@@ -81,7 +81,8 @@ def integer(text: str, sql_type: str = "INTEGER") -> str:
 
 def double(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text},
-        '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast({text} AS DOUBLE) END"""
+        '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+        THEN try_cast({text} AS DOUBLE) END"""
 
 
 GOLD_KEYS = "nameOrig, transaction_type, transaction_date"

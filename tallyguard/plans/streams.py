@@ -27,7 +27,7 @@ from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS
 from tallyguard.sources.tables import LOAD_ID
 from tallyguard.streaming import alerts, lateness, layers, quality, report, scoring, velocity
-from tallyguard.streaming.replay import SLICES, Replay, catch_up, replay, replay_live
+from tallyguard.streaming.replay import Replay, catch_up, replay, replay_live
 from tallyguard.streaming.sinks import observed_totals
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,9 @@ _MONITORED_RULES = {
 }
 
 
-def stream_velocity_scores(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_velocity_scores(
+    spark: SparkSession, data_dir: str, slices: int | None = None
+) -> DataFrame:
     """Keep event-time velocity scores current, accepting transactions up to two hours late."""
     lake = Lake.fresh(spark, "stream_velocity")
     runs = replay(_activity(spark, data_dir), partial(velocity.start_event_velocity, lake), slices)
@@ -61,7 +63,7 @@ def stream_velocity_scores(spark: SparkSession, data_dir: str, slices: int = SLI
 
 
 def stream_velocity_closed_windows(
-    spark: SparkSession, data_dir: str, slices: int = SLICES
+    spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
     """Append each velocity window to gold once, when the watermark has passed its end."""
     lake = Lake.fresh(spark, "closed_windows")
@@ -77,7 +79,10 @@ def stream_velocity_closed_windows(
 
 
 def stream_velocity_live_updates(
-    spark: SparkSession, data_dir: str, slices: int = SLICES, interval: str = "200 milliseconds"
+    spark: SparkSession,
+    data_dir: str,
+    slices: int | None = None,
+    interval: str = "200 milliseconds",
 ) -> DataFrame:
     """The feed of provisional scores from a stream that keeps running on a timed trigger.
 
@@ -92,21 +97,21 @@ def stream_velocity_live_updates(
     return lake.table(velocity.SCORE_FEED).read().drop(LOAD_ID)
 
 
-def stream_alerts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """One alert per velocity window, with the moment at which it turned suspicious."""
     lake = Lake.fresh(spark, "stream_alerts")
     replay(_activity(spark, data_dir), partial(alerts.start_alerts, lake), slices)
     return lake.table(alerts.ALERTS).read().drop(LOAD_ID)
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_late_rows(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Divert the rows that fall behind the event-time watermark, and report each day's losses."""
     lake = Lake.fresh(spark, "late_rows")
     replay(read_bronze(spark, data_dir), partial(lateness.start_late_row_diversion, lake), slices)
     return lateness.lateness_by_day(lake)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Suppress resent transactions, remembering keys only as long as the watermark demands."""
     lake = Lake.fresh(spark, "stream_dedup")
     replay(_activity(spark, data_dir), partial(lateness.start_dedup, lake), slices)
@@ -116,7 +121,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, slices: int = SLICES) -> Da
     )
 
 
-def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Keep silver current from bronze's new rows, merging each batch in by business key."""
     lake = Lake.fresh(spark, "stream_merge")
     replay(read_bronze(spark, data_dir), partial(layers.start_silver_merge, lake), slices)
@@ -124,7 +129,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int = SLICES
     return silver.select(*BUSINESS_KEY, "isFraud", "ingestion_timestamp", "transaction_date")
 
 
-def stream_daily_report(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Keep a daily fraud report by event date current, however late the rows come."""
     lake = Lake.fresh(spark, "stream_report")
 
@@ -146,7 +151,9 @@ def stream_daily_report(spark: SparkSession, data_dir: str, slices: int = SLICES
     )
 
 
-def stream_quality_metrics(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_quality_metrics(
+    spark: SparkSession, data_dir: str, slices: int | None = None
+) -> DataFrame:
     """Enforce silver's rules on a stream, and return their counters by ingestion hour."""
     lake = Lake.fresh(spark, "stream_quality")
     rules = select_rules(load_rules(), _MONITORED_RULES.values())
@@ -164,7 +171,9 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str, slices: int = SLI
     )
 
 
-def stream_fail_and_resume(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_fail_and_resume(
+    spark: SparkSession, data_dir: str, slices: int | None = None
+) -> DataFrame:
     """Let a fail rule stop a stream, resume it with a quarantine, and return both tables."""
     lake = Lake.fresh(spark, "fail_and_resume")
     delivery = read_bronze(spark, data_dir, "transactions_incoming")
@@ -186,7 +195,9 @@ def stream_fail_and_resume(spark: SparkSession, data_dir: str, slices: int = SLI
     return accepted.unionByName(quarantined)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, slices: int | None = None
+) -> DataFrame:
     """Learn and save a fraud model from history, then score the next delivery as it arrives."""
     lake = Lake.fresh(spark, "stream_scoring")
     FraudModel.train(clean(read_bronze(spark, data_dir))).save(spark, lake.model("fraud"))

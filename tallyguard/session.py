@@ -1,9 +1,15 @@
-"""The Spark session of the command line. Library functions take whatever session they are given."""
+"""Starting a Spark session, and sharing it between jobs.
+
+Only the command line starts a session. Library functions take whatever session they are given.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -23,3 +29,18 @@ def build_session(
     """Get or start a session with the library's preferred options, overridden by ``options``."""
     chosen = {**SESSION_OPTIONS, **(options or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], int]) -> list[int]:
+    """Run independent writes at the same time, and return their row counts in order.
+
+    Executors that one write leaves idle then work for the others. If one fails, its error is
+    raised after all have ended, so nothing is still writing when the caller tries again.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]

@@ -58,6 +58,8 @@ class Settings:
     ``root`` holds the tables and defaults to a folder named after the database below
     ``spark.checkpoint.dir``. The landing and checkpoint folders default to places below ``root``.
     ``table_names`` maps a table's usual name to the one it has in this environment.
+    ``validate_silver`` makes the batch job apply the rule file, and ``raise_alerts`` adds the
+    alerts table to the continuous job.
     """
 
     database: str = "tallyguard"
@@ -70,6 +72,8 @@ class Settings:
     table_names: Mapping[str, str] = field(default_factory=dict)
     gold_tables: tuple[str, ...] = GOLD_TABLES
     gold_layout: str = "partitioned"
+    validate_silver: bool = False
+    raise_alerts: bool = False
     scoring: Scoring = Scoring()
     pace: Pace = Pace()
     log_level: str = "INFO"

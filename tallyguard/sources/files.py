@@ -14,6 +14,11 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the files are reached through the operating system rather than a service."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

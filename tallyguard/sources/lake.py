@@ -36,8 +36,12 @@ class Lake:
     def landing_folder(self) -> str:
         return self.settings.landing_folder or f"{self.root}/landing"
 
+    @property
+    def checkpoint_folder(self) -> str:
+        return self.settings.checkpoint_folder or f"{self.root}/checkpoints"
+
     def checkpoint(self, job: str) -> str:
-        return f"{self.settings.checkpoint_folder or f'{self.root}/checkpoints'}/{job}"
+        return f"{self.checkpoint_folder}/{job}"
 
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}.json"

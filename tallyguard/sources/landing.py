@@ -92,15 +92,16 @@ def _as_bronze(text_rows: DataFrame, schema: StructType) -> DataFrame:
 
 def _with_arrival(file_rows: DataFrame) -> DataFrame:
     """Add the file's name and the present time, or what its arrival folder says instead."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    archived = folder.startswith(f"{ARRIVAL_FOLDER}=")
-    micros = F.substring_index(F.substring_index(folder, "~", 1), "=", -1).cast("long")
+    # As a column of its own, the folder is cut from the path once per row rather than per use.
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    folder, prefix = F.col("_folder"), f"{ARRIVAL_FOLDER}="
+    archived = folder.startswith(prefix)
+    micros = F.substr(F.substring_index(folder, "~", 1), F.lit(len(prefix) + 1)).cast("long")
     # The percent signs of the encoded name were escaped once for the folder and once for its URI.
     archived_name = F.replace(F.substring_index(folder, "~", -1), F.lit("%2525"), F.lit("%"))
     own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return file_rows.withColumns(
-        {
-            "ingestion_timestamp": F.when(archived, from_micros(micros)).otherwise(utc_now()),
-            "source_file": F.url_decode(F.when(archived, archived_name).otherwise(own_name)),
-        }
-    )
+    arrival = {
+        "ingestion_timestamp": F.when(archived, from_micros(micros)).otherwise(utc_now()),
+        "source_file": F.url_decode(F.when(archived, archived_name).otherwise(own_name)),
+    }
+    return file_rows.withColumn("_folder", parent).withColumns(arrival).drop("_folder")

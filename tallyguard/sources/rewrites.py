@@ -48,9 +48,9 @@ class Rewrites:
         """
         columns = self._table.spec.partition_by
         staging = Scratch(self._table.spark, "rewrite", parent=self._staged)
-        staged = staging.save(rows)
-        as_text = [F.col(column).cast("string") for column in columns]
-        filled = set(map(tuple, staged.rows.select(as_text).distinct().collect()))
+        as_text = F.struct(*[F.col(column).cast("string") for column in columns])
+        staged = staging.save(rows, partitions=F.collect_set(as_text))
+        filled = set(map(tuple, staged.measures["partitions"]))
         emptied = [
             partition
             for partition in self._table.partitions(scope)

@@ -19,7 +19,7 @@ CORE_FIELDS = ("step", "type", "amount", "nameOrig", "nameDest", "isFraud")
 
 
 def load_schema(path: str | None = None) -> StructType:
-    """The source fields, from a document in Spark's JSON schema form (the bundled one by default)."""
+    """The source fields, from the bundled or another document in Spark's JSON schema form."""
     return StructType.fromJson(json.loads(read_document(path, "transaction_schema.json")))
 
 

@@ -6,7 +6,6 @@ executor is lost, and the plan of an iterative job stays short.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -15,6 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.session import is_single_machine
 from tallyguard.sources.files import Files
 
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyguard-"))
         folder = context.getCheckpointDir()
@@ -47,7 +47,7 @@ class Saved(NamedTuple):
 
 
 class Scratch:
-    """A new folder below ``parent`` or the shared folder. A ``with`` block removes it at its end."""
+    """A new folder below ``parent`` or the shared folder, removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.clock import QUARTERS_PER_HOUR, quarter_number, quarter_start
-from tallyguard.functions.scores import SCORE_LEVELS, fraud_score, is_fraud
+from tallyguard.functions.scores import fraud_score, is_fraud
 from tallyguard.operators.cleaning import GATE
 from tallyguard.operators.masking import mask_accounts
-from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, quarters_per_window, typed
+from tallyguard.operators.velocity import (
+    ACCOUNT_AND_TYPE,
+    can_raise_suspicion,
+    quarters_per_window,
+    typed,
+)
+from tallyguard.session import side_by_side
 from tallyguard.settings import ALLOWED_LATENESS_HOURS, Scoring
 from tallyguard.sources.catalog import BY_LOAD
 from tallyguard.sources.lake import Lake
@@ -45,13 +51,14 @@ def _raise_alerts(batch: Batch) -> None:
         carried = tallies.read({"slot": [(batch.number - 1) % 2]}).drop("slot")
 
     quarter = quarter_number("ingestion_timestamp")
-    clock = carried.select(start).unionByName(rows.select(quarter.alias("quarter")), True)
+    arrivals = rows.select(quarter.alias("quarter"))
+    clock = carried.select(start).unionByName(arrivals, allowMissingColumns=True)
     newest_before, newest_here = clock.agg(F.max(start), F.max("quarter")).fillna(0).first()
     newest = max(newest_before, newest_here)
 
     # A row for a window that has been forgotten is ignored, as it could repeat that window's alert.
     evidence = _evidence(rows, scoring).where(start > newest_before - memory)
-    batch.put(ALERTS, _turning_points(evidence.unionByName(carried, True), scoring))
+    raised = _turning_points(evidence.unionByName(carried, allowMissingColumns=True), scoring)
 
     still_open = (
         _evidence(rows.where(quarter > newest - memory), scoring)
@@ -63,18 +70,23 @@ def _raise_alerts(batch: Batch) -> None:
     # One tally without an account carries the clock through spells without evidence.
     marker = batch.lake.spark.range(0, 1, 1, 1).select(F.lit(newest).alias("first_quarter"))
     kept = still_open.unionByName(marker, allowMissingColumns=True)
-    tallies.replace_partitions(kept.withColumn("slot", F.lit(batch.number % 2)), arranged=True)
+    side_by_side(
+        batch.lake.spark,
+        lambda: batch.put(ALERTS, raised),
+        lambda: tallies.replace_partitions(
+            kept.withColumn("slot", F.lit(batch.number % 2)), arranged=True
+        ),
+    )
 
 
 def _evidence(rows: DataFrame, scoring: Scoring) -> DataFrame:
     """What each ingestion time adds to each window. Rows that cannot raise a score are left out."""
     fraud = is_fraud() & F.lit(scoring.use_labels)
     high_value = F.col("amount") >= scoring.high_value_threshold
-    any_row_alerts = F.lit(SCORE_LEVELS[0] >= scoring.fraud_score_threshold)
     quarter = quarter_number("ingestion_timestamp")
     starts = F.sequence(quarter - (quarters_per_window(scoring) - 1), quarter)
     return (
-        typed(rows.where(fraud | high_value | any_row_alerts))
+        typed(rows.where(can_raise_suspicion(scoring)))
         .groupBy(*ACCOUNT_AND_TYPE, "ingestion_timestamp")
         .agg(F.count_if(fraud).alias(_COUNTS[0]), F.count_if(high_value).alias(_COUNTS[1]))
         .transform(mask_accounts, ["nameOrig"])

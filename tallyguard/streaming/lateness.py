@@ -80,20 +80,18 @@ def start_late_row_diversion(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """
 
     def divert(batch: Batch) -> None:
-        rows = with_event_time(batch.rows).withColumn("batch_date", F.to_date("ingestion_timestamp"))
+        dated = batch.rows.withColumn("batch_date", F.to_date("ingestion_timestamp"))
+        rows = with_event_time(dated)
         judged = rows.withColumn("watermark", _watermark(_newest_steps(batch.lake, rows)))
         late = F.col("event_time") < F.col("watermark")
-        batch.put(LATE_ROWS, judged.where(late))
-        batch.put(
-            LATENESS,
-            judged.groupBy("batch_date", "watermark").agg(
-                F.max("step").alias("newest_step"),
-                F.count("*").alias("rows_in"),
-                F.count_if(late).alias("late_rows"),
-                F.count_if(late & is_fraud()).alias("late_fraud_rows"),
-                F.min(F.when(late, F.col("event_time"))).alias("oldest_late_event"),
-            ),
+        losses = judged.groupBy("batch_date", "watermark").agg(
+            F.max("step").alias("newest_step"),
+            F.count("*").alias("rows_in"),
+            F.count_if(late).alias("late_rows"),
+            F.count_if(late & is_fraud()).alias("late_fraud_rows"),
+            F.min(F.when(late, F.col("event_time"))).alias("oldest_late_event"),
         )
+        batch.put_all({LATE_ROWS: judged.where(late), LATENESS: losses})
 
     return for_each_batch(lake, bronze, LATE_ROWS.name, divert)
 

@@ -27,7 +27,7 @@ def start_bronze(lake: Lake) -> StreamingQuery:
 
 
 def start_silver(lake: Lake, bronze: DataFrame) -> StreamingQuery:
-    """Append bronze's clean rows to silver, masked. A clean row that breaks a fail rule stops it."""
+    """Append bronze's clean rows to silver, masked, until one of them breaks a fail rule."""
     fail_rules = with_action(load_rules(lake.settings.rules_file), FAIL)
     checked = guard(bronze, [Rule("silver_gate", GATE, DROP), *fail_rules])
     silver = to_silver(checked, lake.settings.scoring.high_value_threshold)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.jobs.medallion import LAYERS, in_dependency_order
 from tallyguard.sources.catalog import BRONZE, SILVER
 from tallyguard.sources.lake import Lake
+from tallyguard.streaming.alerts import start_alerts
 from tallyguard.streaming.layers import start_bronze, start_silver
 from tallyguard.streaming.report import start_report
 from tallyguard.streaming.velocity import start_live_velocity
@@ -31,6 +32,8 @@ def stream_layers(lake: Lake, layers: Collection[str] = LAYERS) -> list[Streamin
                 silver = lake.table(SILVER).read_stream()
                 started.append(start_report(lake, silver))
                 started.append(start_live_velocity(lake, silver))
+                if lake.settings.raise_alerts:
+                    started.append(start_alerts(lake, lake.table(BRONZE).read_stream()))
             if lake.settings.pace.once:
                 for query in started:
                     query.awaitTermination()

@@ -29,8 +29,8 @@ def start_rule_monitor(lake: Lake, bronze: DataFrame, rules: Sequence[Rule]) ->
 
     def check(batch: Batch) -> None:
         hourly = batch.rows.withColumn("ingestion_hour", hour_start("ingestion_timestamp"))
-        batch.put(ACCEPTED, survivors(batch.rows, rules))
-        batch.put(RULE_METRICS, rule_report(hourly, rules, by=["ingestion_hour"]))
+        counters = rule_report(hourly, rules, by=["ingestion_hour"])
+        batch.put_all({ACCEPTED: survivors(batch.rows, rules), RULE_METRICS: counters})
 
     return for_each_batch(lake, bronze, RULE_METRICS.name, check)
 
@@ -60,11 +60,11 @@ def start_rule_gate(
         kept = survivors(batch.rows, rules)
         if quarantine:
             judged = batch.rows.withColumn("failed_rule", failed_rule(rules))
-            batch.put(QUARANTINE, judged.where("failed_rule IS NOT NULL"))
-            kept = kept.where(failed_rule(rules).isNull())
+            sound = kept.where(failed_rule(rules).isNull())
+            batch.put_all({ACCEPTED: sound, QUARANTINE: judged.where("failed_rule IS NOT NULL")})
         else:
             check_rules(batch.rows, with_action(rules, DROP, FAIL))
-        batch.put(ACCEPTED, kept)
+            batch.put(ACCEPTED, kept)
 
     offenders = bronze.withColumns({"failed_rule": F.lit(""), LOAD_ID: F.lit("")})
     lake.table(QUARANTINE).create(offenders.schema)

@@ -6,6 +6,7 @@ once, in slices of many files. The slices are then handed over one at a time by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,10 @@ from tallyguard.sources.export import rising_stamps
 from tallyguard.sources.landing import arrival_order
 from tallyguard.sources.scratch import Scratch
 
-SLICES = 3
+# A stream holds the state of a whole slice at once, so slices must not grow with the history.
+SLICE_ROWS_PER_CORE = 1_000_000
+# Even a short history arrives in two slices, so that the job has to resume from its checkpoint.
+MIN_SLICES = 2
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
@@ -27,16 +31,20 @@ StartJob = Callable[[DataFrame], StreamingQuery]
 class Replay:
     """A table as a ``stream`` that grows slice by slice. Use it in a ``with`` block.
 
-    Slices are equal spans of ingestion time, so rows ingested together arrive together.
+    Slices are equal spans of ingestion time, so rows ingested together arrive together. Unless
+    given, their number follows from the size of the table and of the cluster.
     """
 
-    def __init__(self, bronze: DataFrame, slices: int = SLICES) -> None:
+    def __init__(self, bronze: DataFrame, slices: int | None = None) -> None:
         spark, time = bronze.sparkSession, "ingestion_timestamp"
         self._scratch = Scratch(spark, "replay")
         self._waiting = f"{self._scratch.path}/waiting"
         self._arrived = f"{self._scratch.path}/arrived"
-        first, last = bronze.agg(to_micros(F.min(time)), to_micros(F.max(time))).first()
-        if first is None:
+        extent = bronze.agg(F.count("*"), to_micros(F.min(time)), to_micros(F.max(time)))
+        row_count, first, last = extent.first()
+        slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        slices = slices or max(MIN_SLICES, math.ceil(row_count / slice_rows))
+        if not row_count:
             bronze.write.parquet(f"{self._waiting}/slice=0")
         else:
             number = whole_quotient(to_micros(time) - first, (last - first) // slices + 1)
@@ -59,13 +67,13 @@ class Replay:
         self._scratch.discard()
 
 
-def replay(bronze: DataFrame, start: StartJob, slices: int = SLICES) -> list[StreamingQuery]:
+def replay(bronze: DataFrame, start: StartJob, slices: int | None = None) -> list[StreamingQuery]:
     """Start a job anew for each slice, let it catch up and stop it. Returns the finished runs."""
     with Replay(bronze, slices) as history:
         return [catch_up(start(history.stream)) for _ in history.arrivals()]
 
 
-def replay_live(bronze: DataFrame, start: StartJob, slices: int = SLICES) -> StreamingQuery:
+def replay_live(bronze: DataFrame, start: StartJob, slices: int | None = None) -> StreamingQuery:
     """Start a job on a timed trigger once, and feed it slice after slice while it runs."""
     with Replay(bronze, slices) as history:
         query = start(history.stream)
@@ -88,7 +96,7 @@ def catch_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def file_arrivals(lines: DataFrame, landing_folder: str, slices: int = 2) -> Iterator[int]:
+def file_arrivals(lines: DataFrame, landing_folder: str, slices: int = MIN_SLICES) -> Iterator[int]:
     """Let archived CSV files land in their original order, and yield after each slice of them.
 
     The files get rising modification times, which is the order in which a file stream reads.

@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyguard.session import is_single_machine, side_by_side
 from tallyguard.sources.files import Files
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.tables import TableSpec
 
+# State goes to RocksDB, because the open windows of all accounts need not fit on the heap.
+# Counting its rows for the progress report would cost a read for every write.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted disk, Spark's usual way of renaming a checkpoint file starts several processes.
+MOUNTED_DISK_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,6 +51,11 @@ class Batch:
         """Store rows as this batch's share of a table."""
         return self.lake.table(spec).put_load(rows, self.load_id)
 
+    def put_all(self, shares: Mapping[TableSpec, DataFrame]) -> list[int]:
+        """Store this batch's shares of several tables at the same time."""
+        puts = [partial(self.put, spec, rows) for spec, rows in shares.items()]
+        return side_by_side(self.lake.spark, *puts)
+
 
 def append_to_table(lake: Lake, stream: DataFrame, spec: TableSpec) -> StreamingQuery:
     """Append a stream to a table of its own. A batch becomes visible whole, and only once."""
@@ -40,7 +64,7 @@ def append_to_table(lake: Lake, stream: DataFrame, spec: TableSpec) -> Streaming
         raise ValueError(f"{table.name} holds rows of a batch job, which a stream would hide")
     table.create(stream.schema)
     writer = _paced(stream.writeStream, lake, spec.name).format(table.file_format)
-    with _state_defaults(lake.spark):
+    with _stream_defaults(lake):
         return writer.toTable(table.name, partitionBy=list(spec.partition_by) or None)
 
 
@@ -59,7 +83,7 @@ def for_each_batch(
         handle(Batch(rows, replace(lake, spark=session), number, f"{stream_id}-{number:010d}"))
 
     writer = _paced(stream.writeStream, lake, job).outputMode(output_mode)
-    with _state_defaults(lake.spark):
+    with _stream_defaults(lake):
         return writer.foreachBatch(hand_over).start()
 
 
@@ -86,18 +110,14 @@ def _paced(writer: DataStreamWriter, lake: Lake, job: str) -> DataStreamWriter:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts and copies the session, fill in what the session leaves unset.
-
-    State goes to RocksDB, because the open windows of all accounts need not fit on the heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+def _stream_defaults(lake: Lake) -> Iterator[None]:
+    """While a stream starts and copies the session, fill in what the session leaves unset."""
+    spark, defaults = lake.spark, dict(STATE_OPTIONS)
+    if Files(spark, lake.checkpoint_folder).is_mounted:
+        defaults |= MOUNTED_DISK_OPTIONS
+    # A stream keeps its first number of partitions for good, and a cluster may still be growing.
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [option for option in defaults if spark.conf.get(option, None) is None]
     for option in unset:
         spark.conf.set(option, defaults[option])

@@ -26,7 +26,8 @@ SCORE_FEED = TableSpec("velocity_score_feed", "gold", "Every provisional velocit
 
 def start_live_velocity(lake: Lake, silver: DataFrame) -> StreamingQuery:
     """Keep the gold velocity metrics current, by ingestion time, open windows included."""
-    return _keep_current(lake, running_velocity(silver, GOLD_KEYS, lake.settings.scoring), LIVE_VELOCITY)
+    windows = running_velocity(silver, GOLD_KEYS, lake.settings.scoring)
+    return _keep_current(lake, windows, LIVE_VELOCITY)
 
 
 def start_event_velocity(lake: Lake, bronze: DataFrame) -> StreamingQuery:

@@ -8,7 +8,7 @@ import random
 from datetime import date, timedelta
 
 from tallyguard.sources.schema import TRANSACTION_TYPES
-from tests.support import HEADER, archived, at, csv_line, tx
+from tests.support import COLUMNS, HEADER, archived, at, csv_line, tx
 
 PLAIN_IDS = ["C1", "C1", "C1", "M1", "C2", "C3", "C4", "C12", "C1M2"]
 ODD_IDS = [None, "", "C", "c1", " C1", "C１", "C😀", "C�", 'C"5,\n6\\', "C7\r\n", "C" + "9" * 3000]
@@ -40,6 +40,7 @@ ODD_LINES = [
     "１,DEBIT,１,C1,0,0,C2,0,0,0,0",
     "1,DEBIT,3,C 1,0,0,C\x852,0,0,0,0",
     "junk " * 5000,
+    "x," * 30000,
 ]
 FILE_NAMES = ["a.csv", "b c+d%20~e=f.csv", "_hidden.csv", ".dot", "ünï/çode*[1].csv", "", "z:1.csv"]
 
@@ -83,7 +84,7 @@ def awkward_tables(seed=7):
             ("", "hash", "keyed"),
         ),
         "job_settings": _named(
-            ("environment", "high_value_threshold", "velocity_window_hours", "fraud_score_threshold"),
+            COLUMNS["job_settings"],
             ("default", None, None, None),
             ("long", 0.2, 24, 0.4),
             ("too long", 200000.0, 25, 0.95),

@@ -25,7 +25,8 @@ def test_daily_distinct_accounts(spark, data_dir):
         f"""SELECT transaction_date, transaction_type, total_transactions, unique_originators,
             unique_recipients FROM {report(silver())} ORDER BY ALL""",
     )
-    estimated = sorted(map(tuple, estimates.daily_unique_accounts_approx(spark, data_dir).collect()))
+    rows = estimates.daily_unique_accounts_approx(spark, data_dir).collect()
+    estimated = sorted(map(tuple, rows))
     assert estimated == [(*row[:3], near(row[3]), near(row[4])) for row in exact]
     assert all(min(row[3:]) >= 1 for row in estimated)
 

@@ -20,7 +20,8 @@ def digest(text):
 
 
 def test_masking_removes_the_letters_anywhere_and_keeps_null(spark):
-    masked = each(spark, "string", ["C123", "M123", "M1C2", "c1", "C", None], accounts.masked_id("value"))
+    ids = ["C123", "M123", "M1C2", "c1", "C", None]
+    masked = each(spark, "string", ids, accounts.masked_id("value"))
     assert masked == [*map(digest, ["123", "123", "12", "c1", ""]), None]
 
 
@@ -57,7 +58,8 @@ def test_times_round_down_and_convert_without_a_zone(spark):
     quarters = [datetime(1969, 12, 31, 23, 45), times[1]]
     quarter = clock.quarter_start(clock.quarter_number("value"))
     assert each(spark, "timestamp_ntz", times, quarter) == quarters
-    assert each(spark, "timestamp_ntz", times, clock.from_instant(clock.to_instant("value"))) == times
+    there_and_back = clock.from_instant(clock.to_instant("value"))
+    assert each(spark, "timestamp_ntz", times, there_and_back) == times
 
 
 def test_score_levels(spark):

@@ -1,12 +1,17 @@
 import json
 import os
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyguard.jobs.bronze import append_evolving, load_checked_lines, load_landing, take_deliveries
+from tallyguard.jobs.bronze import (
+    append_evolving,
+    infer_schema,
+    load_checked_lines,
+    load_landing,
+    take_deliveries,
+)
 from tallyguard.operators.profiling import infer_types
 from tallyguard.plans import ingestion, ingestion_sql
 from tallyguard.settings import Pace, Settings
@@ -26,7 +31,8 @@ def test_plain_files_get_their_name_and_the_time_of_loading(lake):
     land(lake.landing_folder, "a b+c%.csv", [tx(), tx(amount=None)])
     assert load_landing(lake) == load_landing(lake) == 2
     row = lake.table(BRONZE).read().where("amount IS NOT NULL").first().asDict()
-    assert abs(row["ingestion_timestamp"].replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+    age = datetime.now(UTC) - row["ingestion_timestamp"].replace(tzinfo=UTC)
+    assert abs(age) < timedelta(minutes=5)
     assert row == tx(source_file="a b+c%.csv", ingestion_timestamp=row["ingestion_timestamp"])
 
 
@@ -122,6 +128,14 @@ def test_one_misfit_widens_an_inferred_type(spark, tmp_path):
     ]
 
 
+def test_unfamiliar_files_can_be_read_under_their_inferred_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("hour,,note\n1,2.5,x\n2,3,\n")
+    schema = infer_schema(spark, str(tmp_path))
+    assert schema.simpleString() == "struct<hour:int,field_2:double,note:string>"
+    rows = read_landing(spark, str(tmp_path), schema)
+    assert bag(rows, *schema.names) == {(1, 2.5, "x"): 1, (2, 3.0, None): 1}
+
+
 def test_exported_files_read_back_as_the_same_rows(spark, awkward_dir, tmp_path):
     rows = read_bronze(spark, awkward_dir)
     export_by_day(rows, str(tmp_path), rows_per_file=50)
@@ -133,7 +147,7 @@ def test_export_releases_days_in_order_up_to_the_file_limit(spark, tmp_path):
     rows = bronze(spark, [tx(step=step) for step in (700, 240, 30, 30, 30, None, 2)])
     assert export_by_day(rows, str(tmp_path), rows_per_file=2, max_files=5) == 5
     by_age = sorted(tmp_path.glob("[!.]*"), key=os.path.getmtime)
-    first_steps = [Path(path).read_text().split("\n")[1].split(",")[0].strip('"') for path in by_age]
+    first_steps = [path.read_text().split("\n")[1].split(",")[0].strip('"') for path in by_age]
     assert first_steps == ["", "2", "30", "30", "240"]
 
 

@@ -44,7 +44,8 @@ def test_the_batch_job_runs_in_dependency_order_and_can_be_repeated(spark, layou
     land(lake.landing_folder, "a.csv", ROWS)
     for _ in range(2):
         written = refresh_layers(lake, ["gold", "silver", "bronze"])
-        assert written == {"bronze": 4, "silver": 3, "gold.velocity": 8, "gold.report": 2, "gold.summary": 2}
+        gold = {"gold.velocity": 8, "gold.report": 2, "gold.summary": 2}
+        assert written == {"bronze": 4, "silver": 3, **gold}
         assert reported(lake) == REPORTED
     ids = spark.table(f"{lake.settings.database}.my_silver").select("nameOrig", "nameDest")
     assert {len(token) for row in ids.collect() for token in row} == {64}

@@ -111,15 +111,17 @@ def test_the_same_transaction_is_unusual_only_for_an_account_with_other_habits(s
         tx(nameOrig="large", amount=410.0, step=3, nameDest="time"),
         tx(nameOrig="large", amount=410.0, step=12, type="DEBIT", nameDest="type"),
         tx(nameOrig="large", amount=410.0, step=12, oldbalanceOrg=410.0, nameDest="balance"),
+        tx(nameOrig="large", amount=410.0, step=12, oldbalanceDest=0.0, nameDest="recipient"),
     ]
     scored = anomaly_scores(bronze(spark, small + large + trials))
-    top = scored.orderBy(F.desc("anomaly_score")).take(4)
-    assert {row.nameDest for row in top} == {"amount", "time", "type", "balance"}
+    top = scored.orderBy(F.desc("anomaly_score")).take(5)
+    assert {row.nameDest for row in top} == {"amount", "time", "type", "balance", "recipient"}
     assert all(row.main_reason == row.nameDest for row in top)
 
 
 def test_anomaly_scores_find_fraud_without_seeing_labels(spark, month_dir):
-    assert area_under_roc(learning.transaction_anomaly_scores(spark, month_dir), "anomaly_score") > 0.75
+    scored = learning.transaction_anomaly_scores(spark, month_dir)
+    assert area_under_roc(scored, "anomaly_score") > 0.75
 
 
 def test_every_clean_row_gets_a_finite_anomaly_score(spark, awkward_dir):

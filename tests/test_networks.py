@@ -83,7 +83,8 @@ def rank_by_hand(rows):
     ]
     accounts = {row[side] for row in rows for side in ("nameOrig", "nameDest")}
     seeds = {row["nameDest"] for row in rows if row["isFraud"] == 1}
-    base = {account: (account in (seeds or accounts)) / len(seeds or accounts) for account in accounts}
+    sharing = seeds or accounts
+    base = {account: (account in sharing) / len(sharing) for account in accounts}
     sent = Counter()
     for row in rows:
         sent[row["nameOrig"]] += row["amount"]

@@ -3,7 +3,13 @@ from pyspark.errors import PySparkException
 
 from tallyguard.jobs.quality import load_whole_files, run_rule_sets, split_by_drop_rules
 from tallyguard.jobs.silver import publish_validated
-from tallyguard.operators.quality import RuleViolation, UnusableRule, apply_rules, guard, rule_report
+from tallyguard.operators.quality import (
+    RuleViolation,
+    UnusableRule,
+    apply_rules,
+    guard,
+    rule_report,
+)
 from tallyguard.operators.rules import Rule, load_rules
 from tallyguard.plans.quality import quality_configured_rules
 from tallyguard.sources.catalog import ACCEPTED, QUARANTINE, SILVER
@@ -23,7 +29,13 @@ def test_a_rule_file_needs_only_names_and_conditions(tmp_path):
 
 @pytest.mark.parametrize(
     ("action", "strict", "violating"),
-    [("warn", False, 1), ("fail", False, 1), ("drop", False, 2), ("warn", True, 2), ("fail", True, 2)],
+    [
+        ("warn", False, 1),
+        ("fail", False, 1),
+        ("drop", False, 2),
+        ("warn", True, 2),
+        ("fail", True, 2),
+    ],
 )
 def test_an_unknown_outcome_violates_drop_rules_and_strict_ones(spark, action, strict, violating):
     rows = bronze(spark, [tx(isFraud=label) for label in (1, 2, None)])
@@ -46,7 +58,8 @@ def test_a_row_dropped_only_later_still_fails(spark):
 
 
 def test_a_failed_rule_leaves_silver_as_it_was(spark, lake):
-    outcomes = publish_validated(lake, bronze(spark, [tx(), tx(amount=0.0)]))
+    row_count, outcomes = publish_validated(lake, bronze(spark, [tx(), tx(amount=0.0)]))
+    assert row_count == 1
     assert {row.rule_name for row in outcomes if row.rows_violating} == {"valid_amount"}
     before = bag(lake.table(SILVER).read())
     with pytest.raises(RuleViolation, match="valid_fraud_flag"):

@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns exactly its rows, on ordinary, awkward and empty tables."""
+"""Each query that SQL can state returns exactly its rows on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -101,8 +103,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected cases, each in its own session. One small query leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, STATEMENTS[query])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators import alerts, changes, investigation, velocity
 from tallyguard.operators.cleaning import clean
-from tallyguard.operators.joins import MAX_BROADCAST_FINGERPRINTS, likely_matches
+from tallyguard.operators.joins import MAX_BROADCAST_FINGERPRINTS, join_salted, likely_matches
 from tallyguard.plans import exploration, reports
 from tallyguard.plans import investigation as investigation_plans
 from tallyguard.sources.inputs import read_bronze
-from tests.support import at, configured, final_plan, tx, write_tables
+from tests.support import at, bag, configured, final_plan, tx, write_tables
 
 # With these limits a few thousand rows behave as terabytes do under the usual ones.
 LARGE_DATA = {
@@ -53,10 +53,18 @@ def test_rows_are_aggregated_before_the_first_shuffle(spark, sample_dir, operato
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+def test_a_salted_join_spreads_exact_copies_and_loses_no_row(spark, many_copies):
+    row_count, per_sender = many_copies.count(), many_copies.groupBy("nameOrig").count()
+    joined = join_salted(many_copies, per_sender, "nameOrig", "count", row_count)
+    with configured(spark, {**LARGE_DATA, "spark.sql.adaptive.enabled": "false"}):
+        assert max(bag(joined, F.spark_partition_id()).values()) < row_count / 3
+    assert bag(joined) == bag(many_copies.join(per_sender, "nameOrig"), *joined.columns)
+
+
 def test_window_copies_are_never_shuffled(spark, sample_dir):
     rows = clean(read_bronze(spark, sample_dir))
-    for result in (velocity.velocity(rows), velocity.event_time_velocity(rows), alerts.fold_into_cases(rows)):
-        after_copying, copying, _ = final_plan(result).partition("Generate explode")
+    for operator in (velocity.velocity, velocity.event_time_velocity, alerts.fold_into_cases):
+        after_copying, copying, _ = final_plan(operator(rows)).partition("Generate explode")
         assert copying and "Exchange" not in after_copying
 
 

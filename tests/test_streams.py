@@ -16,12 +16,13 @@ from tallyguard.settings import Scoring, Settings
 from tallyguard.sources.catalog import MERGED_SILVER
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.scratch import materialize
 from tallyguard.streaming import alerts, lateness, quality
 from tallyguard.streaming.layers import start_silver_merge
 from tallyguard.streaming.replay import Replay, catch_up, replay
 from tallyguard.streaming.sinks import dropped_by_watermark, observed_totals
 from tallyguard.streaming.velocity import start_closed_windows, start_event_velocity
-from tests.support import assert_matches_sql, at, bag, bronze, tx, write_tables
+from tests.support import assert_matches_sql, at, bag, bronze, configured, tx, write_tables
 
 BATCH_HANDLERS = {
     streams.stream_velocity_scores: streams_sql.TIMELY_EVENT_SCORES,
@@ -63,18 +64,32 @@ def test_small_batches_that_are_each_delivered_twice(spark, busy_night_dir, monk
 
     def register_twice(writer, handle):
         def handle_twice(rows, number):
-            rows.persist()
-            handle(rows, number)
-            handle(rows, number)
-            rows.unpersist()
+            same_rows = materialize(rows, "test")
+            handle(same_rows, number)
+            handle(same_rows, number)
 
         return register(writer, handle_twice)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_twice)
-    assert_matches_sql(query(spark, busy_night_dir, slices=5), busy_night_dir, BATCH_HANDLERS[query])
+    result = query(spark, busy_night_dir, slices=5)
+    assert_matches_sql(result, busy_night_dir, BATCH_HANDLERS[query])
 
 
-def test_refused_rows_are_counted_and_old_windows_forgotten(spark, lake):
+@pytest.fixture
+def counted_state(spark):
+    with configured(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}):
+        yield
+
+
+def test_a_longer_history_is_replayed_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr("tallyguard.streaming.replay.SLICE_ROWS_PER_CORE", 1)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [tx(ingestion_timestamp=at(hours=hour)) for hour in range(6)] * cores
+    with Replay(bronze(spark, rows)) as history:
+        assert len(list(history.arrivals())) == 6
+
+
+def test_refused_rows_are_counted_and_old_windows_forgotten(spark, lake, counted_state):
     def row(step, hour):
         return tx(step=step, ingestion_timestamp=at(hours=hour))
 
@@ -85,7 +100,7 @@ def test_refused_rows_are_counted_and_old_windows_forgotten(spark, lake):
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_dedup_forgets_keys_behind_the_watermark(spark, lake):
+def test_dedup_forgets_keys_behind_the_watermark(spark, lake, counted_state):
     rows = [tx(step=step, ingestion_timestamp=at(hours=step)) for step in (1, 2, 3, 50)]
     runs = replay(bronze(spark, rows), partial(lateness.start_dedup, lake))
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
@@ -119,14 +134,15 @@ def test_an_alert_comes_at_once_and_not_again_after_its_window_is_forgotten(spar
 
 @pytest.mark.parametrize("scoring", [Scoring(5.0, 2, 0.9, use_labels=False), Scoring(1e9, 1, 0.1)])
 def test_alerts_follow_the_scoring_settings(spark, busy_night_dir, scoring):
-    lake, rows = Lake.fresh(spark, "test", Settings(scoring=scoring)), read_bronze(spark, busy_night_dir)
+    lake = Lake.fresh(spark, "test", Settings(scoring=scoring))
+    rows = read_bronze(spark, busy_night_dir)
     replay(rows, partial(alerts.start_alerts, lake))
     window = (*ACCOUNT_AND_TYPE, "window_start", "window_end")
     suspicious = velocity(to_silver(rows), ACCOUNT_AND_TYPE, scoring).where("is_suspicious")
     assert bag(lake.table(alerts.ALERTS).read(), *window) == bag(suspicious, *window)
 
 
-def test_replaying_everything_into_finished_silver_adds_nothing(spark, lake, busy_night_dir, tmp_path):
+def test_a_second_replay_adds_nothing_to_silver(spark, lake, busy_night_dir, tmp_path):
     rows = read_bronze(spark, busy_night_dir)
     replay(rows, partial(start_silver_merge, lake), slices=2)
     finished = bag(lake.table(MERGED_SILVER).read())

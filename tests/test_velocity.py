@@ -50,11 +50,11 @@ def test_windows_copied_from_whole_hours_equal_those_of_every_quarter(spark, awk
 
 
 def test_a_longer_trailing_window_matches_counting_by_hand(spark, awkward_dir):
-    rows = clean(read_bronze(spark, awkward_dir)).select("nameOrig", "ingestion_timestamp", "amount")
-    plain = rows.collect()
+    rows, length = clean(read_bronze(spark, awkward_dir)), timedelta(hours=3)
+    plain = rows.select("nameOrig", "ingestion_timestamp").collect()
     expected = Counter(
-        (sender, time, sum(s == sender and time - timedelta(hours=3) < t <= time for s, t, _ in plain))
-        for sender, time, _ in plain
+        (sender, time, sum(s == sender and time - length < t <= time for s, t in plain))
+        for sender, time in plain
     )
     scored = trailing_velocity(rows, OTHER_SCORING)
     assert bag(scored, "nameOrig", "ingestion_timestamp", "tx_count") == expected
@@ -82,10 +82,8 @@ def test_clustered_files_hold_separate_ranges_of_type_and_date(spark, sample_dir
     lake = Lake.fresh(spark, "test", Settings(gold_layout="clustered"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         build_velocity(lake, to_silver(read_bronze(spark, sample_dir)))
-    files = [
-        [(row["transaction_type"], row["transaction_date"]) for row in pq.read_table(path).to_pylist()]
-        for path in lake.table(VELOCITY).read().inputFiles()
-    ]
+    stored = [pq.read_table(path).to_pydict() for path in lake.table(VELOCITY).read().inputFiles()]
+    files = [list(zip(file["transaction_type"], file["transaction_date"])) for file in stored]
     end_to_end = [key for keys in sorted(files) for key in keys]
     assert len(files) == 8
     assert end_to_end == sorted(end_to_end)
