@@ -22,6 +22,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def sum_if(condition: ColumnOrName, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(as_column(condition), as_column(value)).otherwise(0))
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """SQL's ``div``: exact integer division, of numbers or of intervals."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -1,4 +1,4 @@
-"""Maintaining silver by business key: inserts, corrections and restated hours.
+"""Maintaining silver by business key: inserts, corrections, restated hours and change feeds.
 
 Every change is a load with an id of the caller's choosing, such as the delivery's name. Running
 a load again under the same id, whether or not it had finished, leaves the table as one run does.
@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import event_day
-from tallyguard.operators.changes import earliest_versions, in_steps, latest_versions, outside_steps
+from tallyguard.operators.changes import (
+    BEFORE_UPDATE,
+    DELETED,
+    earliest_versions,
+    in_steps,
+    latest_versions,
+    outside_steps,
+)
 from tallyguard.operators.cleaning import INSERT, UPDATE
 from tallyguard.operators.joins import join_summary, likely_matches
 from tallyguard.sources.catalog import EVENT_DAY
@@ -82,6 +89,24 @@ def replace_steps(table: Table, steps: DataFrame, silver: DataFrame, load_id: st
     rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
 
 
+def apply_change_feed(table: Table, feed: DataFrame, load_id: str) -> None:
+    """Remove the records that the feed withdraws and add those that it brings.
+
+    Only the days that the feed names are read and written.
+    """
+    placed = feed.withColumn(EVENT_DAY, event_day())
+    withdraws = F.col("change_type").isin(DELETED, BEFORE_UPDATE)
+    added = placed.where(~withdraws).drop("change_type")
+    rewrites = Rewrites(table)
+    if not table.partitions():
+        table.replace_partitions(added)
+    elif not rewrites.is_applied(load_id):
+        scope = {EVENT_DAY: placed.agg(F.collect_set(EVENT_DAY)).first()[0]}
+        # Added records go out too before they come in, so that none is ever stored twice.
+        kept = join_summary(table.read(scope), placed, added.columns, "left_anti")
+        rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
+
+
 def _placed(silver: DataFrame, load_id: str) -> DataFrame:
     return silver.withColumns(
         {"delta_operation": F.lit(INSERT), EVENT_DAY: event_day(), LOAD_ID: F.lit(load_id)}

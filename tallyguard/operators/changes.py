@@ -16,6 +16,9 @@ from tallyguard.sources.schema import BUSINESS_KEY
 
 # Of two versions, the greater in these columns is the later. Null is lowest.
 VERSION_ORDER = ("ingestion_timestamp", "isFraud", "isFlaggedFraud", "newbalanceDest")
+# The kinds of change in a change feed.
+INSERTED, DELETED = "insert", "delete"
+BEFORE_UPDATE, AFTER_UPDATE = "update_preimage", "update_postimage"
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -72,10 +75,10 @@ def change_feed(old: DataFrame, new: DataFrame, key: Sequence[str] = BUSINESS_KE
     )
     keys = records.groupBy(*key).agg((F.bool_or(in_old) & F.bool_or(in_new)).alias("lasts"))
     change_type = (
-        F.when(F.col("lasts") & in_old, "update_preimage")
-        .when(F.col("lasts"), "update_postimage")
-        .when(in_old, "delete")
-        .otherwise("insert")
+        F.when(F.col("lasts") & in_old, BEFORE_UPDATE)
+        .when(F.col("lasts"), AFTER_UPDATE)
+        .when(in_old, DELETED)
+        .otherwise(INSERTED)
     )
     changed = join_summary(records.where(in_old != in_new), keys, key)
     return changed.select(*old.columns, change_type.alias("change_type"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.accounts import masked_id
 from tallyguard.functions.clock import has_event_time
-from tallyguard.functions.columns import whole_quotient
-from tallyguard.functions.money import from_cents, to_cents
+from tallyguard.functions.columns import sum_if, whole_quotient
+from tallyguard.functions.money import from_cents, money_sum, to_cents
 from tallyguard.functions.scores import is_fraud
-from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
+from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides, with_event_time
 from tallyguard.operators.joins import join_summary, likely_matches
+from tallyguard.operators.velocity import numbered_windows
+from tallyguard.settings import HIGH_VALUE_THRESHOLD, Scoring
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 
 CASH_OUT_HOURS = 24
@@ -112,5 +114,45 @@ def cash_out_matches(rows: DataFrame, within_hours: int = CASH_OUT_HOURS) -> Dat
     )
 
 
+def split_payments(silver: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+    """Per date, sender and recipient: windows in which small payments add up to a high value."""
+    keys, threshold = ["transaction_date", *ACCOUNT_COLUMNS], scoring.high_value_threshold
+    return (
+        numbered_windows(silver.where(F.col("amount") < threshold), keys, scoring)
+        .where(F.col("total_amount") >= threshold)
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("window_count"),
+            F.max("tx_count").alias("most_parts"),
+            F.max("total_amount").alias("largest_sum"),
+        )
+    )
+
+
+def pass_through_days(
+    rows: DataFrame, min_received: float = HIGH_VALUE_THRESHOLD, tolerance: float = 0.1
+) -> DataFrame:
+    """The event dates on which an account sent on or withdrew about what transfers brought it.
+
+    The two sums may differ by ``tolerance`` of the received one. Rows to oneself are left out.
+    """
+    came_in, went_out = F.col("side") == RECEIVED, F.col("side") == SENT
+    moved = rows.where("type IN ('TRANSFER', 'CASH_OUT') AND nameOrig != nameDest")
+    received, sent = F.col("received_amount"), F.col("sent_amount")
+    return (
+        on_both_sides(with_event_time(moved))
+        .where(went_out | (F.col("type") == "TRANSFER"))
+        .groupBy("account", F.to_date("event_time").alias("event_date"))
+        .agg(
+            F.count_if(came_in).alias("received_count"),
+            money_sum(F.when(came_in, F.col("amount"))).alias("received_amount"),
+            F.count_if(went_out).alias("sent_count"),
+            money_sum(F.when(went_out, F.col("amount"))).alias("sent_amount"),
+            F.count_if(is_fraud()).alias("fraud_count"),
+        )
+        .where((received >= min_received) & (F.abs(sent - received) <= tolerance * received))
+    )
+
+
 def _side_sum(side: int, measure: str) -> Column:
-    return F.sum(F.when(F.col("side") == side, F.col(measure)).otherwise(0))
+    return sum_if(F.col("side") == side, measure)

@@ -18,10 +18,17 @@ from tallyguard.functions.accounts import (
     prefix_masked_id,
     redacted_id,
 )
-from tallyguard.functions.columns import quoted
+from tallyguard.functions.columns import quoted, sum_if
 from tallyguard.sources.inputs import configuration_rows
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 
+# What an outsider may know of a transaction besides its type, as SQL for its time and its sum.
+OUTSIDE_KNOWLEDGE = {
+    "hour and exact amount": "step, amount",
+    "exact amount": "0, amount",
+    "hour and amount in hundreds": "step, rint(amount / 100)",
+}
+
 
 def mask_accounts(rows: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
     """Replace account ids by their masked ids, under the same column names."""
@@ -79,6 +86,24 @@ def mask_collisions(rows: DataFrame) -> DataFrame:
     )
 
 
+def linkage_risk(silver: DataFrame) -> DataFrame:
+    """For each kind of outside knowledge, the share of rows that it ties to a single sender."""
+    facts = ["knowledge", "time", "type", "sum"]
+    cases = ", ".join(f"'{name}', {known}" for name, known in OUTSIDE_KNOWLEDGE.items())
+    return (
+        silver.selectExpr(
+            "nameOrig",
+            "type",
+            f"stack({len(OUTSIDE_KNOWLEDGE)}, {cases}) AS (knowledge, time, sum)",
+        )
+        .groupBy(facts)
+        .agg(F.count("*").alias("rows"), (F.count_distinct("nameOrig") == 1).alias("telling"))
+        .groupBy("knowledge")
+        .agg(F.sum("rows").alias("row_count"), sum_if("telling", "rows").alias("exposed_rows"))
+        .withColumn("exposed_share", F.col("exposed_rows") / F.col("row_count"))
+    )
+
+
 @dataclass(frozen=True)
 class Policy:
     """What one role sees of each account column: ``clear``, ``hash`` or ``keyed``.

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyguard.functions.columns import sum_if
 from tallyguard.operators.rules import (
     DROP,
     FAIL,
@@ -142,7 +143,7 @@ def load_verdicts(rows: DataFrame, rules: Sequence[Rule], load: str = "source_fi
         .agg(
             F.sum("rows").alias("rows_in"),
             F.sum("dropped").alias("rows_dropped"),
-            F.sum(F.when(refused, F.col("rows")).otherwise(0)).alias("rows_violating"),
+            sum_if(refused, "rows").alias("rows_violating"),
             F.when(F.bool_or(refused), 0)
             .otherwise(F.sum("rows") - F.sum("dropped"))
             .alias("rows_committed"),

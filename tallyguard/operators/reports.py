@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyguard.functions.columns import is_true
+from tallyguard.functions.columns import is_true, sum_if
 from tallyguard.functions.money import from_cents, money_sum, to_cents
 from tallyguard.functions.scores import is_fraud
 from tallyguard.operators.cleaning import GATE, RECEIVED, SENT, on_both_sides
@@ -213,7 +213,7 @@ def hourly_totals(inserted: DataFrame, deleted: DataFrame | None = None) -> Data
         .agg(
             F.sum(sign).alias("total_transactions"),
             from_cents(F.sum(sign * to_cents("amount"))).alias("total_volume"),
-            F.sum(F.when(is_fraud(), sign).otherwise(0)).alias("fraud_transactions"),
+            sum_if(is_fraud(), sign).alias("fraud_transactions"),
         )
     )
 

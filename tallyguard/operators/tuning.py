@@ -60,6 +60,33 @@ def backtest(windows: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Labelled rows per band of ``fraud_probability``: predicted against observed fraud.
+
+    Precision and recall are those of alerting on this band and all above it.
+    """
+    band = F.least(F.floor(F.col("fraud_probability") * bands), F.lit(bands - 1))
+    per_band = (
+        scored.where("isFraud IN (0, 1)")
+        .groupBy((band / bands).alias("cutoff"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_fraud()).alias("fraud_count"),
+            F.avg("fraud_probability").alias("predicted_rate"),
+        )
+    )
+    alerted = Window.orderBy(F.desc("cutoff"))
+    everything = alerted.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fraud = F.sum("fraud_count")
+    return per_band.withColumns(
+        {
+            "observed_rate": F.col("fraud_count") / F.col("row_count"),
+            "alert_precision": fraud.over(alerted) / F.sum("row_count").over(alerted),
+            "alert_recall": F.try_divide(fraud.over(alerted), fraud.over(everything)),
+        }
+    )
+
+
 def read_scorings(table: DataFrame) -> dict[str, Scoring]:
     """Each environment's scoring, from a table in which null means the default."""
     return {

@@ -21,6 +21,7 @@ from tallyguard.functions.clock import (
     to_instant,
     to_micros,
 )
+from tallyguard.functions.columns import sum_if
 from tallyguard.functions.money import from_cents, money_sum, to_cents
 from tallyguard.functions.scores import SCORE_LEVELS, fraud_score, is_fraud
 from tallyguard.operators.cleaning import with_event_time
@@ -206,8 +207,7 @@ def trailing_velocity(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFram
     up_to, after = block.orderBy(offset, carried), block.orderBy(offset.desc(), carried)
 
     def trailing(measure: str) -> Column:
-        own = F.sum(F.when(~carried, F.col(measure))).over(up_to)
-        return own + F.sum(F.when(carried, F.col(measure)).otherwise(0)).over(after)
+        return sum_if(~carried, measure).over(up_to) + sum_if(carried, measure).over(after)
 
     history = moments.select(
         *moment,

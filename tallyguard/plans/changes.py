@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,12 @@ from tallyguard.operators import changes
 from tallyguard.operators.cleaning import clean, keyed_silver, to_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.reports import REPORT_KEYS
-from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_CHANGES
-from tallyguard.sources.inputs import read_bronze
+from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_CHANGES, SILVER_REPLICA
+from tallyguard.sources.inputs import HISTORY, INCOMING, RESTATED, read_all_deliveries, read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS, SOURCE_FIELDS
 from tallyguard.sources.tables import LOAD_ID
 
-# The three deliveries in the order of their arrival. Each one's name is also its load id.
-HISTORY, INCOMING, RESTATED = "transactions_raw", "transactions_incoming", "transactions_restated"
-
 _VERSION_FIELDS = ("isFraud", "isFlaggedFraud", "newbalanceDest", "ingestion_timestamp")
 
 
@@ -70,10 +65,23 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def silver_replica_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a downstream copy of silver in step from the change feed alone.
+
+    A consumer then never has to copy silver again. The copy starts as the distinct records of the
+    history and takes the feed of the restatement. Returns the copy, one row per distinct record.
+    """
+    table = Lake.fresh(spark, "replica").table(SILVER_REPLICA)
+    records = keyed_silver(read_bronze(spark, data_dir)).select(*SOURCE_FIELDS).distinct()
+    first_feed = mask_accounts(records).withColumn("change_type", F.lit(changes.INSERTED))
+    merges.apply_change_feed(table, first_feed, HISTORY)
+    merges.apply_change_feed(table, silver_change_feed(spark, data_dir), RESTATED)
+    return table.read().select(*SOURCE_FIELDS)
+
+
 def silver_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that a transaction has had over all deliveries, and from when until when."""
-    deliveries = [read_bronze(spark, data_dir, name) for name in (HISTORY, INCOMING, RESTATED)]
-    pooled = keyed_silver(reduce(DataFrame.unionByName, deliveries))
+    pooled = keyed_silver(read_all_deliveries(spark, data_dir))
     return mask_accounts(changes.label_history(pooled))
 
 

@@ -64,6 +64,10 @@ SELECT *, CASE WHEN EXISTS (FROM before b WHERE {_SAME_KEY})
     THEN 'update_postimage' ELSE 'insert' END
 FROM (FROM after EXCEPT FROM before) a"""
 
+RECORDS_AFTER_RESTATEMENT = f"""
+SELECT {SOURCE_COLUMNS} FROM {silver()} WHERE NOT {_IS_RESTATED}
+UNION SELECT {SOURCE_COLUMNS} FROM {_RESTATED} WHERE step IS NOT NULL"""
+
 LABEL_HISTORY = f"""
 WITH seen AS (
     SELECT {KEY}, ingestion_timestamp AS valid_from, max(isFraud) AS isFraud

@@ -13,7 +13,7 @@ from tallyguard.settings import Settings, load_settings
 from tallyguard.sources.archive import restore_files
 from tallyguard.sources.catalog import BRONZE, CORRUPT_LINES
 from tallyguard.sources.export import ROWS_PER_FILE, export_by_day
-from tallyguard.sources.inputs import read_bronze, read_input
+from tallyguard.sources.inputs import INCOMING, read_bronze, read_input
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.landing import read_landing, read_untyped
 from tallyguard.sources.schema import SOURCE_FIELDS
@@ -44,7 +44,7 @@ def bronze_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the next delivery to bronze, and report what the table then holds per source file."""
     lake = Lake.fresh(spark, "bronze_append")
     bronze.take_deliveries(lake, {"history": read_bronze(spark, data_dir)})
-    bronze.take_deliveries(lake, {"next": read_bronze(spark, data_dir, "transactions_incoming")})
+    bronze.take_deliveries(lake, {"next": read_bronze(spark, data_dir, INCOMING)})
     return bronze.file_inventory(lake, "next")
 
 

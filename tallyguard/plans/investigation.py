@@ -40,6 +40,25 @@ def transfer_cash_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.cash_out_matches(rows).drop("type")
 
 
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who move a high value to one recipient within an hour, in parts below the threshold.
+
+    The velocity score counts only high-value rows, so splitting a sum is the way around it. One
+    row per ingestion date and masked pair of accounts.
+    """
+    return mask_accounts(investigation.split_payments(keyed_silver(read_bronze(spark, data_dir))))
+
+
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that pass on, within the day, nearly all of a high value that they received.
+
+    This finds intermediaries who keep a fee or divide the sum, and so escape a match on equal
+    amounts. One row per masked account and event date.
+    """
+    days = investigation.pass_through_days(keyed_silver(read_bronze(spark, data_dir)))
+    return mask_accounts(days, ["account"])
+
+
 def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, partners and fraud involvement of every masked account, on both sides."""
     profiles = investigation.account_profiles(keyed_silver(read_bronze(spark, data_dir)))

@@ -1,10 +1,12 @@
 """What the investigation queries return, in SQL."""
 
 from tallyguard.plans.shared_sql import (
+    FRAUD_COUNT,
     GOLD_KEYS,
     IN_CALENDAR,
     clean,
     silver,
+    timed,
     total,
     velocity,
 )
@@ -91,3 +93,27 @@ reached AS (
     FROM reached JOIN hops ON nameOrig = account_id AND step >= at_step)
 SELECT account_id, min(at_step) AS first_step, bool_or(direct) AS direct_recipient
 FROM reached GROUP BY account_id"""
+
+_SMALL_PAYMENTS = f"(FROM {silver()} WHERE amount < 10000)"
+
+SPLIT_PAYMENTS = f"""
+SELECT transaction_date, nameOrig, nameDest, count(*) AS window_count, max(tx_count) AS most_parts,
+    max(total_amount) AS largest_sum
+FROM {velocity(_SMALL_PAYMENTS, "transaction_date, nameOrig, nameDest")}
+WHERE total_amount >= 10000 GROUP BY ALL"""
+
+PASS_THROUGH_DAYS = f"""
+WITH moved AS (
+    SELECT *, event_time::DATE AS event_date FROM {timed(silver())} WHERE nameOrig <> nameDest),
+received AS (
+    SELECT nameDest AS account, event_date, count(*) AS n, {total()} AS money,
+        {FRAUD_COUNT} AS fraud
+    FROM moved WHERE type = 'TRANSFER' GROUP BY ALL),
+sent AS (
+    SELECT nameOrig AS account, event_date, count(*) AS n, {total()} AS money,
+        {FRAUD_COUNT} AS fraud
+    FROM moved WHERE type IN ('TRANSFER', 'CASH_OUT') GROUP BY ALL)
+SELECT account, event_date, r.n AS received_count, r.money AS received_amount, s.n AS sent_count,
+    s.money AS sent_amount, r.fraud + s.fraud AS fraud_count
+FROM received r JOIN sent s USING (account, event_date)
+WHERE r.money >= 10000 AND abs(s.money - r.money) <= 0.1::DOUBLE * r.money"""

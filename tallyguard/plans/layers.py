@@ -17,7 +17,7 @@ from tallyguard.operators.velocity import GOLD_KEYS, WINDOW_COLUMNS
 from tallyguard.settings import Settings, load_settings
 from tallyguard.sources import catalog
 from tallyguard.sources.archive import restore_files
-from tallyguard.sources.inputs import read_bronze, read_input, register_bronze
+from tallyguard.sources.inputs import INCOMING, read_bronze, read_input, register_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.streaming.medallion import stream_layers
 from tallyguard.streaming.replay import file_arrivals
@@ -89,7 +89,7 @@ def medallion_selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Refresh different layers around a new delivery, and show what each holds after every run."""
     lake = Lake.fresh(spark, "medallion_selective", Settings(gold_tables=("summary",)))
     before = {"history": read_bronze(spark, data_dir)}
-    after = {**before, "next": read_bronze(spark, data_dir, "transactions_incoming")}
+    after = {**before, "next": read_bronze(spark, data_dir, INCOMING)}
     runs = [(LAYERS, before), (["bronze"], after), (["gold"], after), (["silver", "gold"], after)]
     log = lake.table(catalog.REFRESH_LOG)
     for run_no, (layers, deliveries) in enumerate(runs, start=1):

@@ -12,6 +12,7 @@ from tallyguard.models.segments import segment_accounts
 from tallyguard.models.weights import fit_velocity_weights
 from tallyguard.operators.cleaning import clean, keyed_silver
 from tallyguard.operators.masking import mask_accounts
+from tallyguard.operators.tuning import calibration
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BALANCE_COLUMNS, CORE_FIELDS
@@ -31,6 +32,17 @@ def fraud_classifier(
     return model.score(rows.where(~in_training)).select(*CORE_FIELDS, "fraud_probability")
 
 
+def fraud_model_calibration(
+    spark: SparkSession, data_dir: str, last_training_step: int = LAST_TRAINING_STEP
+) -> DataFrame:
+    """Whether the fraud model's probabilities come true in hours that it has not seen.
+
+    This is the evidence for choosing the probability from which to alert. One row per tenth of
+    the probability scale that has labelled rows.
+    """
+    return calibration(fraud_classifier(spark, data_dir, last_training_step))
+
+
 def velocity_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each velocity measure should weigh in the fraud score, learned from the labels."""
     return fit_velocity_weights(clean(read_bronze(spark, data_dir)))

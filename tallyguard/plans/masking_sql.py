@@ -49,3 +49,15 @@ FROM account_lookups LEFT JOIN sides ON account = {masked("account_id")}
     AND transaction_date >= coalesce(from_date, DATE '0001-01-01')
     AND transaction_date <= coalesce(to_date, DATE '9999-12-31')
 GROUP BY lookup_id, account_id"""
+
+LINKAGE_RISK = f"""
+WITH senders AS (
+    SELECT count(DISTINCT nameOrig) OVER (PARTITION BY type, step, amount)
+            AS "hour and exact amount",
+        count(DISTINCT nameOrig) OVER (PARTITION BY type, amount) AS "exact amount",
+        count(DISTINCT nameOrig) OVER (PARTITION BY type, step, round_even(amount / 100, 0))
+            AS "hour and amount in hundreds"
+    FROM {silver()})
+SELECT knowledge, count(*) AS row_count, count(*) FILTER (n = 1) AS exposed_rows,
+    exposed_rows / row_count AS exposed_share
+FROM (UNPIVOT senders ON COLUMNS(*) INTO NAME knowledge VALUE n) GROUP BY knowledge"""

@@ -9,7 +9,7 @@ from tallyguard.operators import quality
 from tallyguard.operators.cleaning import gate_rejects
 from tallyguard.operators.rules import DROP, INTAKE_RULES, load_rules, select_rules, with_action
 from tallyguard.sources.catalog import LOAD_VERDICTS, QUARANTINE, RULE_OUTCOMES
-from tallyguard.sources.inputs import read_bronze, read_input
+from tallyguard.sources.inputs import INCOMING, read_bronze, read_input
 from tallyguard.sources.lake import Lake
 
 
@@ -40,7 +40,7 @@ def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file of a delivery whole or not at all, and return the verdict on each."""
     lake = Lake.fresh(spark, "fail_gate")
-    delivery = read_bronze(spark, data_dir, "transactions_incoming")
+    delivery = read_bronze(spark, data_dir, INCOMING)
     load_whole_files(lake, delivery, select_rules(load_rules(), INTAKE_RULES))
     return lake.table(LOAD_VERDICTS).read()
 

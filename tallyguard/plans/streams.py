@@ -22,7 +22,7 @@ from tallyguard.operators.rules import INTAKE_RULES, load_rules, select_rules
 from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, GOLD_KEYS
 from tallyguard.settings import Pace, Settings
 from tallyguard.sources.catalog import MERGED_SILVER
-from tallyguard.sources.inputs import read_bronze
+from tallyguard.sources.inputs import INCOMING, read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS
 from tallyguard.sources.tables import LOAD_ID
@@ -176,7 +176,7 @@ def stream_fail_and_resume(
 ) -> DataFrame:
     """Let a fail rule stop a stream, resume it with a quarantine, and return both tables."""
     lake = Lake.fresh(spark, "fail_and_resume")
-    delivery = read_bronze(spark, data_dir, "transactions_incoming")
+    delivery = read_bronze(spark, data_dir, INCOMING)
     rules, quarantine = select_rules(load_rules(), INTAKE_RULES), False
     with Replay(delivery, slices) as history:
         for _ in history.arrivals():
@@ -202,7 +202,7 @@ def stream_model_scoring(
     lake = Lake.fresh(spark, "stream_scoring")
     FraudModel.train(clean(read_bronze(spark, data_dir))).save(spark, lake.model("fraud"))
     start = partial(scoring.start_model_scoring, lake, model_path=lake.model("fraud"))
-    replay(read_bronze(spark, data_dir, "transactions_incoming"), start, slices)
+    replay(read_bronze(spark, data_dir, INCOMING), start, slices)
     scored = lake.table(scoring.SCORED).read()
     return scored.select(*CORE_FIELDS, "ingestion_timestamp", "fraud_probability")
 

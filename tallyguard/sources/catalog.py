@@ -31,6 +31,7 @@ MERGED_SILVER = TableSpec(
     partition_by=(EVENT_DAY, LOAD_ID),
 )
 SILVER_CHANGES = TableSpec("silver_changes", "silver", "Records inserted, deleted or updated")
+SILVER_REPLICA = TableSpec("silver_replica", "silver", "A copy fed by changes", (EVENT_DAY,))
 
 VELOCITY = TableSpec(
     "fraud_velocity_metrics", "gold", "Sliding-window activity and score per sender", BY_DATE

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyguard.sources.schema import BRONZE_SCHEMA
 
+# The three deliveries in the order of their arrival. Each one's name also serves as its load id.
+HISTORY, INCOMING, RESTATED = "transactions_raw", "transactions_incoming", "transactions_restated"
 MAX_CONFIGURATION_ROWS = 10_000
 
 
@@ -14,16 +18,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_bronze(spark: SparkSession, data_dir: str, name: str = "transactions_raw") -> DataFrame:
+def read_bronze(spark: SparkSession, data_dir: str, name: str = HISTORY) -> DataFrame:
     """A table in the bronze layout. Naming the schema saves the job that would discover it."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{data_dir}/{name}.parquet")
 
 
-def register_bronze(
-    spark: SparkSession, data_dir: str, table_name: str, name: str = "transactions_raw"
-) -> None:
-    """Make a table in the bronze layout readable by name, without copying its files."""
-    spark.catalog.createTable(table_name, f"{data_dir}/{name}.parquet", "parquet", BRONZE_SCHEMA)
+def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = [read_bronze(spark, data_dir, name) for name in (HISTORY, INCOMING, RESTATED)]
+    return reduce(DataFrame.unionByName, deliveries)
+
+
+def register_bronze(spark: SparkSession, data_dir: str, table_name: str) -> None:
+    """Make the history readable as a catalog table, without copying its files."""
+    spark.catalog.createTable(table_name, f"{data_dir}/{HISTORY}.parquet", "parquet", BRONZE_SCHEMA)
 
 
 def configuration_rows(table: DataFrame) -> list[Row]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.clock import hour_start
+from tallyguard.functions.columns import sum_if
 from tallyguard.operators.quality import check_rules, failed_rule, rule_report, survivors
 from tallyguard.operators.rules import DROP, FAIL, Rule, with_action
 from tallyguard.sources import catalog
@@ -39,7 +40,7 @@ def hourly_metrics(lake: Lake, counters: Mapping[str, str]) -> DataFrame:
     """Rows in and kept per hour, and a column for each entry of ``counters``: name to rule name."""
     violating = F.col("rows_violating")
     rows_in = F.sum(F.when(F.col("rule_no") == 1, F.col("rows_checked")))
-    dropped = F.sum(F.when(F.col("action") == DROP, violating).otherwise(0))
+    dropped = sum_if(F.col("action") == DROP, violating)
     per_rule = [
         F.sum(F.when(F.col("rule_name") == rule_name, violating)).alias(name)
         for name, rule_name in counters.items()

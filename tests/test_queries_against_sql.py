@@ -17,6 +17,8 @@ from tallyguard.plans import (
     layers_sql,
     masking,
     masking_sql,
+    monitoring,
+    monitoring_sql,
     quality,
     quality_sql,
     reports,
@@ -100,6 +102,13 @@ STATEMENTS = {
     streams.stream_daily_report: streams_sql.REPORT_BY_EVENT_DATE,
     streams.stream_quality_metrics: streams_sql.HOURLY_RULE_COUNTERS,
     streams.stream_fail_and_resume: streams_sql.ACCEPTED_AND_QUARANTINED,
+    monitoring.ingestion_gaps: monitoring_sql.SILENT_SPELLS,
+    monitoring.amount_drift_by_week: monitoring_sql.WEEKLY_AMOUNT_DRIFT,
+    monitoring.report_revisions: monitoring_sql.REVISIONS_BY_DAY,
+    changes.silver_replica_from_changes: changes_sql.RECORDS_AFTER_RESTATEMENT,
+    investigation.split_payments: investigation_sql.SPLIT_PAYMENTS,
+    investigation.pass_through_accounts: investigation_sql.PASS_THROUGH_DAYS,
+    masking.mask_linkage_risk: masking_sql.LINKAGE_RISK,
 }
 
 
