@@ -1,4 +1,4 @@
-"""The command line: run the batch or the continuous job of an environment, or a ready-made query."""
+"""Run the jobs of an environment, or a ready-made query over a folder of tables."""
 
 from __future__ import annotations
 
@@ -9,18 +9,26 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import yaml
+from pyspark.sql import DataFrame
 
 from tallyguard import plans
+from tallyguard.jobs import merges
 from tallyguard.jobs.medallion import LAYERS, refresh_layers
+from tallyguard.operators.changes import restated_steps
+from tallyguard.operators.cleaning import to_silver
 from tallyguard.session import build_session
 from tallyguard.settings import load_settings
+from tallyguard.sources.catalog import MERGED_SILVER
+from tallyguard.sources.export import ROWS_PER_FILE, export_by_day
 from tallyguard.sources.lake import Lake
+from tallyguard.streaming.compaction import compact_gold
 from tallyguard.streaming.medallion import stream_layers
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules in :mod:`tallyguard.plans`, by name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
@@ -41,20 +49,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyguard", description=__doc__)
     commands = parser.add_subparsers(required=True)
+
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    def job(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("environment", help="a section of the settings file, such as prod")
+        added.add_argument("--settings", help="a settings file instead of the bundled one")
+        added.add_argument("--root", help="where the tables are kept")
+        added.add_argument("--landing-folder", help="where the CSV files land")
+        return added
+
     for name, run in (("batch", _run_batch), ("stream", _run_stream)):
-        job = commands.add_parser(name, help=run.__doc__)
-        job.add_argument("environment", help="a section of the settings file, such as dev or prod")
-        job.add_argument("--settings", help="a settings file instead of the bundled one")
-        job.add_argument("--root", help="where the tables are kept")
-        job.add_argument("--landing-folder", help="where the CSV files land")
-        job.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-        job.set_defaults(run=run)
-    query = commands.add_parser("query", help=_run_query.__doc__)
+        job(name, run).add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    job("compact", _run_compaction)
+
+    merge = job("merge", _run_merge)
+    merge.add_argument("delivery", help="Parquet files in the bronze layout")
+    merge.add_argument("--load-id", required=True, help="names this load; a rerun must repeat it")
+    merge.add_argument("--mode", choices=("insert", "upsert", "restate"), default="insert")
+
+    export = job("export", _run_export)
+    export.add_argument("transactions", help="Parquet files with the source fields")
+    export.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    export.add_argument("--max-files", type=int)
+
+    query = command("query", _run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
+    query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--output", help="write the result to this new folder as Parquet")
-    query.set_defaults(run=_run_query)
-    commands.add_parser("list", help=_list_queries.__doc__).set_defaults(run=_list_queries)
+
+    command("list", _list_queries)
+    describe = command("describe", _describe_query)
+    describe.add_argument("name", choices=ready_made_queries(), metavar="name")
     return parser
 
 
@@ -83,9 +114,38 @@ def _run_stream(options: argparse.Namespace) -> None:
         lake.spark.streams.awaitAnyTermination()
 
 
+def _run_compaction(options: argparse.Namespace) -> None:
+    """Merge the small files that the stopped continuous job has left in gold."""
+    compact_gold(_open_lake(options))
+
+
+def _run_merge(options: argparse.Namespace) -> None:
+    """Merge a delivery into the silver table that is kept by business key."""
+    lake = _open_lake(options)
+    table, bronze = lake.table(MERGED_SILVER), lake.spark.read.parquet(options.delivery)
+    silver = to_silver(bronze, lake.settings.scoring.high_value_threshold)
+    if options.mode == "insert":
+        merges.insert_new(table, silver, options.load_id)
+    elif options.mode == "upsert":
+        merges.upsert_latest(table, silver, options.load_id)
+    else:
+        merges.replace_steps(table, restated_steps(bronze), silver, options.load_id)
+    print(f"{table.name}: {table.read().count()} rows")
+
+
+def _run_export(options: argparse.Namespace) -> None:
+    """Put a table into the landing folder as CSV files, in the order of its events."""
+    lake = _open_lake(options)
+    rows = lake.spark.read.parquet(options.transactions)
+    file_count = export_by_day(rows, lake.landing_folder, options.rows_per_file, options.max_files)
+    print(f"{lake.landing_folder}: {file_count} new files")
+
+
 def _run_query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = ready_made_queries()[options.name](build_session(), options.data_dir)
+    query = ready_made_queries()[options.name]
+    parameters = _parameters(query, options.set)
+    result = query(build_session(), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -97,3 +157,27 @@ def _list_queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in ready_made_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe_query(options: argparse.Namespace) -> None:
+    """Tell what a ready-made query is for and which parameters it has."""
+    query = ready_made_queries()[options.name]
+    print(inspect.getdoc(query))
+    for name, default in _defaults(query).items():
+        print(f"  {name}={default}")
+
+
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
+    """Values for text parameters are taken as written, and others are read as numbers or dates."""
+    defaults, values = _defaults(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name}; it has {list(defaults)}")
+        values[name] = text if isinstance(defaults[name], str) else yaml.safe_load(text)
+    return values

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import event_day
 from tallyguard.operators.changes import (
-    BEFORE_UPDATE,
-    DELETED,
+    AFTER_UPDATE,
+    INSERTED,
     earliest_versions,
     in_steps,
     latest_versions,
@@ -20,11 +20,25 @@ from tallyguard.operators.changes import (
 )
 from tallyguard.operators.cleaning import INSERT, UPDATE
 from tallyguard.operators.joins import join_summary, likely_matches
+from tallyguard.operators.masking import mask_accounts
 from tallyguard.sources.catalog import EVENT_DAY
 from tallyguard.sources.rewrites import Rewrites
-from tallyguard.sources.schema import BUSINESS_KEY
+from tallyguard.sources.schema import BUSINESS_KEY, SOURCE_FIELDS
 from tallyguard.sources.scratch import Scratch
-from tallyguard.sources.tables import LOAD_ID, Table
+from tallyguard.sources.tables import LOAD_ID, Scope, Table
+
+# Masked ids have a fixed length, so this many keys or records of silver take under 100 MB.
+MAX_BROADCAST_KEYS = 300_000
+
+
+def seed_silver(table: Table, keyed: DataFrame, load_id: str, latest_only: bool = False) -> int:
+    """Replace the table with the history in ``keyed`` silver rows, and return its row count.
+
+    Ids are masked after the shuffles, which would be more than twice as large with tokens in them.
+    Upserts need a table with one row per key, which ``latest_only`` gives.
+    """
+    rows = latest_versions(keyed).select(keyed.columns) if latest_only else keyed
+    return table.overwrite(mask_accounts(table.arrange(_placed(rows, load_id))), arranged=True)
 
 
 def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool = False) -> int:
@@ -43,10 +57,13 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
 
 
 def upsert_latest(table: Table, silver: DataFrame, load_id: str) -> int:
-    """Keep one row per key, the latest ingested, and return how many were inserted or replaced."""
-    latest = latest_versions(silver).select(silver.columns)
+    """Keep one row per key, the latest ingested, and return how many were inserted or replaced.
+
+    Only the days and loads that hold a replaced row are written again.
+    """
+    latest = _placed(latest_versions(silver).select(silver.columns), load_id)
     if not table.exists():
-        return table.replace_partitions(_placed(latest, load_id))
+        return table.replace_partitions(latest)
     rewrites = Rewrites(table)
     if rewrites.is_applied(load_id):
         return 0
@@ -56,22 +73,22 @@ def upsert_latest(table: Table, silver: DataFrame, load_id: str) -> int:
     )
     replaces = F.col("ingestion_timestamp") > F.col("stored_at")
     winners = (
-        join_summary(_placed(latest, load_id), stored, BUSINESS_KEY, "left")
+        join_summary(latest, stored, BUSINESS_KEY, "left")
         .where(F.col("stored_by").isNull() | replaces)
         .withColumn("delta_operation", F.when(replaces, UPDATE).otherwise(INSERT))
     )
     with Scratch(table.spark, "upsert_work") as scratch:
         changes = scratch.save(
-            winners, days=F.collect_set(EVENT_DAY), loads=F.collect_set("stored_by")
+            winners,
+            replaced=F.count_if(replaces),
+            days=F.collect_set(EVENT_DAY),
+            loads=F.collect_set("stored_by"),
         )
-        scope = {
-            EVENT_DAY: changes.measures["days"],
-            LOAD_ID: [*changes.measures["loads"], load_id],
-        }
+        found = changes.measures
+        scope = {EVENT_DAY: found["days"], LOAD_ID: [*found["loads"], load_id]}
         replaced = changes.rows.where(replaces).select(*BUSINESS_KEY)
-        kept = join_summary(table.read(scope), replaced, BUSINESS_KEY, "left_anti")
-        added = table.arrange(changes.rows.drop("stored_at", "stored_by"))
-        rewrites.apply(load_id, scope, kept.unionByName(added))
+        added = changes.rows.drop("stored_at", "stored_by")
+        rewrites.apply(load_id, scope, _exchanged(table, scope, replaced, found["replaced"], added))
     return changes.row_count
 
 
@@ -83,28 +100,34 @@ def replace_steps(table: Table, steps: DataFrame, silver: DataFrame, load_id: st
     rewrites = Rewrites(table)
     if rewrites.is_applied(load_id):
         return
-    scope = {EVENT_DAY: steps.agg(F.collect_set(event_day())).first()[0]}
-    kept = outside_steps(table.read(scope), steps)
-    added = _placed(in_steps(silver, steps), load_id)
-    rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
+    with Scratch(table.spark, "backfill_work") as scratch:
+        restated = scratch.save(steps, days=F.collect_set(event_day()))
+        scope = {EVENT_DAY: restated.measures["days"]}
+        kept = outside_steps(table.read(scope), restated.rows)
+        added = _placed(in_steps(silver, restated.rows), load_id)
+        rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
+
+
+def seed_replica(table: Table, keyed: DataFrame) -> int:
+    """Replace the table with the distinct records of ``keyed`` silver rows; return how many."""
+    records = keyed.select(*SOURCE_FIELDS).distinct().withColumn(EVENT_DAY, event_day())
+    return table.overwrite(mask_accounts(table.arrange(records)), arranged=True)
 
 
 def apply_change_feed(table: Table, feed: DataFrame, load_id: str) -> None:
-    """Remove the records that the feed withdraws and add those that it brings.
+    """Remove from a replica the records that the feed withdraws, and add those that it brings.
 
     Only the days that the feed names are read and written.
     """
-    placed = feed.withColumn(EVENT_DAY, event_day())
-    withdraws = F.col("change_type").isin(DELETED, BEFORE_UPDATE)
-    added = placed.where(~withdraws).drop("change_type")
     rewrites = Rewrites(table)
-    if not table.partitions():
-        table.replace_partitions(added)
-    elif not rewrites.is_applied(load_id):
-        scope = {EVENT_DAY: placed.agg(F.collect_set(EVENT_DAY)).first()[0]}
-        # Added records go out too before they come in, so that none is ever stored twice.
-        kept = join_summary(table.read(scope), placed, added.columns, "left_anti")
-        rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
+    if rewrites.is_applied(load_id):
+        return
+    placed = feed.withColumn(EVENT_DAY, event_day())
+    row_count, days = placed.agg(F.count("*"), F.collect_set(EVENT_DAY)).first()
+    # Every record in the feed goes out, so that one which comes in is never stored twice.
+    named, scope = placed.drop("change_type"), {EVENT_DAY: days}
+    added = placed.where(F.col("change_type").isin(INSERTED, AFTER_UPDATE)).drop("change_type")
+    rewrites.apply(load_id, scope, _exchanged(table, scope, named, row_count, added))
 
 
 def _placed(silver: DataFrame, load_id: str) -> DataFrame:
@@ -117,3 +140,18 @@ def _stored_near(table: Table, arriving: DataFrame) -> DataFrame:
     """The stored rows that could have the key of an arriving row."""
     row_count, days = arriving.agg(F.count("*"), F.collect_set(event_day())).first()
     return likely_matches(table.read({EVENT_DAY: days}), arriving, BUSINESS_KEY, row_count)
+
+
+def _exchanged(
+    table: Table, scope: Scope, gone: DataFrame, gone_count: int, added: DataFrame
+) -> DataFrame:
+    """The rows in ``scope`` less those that match ``gone``, plus ``added``, ready to be written.
+
+    Few keys are broadcast, which leaves the stored rows in their layout. Otherwise the join
+    scatters them, and they have to be gathered again.
+    """
+    stored = table.read(scope)
+    if gone_count <= MAX_BROADCAST_KEYS:
+        kept = join_summary(stored, F.broadcast(gone), gone.columns, "left_anti")
+        return kept.unionByName(table.arrange(added))
+    return table.arrange(join_summary(stored, gone, gone.columns, "left_anti").unionByName(added))

@@ -29,7 +29,7 @@ from tallyguard.operators.velocity import (
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.scratch import Scratch
-from tallyguard.sources.tables import LOAD_ID, Table, TableSpec
+from tallyguard.sources.tables import LOAD_ID, Scope, Table, TableSpec
 
 _VERSIONED = (*WINDOW_MEASURES, "fraud_score", "is_suspicious")
 
@@ -76,6 +76,11 @@ class VelocityStore:
         lake.spark.catalog.refreshTable(self.versions(lake).name)
         return lake.spark.table(lake.qualified(self.name))
 
+    def dates(self, lake: Lake, scope: Scope | None = None) -> list[date]:
+        """The date of each stored partition in ``scope``."""
+        partitions = self.versions(lake).partitions(scope)
+        return [date.fromisoformat(partition[self.date_column]) for partition in partitions]
+
     def dated(self, windows: DataFrame) -> DataFrame:
         if self.by_event_time:
             return windows.withColumn(self.date_column, F.to_date("window_start"))
@@ -149,9 +154,8 @@ def repair_event_velocity(
 def score_changes(lake: Lake, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY) -> DataFrame:
     """The windows that a repair made or whose score it raised, with the score before and after."""
     versions, key = store.versions(lake), store.window_key
-    repair = {LOAD_ID: [load_id]}
-    dates = [date.fromisoformat(part[store.date_column]) for part in versions.partitions(repair)]
-    repaired, same_days = versions.read(repair), versions.read({store.date_column: dates})
+    repaired = versions.read({LOAD_ID: [load_id]})
+    same_days = versions.read({store.date_column: set(store.dates(lake, {LOAD_ID: [load_id]}))})
     others = likely_matches(same_days, repaired, key, repaired.count()).selectExpr(
         *key, "tx_count AS old_count", "fraud_score AS old_score"
     )

@@ -14,6 +14,7 @@ from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_CHANG
 from tallyguard.sources.inputs import HISTORY, INCOMING, RESTATED, read_all_deliveries, read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS, SOURCE_FIELDS
+from tallyguard.sources.scratch import materialize
 from tallyguard.sources.tables import LOAD_ID
 
 _VERSION_FIELDS = ("isFraud", "isFlaggedFraud", "newbalanceDest", "ingestion_timestamp")
@@ -22,8 +23,8 @@ _VERSION_FIELDS = ("isFraud", "isFlaggedFraud", "newbalanceDest", "ingestion_tim
 def silver_insert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a delivery into silver, inserting only new business keys, and return the table."""
     table = Lake.fresh(spark, "insert_merge").table(MERGED_SILVER)
-    for delivery in (HISTORY, INCOMING):
-        merges.insert_new(table, to_silver(read_bronze(spark, data_dir, delivery)), delivery)
+    merges.seed_silver(table, _history(spark, data_dir), HISTORY)
+    merges.insert_new(table, to_silver(read_bronze(spark, data_dir, INCOMING)), INCOMING)
     inserted = (F.col(LOAD_ID) == INCOMING).alias("inserted")
     return table.read().select(
         *CORE_FIELDS, "isFlaggedFraud", "ingestion_timestamp", "source_file", inserted
@@ -32,7 +33,7 @@ def silver_insert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each silver transaction, and how often it was sent."""
-    rows = keyed_silver(read_bronze(spark, data_dir)).select(*BUSINESS_KEY, *_VERSION_FIELDS)
+    rows = _history(spark, data_dir).select(*BUSINESS_KEY, *_VERSION_FIELDS)
     latest = mask_accounts(changes.latest_versions(rows))
     return latest.select(*rows.columns, "first_ingested", "copies")
 
@@ -40,15 +41,15 @@ def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a delivery into silver, letting resent rows correct stored ones; return the table."""
     table = Lake.fresh(spark, "upsert").table(MERGED_SILVER)
-    for delivery in (HISTORY, INCOMING):
-        merges.upsert_latest(table, to_silver(read_bronze(spark, data_dir, delivery)), delivery)
+    merges.seed_silver(table, _history(spark, data_dir), HISTORY, latest_only=True)
+    merges.upsert_latest(table, to_silver(read_bronze(spark, data_dir, INCOMING)), INCOMING)
     return table.read().select(*BUSINESS_KEY, *_VERSION_FIELDS, "delta_operation")
 
 
 def silver_restatement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace in stored silver the hours that the source exported anew, and return the table."""
     table = Lake.fresh(spark, "backfill").table(MERGED_SILVER)
-    merges.insert_new(table, to_silver(read_bronze(spark, data_dir)), HISTORY)
+    merges.seed_silver(table, _history(spark, data_dir), HISTORY)
     export = read_bronze(spark, data_dir, RESTATED)
     merges.replace_steps(table, changes.restated_steps(export), to_silver(export), RESTATED)
     restated = (F.col(LOAD_ID) == RESTATED).alias("restated")
@@ -72,9 +73,7 @@ def silver_replica_from_changes(spark: SparkSession, data_dir: str) -> DataFrame
     history and takes the feed of the restatement. Returns the copy, one row per distinct record.
     """
     table = Lake.fresh(spark, "replica").table(SILVER_REPLICA)
-    records = keyed_silver(read_bronze(spark, data_dir)).select(*SOURCE_FIELDS).distinct()
-    first_feed = mask_accounts(records).withColumn("change_type", F.lit(changes.INSERTED))
-    merges.apply_change_feed(table, first_feed, HISTORY)
+    merges.seed_replica(table, _history(spark, data_dir))
     merges.apply_change_feed(table, silver_change_feed(spark, data_dir), RESTATED)
     return table.read().select(*SOURCE_FIELDS)
 
@@ -88,7 +87,7 @@ def silver_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored daily report for the dates that a delivery touches, and return it."""
     lake = Lake.fresh(spark, "report_refresh")
-    history = keyed_silver(read_bronze(spark, data_dir))
+    history = _history(spark, data_dir)
     delivery = keyed_silver(read_bronze(spark, data_dir, INCOMING))
     gold.build_report(lake, history)
     dates = gold.refresh_report(lake, history.unionByName(delivery), delivery)
@@ -122,8 +121,14 @@ def gold_totals_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.hourly_totals_after(lake, RESTATED)
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed_silver(read_bronze(spark, data_dir))
+
+
 def _restated_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The bronze rows of the restated steps, as first delivered and as exported anew."""
     export = read_bronze(spark, data_dir, RESTATED)
-    before = changes.in_steps(read_bronze(spark, data_dir), changes.restated_steps(export))
+    # Once the steps are stored Spark knows how few they are, and does not shuffle the history.
+    steps = materialize(changes.restated_steps(export), "restated_steps")
+    before = changes.in_steps(read_bronze(spark, data_dir), steps)
     return before, export.where(F.col("step").isNotNull())

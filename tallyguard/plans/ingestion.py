@@ -32,9 +32,11 @@ def bronze_batch_load(
     return lake.table(BRONZE).read()
 
 
-def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_stream_ingest(
+    spark: SparkSession, data_dir: str, environment: str = "backfill"
+) -> DataFrame:
     """Stream landing files into bronze, with a stop and a restart halfway, and return the table."""
-    lake = Lake.fresh(spark, "bronze_stream", load_settings("prod"))
+    lake = Lake.fresh(spark, "bronze_stream", load_settings(environment))
     for _ in file_arrivals(read_input(spark, data_dir, "landing_lines"), lake.landing_folder):
         catch_up(start_bronze(lake))
     return lake.table(BRONZE).read()

@@ -12,7 +12,7 @@ from tallyguard.jobs import gold, silver
 from tallyguard.jobs.medallion import LAYERS, layer_totals, refresh_layers
 from tallyguard.jobs.velocity_store import LIVE_VELOCITY
 from tallyguard.operators import reports
-from tallyguard.operators.cleaning import keyed_silver, to_silver
+from tallyguard.operators.cleaning import keyed_silver
 from tallyguard.operators.velocity import GOLD_KEYS, WINDOW_COLUMNS
 from tallyguard.settings import Settings, load_settings
 from tallyguard.sources import catalog
@@ -20,7 +20,7 @@ from tallyguard.sources.archive import restore_files
 from tallyguard.sources.inputs import INCOMING, read_bronze, read_input, register_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.streaming.medallion import stream_layers
-from tallyguard.streaming.replay import file_arrivals
+from tallyguard.streaming.replay import catch_up, file_arrivals
 
 
 def silver_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def silver_validated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of sliding-window activity and fraud scores per sender and type."""
     lake = Lake.fresh(spark, "gold_velocity")
-    gold.build_velocity(lake, to_silver(read_bronze(spark, data_dir)))
+    gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
     return lake.table(catalog.VELOCITY).read().select(*GOLD_KEYS, *WINDOW_COLUMNS)
 
 
@@ -63,25 +63,28 @@ def gold_clustered_slice(
 ) -> DataFrame:
     """Store the velocity table clustered by type and date, and serve one type and week from it."""
     lake = Lake.fresh(spark, "gold_clustered", Settings(gold_layout="clustered"))
-    gold.build_velocity(lake, to_silver(read_bronze(spark, data_dir)))
+    gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
     stored = lake.table(catalog.VELOCITY).read()
     return reports.velocity_slice(stored, transaction_type, first_date, last_date)
 
 
-def medallion_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_batch_run(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """Run the batch job from CSV files through bronze and silver to the short daily report."""
-    settings = replace(load_settings("prod"), gold_tables=("summary",))
+    settings = replace(load_settings(environment), gold_tables=("summary",))
     lake = Lake.fresh(spark, "medallion_batch", settings)
     restore_files(read_input(spark, data_dir, "landing_lines"), lake.landing_folder)
     refresh_layers(lake)
     return lake.table(catalog.DAILY_SUMMARY).read()
 
 
-def medallion_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_stream_run(
+    spark: SparkSession, data_dir: str, environment: str = "backfill"
+) -> DataFrame:
     """Run the continuous job, with a stop and a restart halfway, and compare its gold tables."""
-    lake = Lake.fresh(spark, "medallion_stream", load_settings("prod"))
+    lake = Lake.fresh(spark, "medallion_stream", load_settings(environment))
     for _ in file_arrivals(read_input(spark, data_dir, "landing_lines"), lake.landing_folder):
-        stream_layers(lake)
+        for query in stream_layers(lake):
+            catch_up(query)
     return reports.gold_overview(lake.table(catalog.DAILY_REPORT).read(), LIVE_VELOCITY.read(lake))
 
 

@@ -135,9 +135,6 @@ class Table:
         self.create(rows.schema)
         return self._insert(rows if arranged else self.arrange(rows), self._overwriting("dynamic"))
 
-    def has_load(self, load_id: str) -> bool:
-        return bool(self.partitions({LOAD_ID: [load_id]}))
-
     def put_load(self, rows: DataFrame, load_id: str, arranged: bool = False) -> int:
         """Add rows as one load. Putting it again replaces it, so a retry adds nothing."""
         if LOAD_ID not in self.spec.partition_by:
@@ -145,10 +142,11 @@ class Table:
         return self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), arranged)
 
     def empty_partition(self, partition: Mapping[str, str]) -> None:
-        """Overwrite one partition with no rows."""
+        """Overwrite one partition with no rows, and take it out of the catalog."""
         values = ", ".join(f"{quoted(name)} = {sql_text(text)}" for name, text in partition.items())
         nothing = self.spark.range(0, 0, 1, 1).to(self.read().drop(*partition).schema)
         self._insert(nothing, f"{self._overwriting('static')} PARTITION ({values})")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
     def widen(self, schema: StructType) -> list[str]:
         """Add the columns of ``schema`` that the table lacks; stored rows read them as null."""

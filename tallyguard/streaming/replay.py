@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,8 +42,7 @@ class Replay:
         self._arrived = f"{self._scratch.path}/arrived"
         extent = bronze.agg(F.count("*"), to_micros(F.min(time)), to_micros(F.max(time)))
         row_count, first, last = extent.first()
-        slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        slices = slices or max(MIN_SLICES, math.ceil(row_count / slice_rows))
+        slices = slices or _slices_for(spark, row_count)
         if not row_count:
             bronze.write.parquet(f"{self._waiting}/slice=0")
         else:
@@ -96,11 +95,12 @@ def catch_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def file_arrivals(lines: DataFrame, landing_folder: str, slices: int = MIN_SLICES) -> Iterator[int]:
+def file_arrivals(lines: DataFrame, landing_folder: str) -> Iterator[int]:
     """Let archived CSV files land in their original order, and yield after each slice of them.
 
     The files get rising modification times, which is the order in which a file stream reads.
     """
+    slices = _slices_for(lines.sparkSession, lines.count())
     with Scratch(lines.sparkSession, "_replay", parent=landing_folder) as scratch:
         files, waiting, stamps = scratch.files, f"{scratch.path}/waiting", rising_stamps()
         restore_files(lines, waiting)
@@ -112,3 +112,8 @@ def file_arrivals(lines: DataFrame, landing_folder: str, slices: int = MIN_SLICE
                     files.set_modified(f"{waiting}/{folder}/{name}", stamp)
                 files.move(f"{waiting}/{folder}", f"{landing_folder}/{folder}")
             yield len(share)
+
+
+def _slices_for(spark: SparkSession, row_count: int) -> int:
+    slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(MIN_SLICES, math.ceil(row_count / slice_rows))

@@ -24,6 +24,7 @@ from tallyguard.operators.reports import (
 from tallyguard.operators.velocity import typed
 from tallyguard.sources.catalog import DAILY_REPORT
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 from tallyguard.sources.tables import LOAD_ID, TableSpec
 from tallyguard.streaming.sinks import Batch, for_each_batch
@@ -33,14 +34,17 @@ EVENT_DATE_REPORT = replace(
 )
 
 
+def ledger_of(report: TableSpec) -> TableSpec:
+    layout = (*report.partition_by, LOAD_ID)
+    return TableSpec(f"{report.name}_ledger", "state", "Totals and new accounts per batch", layout)
+
+
 def start_report(lake: Lake, silver: DataFrame, report: TableSpec = DAILY_REPORT) -> StreamingQuery:
     """Keep a report current, by the date column of ``silver`` that divides the report's table."""
     (day,) = report.partition_by
     groups = [day, "transaction_type"]
     sighting = [*groups, "side", "account"]
-    ledger_spec = TableSpec(
-        f"{report.name}_ledger", "state", "Totals and first sightings per batch", (day, LOAD_ID)
-    )
+    ledger_spec = ledger_of(report)
 
     def update(batch: Batch) -> None:
         rows, ledger = batch.rows, batch.lake.table(ledger_spec)
@@ -66,4 +70,6 @@ def start_report(lake: Lake, silver: DataFrame, report: TableSpec = DAILY_REPORT
     no_rows = lake.spark.range(0).to(needed.schema.toNullable()).groupBy(groups)
     blank = no_rows.agg(*report_totals(), *distinct_accounts())
     lake.table(report).create(as_report(blank, day).schema)
+    # A half-compacted ledger would count some batches twice.
+    Rewrites(lake.table(ledger_spec)).finish_interrupted()
     return for_each_batch(lake, needed, report.name, update)

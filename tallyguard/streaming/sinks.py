@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -33,6 +34,9 @@ MOUNTED_DISK_OPTIONS = {
     ),
 }
 
+# The stream's id and the batch's number.
+_BATCH_LOAD_ID = re.compile(r"[0-9a-f-]{36}-[0-9]{10}")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -87,6 +91,13 @@ def for_each_batch(
         return writer.foreachBatch(hand_over).start()
 
 
+def finished_batches(load_ids: Iterable[str]) -> list[str]:
+    """Of these loads, the micro-batches that a later one of the same stream has followed."""
+    batches = sorted(set(filter(_BATCH_LOAD_ID.fullmatch, load_ids)))
+    newest = {load_id.rpartition("-")[0]: load_id for load_id in batches}
+    return [load_id for load_id in batches if load_id not in newest.values()]
+
+
 def observed_totals(query: StreamingQuery, name: str) -> Counter[str]:
     """The counters that a stream observes under ``name``, summed over its recent batches."""
     totals: Counter[str] = Counter()

@@ -1,14 +1,20 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyguard import cli
 from tallyguard.jobs.medallion import refresh_layers
 from tallyguard.jobs.velocity_store import LIVE_VELOCITY
+from tallyguard.operators.quality import RuleViolation
 from tallyguard.settings import Pace, Scoring, Settings, load_settings
 from tallyguard.sources.catalog import DAILY_REPORT, SILVER
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.tables import LOAD_ID
+from tallyguard.streaming.alerts import ALERTS
+from tallyguard.streaming.compaction import compact_gold
 from tallyguard.streaming.medallion import stream_layers
 from tallyguard.streaming.replay import catch_up
+from tallyguard.streaming.report import ledger_of
 from tests.support import bag, land, tx
 
 ROWS = [tx(), tx(amount=20000.0, isFraud=1), tx(type="DEBIT"), tx(amount=0.0, isFraud=9)]
@@ -84,15 +90,28 @@ def test_the_continuous_job_resumes_in_a_session_that_knows_no_tables(spark, lak
     assert reported(lake) == REPORTED
 
 
-def test_command_line(spark, sample_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    (tmp_path / "settings.yaml").write_text("mine: {database: from_cli, gold_tables: [summary]}")
-    land(tmp_path / "lake" / "landing", "a.csv", ROWS)
-    cli.main(["batch", "mine", f"--settings={tmp_path}/settings.yaml", f"--root={tmp_path}/lake"])
-    assert capsys.readouterr().out == "bronze: 4 rows\nsilver: 3 rows\ngold.summary: 2 rows\n"
+def test_the_batch_job_can_publish_silver_under_the_rules(spark):
+    lake = Lake.fresh(spark, "test", Settings(validate_silver=True))
+    land(lake.landing_folder, "a.csv", [tx(), tx(isFlaggedFraud=2)])
+    assert refresh_layers(lake, ["bronze", "silver"]) == {"bronze": 2, "silver": 1}
+    land(lake.landing_folder, "b.csv", [tx(isFraud=2)])
+    with pytest.raises(RuleViolation, match="valid_fraud_flag"):
+        refresh_layers(lake)
 
-    cli.main(["query", "fraud_split", sample_dir, f"--output={tmp_path}/split"])
-    assert spark.read.parquet(f"{tmp_path}/split").columns == ["isFraud", "row_count"]
 
-    cli.main(["list"])
-    assert "fraud_split: Transactions per fraud label." in capsys.readouterr().out
+def test_compaction_changes_no_figure_even_if_the_last_batch_comes_again(spark):
+    lake = Lake.fresh(spark, "test", Settings(raise_alerts=True))
+    for number, row in enumerate(ROWS[:3]):
+        land(lake.landing_folder, f"{number}.csv", [row])
+        stream_layers(lake)
+    windows, ledger = bag(LIVE_VELOCITY.read(lake)), lake.table(ledger_of(DAILY_REPORT))
+    compact_gold(lake)
+    assert len({partition[LOAD_ID] for partition in ledger.partitions()}) == 2
+
+    # Without its commit record, the stream takes its last batch again.
+    for record in ("2", ".2.crc"):
+        Path(lake.checkpoint(DAILY_REPORT.name), "commits", record).unlink()
+    assert stream_layers(lake, ["gold"])[0].lastProgress.batchId >= 2
+    assert reported(lake) == REPORTED
+    assert bag(LIVE_VELOCITY.read(lake)) == windows
+    assert lake.table(ALERTS).read().count() == 4

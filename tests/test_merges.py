@@ -6,15 +6,16 @@ import pytest
 
 from tallyguard.jobs import gold, merges, velocity_store
 from tallyguard.operators import joins
-from tallyguard.operators.changes import restated_steps
-from tallyguard.operators.cleaning import to_silver
+from tallyguard.operators.changes import change_feed, restated_steps
+from tallyguard.operators.cleaning import keyed_silver, to_silver
 from tallyguard.operators.reports import daily_report
 from tallyguard.operators.velocity import event_time_velocity
 from tallyguard.plans import changes, changes_sql
 from tallyguard.settings import Scoring, Settings
-from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER
+from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_REPLICA
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.schema import SOURCE_FIELDS
 from tallyguard.sources.tables import Table
 from tests.support import assert_matches_sql, at, bag, bronze, tx
 
@@ -89,6 +90,18 @@ def test_an_interrupted_backfill_is_finished_and_other_days_are_untouched(spark,
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+def test_a_change_feed_turns_the_old_state_into_the_new(spark, lake, monkeypatch):
+    old = bronze(spark, [tx(), tx(step=None, isFraud=None), tx(step=30), tx(step=99)])
+    new = silver(spark, tx(), tx(step=None, isFraud=1), tx(step=2), tx(step=99))
+    feed = change_feed(to_silver(old).select(*SOURCE_FIELDS), new.select(*SOURCE_FIELDS))
+    table = lake.table(SILVER_REPLICA)
+    merges.seed_replica(table, keyed_silver(old))
+    interrupt(monkeypatch, lambda: merges.apply_change_feed(table, feed, "feed"))
+    for load_id in ("feed", "the same feed again"):
+        merges.apply_change_feed(table, feed, load_id)
+        assert bag(table.read(), *SOURCE_FIELDS) == bag(new, *SOURCE_FIELDS)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -100,6 +113,7 @@ def test_an_interrupted_backfill_is_finished_and_other_days_are_untouched(spark,
 )
 def test_a_delivery_too_large_to_broadcast(spark, awkward_dir, monkeypatch, query, statement):
     monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", 0)
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", 0)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
 
 
