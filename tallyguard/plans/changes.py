@@ -21,7 +21,11 @@ _VERSION_FIELDS = ("isFraud", "isFlaggedFraud", "newbalanceDest", "ingestion_tim
 
 
 def silver_insert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a delivery into silver, inserting only new business keys, and return the table."""
+    """Merge a delivery into stored silver, inserting only business keys that it lacks.
+
+    The source resends transactions, which a plain append would count twice. Stored rows never
+    change. Returns the table, with the rows of this merge marked ``inserted``.
+    """
     table = Lake.fresh(spark, "insert_merge").table(MERGED_SILVER)
     merges.seed_silver(table, _history(spark, data_dir), HISTORY)
     merges.insert_new(table, to_silver(read_bronze(spark, data_dir, INCOMING)), INCOMING)
@@ -32,14 +36,22 @@ def silver_insert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each silver transaction, and how often it was sent."""
+    """The latest version of each silver transaction, and how often it was sent.
+
+    A resend may carry a corrected label, flag or balance, so the last one ingested is the one to
+    trust. One row per business key.
+    """
     rows = _history(spark, data_dir).select(*BUSINESS_KEY, *_VERSION_FIELDS)
     latest = mask_accounts(changes.latest_versions(rows))
     return latest.select(*rows.columns, "first_ingested", "copies")
 
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a delivery into silver, letting resent rows correct stored ones; return the table."""
+    """Upsert a delivery into stored silver, so that resent rows correct stored ones.
+
+    A row replaces the stored one only if it was ingested later, which makes the order of deliveries
+    irrelevant. Returns the table, one row per business key.
+    """
     table = Lake.fresh(spark, "upsert").table(MERGED_SILVER)
     merges.seed_silver(table, _history(spark, data_dir), HISTORY, latest_only=True)
     merges.upsert_latest(table, to_silver(read_bronze(spark, data_dir, INCOMING)), INCOMING)
@@ -47,7 +59,11 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_restatement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace in stored silver the hours that the source exported anew, and return the table."""
+    """Replace in stored silver the hours that the source exported anew.
+
+    Unlike a merge, this also removes transactions that the source has withdrawn. Other days are not
+    touched. Returns the table, with the new rows marked ``restated``.
+    """
     table = Lake.fresh(spark, "backfill").table(MERGED_SILVER)
     merges.seed_silver(table, _history(spark, data_dir), HISTORY)
     export = read_bronze(spark, data_dir, RESTATED)
@@ -57,7 +73,11 @@ def silver_restatement_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the inserts, deletes and updates that a restatement means for silver."""
+    """Store and return the inserts, deletes and updates that a restatement means for silver.
+
+    Consumers can apply these instead of reading the restated hours again. An update comes as two
+    rows, the record before and after.
+    """
     old, new = (
         keyed_silver(rows).select(*SOURCE_FIELDS) for rows in _restated_hours(spark, data_dir)
     )
@@ -79,13 +99,21 @@ def silver_replica_from_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def silver_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label that a transaction has had over all deliveries, and from when until when."""
+    """Every label that a transaction has had over all deliveries, and from when until when.
+
+    It explains why a report said what it did at some earlier time. One row per business key and
+    version; the current one has no ``valid_to``.
+    """
     pooled = keyed_silver(read_all_deliveries(spark, data_dir))
     return mask_accounts(changes.label_history(pooled))
 
 
 def gold_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored daily report for the dates that a delivery touches, and return it."""
+    """Update the stored daily report for the dates that a delivery touches, and return it.
+
+    The result equals a full rebuild, but the files of all other dates stay as they are. Rows of the
+    recomputed dates are marked ``refreshed``.
+    """
     lake = Lake.fresh(spark, "report_refresh")
     history = _history(spark, data_dir)
     delivery = keyed_silver(read_bronze(spark, data_dir, INCOMING))
@@ -104,7 +132,11 @@ def gold_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_velocity_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a late delivery to stored event-time velocity, and list the new and raised scores."""
+    """Add a late delivery to stored event-time velocity, and list the new and raised scores.
+
+    Transactions that miss the watermark can still complete a burst. One row per masked sender and
+    window that analysts have not yet seen with this score.
+    """
     lake = Lake.fresh(spark, "late_repair")
     velocity_store.build_event_velocity(lake, to_silver(read_bronze(spark, data_dir)), HISTORY)
     late = to_silver(read_bronze(spark, data_dir, INCOMING))
@@ -113,7 +145,11 @@ def gold_velocity_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_totals_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust stored hourly totals by the rows that a restatement inserts and deletes."""
+    """Adjust stored hourly totals by the rows that a restatement inserts and deletes.
+
+    Counts and sums can be taken back, so unchanged rows are not added up again. One row per step
+    and type that still has rows, with how much its counts changed.
+    """
     lake = Lake.fresh(spark, "hourly_totals")
     gold.build_hourly_totals(lake, clean(read_bronze(spark, data_dir)), HISTORY)
     deleted, inserted = map(clean, _restated_hours(spark, data_dir))

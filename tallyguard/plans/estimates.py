@@ -13,22 +13,37 @@ from tallyguard.sources.lake import Lake
 
 
 def daily_unique_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct senders and recipients per date and type."""
+    """Estimated distinct senders and recipients per ingestion date and type.
+
+    Exact counts shuffle every account. These shuffle a few kilobytes per group and task, and are
+    typically within one percent.
+    """
     return sketches.approx_daily_accounts(keyed_silver(read_bronze(spark, data_dir)))
 
 
 def rolling_unique_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch of senders per date, and estimate rolling distinct counts from them alone."""
+    """Store one sketch of senders per date, and estimate rolling distinct counts from them.
+
+    Sketches can be merged where counts cannot be added, so no transaction is read again. One row
+    per date, with the senders of its last seven days and of all time.
+    """
     lake = Lake.fresh(spark, "sender_sketches")
     build_sender_sketches(lake, keyed_silver(read_bronze(spark, data_dir)))
     return sketches.rolling_senders(lake.table(SENDER_SKETCHES).read())
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amount percentiles per type, for fraudulent and other transactions."""
+    """Estimated amount percentiles per type, for fraudulent and other transactions.
+
+    They show where a high-value threshold would separate the two, without sorting all amounts.
+    """
     return sketches.amount_percentiles(clean(read_bronze(spark, data_dir)))
 
 
 def heavy_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few accounts that dominate traffic as senders or as recipients."""
+    """The accounts that make up at least half a percent of all senders or all recipients.
+
+    Such accounts flood the velocity alerts and may need limits of their own. They are found in one
+    pass and fixed memory.
+    """
     return sketches.heavy_accounts(read_bronze(spark, data_dir))

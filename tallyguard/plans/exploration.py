@@ -11,45 +11,74 @@ from tallyguard.sources.schema import SOURCE_FIELDS
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record count, and nulls, distinct values and range of every source field."""
+    """The record count, and nulls, distinct values and range of every source field.
+
+    This is what to know before writing quality rules. The range of a text field is that of its
+    length.
+    """
     return profiling.column_profile(read_bronze(spark, data_dir), SOURCE_FIELDS)
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions per type as written, most frequent first."""
+    """Transactions per type as written, most frequent first.
+
+    Nothing is cleaned first, so misspelled and missing types show beside the real ones.
+    """
     return profiling.type_counts(read_bronze(spark, data_dir))
 
 
 def fraud_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions per fraud label."""
+    """Transactions per fraud label.
+
+    It shows how rare fraud is, and whether labels other than 0 and 1 occur.
+    """
     return profiling.count_by(read_bronze(spark, data_dir), "isFraud")
 
 
 def amount_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and mean amount per type, largest total first."""
+    """Total and mean amount per type as written, largest total first.
+
+    It shows which types carry the money, as opposed to the traffic.
+    """
     return profiling.amount_stats(read_bronze(spark, data_dir))
 
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's share of fraud, highest first."""
+    """Each type's share of fraud, highest first.
+
+    It shows which types need watching at all. Rates are rounded to four decimals.
+    """
     return profiling.fraud_rates(read_bronze(spark, data_dir))
 
 
 def high_value_by_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-value transactions per fraud label."""
+    """High-value transactions per fraud label.
+
+    It shows how much legitimate traffic the high-value threshold catches along with the fraud.
+    """
     return profiling.high_value_counts(read_bronze(spark, data_dir))
 
 
 def flag_fraud_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank's own flag crossed with the fraud label."""
+    """The bank's own flag crossed with the fraud label.
+
+    It shows what the existing control catches, misses and flags in vain.
+    """
     return profiling.flags_against_labels(read_bronze(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's transactions arrive."""
+    """How long after the event each day's transactions were ingested.
+
+    This is the evidence for choosing a watermark. One row per event date and band of delay, with
+    the fraud that the band holds.
+    """
     return profiling.arrival_delays(read_bronze(spark, data_dir))
 
 
 def balance_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balances that do not fit their amounts, overdrafts and emptied accounts, by type and label."""
+    """Balances that do not fit their amounts, overdrafts and emptied accounts.
+
+    One row per type and label of the clean rows, to tell faults of the source from signs of fraud.
+    """
     return profiling.balance_audit(clean(read_bronze(spark, data_dir)))

@@ -25,7 +25,12 @@ from tallyguard.streaming.replay import catch_up, file_arrivals
 def bronze_batch_load(
     spark: SparkSession, data_dir: str, schema_file: str | None = None
 ) -> DataFrame:
-    """Load a landing folder into bronze under the schema document, and return the table."""
+    """Load a landing folder of CSV files into bronze, replacing its content.
+
+    The archived lines are laid out as files and read under the schema document. Bronze refuses
+    nothing, so that later layers can be rebuilt from it: a field that does not parse becomes null.
+    Returns the table, one row per data line.
+    """
     lake = Lake.fresh(spark, "bronze_load", Settings(schema_file=schema_file))
     restore_files(read_input(spark, data_dir, "landing_lines"), lake.landing_folder)
     bronze.load_landing(lake)
@@ -35,7 +40,12 @@ def bronze_batch_load(
 def bronze_stream_ingest(
     spark: SparkSession, data_dir: str, environment: str = "backfill"
 ) -> DataFrame:
-    """Stream landing files into bronze, with a stop and a restart halfway, and return the table."""
+    """Append CSV files to bronze as they land, each exactly once.
+
+    The archived files land in their original order, and the stream is stopped and restarted while
+    some are still to come. The environment sets its pace. Returns the table, which equals that of
+    the batch load.
+    """
     lake = Lake.fresh(spark, "bronze_stream", load_settings(environment))
     for _ in file_arrivals(read_input(spark, data_dir, "landing_lines"), lake.landing_folder):
         catch_up(start_bronze(lake))
@@ -43,7 +53,11 @@ def bronze_stream_ingest(
 
 
 def bronze_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the next delivery to bronze, and report what the table then holds per source file."""
+    """Append the next delivery to bronze, and report what the table holds per source file.
+
+    Stored rows are left alone and nothing is matched, so a resent row is there twice. The report
+    lets operators check a delivery against what its sender says it held.
+    """
     lake = Lake.fresh(spark, "bronze_append")
     bronze.take_deliveries(lake, {"history": read_bronze(spark, data_dir)})
     bronze.take_deliveries(lake, {"next": read_bronze(spark, data_dir, INCOMING)})
@@ -51,7 +65,11 @@ def bronze_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a delivery in a newer layout to bronze, and return the widened table."""
+    """Append a delivery in a newer layout to bronze, and return the widened table.
+
+    The source may add, drop or move columns without stopping ingestion. Columns match by name, no
+    stored file is rewritten, and a column that a row's delivery lacked is null.
+    """
     lake = Lake.fresh(spark, "bronze_evolution")
     lake.table(BRONZE).overwrite(read_bronze(spark, data_dir))
     bronze.append_evolving(lake, read_input(spark, data_dir, "transactions_extended"))
@@ -59,14 +77,22 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a landing folder without a schema, and report each column's name, type and fill."""
+    """Read a landing folder without a schema, and report each column's name, type and fill.
+
+    This is the first step with files from a new source. Every value is looked at, because one
+    misfit anywhere would turn into a null under too narrow a type.
+    """
     folder = f"{Scratch(spark, 'unfamiliar_files').path}/landing"
     restore_files(read_input(spark, data_dir, "landing_lines"), folder)
     return infer_types(*read_untyped(spark, folder, width=len(SOURCE_FIELDS)))
 
 
 def csv_corrupt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound CSV lines, and return those set aside with their place and reason."""
+    """Load the sound CSV lines, and set aside those that do not fit the schema.
+
+    A plain load hides such damage as nulls. Returns the quarantine: each line as written, with its
+    file, its number and the reason, so that it can be repaired.
+    """
     lake = Lake.fresh(spark, "line_checks")
     bronze.load_checked_lines(lake, read_input(spark, data_dir, "landing_lines"))
     return lake.table(CORRUPT_LINES).read()
@@ -78,7 +104,11 @@ def landing_batch_export(
     rows_per_file: int = ROWS_PER_FILE,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Export bronze as CSV files in event order, and report what the files hold per day."""
+    """Export bronze as small CSV files in event order, for a file stream to replay.
+
+    Each file holds one event day, and the days appear one after another. The files are read back as
+    a check: one row per day, with its rows, money and files.
+    """
     folder = Scratch(spark, "exported_files").path
     export_by_day(read_bronze(spark, data_dir), folder, rows_per_file, max_files)
     return (

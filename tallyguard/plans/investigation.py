@@ -14,20 +14,31 @@ from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account's overlapping suspicious windows folded into cases, to review a burst once."""
+    """An account's overlapping suspicious windows folded into cases.
+
+    One burst makes several windows suspicious, but should be reviewed once. One row per masked
+    sender and case, with each of its transactions counted once.
+    """
     cases = alerts.fold_into_cases(keyed_silver(read_bronze(spark, data_dir)))
     return mask_accounts(cases, ["nameOrig"])
 
 
 def top_suspicious_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily review queue: the twenty accounts with the most suspicious windows."""
+    """The daily review queue: the twenty accounts with the most suspicious windows.
+
+    Analysts can review only so many accounts a day. Ties go to the larger amount.
+    """
     windows = velocity(keyed_silver(read_bronze(spark, data_dir)))
     accounts = mask_accounts(alerts.suspicious_accounts_by_day(windows), ["nameOrig"])
     return alerts.review_queue(accounts)
 
 
 def suspicious_window_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver transactions that lie in suspicious velocity windows."""
+    """The silver transactions that lie in suspicious velocity windows.
+
+    This is the evidence that an analyst opens from an alert. Each transaction comes with the number
+    and the top score of its suspicious windows.
+    """
     rows = alerts.transactions_behind_alerts(keyed_silver(read_bronze(spark, data_dir)))
     return mask_accounts(rows).select(
         *CORE_FIELDS, "ingestion_timestamp", "suspicious_windows", "top_score"
@@ -35,7 +46,11 @@ def suspicious_window_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def transfer_cash_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers whose recipient withdraws the same sum within a day."""
+    """The transfers whose recipient withdraws the same sum within a day.
+
+    Stolen money is typically moved and then cashed. One row per such transfer, with the number of
+    matching withdrawals and the first one's step.
+    """
     rows = clean(read_bronze(spark, data_dir)).select(*BUSINESS_KEY, "isFraud", "type")
     return investigation.cash_out_matches(rows).drop("type")
 
@@ -60,21 +75,36 @@ def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity, partners and fraud involvement of every masked account, on both sides."""
+    """Activity, partners and fraud involvement of every masked account, on both sides.
+
+    This is the background against which to judge an alert. One row per account.
+    """
     profiles = investigation.account_profiles(keyed_silver(read_bronze(spark, data_dir)))
     return mask_accounts(profiles, ["account"])
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that fraudulent transfers link, grouped into rings."""
+    """The accounts that fraudulent transfers link, grouped into rings.
+
+    Alerts within one ring are best investigated together. One row per account, with its ring's
+    smallest id, size, transfers and money.
+    """
     return rings.find_rings(transfers(read_bronze(spark, data_dir)).where(is_fraud()))
 
 
 def fraud_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account that money from fraudulent transfers could have reached, and how early."""
+    """Every account that money from fraudulent transfers could have reached, and how early.
+
+    These are the places to look for the money. Transfers are followed in time order over chains of
+    any length, whatever their own label.
+    """
     return flows.trace_funds(transfers(read_bronze(spark, data_dir)))
 
 
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk spread from the recipients of known fraud along the flows of money."""
+    """Risk spread from the recipients of known fraud along the flows of money.
+
+    It ranks accounts that have no fraud label yet. One row per account that sent or received a
+    transfer; the risks add up to 1.
+    """
     return flows.risk_rank(transfers(read_bronze(spark, data_dir)))

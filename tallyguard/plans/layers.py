@@ -24,7 +24,11 @@ from tallyguard.streaming.replay import catch_up, file_arrivals
 
 
 def silver_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver from the bronze table: valid rows, masked ids, date and high-value flag."""
+    """Rebuild silver from the bronze table: valid rows, masked ids, date and high-value flag.
+
+    Silver is what analysts may see and what gold is built from, so it holds no clear account id.
+    Returns the table, one row per clean bronze row.
+    """
     lake = Lake.fresh(spark, "silver_refresh")
     bronze_name = lake.qualified(catalog.BRONZE.name)
     register_bronze(spark, data_dir, bronze_name)
@@ -33,21 +37,34 @@ def silver_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_validated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish silver under its quality rules, and return it without the time of processing."""
+    """Publish silver under the rule file, or refuse the whole run.
+
+    Warnings are counted and logged, drop rules remove rows, and an impossible fraud label raises
+    ``RuleViolation`` before anything is written. Returns the table without its time of processing.
+    """
     lake = Lake.fresh(spark, "silver_validated")
     silver.publish_validated(lake, read_bronze(spark, data_dir))
     return lake.table(catalog.SILVER).read().drop("processed_timestamp")
 
 
 def gold_velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold table of sliding-window activity and fraud scores per sender and type."""
+    """Build the gold table of sliding-window activity and fraud scores per sender and type.
+
+    Several large sums from one account within an hour are the main sign of fraud here. One row per
+    masked sender, type, ingestion date and one-hour window. A window starts every quarter hour, so
+    each transaction is counted in four.
+    """
     lake = Lake.fresh(spark, "gold_velocity")
     gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
     return lake.table(catalog.VELOCITY).read().select(*GOLD_KEYS, *WINDOW_COLUMNS)
 
 
 def gold_daily_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold report of counts, volumes, accounts and fraud rates per date and type."""
+    """Build the gold report of counts, volumes, accounts and fraud rates per date and type.
+
+    Dashboards read this small table instead of the transactions. Dates are those of ingestion, and
+    the counts of distinct accounts are exact.
+    """
     lake = Lake.fresh(spark, "gold_report")
     gold.build_report(lake, keyed_silver(read_bronze(spark, data_dir)))
     stored = lake.table(catalog.DAILY_REPORT).read()
@@ -61,7 +78,11 @@ def gold_clustered_slice(
     first_date: date = date(2024, 1, 15),
     last_date: date = date(2024, 1, 21),
 ) -> DataFrame:
-    """Store the velocity table clustered by type and date, and serve one type and week from it."""
+    """Store the velocity table clustered by type and date, and serve one type and week from it.
+
+    Each file covers a narrow range of both columns, so the dashboard's filter skips nearly all of
+    them. One row per date, with its windows, the suspicious ones and their accounts.
+    """
     lake = Lake.fresh(spark, "gold_clustered", Settings(gold_layout="clustered"))
     gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
     stored = lake.table(catalog.VELOCITY).read()
@@ -69,7 +90,11 @@ def gold_clustered_slice(
 
 
 def medallion_batch_run(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
-    """Run the batch job from CSV files through bronze and silver to the short daily report."""
+    """Run the batch job from CSV files through bronze and silver to the short daily report.
+
+    Each layer is overwritten from the stored layer before it, so a second run changes nothing.
+    Returns the report, one row per landing date and type.
+    """
     settings = replace(load_settings(environment), gold_tables=("summary",))
     lake = Lake.fresh(spark, "medallion_batch", settings)
     restore_files(read_input(spark, data_dir, "landing_lines"), lake.landing_folder)
@@ -80,7 +105,12 @@ def medallion_batch_run(spark: SparkSession, data_dir: str, environment: str = "
 def medallion_stream_run(
     spark: SparkSession, data_dir: str, environment: str = "backfill"
 ) -> DataFrame:
-    """Run the continuous job, with a stop and a restart halfway, and compare its gold tables."""
+    """Run the continuous job from CSV files through bronze and silver into both gold tables.
+
+    All four streams are stopped and restarted while files are still to come. A clean row with an
+    impossible fraud label ends the job. Returns the two gold tables side by side, one row per
+    landing date and type.
+    """
     lake = Lake.fresh(spark, "medallion_stream", load_settings(environment))
     for _ in file_arrivals(read_input(spark, data_dir, "landing_lines"), lake.landing_folder):
         for query in stream_layers(lake):
@@ -89,7 +119,12 @@ def medallion_stream_run(
 
 
 def medallion_selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh different layers around a new delivery, and show what each holds after every run."""
+    """Refresh different layers around a new delivery, and show what each holds after every run.
+
+    Bronze is usually refreshed far more often than gold. The four runs refresh everything, then
+    bronze, then gold, then silver and gold; the delivery reaches gold only in the last. One row per
+    run and layer.
+    """
     lake = Lake.fresh(spark, "medallion_selective", Settings(gold_tables=("summary",)))
     before = {"history": read_bronze(spark, data_dir)}
     after = {**before, "next": read_bronze(spark, data_dir, INCOMING)}
@@ -102,7 +137,11 @@ def medallion_selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and both gold tables, and show per day that rows and money carry through."""
+    """Build silver and both gold tables, and show per day that rows and money carry through.
+
+    Every figure is read from the stored layer that it describes, so a loss between layers shows as
+    a difference. The velocity table should count each silver row four times.
+    """
     lake = Lake.fresh(spark, "reconciliation", Settings(gold_tables=("report", "velocity")))
     register_bronze(spark, data_dir, lake.qualified(catalog.BRONZE.name))
     refresh_layers(lake, ["silver", "gold"])

@@ -24,7 +24,11 @@ LAST_TRAINING_STEP = 504
 def fraud_classifier(
     spark: SparkSession, data_dir: str, last_training_step: int = LAST_TRAINING_STEP
 ) -> DataFrame:
-    """Learn and save a fraud model from the first weeks, and score the hours after them."""
+    """Learn and save a fraud model from the first weeks, and score the hours after them.
+
+    Splitting by time tests the model as it would be used. One row per clean transaction of the
+    later hours, with a probability that no later label has influenced.
+    """
     rows = clean(read_bronze(spark, data_dir)).where(has_event_time())
     in_training = F.col("step") <= last_training_step
     model = FraudModel.train(rows.where(in_training))
@@ -44,17 +48,29 @@ def fraud_model_calibration(
 
 
 def velocity_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each velocity measure should weigh in the fraud score, learned from the labels."""
+    """How much each velocity measure should weigh in the fraud score, learned from the labels.
+
+    This checks the hand-set score against the data. One row per term of a logistic model over each
+    sender's hours.
+    """
     return fit_velocity_weights(clean(read_bronze(spark, data_dir)))
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Senders in six segments of similar behaviour, to set thresholds among peers."""
+    """Senders in six segments of similar behaviour.
+
+    What is a burst for a household is routine for an agent, so thresholds are better set among
+    peers. One row per sender.
+    """
     return segment_accounts(clean(read_bronze(spark, data_dir)))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual every silver transaction is for its sender, and why, without using labels."""
+    """How unusual every silver transaction is for its sender, and why, without using labels.
+
+    A model trained on labels finds only known kinds of fraud; this can surface new ones. One row
+    per transaction, with its score, the score's parts and the largest of them.
+    """
     rows = keyed_silver(read_bronze(spark, data_dir))
     scored = anomaly_scores(rows.select(*CORE_FIELDS, *BALANCE_COLUMNS, "ingestion_timestamp"))
     return mask_accounts(scored.drop(*BALANCE_COLUMNS))

@@ -17,12 +17,20 @@ DEMO_SECRET = "demo-secret"
 
 
 def masked_bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all of bronze, bad rows included, to a new folder with both ids masked."""
+    """Write all of bronze, bad rows included, to a new folder with both ids masked.
+
+    This is for people who study the raw data but may not know the accounts. Returns the written
+    rows.
+    """
     return materialize(masking.mask_accounts(read_bronze(spark, data_dir)), "masked_export")
 
 
 def mask_token_map(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET) -> DataFrame:
-    """Build the restricted table that leads from each clear id to its tokens."""
+    """Build the restricted table that leads from each clear id to its tokens.
+
+    It lets authorised staff identify an account, or move stored data from plain to keyed tokens.
+    The secret itself is not stored.
+    """
     table = Lake.fresh(spark, "token_map").table(TOKEN_MAP)
     table.overwrite(masking.token_map(read_bronze(spark, data_dir), secret))
     return table.read()
@@ -31,7 +39,11 @@ def mask_token_map(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET
 def masked_views_by_role(
     spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET
 ) -> DataFrame:
-    """Give each reader role its view of the transactions, and count the ids that each shows."""
+    """Give each reader role its own view of the transactions, as the policy table says.
+
+    Ids are clear, hashed, keyed or redacted. The result lets the owner of the policies check them:
+    one row per role, column and value shown, with its number of rows.
+    """
     bronze = read_bronze(spark, data_dir)
     policies = masking.read_policies(read_input(spark, data_dir, "mask_policies"))
     masking.create_role_views(bronze, policies, secret)
@@ -39,7 +51,11 @@ def masked_views_by_role(
 
 
 def mask_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The masked ids that stand for more than one clear id."""
+    """The masked ids that stand for more than one clear id.
+
+    Masking drops the letters C and M, so a customer and a merchant with the same digits become one
+    account. One row per such token, with how much traffic it mixes.
+    """
     return masking.mask_collisions(read_bronze(spark, data_dir))
 
 
@@ -53,6 +69,10 @@ def mask_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer investigators' requests for clear ids and date ranges from masked silver."""
+    """Answer investigators' requests for clear ids and date ranges from masked silver.
+
+    The request is masked rather than the data unmasked. One row per request, with what the account
+    sent and received in the range, or zeros.
+    """
     lookups = read_input(spark, data_dir, "account_lookups")
     return answer_lookups(to_silver(read_bronze(spark, data_dir)), lookups)

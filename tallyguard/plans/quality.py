@@ -14,31 +14,49 @@ from tallyguard.sources.lake import Lake
 
 
 def silver_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that the silver gate refuses, with each check that they miss."""
+    """The bronze rows that the silver gate refuses, with each check that they miss.
+
+    This explains the difference between bronze and silver row by row, for feedback to the source.
+    """
     return gate_rejects(read_bronze(spark, data_dir))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows checked and rows violating for each of silver's rules, in order."""
+    """Rows checked and rows violating for each of silver's rules, in order.
+
+    A dry run of the rule file on bronze: nothing is removed or raised. A rule sees only the rows
+    that passed the drop rules before it.
+    """
     return quality.rule_report(read_bronze(spark, data_dir), load_rules())
 
 
 def quality_survivors_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the drop rules, log what each removed, and tag the other rows with their warnings."""
+    """Apply the drop rules, and tag every other row with the warning rules that it breaks.
+
+    Consumers can then decide for themselves which doubtful rows to use. What each drop rule removed
+    is logged.
+    """
     rules = load_rules()
     kept = quality.apply_rules(read_bronze(spark, data_dir), with_action(rules, DROP))
     return quality.tag_warnings(kept, rules)
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store kept and dropped rows apart, and return the dropped ones with their failed rules."""
+    """Store kept and dropped rows apart, and return the dropped ones with their failed rules.
+
+    Every bronze row ends up in exactly one of the two tables, so an audit can account for it.
+    """
     lake = Lake.fresh(spark, "quarantine")
     split_by_drop_rules(lake, read_bronze(spark, data_dir), load_rules())
     return lake.table(QUARANTINE).read()
 
 
 def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file of a delivery whole or not at all, and return the verdict on each."""
+    """Load each file of the next delivery whole or not at all.
+
+    One impossible fraud label casts doubt on its whole export, but should not hold up the others.
+    One row per file, with the rows committed or the rule that refused it.
+    """
     lake = Lake.fresh(spark, "fail_gate")
     delivery = read_bronze(spark, data_dir, INCOMING)
     load_whole_files(lake, delivery, select_rules(load_rules(), INTAKE_RULES))
@@ -46,7 +64,11 @@ def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the users' own rule lists from their table, and return every rule's outcome."""
+    """Run the users' own rule lists from their table, and return every rule's outcome.
+
+    Teams can add checks without changing code. All lists share one pass over bronze, and a
+    condition that cannot be evaluated raises ``UnusableRule`` with the rule's name.
+    """
     lake = Lake.fresh(spark, "configured_rules")
     rule_sets = quality.read_rule_sets(read_input(spark, data_dir, "quality_rules"))
     run_rule_sets(lake, read_bronze(spark, data_dir), rule_sets)
@@ -54,5 +76,9 @@ def quality_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each silver rule's violation rate by day, where an unknown outcome violates too."""
+    """Each silver rule's violation rate by ingestion date, unknown outcomes included.
+
+    A source that starts to leave a field empty breaks no warning rule, but shows here. Every rule
+    sees all rows, whatever the rules before it do.
+    """
     return quality.daily_trend(read_bronze(spark, data_dir), load_rules())

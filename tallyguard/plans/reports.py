@@ -17,22 +17,36 @@ def report_range_by_type(
     first_date: date = date(2024, 1, 8),
     last_date: date = date(2024, 1, 28),
 ) -> DataFrame:
-    """Totals and rates per type over a range of dates."""
+    """Totals and rates per type over a range of dates, from the rows of the daily report.
+
+    Rates are taken from the summed counts, since a mean of daily rates would overweight quiet days.
+    """
     return reports.totals_by_type(_daily_report(spark, data_dir), first_date, last_date)
 
 
 def report_top_fraud_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five days with the highest fraud rate for each type."""
+    """The five days with the highest fraud rate for each type.
+
+    This tells analysts where to look first. Ties go to more fraud, then to the earlier date.
+    """
     return reports.top_fraud_days(_daily_report(spark, data_dir))
 
 
 def report_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fraud rate against the week before it, with spikes marked."""
+    """Each day's fraud rate per type against that of the seven days before it.
+
+    A day is a spike if its rate is more than double and rests on at least three frauds, so that a
+    single case on a quiet day does not count.
+    """
     return reports.fraud_trend(_daily_report(spark, data_dir))
 
 
 def report_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report by week and month, per type and overall, with exact distinct accounts."""
+    """The fraud report by week and month, per type and over all types.
+
+    An account that is active on several days would be counted several times if daily rows were
+    added up, so the distinct accounts are counted from the transactions.
+    """
     return reports.period_rollup(keyed_silver(read_bronze(spark, data_dir)))
 
 

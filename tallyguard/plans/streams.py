@@ -45,7 +45,11 @@ _MONITORED_RULES = {
 def stream_velocity_scores(
     spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
-    """Keep event-time velocity scores current, accepting transactions up to two hours late."""
+    """Keep event-time velocity scores current, accepting transactions up to two hours late.
+
+    Scores follow when transactions happened, not when a delayed file came. Rows that are too early
+    or too late are counted and logged. Returns the final state of every window.
+    """
     lake = Lake.fresh(spark, "stream_velocity")
     runs = replay(_activity(spark, data_dir), partial(velocity.start_event_velocity, lake), slices)
     refused = sum((observed_totals(run, lateness.ARRIVAL_COUNTERS) for run in runs), Counter())
@@ -65,7 +69,11 @@ def stream_velocity_scores(
 def stream_velocity_closed_windows(
     spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
-    """Append each velocity window to gold once, when the watermark has passed its end."""
+    """Append each velocity window to gold once, when the watermark has passed its end.
+
+    This suits consumers who cannot take updates: a window comes two hours late, but never changes.
+    Windows that are still open are absent.
+    """
     lake = Lake.fresh(spark, "closed_windows")
     replay(
         _activity(spark, data_dir),
@@ -86,7 +94,8 @@ def stream_velocity_live_updates(
 ) -> DataFrame:
     """The feed of provisional scores from a stream that keeps running on a timed trigger.
 
-    A window's row with the highest ``update_no`` is its present state.
+    Dashboards can show a burst while it is building up. One row per window and change; the row with
+    the highest ``update_no`` is the window's present state.
     """
     lake = Lake.fresh(spark, "score_feed", Settings(pace=Pace(interval)))
     replay_live(
@@ -98,21 +107,33 @@ def stream_velocity_live_updates(
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """One alert per velocity window, with the moment at which it turned suspicious."""
+    """Raise one alert per velocity window, in the batch in which it turns suspicious.
+
+    Nobody has to wait for the window to close, and nobody is alerted twice. Returns the alerts
+    table, with the moment at which each window turned.
+    """
     lake = Lake.fresh(spark, "stream_alerts")
     replay(_activity(spark, data_dir), partial(alerts.start_alerts, lake), slices)
     return lake.table(alerts.ALERTS).read().drop(LOAD_ID)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """Divert the rows that fall behind the event-time watermark, and report each day's losses."""
+    """Divert the rows that fall behind the event-time watermark, and report each day's losses.
+
+    A watermark drops such rows silently; here they go to a side table from which scores can be
+    repaired. One row per ingestion date.
+    """
     lake = Lake.fresh(spark, "late_rows")
     replay(read_bronze(spark, data_dir), partial(lateness.start_late_row_diversion, lake), slices)
     return lateness.lateness_by_day(lake)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """Suppress resent transactions, remembering keys only as long as the watermark demands."""
+    """Suppress resent transactions, remembering keys only as long as the watermark demands.
+
+    The stream's memory thus stays bounded however long it runs. One row per business key among the
+    clean rows that arrived within two hours of their event.
+    """
     lake = Lake.fresh(spark, "stream_dedup")
     replay(_activity(spark, data_dir), partial(lateness.start_dedup, lake), slices)
     first_copies = lake.table(lateness.FIRST_COPIES).read()
@@ -122,7 +143,11 @@ def stream_dedup(spark: SparkSession, data_dir: str, slices: int | None = None)
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """Keep silver current from bronze's new rows, merging each batch in by business key."""
+    """Keep silver current from bronze's new rows, merging each batch in by business key.
+
+    A copy is recognised however late it comes, because the stored table is the memory. Returns the
+    table: the first ingested row of each key.
+    """
     lake = Lake.fresh(spark, "stream_merge")
     replay(read_bronze(spark, data_dir), partial(layers.start_silver_merge, lake), slices)
     silver = lake.table(MERGED_SILVER).read()
@@ -130,7 +155,11 @@ def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int | None =
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """Keep a daily fraud report by event date current, however late the rows come."""
+    """Keep a daily fraud report by event date current, however late the rows come.
+
+    Each batch updates only the dates that it touches, and distinct accounts stay exact. Returns the
+    report, one row per event date and type.
+    """
     lake = Lake.fresh(spark, "stream_report")
 
     def start(stream: DataFrame) -> StreamingQuery:
@@ -154,7 +183,11 @@ def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None =
 def stream_quality_metrics(
     spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
-    """Enforce silver's rules on a stream, and return their counters by ingestion hour."""
+    """Enforce silver's rules on a stream, and return their counters by ingestion hour.
+
+    A source that goes bad shows within the hour. Kept rows and each batch's counters are stored,
+    and impossible labels are counted without stopping the stream.
+    """
     lake = Lake.fresh(spark, "stream_quality")
     rules = select_rules(load_rules(), _MONITORED_RULES.values())
     start = partial(quality.start_rule_monitor, lake, rules=rules)
@@ -174,7 +207,11 @@ def stream_quality_metrics(
 def stream_fail_and_resume(
     spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
-    """Let a fail rule stop a stream, resume it with a quarantine, and return both tables."""
+    """Let a fail rule stop a stream, then resume it with the offenders in quarantine.
+
+    This is the recovery from a broken delivery: nothing of the failed batch is stored before the
+    restart, and no row is lost after it. Returns both tables, told apart by ``outcome``.
+    """
     lake = Lake.fresh(spark, "fail_and_resume")
     delivery = read_bronze(spark, data_dir, INCOMING)
     rules, quarantine = select_rules(load_rules(), INTAKE_RULES), False
@@ -198,7 +235,11 @@ def stream_fail_and_resume(
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, slices: int | None = None
 ) -> DataFrame:
-    """Learn and save a fraud model from history, then score the next delivery as it arrives."""
+    """Learn and save a fraud model from history, then score the next delivery as it arrives.
+
+    Training and scoring share nothing but the stored model, so they can run as separate jobs.
+    Returns the table of scored clean rows.
+    """
     lake = Lake.fresh(spark, "stream_scoring")
     FraudModel.train(clean(read_bronze(spark, data_dir))).save(spark, lake.model("fraud"))
     start = partial(scoring.start_model_scoring, lake, model_path=lake.model("fraud"))

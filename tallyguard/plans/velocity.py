@@ -10,7 +10,11 @@ from tallyguard.sources.inputs import read_bronze, read_input
 
 
 def velocity_event_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding event-time velocity and a fraud score per sender, over the rows as they came."""
+    """Sliding event-time velocity and a fraud score per sender, over the rows as they came.
+
+    This is the score in its plainest form, for trying it out on raw data: no gate, no masking, and
+    all types together. One row per sender and window.
+    """
     windows = velocity.event_time_velocity(read_bronze(spark, data_dir))
     return windows.select(
         "nameOrig",
@@ -23,29 +27,48 @@ def velocity_event_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which event-time scores occur, for how many windows and accounts."""
+    """Which event-time scores occur, in ascending order, for how many windows and accounts.
+
+    It shows at a glance how many alerts the score would raise.
+    """
     return tuning.score_summary(velocity.event_time_velocity(read_bronze(spark, data_dir)))
 
 
 def velocity_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert load under each environment's own threshold, window length and alert level."""
+    """The alert load under each environment's own threshold, window length and alert level.
+
+    Settings can be compared before they go live. They are read from the table ``job_settings``. One
+    row per environment and score, with its number of windows.
+    """
     scorings = tuning.read_scorings(read_input(spark, data_dir, "job_settings"))
     return tuning.alert_load(keyed_silver(read_bronze(spark, data_dir)), scorings)
 
 
 def velocity_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the label-free score at each alert level."""
+    """Precision and recall of the label-free score at each alert level.
+
+    The gold score looks at the fraud label, which live traffic does not have yet. This measures
+    what it finds without it.
+    """
     rows = keyed_silver(read_bronze(spark, data_dir))
     return tuning.backtest(velocity.velocity(rows, velocity.ACCOUNT_AND_TYPE))
 
 
 def high_value_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every possible high-value threshold, the rows it would mark and the fraud it would catch."""
+    """For every possible high-value threshold, the rows it marks and the fraud it catches.
+
+    This is the trade-off behind the one threshold in use. One row per distinct amount among the
+    clean, labelled rows.
+    """
     return tuning.threshold_curve(clean(read_bronze(spark, data_dir)))
 
 
 def trailing_hour_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction scored by what its sender did in the hour up to it."""
+    """Every clean transaction scored by what its sender did in the hour up to it.
+
+    Neither labels nor later rows count, so this is the score that could have been known when the
+    transaction arrived.
+    """
     rows = clean(read_bronze(spark, data_dir))
     return velocity.trailing_velocity(
         rows.select("step", "type", "amount", "nameOrig", "nameDest", "ingestion_timestamp")
@@ -53,5 +76,9 @@ def trailing_hour_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipient_fan_in_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding windows per recipient of transfers, marked where several senders pay in."""
+    """Sliding windows per recipient of transfers, marked where three or more senders pay in.
+
+    An account that collects from many victims looks harmless from each sender's side. One row per
+    recipient and window.
+    """
     return velocity.fan_in_velocity(transfers(read_bronze(spark, data_dir)))
