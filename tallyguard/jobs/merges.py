@@ -47,12 +47,17 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     A key that repeats within the load is inserted each time, or with ``one_per_key`` only as it
     was first ingested.
     """
-    rows = earliest_versions(silver) if one_per_key else silver
+    known_keys = silver.select(*BUSINESS_KEY).limit(0)
     if table.exists():
         Rewrites(table).finish_interrupted()
         stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)
-        known_keys = stored.select(*BUSINESS_KEY).distinct()
-        rows = join_summary(rows, known_keys, BUSINESS_KEY, "left_anti")
+        known_keys = stored.select(*BUSINESS_KEY)
+    if one_per_key:
+        # Known keys take part without a time, and so win as the earliest. That saves the join.
+        contenders = silver.unionByName(known_keys, allowMissingColumns=True)
+        rows = earliest_versions(contenders).where("ingestion_timestamp IS NOT NULL")
+    else:
+        rows = join_summary(silver, known_keys.distinct(), BUSINESS_KEY, "left_anti")
     return table.replace_partitions(_placed(rows, load_id))
 
 

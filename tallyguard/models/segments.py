@@ -11,6 +11,10 @@ from tallyguard.sources.schema import TRANSACTION_TYPES
 from tallyguard.sources.scratch import Scratch
 
 SEGMENTS = 6
+# K-means can settle badly. A fit that leaves more than this share of the variance within its
+# segments is tried again from another start, and the best of the attempts is kept.
+LOOSE_SHARE = 0.45
+ATTEMPTS = 4
 # A feature whose spread is below this is constant but for rounding.
 _NO_SPREAD = 1e-12
 
@@ -38,8 +42,14 @@ def segment_accounts(rows: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
 
     scaled = [_standardized(name, *accounts.measures[name]) for name in features]
     points = accounts.rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    learner = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01, maxIter=100)
-    return learner.fit(points).transform(points).select("nameOrig", "tx_count", "segment")
+    varying = sum(spread > _NO_SPREAD for _, spread in accounts.measures.values())
+    learner, fits = KMeans(k=segments, predictionCol="segment", tol=0.01, maxIter=100), []
+    for attempt in range(ATTEMPTS):
+        fits.append(learner.setSeed(seed + attempt).fit(points))
+        if fits[-1].summary.trainingCost <= LOOSE_SHARE * varying * accounts.row_count:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).select("nameOrig", "tx_count", "segment")
 
 
 def _standardized(name: str, mean: float, spread: float) -> Column:

@@ -44,14 +44,14 @@ def _checked(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's typed ``record``, and the ``reason`` why it is corrupt or else null."""
     parsed = F.from_csv("line_text", as_text(schema).toDDL(), CSV_DIALECT)
     # Passing through a generator keeps Spark from parsing the line again for every field.
-    once = F.struct(parsed.alias("text"), field_count("line_text").alias("width"))
-    split = lines.select("*", F.inline(F.array(once)))
+    split = lines.select("*", F.inline(F.array(F.struct(parsed.alias("text")))))
     texts = [F.col("text")[name] for name in schema.names]
     values = [parse_field(text, column.dataType) for text, column in zip(texts, schema)]
     unparsable = [text.isNotNull() & value.isNull() for text, value in zip(texts, values)]
     reason = (
-        F.when(F.col("width") < len(schema), "too_few_fields")
-        .when(F.col("width") > len(schema), "too_many_fields")
+        F.when(is_plainly_sound("line_text", schema), None)
+        .when(field_count("line_text") < len(schema), "too_few_fields")
+        .when(field_count("line_text") > len(schema), "too_many_fields")
         .when(reduce(or_, unparsable), "bad_value")
     )
     record = F.struct(*[value.alias(name) for value, name in zip(values, schema.names)])

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyguard import cli
@@ -67,3 +69,8 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, run, sample_dir,
 def test_queries_are_listed_and_described(run):
     assert "fraud_split: Transactions per fraud label." in run("list")
     assert "last_training_step=504" in run("describe", "fraud_classifier")
+
+
+def test_the_guide_names_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in cli.ready_made_queries() if f"| `{name}` |" not in guide] == []
