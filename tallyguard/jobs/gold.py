@@ -66,8 +66,11 @@ def refresh_report(lake: Lake, silver: DataFrame, delivery: DataFrame) -> list[d
     if lake.settings.gold_layout != "partitioned":
         raise ValueError("only a report that is partitioned by date can be refreshed by date")
     dates = sorted(delivery.agg(F.collect_set("transaction_date")).first()[0])
-    touched = silver.where(F.col("transaction_date").isin(dates))
-    lake.table(DAILY_REPORT).replace_partitions(daily_report(touched))
+    if dates:
+        # Unlike the list, the range reaches the scan also where the date is derived from a time.
+        day = F.col("transaction_date")
+        touched = silver.where(day.between(dates[0], dates[-1]) & day.isin(dates))
+        lake.table(DAILY_REPORT).replace_partitions(daily_report(touched))
     return dates
 
 

@@ -61,19 +61,13 @@ class VelocityStore:
 
     def create(self, lake: Lake, like: DataFrame) -> None:
         """Create the table for windows with the columns of ``like``, and its view."""
-        versions = self.versions(lake)
-        versions.create(self.dated(like).withColumn(LOAD_ID, F.lit("")).schema)
-        current = self._fullest(versions.name, _VERSIONED)
-        if self.by_event_time:
-            current = f"""
-                SELECT * EXCEPT (window_start, window_end, earlier),
-                       window_start - earlier AS window_start, window_end - earlier AS window_end
-                FROM ({current}) LATERAL VIEW {EARLIER_STARTS} AS earlier"""
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(self.name)} AS {current}")
+        self.versions(lake).create(self.dated(like).withColumn(LOAD_ID, F.lit("")).schema)
+        self._declare_view(lake)
 
     def read(self, lake: Lake) -> DataFrame:
         """The current state of every window."""
-        lake.spark.catalog.refreshTable(self.versions(lake).name)
+        self.versions(lake).refresh()
+        self._declare_view(lake)
         return lake.spark.table(lake.qualified(self.name))
 
     def dates(self, lake: Lake, scope: Scope | None = None) -> list[date]:
@@ -98,6 +92,15 @@ class VelocityStore:
             current = self.fullest(versions.read(scope)).withColumn(LOAD_ID, F.lit(load_id))
             rewrites.apply(load_id, scope, versions.arrange(current))
 
+    def _declare_view(self, lake: Lake) -> None:
+        current = self._fullest(self.versions(lake).name, _VERSIONED)
+        if self.by_event_time:
+            current = f"""
+                SELECT * EXCEPT (window_start, window_end, earlier),
+                       window_start - earlier AS window_start, window_end - earlier AS window_end
+                FROM ({current}) LATERAL VIEW {EARLIER_STARTS} AS earlier"""
+        lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {lake.qualified(self.name)} AS {current}")
+
     def _fullest(self, source: str, columns: Sequence[str]) -> str:
         key = ", ".join(self.window_key)
         values = ", ".join(f"max_by({column}, tx_count) AS {column}" for column in columns)

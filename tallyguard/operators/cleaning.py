@@ -66,6 +66,11 @@ def with_event_time(rows: DataFrame) -> DataFrame:
     return rows.where(has_event_time()).withColumn("event_time", event_time())
 
 
+def with_event_date(rows: DataFrame) -> DataFrame:
+    """The rows whose step lies in the calendar, with the ``event_date`` on which they happened."""
+    return rows.where(has_event_time()).withColumn("event_date", F.to_date(event_time()))
+
+
 def on_both_sides(rows: DataFrame) -> DataFrame:
     """Each row twice: on ``side`` SENT its ``account`` is the sender, on RECEIVED the recipient."""
     return rows.select("*", F.posexplode(F.array(*ACCOUNT_COLUMNS)).alias("side", "account"))

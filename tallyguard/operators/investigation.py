@@ -10,7 +10,7 @@ from tallyguard.functions.clock import has_event_time
 from tallyguard.functions.columns import sum_if, whole_quotient
 from tallyguard.functions.money import from_cents, money_sum, to_cents
 from tallyguard.functions.scores import is_fraud
-from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides, with_event_time
+from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides, with_event_date
 from tallyguard.operators.joins import join_summary, likely_matches
 from tallyguard.operators.velocity import numbered_windows
 from tallyguard.settings import HIGH_VALUE_THRESHOLD, Scoring
@@ -140,9 +140,9 @@ def pass_through_days(
     moved = rows.where("type IN ('TRANSFER', 'CASH_OUT') AND nameOrig != nameDest")
     received, sent = F.col("received_amount"), F.col("sent_amount")
     return (
-        on_both_sides(with_event_time(moved))
+        on_both_sides(with_event_date(moved))
         .where(went_out | (F.col("type") == "TRANSFER"))
-        .groupBy("account", F.to_date("event_time").alias("event_date"))
+        .groupBy("account", "event_date")
         .agg(
             F.count_if(came_in).alias("received_count"),
             money_sum(F.when(came_in, F.col("amount"))).alias("received_amount"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.clock import quarter_number, to_micros
 from tallyguard.functions.columns import sum_if
 from tallyguard.functions.scores import is_fraud
-from tallyguard.operators.cleaning import with_event_time
+from tallyguard.operators.cleaning import with_event_date
 from tallyguard.operators.velocity import typed
 
 # Files are due every ten minutes, so this is three missed in a row.
@@ -84,8 +84,7 @@ def amount_drift(silver: DataFrame) -> DataFrame:
 
 def report_revisions(label_history: DataFrame) -> DataFrame:
     """Per event date, its transactions and fraud as known when that day ended, and as known now."""
-    versions = with_event_time(label_history).withColumn("event_date", F.to_date("event_time"))
-    current = F.col("valid_to").isNull()
+    versions, current = with_event_date(label_history), F.col("valid_to").isNull()
     at_close = F.expr("date(valid_from) <= event_date") & (
         current | F.expr("date(valid_to) > event_date")
     )

@@ -77,15 +77,15 @@ def with_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def as_report(totals: DataFrame, date_column: str = "transaction_date") -> DataFrame:
+def as_report(totals: DataFrame, date_column: str) -> DataFrame:
     """Totals and distinct counts per date and type, in the published form."""
     return with_rates(totals).select(date_column, "transaction_type", *REPORT_COLUMNS)
 
 
-def daily_report(silver: DataFrame) -> DataFrame:
+def daily_report(silver: DataFrame, date_column: str = "transaction_date") -> DataFrame:
     """Counts, volumes, exact distinct accounts and fraud rates per date and type."""
-    groups = typed(silver).groupBy(*REPORT_KEYS)
-    return as_report(groups.agg(*report_totals(), *distinct_accounts()))
+    groups = typed(silver).groupBy(date_column, "transaction_type")
+    return as_report(groups.agg(*report_totals(), *distinct_accounts()), date_column)
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:

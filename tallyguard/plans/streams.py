@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.jobs.velocity_store import EVENT_VELOCITY
 from tallyguard.models.classifier import FraudModel
-from tallyguard.operators.cleaning import clean, to_silver, with_event_time
+from tallyguard.operators.cleaning import clean, to_silver, with_event_date
 from tallyguard.operators.quality import RuleViolation
 from tallyguard.operators.rules import INTAKE_RULES, load_rules, select_rules
 from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, GOLD_KEYS
@@ -163,7 +163,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None =
     lake = Lake.fresh(spark, "stream_report")
 
     def start(stream: DataFrame) -> StreamingQuery:
-        dated = with_event_time(to_silver(stream)).withColumn("event_date", F.to_date("event_time"))
+        dated = with_event_date(to_silver(stream))
         return report.start_report(lake, dated, report.EVENT_DATE_REPORT)
 
     replay(_activity(spark, data_dir), start, slices)

@@ -22,6 +22,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path as readers resolve it. The catalog would start a relative one elsewhere."""
+        given = self._path(path)
+        return path if given.isAbsolute() else self._system.makeQualified(given).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

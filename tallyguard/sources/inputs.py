@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallyguard.sources.files import Files
 from tallyguard.sources.schema import BRONZE_SCHEMA
 
 # The three deliveries in the order of their arrival. Each one's name also serves as its load id.
@@ -30,7 +31,12 @@ def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_bronze(spark: SparkSession, data_dir: str, table_name: str) -> None:
     """Make the history readable as a catalog table, without copying its files."""
-    spark.catalog.createTable(table_name, f"{data_dir}/{HISTORY}.parquet", "parquet", BRONZE_SCHEMA)
+    files = Files(spark, data_dir)
+    path = files.absolute(f"{data_dir}/{HISTORY}.parquet")
+    # The catalog would take a missing path for an empty table.
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    spark.catalog.createTable(table_name, path, "parquet", BRONZE_SCHEMA)
 
 
 def configuration_rows(table: DataFrame) -> list[Row]:

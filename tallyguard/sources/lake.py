@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from tallyguard.settings import Settings
+from tallyguard.sources.files import Files
 from tallyguard.sources.scratch import shared_folder, unique_name
 from tallyguard.sources.tables import Table, TableSpec, sql_text
 
@@ -22,7 +23,8 @@ class Lake:
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings) -> Lake:
         """The lake of an environment; its database is created if it is missing."""
-        root = (settings.root or f"{shared_folder(spark)}/{settings.database}").rstrip("/")
+        root = settings.root or f"{shared_folder(spark)}/{settings.database}"
+        root = Files(spark, root).absolute(root).rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {settings.database} LOCATION {sql_text(root)}")
         return cls(spark, settings, root)
 

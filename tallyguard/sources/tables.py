@@ -62,11 +62,8 @@ class Table:
         """Whether the table is there. Files that the catalog has forgotten are registered again."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        files, folder, partition_by = Files(self.spark, self.location), self.location, []
-        while (names := files.names_in(folder)) and "=" in names[0]:
-            partition_by.append(names[0].partition("=")[0])
-            folder = f"{folder}/{names[0]}"
-        if not names and not partition_by:
+        partition_by = _stored_layout(Files(self.spark, self.location), self.location)
+        if partition_by is None:
             return False
         found = self.spark.read.option("mergeSchema", True).load(self.location, self.file_format)
         if LOAD_ID in found.columns:
@@ -193,3 +190,14 @@ class Table:
         row_count = written.get["rows"]
         log.info("wrote %d rows to %s", row_count, self.name)
         return row_count
+
+
+def _stored_layout(files: Files, folder: str) -> list[str] | None:
+    """The partition columns on the way to the first data file, or None if there is no such file."""
+    for name in files.names_in(folder):
+        column, is_partition, _ = name.partition("=")
+        if not is_partition:
+            return []
+        if (below := _stored_layout(files, f"{folder}/{name}")) is not None:
+            return [column, *below]
+    return None

@@ -24,6 +24,7 @@ from tallyguard.sources.scratch import Scratch
 SLICE_ROWS_PER_CORE = 1_000_000
 # Even a short history arrives in two slices, so that the job has to resume from its checkpoint.
 MIN_SLICES = 2
+MIN_FILE_ROWS = 20_000
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
@@ -47,7 +48,10 @@ class Replay:
             bronze.write.parquet(f"{self._waiting}/slice=0")
         else:
             number = whole_quotient(to_micros(time) - first, (last - first) // slices + 1)
-            bronze.withColumn("slice", number).write.partitionBy("slice").parquet(self._waiting)
+            # A file for every core lets the whole cluster take part in each micro-batch.
+            file_rows = math.ceil(row_count / (slices * spark.sparkContext.defaultParallelism))
+            writer = bronze.withColumn("slice", number).write.partitionBy("slice")
+            writer.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS)).parquet(self._waiting)
         self._scratch.files.make_folder(self._arrived)
         reader = spark.readStream.schema(bronze.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived)

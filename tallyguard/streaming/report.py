@@ -1,26 +1,22 @@
 """The daily fraud report from a stream, with exact distinct counts and no limit on lateness.
 
 A ledger table takes each batch's totals, and each account the first time that it shows on a date.
-The report is then a plain sum over the ledger. No transaction is read twice, and the memory of
-accounts lies in a table divided by date rather than in stream state that could never expire.
+The report is then a plain sum over the ledger. No earlier transaction is read again, and accounts
+are remembered in a table divided by date rather than in stream state that could never expire.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
-from tallyguard.operators.joins import join_summary, likely_matches
-from tallyguard.operators.reports import (
-    as_report,
-    combined_totals,
-    distinct_accounts,
-    report_totals,
-)
+from tallyguard.operators.joins import likely_matches
+from tallyguard.operators.reports import as_report, combined_totals, daily_report, report_totals
 from tallyguard.operators.velocity import typed
 from tallyguard.sources.catalog import DAILY_REPORT
 from tallyguard.sources.lake import Lake
@@ -42,34 +38,46 @@ def ledger_of(report: TableSpec) -> TableSpec:
 def start_report(lake: Lake, silver: DataFrame, report: TableSpec = DAILY_REPORT) -> StreamingQuery:
     """Keep a report current, by the date column of ``silver`` that divides the report's table."""
     (day,) = report.partition_by
-    groups = [day, "transaction_type"]
-    sighting = [*groups, "side", "account"]
-    ledger_spec = ledger_of(report)
-
-    def update(batch: Batch) -> None:
-        rows, ledger = batch.rows, batch.lake.table(ledger_spec)
-        row_count, dates = rows.agg(F.count("*"), F.collect_set(day)).first()
-        sightings = on_both_sides(rows).select(sighting)
-        unseen = sightings.distinct()
-        if ledger.exists():
-            seen = ledger.read({day: dates}).where(F.col(LOAD_ID) != batch.load_id).select(sighting)
-            seen = likely_matches(seen, sightings, sighting, 2 * row_count)
-            unseen = join_summary(unseen, seen, sighting, "left_anti")
-        totals = rows.groupBy(groups).agg(*report_totals())
-        batch.put(ledger_spec, totals.unionByName(unseen, allowMissingColumns=True))
-
-        touched = ledger.read({day: dates}).groupBy(groups)
-        sums = touched.agg(
-            *combined_totals(),
-            F.count_if(F.col("side") == SENT).alias("unique_originators"),
-            F.count_if(F.col("side") == RECEIVED).alias("unique_recipients"),
-        )
-        batch.lake.table(report).replace_partitions(as_report(sums, day))
-
-    needed = typed(silver).select(*groups, *ACCOUNT_COLUMNS, "amount", "isFraud", "is_high_value")
-    no_rows = lake.spark.range(0).to(needed.schema.toNullable()).groupBy(groups)
-    blank = no_rows.agg(*report_totals(), *distinct_accounts())
-    lake.table(report).create(as_report(blank, day).schema)
+    needed = silver.select(day, "type", *ACCOUNT_COLUMNS, "amount", "isFraud", "is_high_value")
+    no_rows = lake.spark.range(0).to(needed.schema.toNullable())
+    lake.table(report).create(daily_report(no_rows, day).schema)
     # A half-compacted ledger would count some batches twice.
-    Rewrites(lake.table(ledger_spec)).finish_interrupted()
-    return for_each_batch(lake, needed, report.name, update)
+    Rewrites(lake.table(ledger_of(report))).finish_interrupted()
+    return for_each_batch(lake, needed, report.name, partial(_update, report))
+
+
+def _update(report: TableSpec, batch: Batch) -> None:
+    """Enter the batch in the ledger, then sum the ledger up for the dates that it touched."""
+    (day,) = report.partition_by
+    groups = [day, "transaction_type"]
+    rows, ledger = typed(batch.rows), batch.lake.table(ledger_of(report))
+    row_count, dates = rows.agg(F.count("*"), F.collect_set(day)).first()
+
+    sightings = on_both_sides(rows).select(*groups, "side", "account")
+    seen = sightings.limit(0)
+    if ledger.exists():
+        earlier = ledger.read({day: dates}).where(F.col(LOAD_ID) != batch.load_id)
+        seen = likely_matches(earlier, sightings, sightings.columns, 2 * row_count)
+    totals = rows.groupBy(groups).agg(*report_totals())
+    batch.put(ledger.spec, totals.unionByName(_new_only(sightings, seen), allowMissingColumns=True))
+
+    touched = ledger.read({day: dates}).groupBy(groups)
+    sums = touched.agg(
+        *combined_totals(),
+        F.count_if(F.col("side") == SENT).alias("unique_originators"),
+        F.count_if(F.col("side") == RECEIVED).alias("unique_recipients"),
+    )
+    batch.lake.table(report).replace_partitions(as_report(sums, day))
+
+
+def _new_only(sightings: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct sightings that are not among those seen, from one aggregation and no join."""
+    known = seen.select(*sightings.columns, F.lit(True).alias("known"))
+    return (
+        sightings.withColumn("known", F.lit(False))
+        .unionByName(known)
+        .groupBy(sightings.columns)
+        .agg(F.bool_or("known").alias("known"))
+        .where("NOT known")
+        .drop("known")
+    )

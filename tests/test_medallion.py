@@ -85,6 +85,7 @@ def test_the_continuous_job_resumes_in_a_session_that_knows_no_tables(spark, lak
         if not table.isTemporary:
             kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
             spark.sql(f"DROP {kind} {lake.settings.database}.{table.name}")
+    assert LIVE_VELOCITY.read(lake).count() == 4
     land(lake.landing_folder, "b.csv", ROWS[1:])
     stream_layers(lake)
     assert reported(lake) == REPORTED

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,10 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from tallyguard.settings import Settings
-from tallyguard.sources.inputs import MAX_CONFIGURATION_ROWS, configuration_rows
+from tallyguard.sources.inputs import (
+    MAX_CONFIGURATION_ROWS,
+    configuration_rows,
+    read_bronze,
+    register_bronze,
+)
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
-from tallyguard.sources.scratch import Scratch, shared_folder
+from tallyguard.sources.scratch import Scratch, shared_folder, unique_name
 from tallyguard.sources.tables import LOAD_ID, TableSpec
 from tests.support import bag
 
@@ -70,6 +76,23 @@ def test_rewrite_may_read_what_it_replaces_and_may_empty_a_partition(spark, lake
     assert not Rewrites(table).is_applied("fix")
 
 
+def test_the_layout_is_found_again_past_a_day_that_was_emptied(spark, lake):
+    table = lake.table(replace(BY_DAY, partition_by=("day", LOAD_ID)))
+    table.put_load(numbers(spark, 2), "first")
+    table.empty_partition({"day": "0", LOAD_ID: "first"})
+    spark.sql(f"DROP TABLE {table.name}")
+    assert table.partitions() == [{"day": "1", LOAD_ID: "first"}]
+
+
+def test_relative_paths_start_from_the_working_folder(spark, sample_dir, tmp_path):
+    settings = Settings(unique_name("relative"), root=os.path.relpath(tmp_path / "lake"))
+    lake = Lake.open(spark, settings)
+    register_bronze(spark, os.path.relpath(sample_dir), lake.qualified("history"))
+    assert spark.table(lake.qualified("history")).count() == read_bronze(spark, sample_dir).count()
+    lake.table(BY_DAY).overwrite(numbers(spark, 1))
+    assert (tmp_path / "lake" / "tables" / BY_DAY.name / "day=0").is_dir()
+
+
 def test_scratch_removes_only_its_own_folder(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
     with Scratch(spark, "work", parent=str(tmp_path)) as scratch:
