@@ -41,6 +41,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options.run(options)
@@ -122,7 +123,8 @@ def _run_compaction(options: argparse.Namespace) -> None:
 def _run_merge(options: argparse.Namespace) -> None:
     """Merge a delivery into the silver table that is kept by business key."""
     lake = _open_lake(options)
-    table, bronze = lake.table(MERGED_SILVER), lake.spark.read.parquet(options.delivery)
+    table = lake.table(MERGED_SILVER)
+    bronze = lake.spark.read.parquet(options.delivery)
     silver = to_silver(bronze, lake.settings.scoring.high_value_threshold)
     if options.mode == "insert":
         merges.insert_new(table, silver, options.load_id)
@@ -174,7 +176,8 @@ def _defaults(query: Callable[..., DataFrame]) -> dict[str, Any]:
 
 def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
     """Values for text parameters are taken as written, and others are read as numbers or dates."""
-    defaults, values = _defaults(query), {}
+    defaults = _defaults(query)
+    values = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in defaults:

@@ -39,4 +39,5 @@ def keyed_id(account_id: ColumnOrName, secret: str) -> Column:
 
 
 def redacted_id(account_id: ColumnOrName) -> Column:
+    """The same text for every id, which shows only that there was one."""
     return F.when(as_column(account_id).isNotNull(), REDACTED)

@@ -25,10 +25,12 @@ _FIRST_QUARTER = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def hours(count: int) -> Column:
+    """An interval of so many hours."""
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
 def has_event_time(step: ColumnOrName = "step") -> Column:
+    """Whether the step lies in the calendar."""
     return as_column(step).between(1, LAST_STEP)
 
 
@@ -71,6 +73,7 @@ def to_micros(time: ColumnOrName) -> Column:
 
 
 def from_micros(micros: ColumnOrName) -> Column:
+    """The time so many microseconds after 1970 began."""
     return F.expr(_UNIX_EPOCH) + as_column(micros) * F.expr(_MICROSECOND)
 
 
@@ -80,6 +83,7 @@ def to_instant(time: ColumnOrName) -> Column:
 
 
 def from_instant(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as a zone-free UTC time."""
     return from_micros(F.unix_micros(instant))
 
 

@@ -22,6 +22,7 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 
 def from_cents(cents: ColumnOrName) -> Column:
+    """Cents as an amount."""
     return as_column(cents) / 100
 
 

@@ -12,6 +12,7 @@ SCORE_LEVELS = (0.1, 0.4, 0.7, 0.9)
 
 
 def is_fraud(label: ColumnOrName = "isFraud") -> Column:
+    """Whether a row is labelled as fraud; unknown if it has no label."""
     return as_column(label) == 1
 
 

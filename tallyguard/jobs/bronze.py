@@ -32,7 +32,7 @@ def take_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame]) -> int:
     Each delivery is one partition, which appears whole or not at all.
     """
     bronze = lake.table(BRONZE_BY_DELIVERY)
-    taken = {partition[LOAD_ID] for partition in bronze.partitions()}
+    taken = bronze.loads()
     return sum(bronze.put_load(deliveries[name], name) for name in deliveries if name not in taken)
 
 
@@ -59,7 +59,8 @@ def append_evolving(lake: Lake, delivery: DataFrame) -> int:
 
 def load_checked_lines(lake: Lake, lines: DataFrame) -> list[int]:
     """Type the sound lines into bronze and set the corrupt ones aside; return both counts."""
-    body, schema = data_lines(lines), load_schema(lake.settings.schema_file)
+    body = data_lines(lines)
+    schema = load_schema(lake.settings.schema_file)
     return side_by_side(
         lake.spark,
         lambda: lake.table(BRONZE).overwrite(sound_records(body, schema)),

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from tallyguard.functions.money import money_sum
 from tallyguard.jobs.bronze import load_landing, take_deliveries
 from tallyguard.jobs.gold import build_report, build_summary, build_velocity
-from tallyguard.jobs.silver import publish_validated, refresh_silver
+from tallyguard.jobs.silver import follow_deliveries, publish_validated, refresh_silver
 from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import BRONZE, DAILY_REPORT, DAILY_SUMMARY, SILVER
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.tables import LOAD_ID
 
 LAYERS = ("bronze", "silver", "gold")
 _GOLD_BUILDERS = {"velocity": build_velocity, "report": build_report, "summary": build_summary}
 
 
 def in_dependency_order(layers: Collection[str]) -> list[str]:
+    """The chosen layers from bronze to gold. An unknown name is an error."""
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose among {LAYERS}")
     return [layer for layer in LAYERS if layer in layers]
@@ -34,22 +36,19 @@ def refresh_layers(
     """Refresh the chosen layers in dependency order, and return the rows written to each table.
 
     Each layer is built from the stored layer before it, and layers not chosen stay as they are.
-    Bronze is reloaded from the landing folder, unless the environment is fed with named
-    ``deliveries``; then it takes those that it does not have yet.
+    Bronze and silver are rebuilt from the landing folder, unless the environment is fed with named
+    ``deliveries``; then each takes only those that it does not have yet.
     """
-    layers, written = in_dependency_order(layers), {}
+    layers = in_dependency_order(layers)
+    written = {}
     if "bronze" in layers:
         from_folder = deliveries is None
         written["bronze"] = load_landing(lake) if from_folder else take_deliveries(lake, deliveries)
     if "silver" in layers:
-        bronze = lake.table(BRONZE)
-        bronze.refresh()
-        if lake.settings.validate_silver:
-            written["silver"] = publish_validated(lake, bronze.read()).row_count
-        else:
-            written["silver"] = refresh_silver(lake, bronze.name)
+        written["silver"] = _silver_from_bronze(lake)
     if "gold" in layers:
-        silver, names = lake.table(SILVER).read(), lake.settings.gold_tables
+        silver = lake.table(SILVER).read()
+        names = lake.settings.gold_tables
         builds = [partial(_GOLD_BUILDERS[name], lake, silver) for name in names]
         for name, row_count in zip(names, side_by_side(lake.spark, *builds)):
             written[f"gold.{name}"] = row_count
@@ -69,3 +68,13 @@ def layer_totals(lake: Lake) -> DataFrame:
         for layer, (spec, transactions, amount) in measures.items()
     ]
     return reduce(DataFrame.union, totals).toDF("layer", "transactions", "total_amount").fillna(0)
+
+
+def _silver_from_bronze(lake: Lake) -> int:
+    bronze = lake.table(BRONZE)
+    rows = bronze.read()
+    if LOAD_ID in rows.columns:
+        return follow_deliveries(lake)
+    if lake.settings.validate_silver:
+        return publish_validated(lake, rows).row_count
+    return refresh_silver(lake, bronze.name)

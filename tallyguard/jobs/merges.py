@@ -130,7 +130,8 @@ def apply_change_feed(table: Table, feed: DataFrame, load_id: str) -> None:
     placed = feed.withColumn(EVENT_DAY, event_day())
     row_count, days = placed.agg(F.count("*"), F.collect_set(EVENT_DAY)).first()
     # Every record in the feed goes out, so that one which comes in is never stored twice.
-    named, scope = placed.drop("change_type"), {EVENT_DAY: days}
+    named = placed.drop("change_type")
+    scope = {EVENT_DAY: days}
     added = placed.where(F.col("change_type").isin(INSERTED, AFTER_UPDATE)).drop("change_type")
     rewrites.apply(load_id, scope, _exchanged(table, scope, named, row_count, added))
 

@@ -1,4 +1,4 @@
-"""Rebuilding the silver table from bronze."""
+"""Building the silver table from bronze."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from tallyguard.operators.cleaning import stamp_processed, to_silver
-from tallyguard.operators.quality import check_rules, survivors
+from tallyguard.operators.quality import apply_rules, check_rules, survivors
 from tallyguard.operators.rules import load_rules
-from tallyguard.sources.catalog import SILVER
+from tallyguard.sources.catalog import BRONZE_BY_DELIVERY, SILVER, SILVER_BY_DELIVERY
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.tables import LOAD_ID
 
 
 class Published(NamedTuple):
@@ -26,6 +27,19 @@ def refresh_silver(lake: Lake, bronze_name: str) -> int:
     return lake.table(SILVER).overwrite(to_silver(lake.spark.table(bronze_name), threshold))
 
 
+def follow_deliveries(lake: Lake) -> int:
+    """Add to silver the deliveries that only bronze has so far, and return the rows added.
+
+    A stored delivery never changes, so this equals a rebuild but reads only what is new.
+    """
+    bronze = lake.table(BRONZE_BY_DELIVERY)
+    silver = lake.table(SILVER_BY_DELIVERY)
+    rows = bronze.read({LOAD_ID: bronze.loads() - silver.loads()})
+    if lake.settings.validate_silver:
+        rows = apply_rules(rows, load_rules(lake.settings.rules_file))
+    return silver.replace_partitions(to_silver(rows, lake.settings.scoring.high_value_threshold))
+
+
 def publish_validated(lake: Lake, bronze: DataFrame) -> Published:
     """Replace silver under the declared rules.
 

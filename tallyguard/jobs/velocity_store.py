@@ -86,7 +86,8 @@ class VelocityStore:
 
     def compact(self, lake: Lake, dates: Collection[date], load_id: str) -> None:
         """Drop the outdated versions on these dates. What the view shows stays the same."""
-        versions, scope = self.versions(lake), {self.date_column: dates}
+        versions = self.versions(lake)
+        scope = {self.date_column: dates}
         rewrites = Rewrites(versions)
         if not rewrites.is_applied(load_id):
             current = self.fullest(versions.read(scope)).withColumn(LOAD_ID, F.lit(load_id))
@@ -128,7 +129,9 @@ def repair_event_velocity(
 
     All measures can be added up, so the earlier transactions are not read again.
     """
-    versions, scoring, key = store.versions(lake), lake.settings.scoring, store.window_key
+    versions = store.versions(lake)
+    scoring = lake.settings.scoring
+    key = store.window_key
     rewrites = Rewrites(versions)
     if rewrites.is_applied(load_id):
         return
@@ -156,7 +159,8 @@ def repair_event_velocity(
 
 def score_changes(lake: Lake, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY) -> DataFrame:
     """The windows that a repair made or whose score it raised, with the score before and after."""
-    versions, key = store.versions(lake), store.window_key
+    versions = store.versions(lake)
+    key = store.window_key
     repaired = versions.read({LOAD_ID: [load_id]})
     same_days = versions.read({store.date_column: set(store.dates(lake, {LOAD_ID: [load_id]}))})
     others = likely_matches(same_days, repaired, key, repaired.count()).selectExpr(

@@ -53,7 +53,8 @@ def anomaly_scores(rows: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataF
     square = (F.col("size_squares") - size * size + prior_weight * usual["size_squares"]) / weight
     surprises = {"amount": _heavy_tailed_surprise(size - mean, square - mean * mean)}
     for name, (_, classes) in traits.items():
-        counts, own_class = [f"{name}_{number}" for number in range(classes)], F.col(f"_{name}")
+        counts = [f"{name}_{number}" for number in range(classes)]
+        own_class = F.col(f"_{name}")
         usual_share = F.get(F.lit([usual[count] for count in counts]), own_class)
         expected = F.get(F.array(*counts), own_class) - 1 + prior_weight * usual_share
         surprises[name] = F.log(weight / expected)

@@ -43,7 +43,8 @@ def segment_accounts(rows: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     scaled = [_standardized(name, *accounts.measures[name]) for name in features]
     points = accounts.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     varying = sum(spread > _NO_SPREAD for _, spread in accounts.measures.values())
-    learner, fits = KMeans(k=segments, predictionCol="segment", tol=0.01, maxIter=100), []
+    learner = KMeans(k=segments, predictionCol="segment", tol=0.01, maxIter=100)
+    fits = []
     for attempt in range(ATTEMPTS):
         fits.append(learner.setSeed(seed + attempt).fit(points))
         if fits[-1].summary.trainingCost <= LOOSE_SHARE * varying * accounts.row_count:

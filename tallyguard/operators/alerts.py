@@ -38,7 +38,8 @@ def fold_into_cases(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     in_time = Window.partitionBy("nameOrig").orderBy(start)
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    alert_end, open_until = F.when(suspicious, start + length), F.col("open_until")
+    alert_end = F.when(suspicious, start + length)
+    open_until = F.col("open_until")
     return (
         windows.withColumn("open_until", F.max(alert_end).over(before))
         .where(suspicious | (start < open_until))
@@ -80,7 +81,8 @@ def review_queue(accounts_by_day: DataFrame, length: int = REVIEW_QUEUE_LENGTH)
 
 def transactions_behind_alerts(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """The rows that lie in suspicious windows, with the number and top score of those windows."""
-    rows, start = typed(rows), F.col("first_quarter")
+    rows = typed(rows)
+    start = F.col("first_quarter")
     covered = F.sequence(start, start + (quarters_per_window(scoring) - 1))
     alerted_quarters = (
         numbered_windows(rows.where(can_raise_suspicion(scoring)), GOLD_KEYS, scoring)

@@ -53,10 +53,12 @@ def restated_steps(restatement: DataFrame) -> DataFrame:
 
 
 def in_steps(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """The rows whose step is among ``steps``."""
     return join_summary(rows, steps, ["step"], "left_semi")
 
 
 def outside_steps(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """The rows whose step is not among ``steps``."""
     return join_summary(rows, steps, ["step"], "left_anti")
 
 

@@ -87,7 +87,8 @@ def cash_out_matches(rows: DataFrame, within_hours: int = CASH_OUT_HOURS) -> Dat
     Transfers are never paired with withdrawals. Withdrawals are counted per hour and listed per
     block of hours together with the next block, so each transfer looks up one short list.
     """
-    timed, step = rows.where(has_event_time()), F.col("step")
+    timed = rows.where(has_event_time())
+    step = F.col("step")
     block = whole_quotient(step, within_hours + 1)
     withdrawals = (
         timed.where(F.col("type") == "CASH_OUT")
@@ -116,7 +117,8 @@ def cash_out_matches(rows: DataFrame, within_hours: int = CASH_OUT_HOURS) -> Dat
 
 def split_payments(silver: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Per date, sender and recipient: windows in which small payments add up to a high value."""
-    keys, threshold = ["transaction_date", *ACCOUNT_COLUMNS], scoring.high_value_threshold
+    keys = ["transaction_date", *ACCOUNT_COLUMNS]
+    threshold = scoring.high_value_threshold
     return (
         numbered_windows(silver.where(F.col("amount") < threshold), keys, scoring)
         .where(F.col("total_amount") >= threshold)
@@ -136,7 +138,8 @@ def pass_through_days(
 
     The two sums may differ by ``tolerance`` of the received one. Rows to oneself are left out.
     """
-    came_in, went_out = F.col("side") == RECEIVED, F.col("side") == SENT
+    came_in = F.col("side") == RECEIVED
+    went_out = F.col("side") == SENT
     moved = rows.where("type IN ('TRANSFER', 'CASH_OUT') AND nameOrig != nameDest")
     received, sent = F.col("received_amount"), F.col("sent_amount")
     return (

@@ -168,7 +168,8 @@ def shown_values(rows: DataFrame, policies: Sequence[Policy], secret: str) -> Da
         .count()
     )
     sender, recipient = ACCOUNT_COLUMNS
-    account_id, is_sender = F.col("account_id"), F.col("column_name") == sender
+    account_id = F.col("account_id")
+    is_sender = F.col("column_name") == sender
     per_role = [
         F.struct(
             F.lit(policy.role),

@@ -84,7 +84,8 @@ def amount_drift(silver: DataFrame) -> DataFrame:
 
 def report_revisions(label_history: DataFrame) -> DataFrame:
     """Per event date, its transactions and fraud as known when that day ended, and as known now."""
-    versions, current = with_event_date(label_history), F.col("valid_to").isNull()
+    versions = with_event_date(label_history)
+    current = F.col("valid_to").isNull()
     at_close = F.expr("date(valid_from) <= event_date") & (
         current | F.expr("date(valid_to) > event_date")
     )

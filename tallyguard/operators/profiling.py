@@ -26,6 +26,7 @@ _NARROWEST_FIRST = (IntegerType(), LongType(), DoubleType())
 
 
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows per combination of values; null is a value."""
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
@@ -35,10 +36,12 @@ def ranked(summary: DataFrame, *order: Column) -> DataFrame:
 
 
 def type_counts(rows: DataFrame) -> DataFrame:
+    """Rows per type, most frequent first."""
     return ranked(count_by(rows, "type"), F.desc("row_count"), F.asc_nulls_last("type"))
 
 
 def amount_stats(rows: DataFrame) -> DataFrame:
+    """Total and mean of the known amounts per type, largest total first."""
     stats = rows.groupBy("type").agg(
         money_sum("amount").alias("total_amount"),
         F.try_divide(money_sum("amount"), F.count("amount")).alias("avg_amount"),
@@ -59,10 +62,12 @@ def fraud_rates(rows: DataFrame) -> DataFrame:
 
 
 def high_value_counts(rows: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """Rows of at least the threshold per fraud label."""
     return count_by(rows.where(F.col("amount") >= threshold), "isFraud")
 
 
 def flags_against_labels(rows: DataFrame) -> DataFrame:
+    """Rows per pair of the bank's flag and the fraud label, in ascending order."""
     pair = ("isFlaggedFraud", "isFraud")
     return ranked(count_by(rows, *pair), *map(F.asc_nulls_first, pair))
 
@@ -102,7 +107,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def infer_types(fields: DataFrame, names: Sequence[str | None]) -> DataFrame:
     """Per text column, the narrowest of int, bigint, double and string that fits every value."""
     type_names = [data_type.simpleString() for data_type in _NARROWEST_FIRST] + ["string"]
-    text, widest = F.col("text"), len(_NARROWEST_FIRST)
+    text = F.col("text")
+    widest = len(_NARROWEST_FIRST)
     need = F.when(text.isNull(), None)
     for level, data_type in enumerate(_NARROWEST_FIRST):
         need = need.when(parse_field(text, data_type).isNotNull(), level)

@@ -99,6 +99,7 @@ def survivors(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def tag_warnings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``warnings``: the names of the warn rules that the row breaks."""
     return rows.withColumn("warnings", violated_names(with_action(rules, WARN)))
 
 

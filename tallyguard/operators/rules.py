@@ -23,6 +23,8 @@ INTAKE_RULES = ("non_null_origin", "non_null_destination", "valid_fraud_flag")
 
 @dataclass(frozen=True)
 class Rule:
+    """A SQL condition that good rows meet, and what to do about the others."""
+
     name: str
     condition: str
     on_violation: str | None = WARN
@@ -66,6 +68,7 @@ def select_rules(rules: Sequence[Rule], names: Iterable[str]) -> list[Rule]:
 
 
 def with_action(rules: Sequence[Rule], *actions: str) -> list[Rule]:
+    """The rules that have one of these actions, still in order."""
     return [rule for rule in rules if rule.action in actions]
 
 

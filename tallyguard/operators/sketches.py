@@ -78,7 +78,8 @@ def heavy_accounts(rows: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     Counts are off by under a twentieth of ``share`` times the column's ids. Reporting from nine
     tenths of ``share`` therefore misses no heavy id and admits none below four fifths of it.
     """
-    tracked, reported = math.ceil(60 / share), math.ceil(1.25 / share)
+    tracked = math.ceil(60 / share)
+    reported = math.ceil(1.25 / share)
     partial_summaries = (
         rows.unpivot([], list(ACCOUNT_COLUMNS), "column_name", "account_id")
         .where(F.col("account_id").isNotNull())

@@ -38,7 +38,8 @@ def score_summary(windows: DataFrame) -> DataFrame:
 
 def backtest(windows: DataFrame) -> DataFrame:
     """For each score as the alert level: how well the label-free score finds labelled fraud."""
-    score, fraudulent = fraud_score("high_value_count"), F.col("fraud_count") > 0
+    score = fraud_score("high_value_count")
+    fraudulent = F.col("fraud_count") > 0
     cases = windows.select(score.alias("score"), fraudulent.alias("fraudulent"))
     matrices = [
         f"""struct(

@@ -93,6 +93,7 @@ def can_raise_suspicion(scoring: Scoring) -> Column:
 
 
 def quarters_per_window(scoring: Scoring) -> int:
+    """A window's length in quarter hours, which is also how many windows hold each row."""
     return scoring.velocity_window_hours * QUARTERS_PER_HOUR
 
 
@@ -204,7 +205,8 @@ def trailing_velocity(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFram
         .withColumn("block", micros - offset + F.when(carried, length).otherwise(0))
     )
     block = Window.partitionBy("nameOrig", "block").rowsBetween(Window.unboundedPreceding, 0)
-    up_to, after = block.orderBy(offset, carried), block.orderBy(offset.desc(), carried)
+    up_to = block.orderBy(offset, carried)
+    after = block.orderBy(offset.desc(), carried)
 
     def trailing(measure: str) -> Column:
         return sum_if(~carried, measure).over(up_to) + sum_if(carried, measure).over(after)

@@ -41,8 +41,8 @@ def fraud_model_calibration(
 ) -> DataFrame:
     """Whether the fraud model's probabilities come true in hours that it has not seen.
 
-    This is the evidence for choosing the probability from which to alert. One row per tenth of
-    the probability scale that has labelled rows.
+    This shows from which probability to alert, and when the model needs training again. One row
+    per tenth of the probability scale that has labelled rows.
     """
     return calibration(fraud_classifier(spark, data_dir, last_training_step))
 

@@ -19,24 +19,29 @@ SCORE = f"CASE WHEN fraud_count > 0 THEN 0.9::DOUBLE ELSE {LABEL_FREE_SCORE} END
 
 
 def total(amount: str = "amount") -> str:
+    """An exact sum, as the nearest double."""
     return f"sum(({amount})::DECIMAL(38, 6))::VARCHAR::DOUBLE"
 
 
 def masked(account_id: str) -> str:
+    """The token of an account id."""
     return f"sha256(regexp_replace({account_id}, '[CM]', '', 'g'))"
 
 
 def clean(table: str = "transactions_raw") -> str:
+    """A table's rows that pass the silver gate."""
     return f"""(SELECT *, ingestion_timestamp::DATE AS transaction_date, type AS transaction_type
         FROM {table} WHERE {IS_CLEAN})"""
 
 
 def silver(table: str = "transactions_raw") -> str:
+    """A table's clean rows with both ids masked."""
     return f"""(SELECT * REPLACE ({masked("nameOrig")} AS nameOrig,
         {masked("nameDest")} AS nameDest) FROM {clean(table)})"""
 
 
 def timed(rows: str) -> str:
+    """The rows that have an event time, with that time."""
     return f"(SELECT *, {EVENT_TIME} AS event_time FROM {rows} WHERE {IN_CALENDAR})"
 
 
@@ -48,6 +53,7 @@ def in_windows(rows: str, time: str = "ingestion_timestamp") -> str:
 
 
 def velocity(rows: str, keys: str, time: str = "ingestion_timestamp") -> str:
+    """Measures and score per key and window."""
     return f"""(SELECT *, {SCORE} AS fraud_score, {SCORE} >= 0.7 AS is_suspicious FROM (
         SELECT {keys}, count(*) AS tx_count, {total()} AS total_amount,
             {total()} / count(amount) AS avg_amount, max(amount) AS max_amount,
@@ -57,6 +63,7 @@ def velocity(rows: str, keys: str, time: str = "ingestion_timestamp") -> str:
 
 
 def report(rows: str, day: str = "transaction_date") -> str:
+    """The fraud report per date and type."""
     fraud_volume = total("CASE WHEN isFraud = 1 THEN amount ELSE 0 END")
     return f"""(SELECT {day}, transaction_type, count(*) AS total_transactions,
             {total()} AS total_volume, {total()} / count(*) AS avg_transaction_amount,
@@ -71,15 +78,18 @@ def report(rows: str, day: str = "transaction_date") -> str:
 
 
 def pooled(*tables: str) -> str:
+    """All rows of several tables."""
     return "(" + " UNION ALL ".join(f"SELECT * FROM {table}" for table in tables) + ")"
 
 
 def integer(text: str, sql_type: str = "INTEGER") -> str:
+    """A CSV field as a whole number, or null."""
     return f"""CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+')
         THEN try_cast({text} AS {sql_type}) END"""
 
 
 def double(text: str) -> str:
+    """A CSV field as a number, or null."""
     return f"""CASE WHEN regexp_full_match({text},
         '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
         THEN try_cast({text} AS DOUBLE) END"""

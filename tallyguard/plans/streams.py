@@ -75,11 +75,7 @@ def stream_velocity_closed_windows(
     Windows that are still open are absent.
     """
     lake = Lake.fresh(spark, "closed_windows")
-    replay(
-        _activity(spark, data_dir),
-        lambda stream: velocity.start_closed_windows(lake, to_silver(stream)),
-        slices,
-    )
+    replay(_activity(spark, data_dir), partial(velocity.start_closed_windows, lake), slices)
     closed = lake.table(velocity.CLOSED_WINDOWS).read()
     return closed.select(
         *GOLD_KEYS, "window_start", "window_end", "tx_count", "total_amount", "is_suspicious"
@@ -98,11 +94,7 @@ def stream_velocity_live_updates(
     the highest ``update_no`` is the window's present state.
     """
     lake = Lake.fresh(spark, "score_feed", Settings(pace=Pace(interval)))
-    replay_live(
-        _activity(spark, data_dir),
-        lambda stream: velocity.start_score_feed(lake, to_silver(stream)),
-        slices,
-    )
+    replay_live(_activity(spark, data_dir), partial(velocity.start_score_feed, lake), slices)
     return lake.table(velocity.SCORE_FEED).read().drop(LOAD_ID)
 
 
@@ -214,7 +206,8 @@ def stream_fail_and_resume(
     """
     lake = Lake.fresh(spark, "fail_and_resume")
     delivery = read_bronze(spark, data_dir, INCOMING)
-    rules, quarantine = select_rules(load_rules(), INTAKE_RULES), False
+    rules = select_rules(load_rules(), INTAKE_RULES)
+    quarantine = False
     with Replay(delivery, slices) as history:
         for _ in history.arrivals():
             try:

@@ -32,6 +32,7 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process, rather than on a cluster."""
     return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.columns import whole_quotient
 from tallyguard.functions.csv_fields import is_blank
-from tallyguard.sources.landing import ARRIVAL_FOLDER, arrival_label
+from tallyguard.sources.arrivals import arrival_folders
 from tallyguard.sources.schema import SOURCE_FIELDS
 
 HEADER_LINE = 1
@@ -42,12 +42,13 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     body = data_lines(parted).withColumn(
         "line_text", F.regexp_replace("line_text", r"\A[\x00-\x20]++\z", '"$0"')
     )
+    folders = arrival_folders("landed_at", "part", "file_name")
     (
         headers.unionByName(body, allowMissingColumns=True)
-        .withColumn(ARRIVAL_FOLDER, arrival_label("landed_at", "part", "file_name"))
-        .repartition(ARRIVAL_FOLDER)
-        .sortWithinPartitions(ARRIVAL_FOLDER, F.asc_nulls_first("line_no"))
-        .select(ARRIVAL_FOLDER, "line_text")
-        .write.partitionBy(ARRIVAL_FOLDER)
+        .withColumns(folders)
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .text(folder)
     )

@@ -23,6 +23,7 @@ REFRESH_LOG = TableSpec("refresh_log", "audit", "What each layer held after each
 TOKEN_MAP = TableSpec("account_tokens", "restricted", "Clear account ids with their tokens")
 
 SILVER = TableSpec("transactions_clean", "silver", "Valid transactions with masked account ids")
+SILVER_BY_DELIVERY = replace(SILVER, partition_by=BY_LOAD)
 # The event day follows from the business key, so a merge reads only the days that it brings.
 MERGED_SILVER = TableSpec(
     "transactions_merged",

@@ -34,15 +34,14 @@ def export_by_day(
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
+    rows = transactions.select(*SOURCE_FIELDS, F.lpad(event_day(), 5, "0").alias("day"))
+    # Each task leaves one short file per day. Only where files are counted is that worth a shuffle.
+    if max_files is not None:
+        rows = rows.hint("rebalance", "day")
+    writer = rows.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=rows_per_file)
     exported = 0
     with Scratch(transactions.sparkSession, "_export", parent=folder) as staging:
-        (
-            transactions.select(*SOURCE_FIELDS, F.lpad(event_day(), 5, "0").alias("day"))
-            .hint("rebalance", "day")
-            .write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=rows_per_file)
-            .partitionBy("day")
-            .csv(f"{staging.path}/days")
-        )
+        writer.partitionBy("day").csv(f"{staging.path}/days")
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             for day, stamp in zip(staging.files.names_in(f"{staging.path}/days"), rising_stamps()):
                 source = f"{staging.path}/days/{day}"

@@ -37,6 +37,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that fit a pattern with wildcards."""
+        found = self._system.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in found]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error and is left alone."""
         destination = self._path(target)

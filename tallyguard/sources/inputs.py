@@ -25,6 +25,7 @@ def read_bronze(spark: SparkSession, data_dir: str, name: str = HISTORY) -> Data
 
 
 def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the source has ever sent, resends and restatements included."""
     deliveries = [read_bronze(spark, data_dir, name) for name in (HISTORY, INCOMING, RESTATED)]
     return reduce(DataFrame.unionByName, deliveries)
 

@@ -5,33 +5,17 @@ from __future__ import annotations
 import csv
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyguard.functions.clock import from_micros, to_micros, utc_now
 from tallyguard.functions.columns import quoted
 from tallyguard.functions.csv_fields import CSV_DIALECT, as_text, parse_field
+from tallyguard.sources.arrivals import with_arrival
 from tallyguard.sources.schema import SOURCE_SCHEMA
 
 _READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-# A file that is laid out again from an archive lies in a folder that carries its first arrival:
-# landed=<microseconds>~<part>~<encoded file name>.
-ARRIVAL_FOLDER = "landed"
-
-
-def arrival_label(landed_at: str, part: str, file_name: str) -> Column:
-    """The part of an arrival folder's name that follows the equals sign."""
-    encoded_name = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws("~", to_micros(landed_at), part, encoded_name)
-
-
-def arrival_order(folder_name: str) -> tuple[int, str, int]:
-    """Sort key that puts arrival folders in the order in which their files landed."""
-    micros, part, file_name = folder_name.removeprefix(f"{ARRIVAL_FOLDER}=").split("~")
-    return int(micros), file_name, int(part)
-
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType = SOURCE_SCHEMA, multi_line: bool = False
@@ -66,7 +50,7 @@ def read_untyped(
     The header is that of the first file by name, and it also sets the width unless one is given.
     """
     paths = spark.read.option("recursiveFileLookup", True).load(folder, "binaryFile")
-    first_path = _with_arrival(paths).agg(F.min_by("path", "source_file")).first()[0]
+    first_path = with_arrival(paths).agg(F.min_by("path", "source_file")).first()[0]
     header = _first_line(spark, first_path) if first_path else []
     width = width or len(header)
     schema = StructType([StructField(f"field_{n + 1}", StringType()) for n in range(width)])
@@ -87,21 +71,4 @@ def _as_bronze(text_rows: DataFrame, schema: StructType) -> DataFrame:
         )
         for column in schema
     ]
-    return _with_arrival(text_rows).select(*typed, "ingestion_timestamp", "source_file")
-
-
-def _with_arrival(file_rows: DataFrame) -> DataFrame:
-    """Add the file's name and the present time, or what its arrival folder says instead."""
-    # As a column of its own, the folder is cut from the path once per row rather than per use.
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    folder, prefix = F.col("_folder"), f"{ARRIVAL_FOLDER}="
-    archived = folder.startswith(prefix)
-    micros = F.substr(F.substring_index(folder, "~", 1), F.lit(len(prefix) + 1)).cast("long")
-    # The percent signs of the encoded name were escaped once for the folder and once for its URI.
-    archived_name = F.replace(F.substring_index(folder, "~", -1), F.lit("%2525"), F.lit("%"))
-    own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    arrival = {
-        "ingestion_timestamp": F.when(archived, from_micros(micros)).otherwise(utc_now()),
-        "source_file": F.url_decode(F.when(archived, archived_name).otherwise(own_name)),
-    }
-    return file_rows.withColumn("_folder", parent).withColumns(arrival).drop("_folder")
+    return with_arrival(text_rows).select(*typed, "ingestion_timestamp", "source_file")

@@ -34,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unique_name(stem: str) -> str:
+    """A name for a folder, database or load that no other run will choose."""
     return f"{stem}_{uuid.uuid4().hex[:16]}"
 
 

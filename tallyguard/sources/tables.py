@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -78,9 +79,11 @@ class Table:
         return Files(self.spark, self.location).exists(f"{self.location}/_spark_metadata")
 
     def create(self, schema: StructType) -> None:
-        """Create the table unless it exists."""
+        """Create the table unless it exists. One that is divided differently is refused."""
         if not self.exists():
             self._declare(schema, self.spec.partition_by)
+        elif not self._has_layout():
+            raise ValueError(f"{self.name} is stored in another layout and has to be rebuilt")
 
     def refresh(self) -> None:
         """Let this session see what streams or other sessions have written."""
@@ -112,13 +115,18 @@ class Table:
         ]
         return [part for part in stored if all(part[name] in wanted[name] for name in wanted)]
 
+    def loads(self) -> set[str]:
+        """The ids of the loads that a table divided by them holds."""
+        return {partition[LOAD_ID] for partition in self.partitions()}
+
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Replace the whole content, and the schema if it differs.
+        """Replace the whole content, and the schema and layout if they differ.
 
         ``arranged`` promises that the rows are already spread over tasks as the layout needs.
         """
         if self.spark.catalog.tableExists(self.name):
-            if dict(self.spark.table(self.name).dtypes) != dict(rows.dtypes):
+            same_columns = dict(self.spark.table(self.name).dtypes) == dict(rows.dtypes)
+            if not (same_columns and self._has_layout()):
                 self.spark.sql(f"DROP TABLE {self.name}")
         self._declare(rows.schema, self.spec.partition_by)
         return self._insert(rows if arranged else self.arrange(rows), self._overwriting("static"))
@@ -166,6 +174,12 @@ class Table:
         varying = [column for column in self.spec.partition_by if column != LOAD_ID]
         return rows.hint("rebalance", *varying) if varying else rows
 
+    def _has_layout(self) -> bool:
+        """Whether the catalog divides the table as the specification does."""
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        partition_by = json.loads(description[0]).get("partition_columns", [])
+        return tuple(partition_by) == self.spec.partition_by
+
     def _declare(self, schema: StructType, partition_by: Sequence[str]) -> None:
         divided = ", ".join(map(quoted, partition_by))
         self.spark.sql(

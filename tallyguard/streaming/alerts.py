@@ -43,9 +43,11 @@ def start_alerts(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 
 def _raise_alerts(batch: Batch) -> None:
-    scoring, tallies = batch.lake.settings.scoring, batch.lake.table(OPEN_WINDOWS)
+    scoring = batch.lake.settings.scoring
+    tallies = batch.lake.table(OPEN_WINDOWS)
     memory = quarters_per_window(scoring) + ALLOWED_LATENESS_HOURS * QUARTERS_PER_HOUR
-    rows, start = batch.rows.where(GATE), F.col("first_quarter")
+    rows = batch.rows.where(GATE)
+    start = F.col("first_quarter")
     carried = _evidence(rows, scoring).drop("ingestion_timestamp").limit(0)
     if batch.number > 0:
         carried = tallies.read({"slot": [(batch.number - 1) % 2]}).drop("slot")

@@ -24,9 +24,10 @@ def merge_batches(table: Table) -> None:
     """Rewrite the batches that no stream can deliver again as one load. The rows stay the same."""
     rewrites = Rewrites(table)
     rewrites.finish_interrupted()
-    batches = finished_batches(partition[LOAD_ID] for partition in table.partitions())
+    batches = finished_batches(table.loads())
     if len(batches) > 1:
-        load_id, scope = unique_name("merged"), {LOAD_ID: batches}
+        load_id = unique_name("merged")
+        scope = {LOAD_ID: batches}
         rows = table.read(scope).withColumn(LOAD_ID, F.lit(load_id))
         rewrites.apply(load_id, scope, table.arrange(rows))
 

@@ -35,7 +35,8 @@ def timely(bronze: DataFrame) -> DataFrame:
     reports, under ``ARRIVAL_COUNTERS``.
     """
     ingested, happened = F.col("ingestion_timestamp"), F.col("event_time")
-    too_early, too_late = ingested < happened, ingested >= happened + hours(ALLOWED_LATENESS_HOURS)
+    too_early = ingested < happened
+    too_late = ingested >= happened + hours(ALLOWED_LATENESS_HOURS)
     counted = with_event_time(bronze.where(GATE)).observe(
         ARRIVAL_COUNTERS,
         F.count_if(too_early).alias("too_early"),
@@ -105,7 +106,8 @@ def lateness_by_day(lake: Lake) -> DataFrame:
 
 def _newest_steps(lake: Lake, rows: DataFrame) -> dict[date, int]:
     """The greatest step of every ingestion date so far."""
-    steps, log = rows.selectExpr("batch_date", "step AS newest_step"), lake.table(LATENESS)
+    steps = rows.selectExpr("batch_date", "step AS newest_step")
+    log = lake.table(LATENESS)
     if log.exists():
         steps = steps.unionByName(log.read().select(steps.columns))
     return dict(steps.groupBy("batch_date").max("newest_step").collect())

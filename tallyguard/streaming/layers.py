@@ -19,7 +19,8 @@ from tallyguard.streaming.sinks import Batch, append_to_table, for_each_batch
 
 def start_bronze(lake: Lake) -> StreamingQuery:
     """Append CSV files to bronze as they land, each file once."""
-    settings, folder = lake.settings, lake.landing_folder
+    settings = lake.settings
+    folder = lake.landing_folder
     Files(lake.spark, folder).make_folder(folder)
     schema = load_schema(settings.schema_file)
     landed = stream_landing(lake.spark, folder, schema, settings.pace.max_files_per_trigger)

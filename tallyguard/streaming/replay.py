@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.functions.clock import to_micros
 from tallyguard.functions.columns import whole_quotient
 from tallyguard.sources.archive import restore_files
+from tallyguard.sources.arrivals import arrival_order
 from tallyguard.sources.export import rising_stamps
-from tallyguard.sources.landing import arrival_order
 from tallyguard.sources.scratch import Scratch
 
 # A stream holds the state of a whole slice at once, so slices must not grow with the history.
@@ -37,7 +37,8 @@ class Replay:
     """
 
     def __init__(self, bronze: DataFrame, slices: int | None = None) -> None:
-        spark, time = bronze.sparkSession, "ingestion_timestamp"
+        spark = bronze.sparkSession
+        time = "ingestion_timestamp"
         self._scratch = Scratch(spark, "replay")
         self._waiting = f"{self._scratch.path}/waiting"
         self._arrived = f"{self._scratch.path}/arrived"
@@ -106,14 +107,16 @@ def file_arrivals(lines: DataFrame, landing_folder: str) -> Iterator[int]:
     """
     slices = _slices_for(lines.sparkSession, lines.count())
     with Scratch(lines.sparkSession, "_replay", parent=landing_folder) as scratch:
-        files, waiting, stamps = scratch.files, f"{scratch.path}/waiting", rising_stamps()
+        files = scratch.files
+        waiting = f"{scratch.path}/waiting"
+        stamps = rising_stamps()
         restore_files(lines, waiting)
         folders = sorted(files.names_in(waiting), key=arrival_order)
         for number in range(slices):
             share = folders[number * len(folders) // slices : (number + 1) * len(folders) // slices]
             for folder, stamp in zip(share, stamps):
-                for name in files.names_in(f"{waiting}/{folder}"):
-                    files.set_modified(f"{waiting}/{folder}/{name}", stamp)
+                for path in files.matching(f"{waiting}/{folder}/*/part-*"):
+                    files.set_modified(path, stamp)
                 files.move(f"{waiting}/{folder}", f"{landing_folder}/{folder}")
             yield len(share)
 

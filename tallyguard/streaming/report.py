@@ -31,6 +31,7 @@ EVENT_DATE_REPORT = replace(
 
 
 def ledger_of(report: TableSpec) -> TableSpec:
+    """The ledger from which a report is summed up."""
     layout = (*report.partition_by, LOAD_ID)
     return TableSpec(f"{report.name}_ledger", "state", "Totals and new accounts per batch", layout)
 
@@ -50,7 +51,8 @@ def _update(report: TableSpec, batch: Batch) -> None:
     """Enter the batch in the ledger, then sum the ledger up for the dates that it touched."""
     (day,) = report.partition_by
     groups = [day, "transaction_type"]
-    rows, ledger = typed(batch.rows), batch.lake.table(ledger_of(report))
+    rows = typed(batch.rows)
+    ledger = batch.lake.table(ledger_of(report))
     row_count, dates = rows.agg(F.count("*"), F.collect_set(day)).first()
 
     sightings = on_both_sides(rows).select(*groups, "side", "account")

@@ -123,7 +123,8 @@ def _paced(writer: DataStreamWriter, lake: Lake, job: str) -> DataStreamWriter:
 @contextmanager
 def _stream_defaults(lake: Lake) -> Iterator[None]:
     """While a stream starts and copies the session, fill in what the session leaves unset."""
-    spark, defaults = lake.spark, dict(STATE_OPTIONS)
+    spark = lake.spark
+    defaults = dict(STATE_OPTIONS)
     if Files(spark, lake.checkpoint_folder).is_mounted:
         defaults |= MOUNTED_DISK_OPTIONS
     # A stream keeps its first number of partitions for good, and a cluster may still be growing.

@@ -1,13 +1,20 @@
-"""Velocity scores in real time."""
+"""Velocity scores in real time.
+
+Streams that read bronze keep their state under account keys and mask what they emit. That makes
+their shuffles and state far smaller than with tokens.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.jobs.velocity_store import EVENT_VELOCITY, LIVE_VELOCITY, VelocityStore
-from tallyguard.operators.masking import mask_accounts
+from tallyguard.operators.cleaning import keyed_silver
+from tallyguard.operators.masking import mask_accounts, with_account_keys
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
     GOLD_KEYS,
@@ -32,27 +39,31 @@ def start_live_velocity(lake: Lake, silver: DataFrame) -> StreamingQuery:
 
 def start_event_velocity(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Keep velocity metrics by event time current, from the rows that arrive in time."""
-    rows = mask_accounts(timely(bronze))
+    rows = with_account_keys(timely(bronze))
     windows = hourly_event_velocity(rows, EVENT_VELOCITY.keys, lake.settings.scoring)
-    return _keep_current(lake, windows, EVENT_VELOCITY)
+    return _keep_current(lake, mask_accounts(windows, ["nameOrig"]), EVENT_VELOCITY)
 
 
-def start_closed_windows(lake: Lake, silver: DataFrame) -> StreamingQuery:
+def start_closed_windows(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Append each velocity window once, when the watermark has passed its end."""
-    windows = running_velocity(silver, GOLD_KEYS, lake.settings.scoring)
-    return append_to_table(lake, windows, CLOSED_WINDOWS)
+    return append_to_table(lake, _masked_windows(lake, bronze, GOLD_KEYS), CLOSED_WINDOWS)
 
 
-def start_score_feed(lake: Lake, silver: DataFrame) -> StreamingQuery:
+def start_score_feed(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Append a window's measures and score whenever they change, under a rising ``update_no``."""
 
     def append(batch: Batch) -> None:
         batch.put(SCORE_FEED, batch.rows.withColumn("update_no", F.lit(batch.number).cast("long")))
 
-    windows = running_velocity(silver, ACCOUNT_AND_TYPE, lake.settings.scoring)
+    windows = _masked_windows(lake, bronze, ACCOUNT_AND_TYPE)
     return for_each_batch(lake, windows, SCORE_FEED.name, append, "update")
 
 
+def _masked_windows(lake: Lake, bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
+    windows = running_velocity(keyed_silver(bronze), keys, lake.settings.scoring)
+    return mask_accounts(windows, ["nameOrig"])
+
+
 def _keep_current(lake: Lake, windows: DataFrame, store: VelocityStore) -> StreamingQuery:
     def add_versions(batch: Batch) -> None:
         # Each task writes the windows whose state it holds. Gathering them by date would send

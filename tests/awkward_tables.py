@@ -43,6 +43,7 @@ ODD_LINES = [
     "x," * 30000,
 ]
 FILE_NAMES = ["a.csv", "b c+d%20~e=f.csv", "_hidden.csv", ".dot", "ünï/çode*[1].csv", "", "z:1.csv"]
+FILE_NAMES += ["取引?" * 35 + ".csv", "取引?" * 35 + "2.csv"]
 
 
 def awkward_tables(seed=7):

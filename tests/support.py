@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyguard.sources.schema import SOURCE_FIELDS
+from tallyguard.sources.schema import BRONZE_SCHEMA, SOURCE_FIELDS
 
 START = datetime(2024, 1, 1)
 HEADER = ",".join(SOURCE_FIELDS)
@@ -100,7 +100,7 @@ def arrow_table(name, rows):
 
 
 def bronze(spark, rows):
-    return spark.createDataFrame(arrow_table("transactions_raw", rows))
+    return spark.createDataFrame(arrow_table("transactions_raw", rows), BRONZE_SCHEMA)
 
 
 def write_tables(folder, **tables):

@@ -50,8 +50,8 @@ def test_the_schema_document_can_be_replaced(spark, sample_dir, tmp_path):
 def test_a_long_file_is_restored_in_parts_that_each_have_the_header(spark, awkward_dir, tmp_path):
     folder = tmp_path / "landing"
     restore_files(read_input(spark, awkward_dir, "landing_lines"), str(folder), lines_per_part=10)
-    parts = [path.read_text().split("\n") for path in folder.glob("*/part-*")]
-    assert all(lines[0] == HEADER and len(lines) <= 12 for lines in parts)
+    parts = [path.read_text().split("\n") for path in folder.rglob("part-*")]
+    assert parts and all(lines[0] == HEADER and len(lines) <= 12 for lines in parts)
     assert_matches_sql(read_landing(spark, str(folder)), awkward_dir, ingestion_sql.LOADED_BRONZE)
 
 
@@ -84,10 +84,10 @@ def test_batch_and_stream_do_not_write_to_the_same_table(spark, lake):
 
 def test_archived_files_land_in_their_original_order(spark, awkward_dir, tmp_path):
     lines = read_input(spark, awkward_dir, "landing_lines")
-    assert list(file_arrivals(lines, str(tmp_path))) == [4, 4]
-    by_age = sorted(tmp_path.glob("*/part-*"), key=os.path.getmtime)
-    stamps = [path.parent.name.partition("~")[0] for path in by_age]
-    assert stamps == sorted(stamps)
+    assert list(file_arrivals(lines, str(tmp_path))) == [5, 5]
+    by_age = sorted(tmp_path.rglob("part-*"), key=os.path.getmtime)
+    stamps = [path.parent.parent.name.partition("~")[0] for path in by_age]
+    assert len(stamps) == 10 and stamps == sorted(stamps)
 
 
 def test_a_delivery_is_taken_once(spark, lake):

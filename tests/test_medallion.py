@@ -15,7 +15,7 @@ from tallyguard.streaming.compaction import compact_gold
 from tallyguard.streaming.medallion import stream_layers
 from tallyguard.streaming.replay import catch_up
 from tallyguard.streaming.report import ledger_of
-from tests.support import bag, land, tx
+from tests.support import bag, bronze, land, tx
 
 ROWS = [tx(), tx(amount=20000.0, isFraud=1), tx(type="DEBIT"), tx(amount=0.0, isFraud=9)]
 REPORTED = {("TRANSFER", 2, 20100.0, 0.5): 1, ("DEBIT", 1, 100.0, 0.0): 1}
@@ -91,6 +91,15 @@ def test_the_continuous_job_resumes_in_a_session_that_knows_no_tables(spark, lak
     assert reported(lake) == REPORTED
 
 
+def test_layers_fed_by_deliveries_take_only_what_is_new(spark, lake):
+    deliveries = {"first": bronze(spark, ROWS)}
+    assert refresh_layers(lake, ["bronze", "silver"], deliveries) == {"bronze": 4, "silver": 3}
+    deliveries["second"] = bronze(spark, [tx()])
+    assert refresh_layers(lake, ["bronze", "silver"], deliveries) == {"bronze": 1, "silver": 1}
+    assert refresh_layers(lake, ["bronze", "silver"], deliveries) == {"bronze": 0, "silver": 0}
+    assert lake.table(SILVER).read().count() == 4
+
+
 def test_the_batch_job_can_publish_silver_under_the_rules(spark):
     lake = Lake.fresh(spark, "test", Settings(validate_silver=True))
     land(lake.landing_folder, "a.csv", [tx(), tx(isFlaggedFraud=2)])

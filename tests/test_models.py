@@ -8,6 +8,7 @@ from tallyguard.models.classifier import FraudModel
 from tallyguard.models.segments import segment_accounts
 from tallyguard.models.weights import fit_velocity_weights
 from tallyguard.operators.cleaning import clean
+from tallyguard.operators.tuning import calibration
 from tallyguard.plans import learning, streams
 from tallyguard.sources.inputs import read_bronze
 from tests.support import bag, bronze, tx
@@ -32,6 +33,30 @@ def test_the_stream_finds_fraud_in_the_next_delivery(spark, month_dir):
     assert area_under_roc(scored, "fraud_probability") > 0.9
 
 
+def test_calibration_counts_each_band_and_all_above_it(spark):
+    rows = [(1.0, 1), (0.9, 0), (0.5, 1), (0.0, 0), (0.0, 0), (0.05, 1), (0.7, None)]
+    bands = calibration(spark.createDataFrame(rows, "fraud_probability double, isFraud int"))
+    assert sorted(bag(bands)) == [
+        pytest.approx((0.0, 3, 1, 0.05 / 3, 1 / 3, 1 / 2, 1.0)),
+        pytest.approx((0.5, 1, 1, 0.5, 1.0, 2 / 3, 2 / 3)),
+        pytest.approx((0.9, 2, 1, 0.95, 0.5, 1 / 2, 1 / 3)),
+    ]
+
+
+def test_a_model_fitted_to_counts_expects_the_fraud_that_its_history_had(spark, month_dir):
+    history = clean(read_bronze(spark, month_dir))
+    bands = calibration(FraudModel.train(history).score(history)).collect()
+    expected = sum(band.row_count * band.predicted_rate for band in bands)
+    assert history.where("isFraud = 1").count() == pytest.approx(expected, rel=0.01)
+
+
+def test_calibration_covers_all_labelled_rows_of_the_later_hours(spark, sample_dir):
+    bands = learning.fraud_model_calibration(spark, sample_dir).orderBy("cutoff").collect()
+    later = clean(read_bronze(spark, sample_dir)).where("step BETWEEN 505 AND 743")
+    assert sum(band.row_count for band in bands) == later.where("isFraud IN (0, 1)").count()
+    assert bands[0].alert_recall == 1.0
+
+
 def test_a_loaded_model_scores_alike_and_ignores_labels(spark, awkward_dir, tmp_path):
     rows, path = clean(read_bronze(spark, awkward_dir)), str(tmp_path / "model.json")
     model = FraudModel.train(rows)
@@ -134,6 +159,7 @@ def test_every_clean_row_gets_a_finite_anomaly_score(spark, awkward_dir):
     "query",
     [
         learning.fraud_classifier,
+        learning.fraud_model_calibration,
         learning.velocity_score_weights,
         learning.account_segments,
         learning.transaction_anomaly_scores,

@@ -115,9 +115,7 @@ def deliver(spark, folder, rows, start):
 
 
 def test_a_row_behind_the_watermark_is_reported_as_dropped(spark, lake, tmp_path):
-    def start(stream):
-        return start_closed_windows(lake, to_silver(stream))
-
+    start = partial(start_closed_windows, lake)
     deliver(spark, tmp_path, [tx(ingestion_timestamp=at(hours=9))], start)
     assert dropped_by_watermark(deliver(spark, tmp_path, [tx()], start)) == 4
 

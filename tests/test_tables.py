@@ -49,6 +49,17 @@ def test_a_table_is_partitioned_or_clustered():
         replace(BY_DAY, cluster_by=("id",))
 
 
+def test_partitions_are_not_replaced_until_the_table_has_their_layout(spark, lake):
+    lake.table(replace(BY_DAY, partition_by=())).overwrite(numbers(spark, 9))
+    divided = lake.table(BY_DAY)
+    with pytest.raises(ValueError, match="another layout"):
+        divided.replace_partitions(numbers(spark, 1))
+    assert divided.read().count() == 9
+    divided.overwrite(numbers(spark, 9))
+    divided.replace_partitions(numbers(spark, 1))
+    assert bag(divided.read(), "day") == {(0,): 1, (1,): 3, (2,): 3}
+
+
 def test_a_load_put_twice_is_stored_once(spark, lake):
     table = lake.table(BY_LOAD)
     for load_id in ("a/b=c 1%", "a/b=c 1%", "other"):

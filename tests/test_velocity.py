@@ -2,7 +2,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
-import pytest
 
 from tallyguard.jobs.gold import build_velocity
 from tallyguard.operators.alerts import fold_into_cases
