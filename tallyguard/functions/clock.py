@@ -20,7 +20,7 @@ QUARTERS_PER_HOUR = 4
 _QUARTER = "INTERVAL 15 MINUTES"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Counting from the first year keeps quarter numbers positive, so that division rounds down.
+# Counting from the first year keeps quarter numbers positive, so that division takes the floor.
 _FIRST_QUARTER = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 

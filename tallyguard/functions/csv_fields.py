@@ -1,17 +1,21 @@
 """Strict typing of CSV text.
 
 Spark's own conversion takes whatever Java does, such as ``12d`` or ``0x1p3``. In a money column
-those are damage, so fields are read as text and converted only if they look like plain numbers.
+those are damage, so fields are read as text and converted only if they are plain numbers.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -30,6 +34,8 @@ CSV_DIALECT = {
 
 _WHOLE_NUMBER = "[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Every other form that Java accepts has one of these: type suffix, hexadecimal, NaN or infinity.
+_FOREIGN_LETTERS = "dDfFxXnN"
 # Unquoted text that is certain to be a value of the type.
 _PLAIN_VALUES = {"int": "[+-]?[0-9]{1,9}", "double": _NUMBER, "string": '[^,"]++'}
 
@@ -40,15 +46,23 @@ def as_text(schema: StructType) -> StructType:
 
 
 def parse_field(text: ColumnOrName, data_type: DataType) -> Column:
-    """The text as a value of the type, or null if it is not one."""
+    """The text as a value of the type, or null if it is not one. A number may be padded."""
     text = as_column(text)
-    if isinstance(data_type, IntegralType):
-        text = F.when(_is_all(text, _WHOLE_NUMBER), text)
-    elif isinstance(data_type, FractionalType):
-        text = F.when(_is_all(text, _NUMBER), text)
+    if isinstance(data_type, FractionalType):
+        text = F.when(~reduce(or_, map(text.contains, _FOREIGN_LETTERS)), text)
     return text.try_cast(data_type)
 
 
+def is_number(text: ColumnOrName, data_type: NumericType) -> Column:
+    """Whether the text is exactly a number of the type.
+
+    A failing cast is slow, so a pattern turns away all that is no number at all.
+    """
+    text = as_column(text)
+    pattern = _WHOLE_NUMBER if isinstance(data_type, IntegralType) else _NUMBER
+    return F.when(_is_all(text, pattern), text).try_cast(data_type).isNotNull()
+
+
 def field_count(line: ColumnOrName) -> Column:
     """How many fields a line has. A comma within quotes does not separate."""
     unquoted = F.regexp_replace(line, '"[^"]*+"', "")

@@ -1,7 +1,7 @@
 """Money sums that do not depend on the order of the rows.
 
 Amounts are added as cents held in doubles. Whole cents add exactly up to 2**53, which is as far
-as a double result can show cents at all. Beyond that the sum rounds like any double, where an
+as a double result can show cents at all. Beyond that the sum only loses precision, where an
 integer or decimal would overflow and end the job.
 """
 

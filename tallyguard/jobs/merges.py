@@ -47,7 +47,7 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     A key that repeats within the load is inserted each time, or with ``one_per_key`` only as it
     was first ingested.
     """
-    known_keys = silver.select(*BUSINESS_KEY).limit(0)
+    known_keys = silver.select(*BUSINESS_KEY).where("false")
     if table.exists():
         Rewrites(table).finish_interrupted()
         stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)

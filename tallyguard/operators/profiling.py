@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType
 
 from tallyguard.functions.clock import event_time, to_micros
 from tallyguard.functions.columns import quoted, whole_quotient
-from tallyguard.functions.csv_fields import parse_field
+from tallyguard.functions.csv_fields import is_number
 from tallyguard.functions.money import money_sum, to_cents
 from tallyguard.functions.scores import is_fraud
 from tallyguard.settings import ALLOWED_LATENESS_HOURS, HIGH_VALUE_THRESHOLD
@@ -111,7 +111,7 @@ def infer_types(fields: DataFrame, names: Sequence[str | None]) -> DataFrame:
     widest = len(_NARROWEST_FIRST)
     need = F.when(text.isNull(), None)
     for level, data_type in enumerate(_NARROWEST_FIRST):
-        need = need.when(parse_field(text, data_type).isNotNull(), level)
+        need = need.when(is_number(text, data_type), level)
     cells = fields.select(F.posexplode(F.array(*fields.columns)).alias("position", "text"))
     found = cells.groupBy("position").agg(
         F.max(need.otherwise(widest)).alias("need"),

@@ -3,6 +3,7 @@
 from tallyguard.plans.shared_sql import (
     IN_CALENDAR,
     LANDED_ROWS,
+    NUMBERS,
     SPLIT_LINES,
     double,
     integer,
@@ -41,9 +42,7 @@ FROM header LEFT JOIN cells ON header.column_no = cells.column_no
 GROUP BY header.column_no, names"""
 
 _UNPARSABLE = " OR ".join(
-    f"(f[{position}] IS NOT NULL AND {parse(f'f[{position}]')} IS NULL)"
-    for parse, positions in ((integer, (1, 10, 11)), (double, (3, 5, 6, 8, 9)))
-    for position in positions
+    f"(f[{position}] IS NOT NULL AND {number} IS NULL)" for position, number in NUMBERS.items()
 )
 
 CORRUPT_LINES = f"""

@@ -104,9 +104,16 @@ SPLIT_LINES = """(SELECT *, list_transform(
             ELSE text END, '')) AS f
     FROM landing_lines WHERE line_no <> 1 AND replace(line_text, ' ', '') <> '')"""
 
-LANDED_ROWS = f"""(SELECT {integer("f[1]")} AS step, f[2] AS type, {double("f[3]")} AS amount,
-        f[4] AS nameOrig, {double("f[5]")} AS oldbalanceOrg, {double("f[6]")} AS newbalanceOrig,
-        f[7] AS nameDest, {double("f[8]")} AS oldbalanceDest, {double("f[9]")} AS newbalanceDest,
-        {integer("f[10]")} AS isFraud, {integer("f[11]")} AS isFlaggedFraud,
+# The numeric fields of a split line by position, typed. They may be padded.
+NUMBERS = {
+    position: parse(f"trim(f[{position}])")
+    for parse, positions in ((integer, (1, 10, 11)), (double, (3, 5, 6, 8, 9)))
+    for position in positions
+}
+
+LANDED_ROWS = f"""(SELECT {NUMBERS[1]} AS step, f[2] AS type, {NUMBERS[3]} AS amount,
+        f[4] AS nameOrig, {NUMBERS[5]} AS oldbalanceOrg, {NUMBERS[6]} AS newbalanceOrig,
+        f[7] AS nameDest, {NUMBERS[8]} AS oldbalanceDest, {NUMBERS[9]} AS newbalanceDest,
+        {NUMBERS[10]} AS isFraud, {NUMBERS[11]} AS isFlaggedFraud,
         landed_at AS ingestion_timestamp, file_name AS source_file
     FROM {SPLIT_LINES})"""

@@ -15,7 +15,7 @@ from tallyguard.sources.arrivals import arrival_folders
 from tallyguard.sources.schema import SOURCE_FIELDS
 
 HEADER_LINE = 1
-LINES_PER_PART = 500_000
+LINES_PER_PART = 200_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

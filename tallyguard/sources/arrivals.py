@@ -3,9 +3,10 @@
 An ordinary file arrives when it is read, under its own name. A file that is laid out again from
 an archive has a name of Spark's choosing, so its two folders carry the original facts:
 
-    landed=<microseconds>~<part>~<start of the name>/name=~<rest of the name>/part-00000.txt
+    landed=~<microseconds>~<part>~<start of the name>~/name=~<rest of the name>~/part-00000.txt
 
 The name is in Base64 and spread over both folders, so that any file name fits on any storage.
+Every fact stands between tildes, so that one split of the path finds them all.
 """
 
 from __future__ import annotations
@@ -14,41 +15,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import from_micros, to_micros, utc_now
+from tallyguard.functions.columns import ColumnOrName
 
-_PREFIX = "landed="
-_JOINT = "/name=~"
 _NAME_START_LENGTH = 160
 
 
 def arrival_folders(landed_at: str, part: str, file_name: str) -> dict[str, Column]:
     """The two columns by which to partition restored lines."""
-    encoded = F.translate(F.base64(file_name), "/=\r\n", "_")
-    start = F.left(encoded, F.lit(_NAME_START_LENGTH))
-    rest = F.substr(encoded, F.lit(_NAME_START_LENGTH + 1))
+    unpadded = F.regexp_replace(F.base64(file_name), r"[=\r\n]", "")
+    encoded = F.replace(unpadded, F.lit("/"), F.lit("_"))
+    name_start = F.substring(encoded, 1, _NAME_START_LENGTH)
+    name_rest = F.substr(encoded, F.lit(_NAME_START_LENGTH + 1))
     return {
-        "landed": F.concat_ws("~", to_micros(landed_at), part, start),
-        "name": F.concat(F.lit("~"), rest),
+        "landed": _between_tildes(to_micros(landed_at), part, name_start),
+        "name": _between_tildes(name_rest),
     }
 
 
 def arrival_order(folder_name: str) -> tuple[int, str, int]:
     """Sort key that puts the upper folders in the order in which their files landed."""
-    micros, part, name_start = folder_name.removeprefix(_PREFIX).split("~")
+    _, micros, part, name_start, _ = folder_name.split("~")
     return int(micros), name_start, int(part)
 
 
 def with_arrival(file_rows: DataFrame) -> DataFrame:
     """Add ``ingestion_timestamp`` and ``source_file`` to rows that come straight from files."""
-    # As a column of its own, this is cut from the path once per row rather than once per use.
-    two_folders = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    folders = F.col("_folders")
-    archived = folders.startswith(_PREFIX) & folders.contains(_JOINT)
-    micros = F.substr(F.substring_index(folders, "~", 1), F.lit(len(_PREFIX) + 1)).cast("long")
-    encoded = F.substring_index(F.replace(folders, F.lit(_JOINT)), "~", -1)
-    archived_name = F.unbase64(F.replace(encoded, F.lit("_"), F.lit("/"))).cast("string")
+    micros, _, name_start, joint, name_rest, _ = (
+        F.try_element_at("_path_pieces", F.lit(from_end)) for from_end in range(-6, 0)
+    )
+    archived = joint == "/name="
+    landed_at = from_micros(micros.cast("long"))
+    encoded = F.replace(F.concat(name_start, name_rest), F.lit("_"), F.lit("/"))
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     arrival = {
-        "ingestion_timestamp": F.when(archived, from_micros(micros)).otherwise(utc_now()),
-        "source_file": F.when(archived, archived_name).otherwise(own_name),
+        "ingestion_timestamp": F.when(archived, landed_at).otherwise(utc_now()),
+        "source_file": F.when(archived, F.unbase64(encoded).cast("string")).otherwise(own_name),
     }
-    return file_rows.withColumn("_folders", two_folders).withColumns(arrival).drop("_folders")
+    split = file_rows.withColumn("_path_pieces", F.split("_metadata.file_path", "~"))
+    return split.withColumns(arrival).drop("_path_pieces")
+
+
+def _between_tildes(*facts: ColumnOrName) -> Column:
+    return F.concat_ws("~", F.lit(""), *facts, F.lit(""))

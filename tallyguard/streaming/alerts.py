@@ -48,7 +48,7 @@ def _raise_alerts(batch: Batch) -> None:
     memory = quarters_per_window(scoring) + ALLOWED_LATENESS_HOURS * QUARTERS_PER_HOUR
     rows = batch.rows.where(GATE)
     start = F.col("first_quarter")
-    carried = _evidence(rows, scoring).drop("ingestion_timestamp").limit(0)
+    carried = _evidence(rows, scoring).drop("ingestion_timestamp").where("false")
     if batch.number > 0:
         carried = tallies.read({"slot": [(batch.number - 1) % 2]}).drop("slot")
 

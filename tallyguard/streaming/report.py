@@ -56,7 +56,7 @@ def _update(report: TableSpec, batch: Batch) -> None:
     row_count, dates = rows.agg(F.count("*"), F.collect_set(day)).first()
 
     sightings = on_both_sides(rows).select(*groups, "side", "account")
-    seen = sightings.limit(0)
+    seen = sightings.where("false")
     if ledger.exists():
         earlier = ledger.read({day: dates}).where(F.col(LOAD_ID) != batch.load_id)
         seen = likely_matches(earlier, sightings, sightings.columns, 2 * row_count)

@@ -35,6 +35,8 @@ ODD_LINES = [
     '1,DEBIT,"12,50",C1,0,0,C2,0,0,0,0',
     '1,DEBIT,7,"C""1",0,0,"C2\\",0,0,0,0',
     "+1,DEBIT,.5, C1 ,5.,-0,C\\2,1E+3,+2,0,0",
+    " 1,DEBIT,2.5 ,C1,0,0,C2,0,0,0,0",
+    "1,DEBIT,NaN,C1, ,Infinity,C2,0,0,0,0",
     "7.5,DEBIT,12d,C1,0x1p3,1f,C2,1e,--1,no,yes",
     "2147483648,DEBIT,0.005,C1,0,0,C2,0,0,0,99999999999",
     "１,DEBIT,１,C1,0,0,C2,0,0,0,0",

@@ -1,13 +1,17 @@
 import hashlib
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
 from tallyguard.functions import accounts, clock
-from tallyguard.functions.csv_fields import field_count
+from tallyguard.functions.csv_fields import field_count, parse_field
 from tallyguard.functions.money import money_sum
 from tallyguard.functions.scores import fraud_score
+from tests.support import configured
 
 
 def each(spark, sql_type, values, expression):
@@ -71,3 +75,20 @@ def test_score_levels(spark):
 def test_only_commas_outside_quotes_separate_fields(spark):
     lines = ["", "a,", '"a,b",c', '"a"",""b",ü']
     assert each(spark, "string", lines, field_count("value")) == [1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+@pytest.mark.parametrize(
+    ("data_type", "pattern"),
+    [
+        (IntegerType(), r"[+-]?[0-9]+"),
+        (DoubleType(), r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"),
+    ],
+)
+def test_exactly_the_plain_numbers_are_parsed(spark, data_type, pattern, ansi):
+    # Every short text over the characters that matter, and some made-up longer ones.
+    texts = ["".join(text) for n in range(1, 5) for text in product("01+-.eEdFL ", repeat=n)]
+    texts += ["NaN", "nan", "Infinity", "-INF", "+inf", "0x1p3", "0X1P3", "1D", "1f", "1_0", "１"]
+    expected = [float(text) if re.fullmatch(f" *{pattern} *", text) else None for text in texts]
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert each(spark, "string", texts, parse_field("value", data_type)) == expected

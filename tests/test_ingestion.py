@@ -86,7 +86,7 @@ def test_archived_files_land_in_their_original_order(spark, awkward_dir, tmp_pat
     lines = read_input(spark, awkward_dir, "landing_lines")
     assert list(file_arrivals(lines, str(tmp_path))) == [5, 5]
     by_age = sorted(tmp_path.rglob("part-*"), key=os.path.getmtime)
-    stamps = [path.parent.parent.name.partition("~")[0] for path in by_age]
+    stamps = [int(path.parent.parent.name.split("~")[1]) for path in by_age]
     assert len(stamps) == 10 and stamps == sorted(stamps)
 
 

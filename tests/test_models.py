@@ -50,9 +50,9 @@ def test_a_model_fitted_to_counts_expects_the_fraud_that_its_history_had(spark,
     assert history.where("isFraud = 1").count() == pytest.approx(expected, rel=0.01)
 
 
-def test_calibration_covers_all_labelled_rows_of_the_later_hours(spark, sample_dir):
-    bands = learning.fraud_model_calibration(spark, sample_dir).orderBy("cutoff").collect()
-    later = clean(read_bronze(spark, sample_dir)).where("step BETWEEN 505 AND 743")
+def test_calibration_covers_all_labelled_rows_of_the_later_hours(spark, month_dir):
+    bands = learning.fraud_model_calibration(spark, month_dir).orderBy("cutoff").collect()
+    later = clean(read_bronze(spark, month_dir)).where("step BETWEEN 505 AND 743")
     assert sum(band.row_count for band in bands) == later.where("isFraud IN (0, 1)").count()
     assert bands[0].alert_recall == 1.0
 
