@@ -1,6 +1,8 @@
 """The streaming jobs, each fed with a stored table in the order of ingestion.
 
-The table arrives in slices, and unless noted the job is stopped and restarted between them.
+The table arrives in ``slices``, by default as few as its size allows, and unless noted the job is
+stopped and restarted between them. To run a job on a live source instead, call its ``start_``
+function in :mod:`tallyguard.streaming`.
 """
 
 from __future__ import annotations

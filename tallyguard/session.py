@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -37,9 +37,13 @@ SILVER_REPLICA = TableSpec("silver_replica", "silver", "A copy fed by changes",
 VELOCITY = TableSpec(
     "fraud_velocity_metrics", "gold", "Sliding-window activity and score per sender", BY_DATE
 )
-DAILY_REPORT = TableSpec("daily_fraud_report", "gold", "Fraud figures per date and type", BY_DATE)
+DAILY_REPORT = TableSpec(
+    "daily_fraud_report", "gold", "Fraud figures per date and type", BY_DATE, few_rows=True
+)
 DAILY_SUMMARY = TableSpec("daily_fraud_summary", "gold", "Main fraud figures per date and type")
-HOURLY_TOTALS = TableSpec("hourly_totals", "gold", "Totals per step and type", (EVENT_DAY,))
+HOURLY_TOTALS = TableSpec(
+    "hourly_totals", "gold", "Totals per step and type", (EVENT_DAY,), few_rows=True
+)
 SENDER_SKETCHES = TableSpec("sender_sketches", "gold", "A sketch of each date's distinct senders")
 
 

@@ -30,7 +30,8 @@ class TableSpec:
     """A table's name, description and layout.
 
     ``partition_by`` divides it into folders. ``cluster_by`` instead gives each file a narrow range
-    of those columns, so that readers skip files by their statistics.
+    of those columns, so that readers skip files by their statistics. ``few_rows`` says that a
+    partition stays small however many transactions there are.
     """
 
     name: str
@@ -38,6 +39,7 @@ class TableSpec:
     comment: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    few_rows: bool = False
 
     def __post_init__(self) -> None:
         if self.partition_by and self.cluster_by:
@@ -172,6 +174,9 @@ class Table:
         if self.spec.cluster_by:
             return rows.repartitionByRange(*self.spec.cluster_by)
         varying = [column for column in self.spec.partition_by if column != LOAD_ID]
+        if varying and self.spec.few_rows:
+            # All the time goes into opening files, which one packed task would do one by one.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *varying)
         return rows.hint("rebalance", *varying) if varying else rows
 
     def _has_layout(self) -> bool:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.clock import QUARTERS_PER_HOUR, quarter_number, quarter_start
+from tallyguard.functions.columns import ColumnOrName, as_column
 from tallyguard.functions.scores import fraud_score, is_fraud
-from tallyguard.operators.cleaning import GATE
+from tallyguard.operators.cleaning import keyed_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
@@ -30,8 +31,8 @@ from tallyguard.streaming.sinks import Batch, for_each_batch
 
 ALERTS = TableSpec("velocity_alerts", "gold", "Each window that turned suspicious", BY_LOAD)
 # Batches write to the two slots in turn. A replayed batch thus finds its starting point intact,
-# and older tallies are overwritten.
-OPEN_WINDOWS = TableSpec("velocity_alert_tallies", "state", "Evidence in open windows", ("slot",))
+# and older tallies are overwritten. They are kept under account keys, which hide nothing.
+OPEN_WINDOWS = TableSpec("alert_tallies", "restricted", "Evidence in open windows", ("slot",))
 
 _WINDOW = (*ACCOUNT_AND_TYPE, "first_quarter")
 _COUNTS = ("fraud_count", "high_value_count")
@@ -45,40 +46,52 @@ def start_alerts(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 def _raise_alerts(batch: Batch) -> None:
     scoring = batch.lake.settings.scoring
     tallies = batch.lake.table(OPEN_WINDOWS)
-    memory = quarters_per_window(scoring) + ALLOWED_LATENESS_HOURS * QUARTERS_PER_HOUR
-    rows = batch.rows.where(GATE)
-    start = F.col("first_quarter")
-    carried = _evidence(rows, scoring).drop("ingestion_timestamp").where("false")
-    if batch.number > 0:
+    rows = keyed_silver(batch.rows)
+    if batch.number == 0:
+        carried = _evidence(rows.where("false"), scoring).drop("ingestion_timestamp")
+    else:
         carried = tallies.read({"slot": [(batch.number - 1) % 2]}).drop("slot")
-
-    quarter = quarter_number("ingestion_timestamp")
-    arrivals = rows.select(quarter.alias("quarter"))
-    clock = carried.select(start).unionByName(arrivals, allowMissingColumns=True)
-    newest_before, newest_here = clock.agg(F.max(start), F.max("quarter")).fillna(0).first()
-    newest = max(newest_before, newest_here)
+    clock_before, clock_now = _clock(carried, rows)
 
     # A row for a window that has been forgotten is ignored, as it could repeat that window's alert.
-    evidence = _evidence(rows, scoring).where(start > newest_before - memory)
+    evidence = _evidence(rows, scoring).where(_is_open("first_quarter", clock_before, scoring))
     raised = _turning_points(evidence.unionByName(carried, allowMissingColumns=True), scoring)
+    still_open = _still_open(carried, rows, clock_now, scoring)
+    kept = still_open.withColumn("slot", F.lit(batch.number % 2))
+    side_by_side(
+        batch.lake.spark,
+        lambda: batch.put(ALERTS, mask_accounts(raised, ["nameOrig"])),
+        lambda: tallies.replace_partitions(kept, arranged=True),
+    )
+
+
+def _clock(carried: DataFrame, rows: DataFrame) -> tuple[int, int]:
+    """The newest quarter hour that the stream had seen before this batch, and with it."""
+    arrivals = rows.select(quarter_number("ingestion_timestamp").alias("quarter"))
+    both = carried.select("first_quarter").unionByName(arrivals, allowMissingColumns=True)
+    before, in_batch = both.agg(F.max("first_quarter"), F.max("quarter")).fillna(0).first()
+    return before, max(before, in_batch)
 
-    still_open = (
-        _evidence(rows.where(quarter > newest - memory), scoring)
+
+def _is_open(first_quarter: ColumnOrName, clock: int, scoring: Scoring) -> Column:
+    """Whether a window ended less than the allowed lateness before the clock's quarter hour."""
+    memory = quarters_per_window(scoring) + ALLOWED_LATENESS_HOURS * QUARTERS_PER_HOUR
+    return as_column(first_quarter) > clock - memory
+
+
+def _still_open(carried: DataFrame, rows: DataFrame, clock: int, scoring: Scoring) -> DataFrame:
+    """The tallies that the next batch starts from."""
+    recent = rows.where(_is_open(quarter_number("ingestion_timestamp"), clock, scoring))
+    tallies = (
+        _evidence(recent, scoring)
         .unionByName(carried, allowMissingColumns=True)
-        .where(start > newest - memory)
+        .where(_is_open("first_quarter", clock, scoring))
         .groupBy(*_WINDOW)
         .agg(*[F.sum(count).alias(count) for count in _COUNTS])
     )
     # One tally without an account carries the clock through spells without evidence.
-    marker = batch.lake.spark.range(0, 1, 1, 1).select(F.lit(newest).alias("first_quarter"))
-    kept = still_open.unionByName(marker, allowMissingColumns=True)
-    side_by_side(
-        batch.lake.spark,
-        lambda: batch.put(ALERTS, raised),
-        lambda: tallies.replace_partitions(
-            kept.withColumn("slot", F.lit(batch.number % 2)), arranged=True
-        ),
-    )
+    marker = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(clock).alias("first_quarter"))
+    return tallies.unionByName(marker, allowMissingColumns=True)
 
 
 def _evidence(rows: DataFrame, scoring: Scoring) -> DataFrame:
@@ -91,7 +104,6 @@ def _evidence(rows: DataFrame, scoring: Scoring) -> DataFrame:
         typed(rows.where(can_raise_suspicion(scoring)))
         .groupBy(*ACCOUNT_AND_TYPE, "ingestion_timestamp")
         .agg(F.count_if(fraud).alias(_COUNTS[0]), F.count_if(high_value).alias(_COUNTS[1]))
-        .transform(mask_accounts, ["nameOrig"])
         .withColumn("first_quarter", F.explode(starts))
     )
 
