@@ -73,8 +73,14 @@ def upsert_latest(table: Table, silver: DataFrame, load_id: str) -> int:
     if rewrites.is_applied(load_id):
         return 0
 
-    stored = _stored_near(table, silver).selectExpr(
-        *BUSINESS_KEY, "ingestion_timestamp AS stored_at", f"{LOAD_ID} AS stored_by"
+    stored = (
+        _stored_near(table, silver)
+        .where(F.col(LOAD_ID) != load_id)
+        .groupBy(*BUSINESS_KEY)
+        .agg(
+            F.max("ingestion_timestamp").alias("stored_at"),
+            F.sort_array(F.collect_set(LOAD_ID)).alias("stored_by"),
+        )
     )
     replaces = F.col("ingestion_timestamp") > F.col("stored_at")
     winners = (
@@ -86,11 +92,11 @@ def upsert_latest(table: Table, silver: DataFrame, load_id: str) -> int:
         changes = scratch.save(
             winners,
             replaced=F.count_if(replaces),
-            days=F.collect_set(EVENT_DAY),
-            loads=F.collect_set("stored_by"),
+            days=F.collect_set(F.when(replaces, F.col(EVENT_DAY))),
+            loads=F.flatten(F.collect_set(F.when(replaces, F.col("stored_by")))),
         )
         found = changes.measures
-        scope = {EVENT_DAY: found["days"], LOAD_ID: [*found["loads"], load_id]}
+        scope = {EVENT_DAY: found["days"], LOAD_ID: set(found["loads"])}
         replaced = changes.rows.where(replaces).select(*BUSINESS_KEY)
         added = changes.rows.drop("stored_at", "stored_by")
         rewrites.apply(load_id, scope, _exchanged(table, scope, replaced, found["replaced"], added))

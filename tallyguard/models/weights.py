@@ -27,26 +27,36 @@ def fit_velocity_weights(
     """Logistic weights of the unscaled measures, with one example per sender and hour.
 
     The objective is the mean log loss plus ``penalty`` times the squared feature weights. The
-    result has one row per term, and none unless fraudulent and other hours both occur.
+    result has one row per term, and none unless fraudulent and other hours both occur. Equal
+    examples are counted rather than repeated, since the optimizer passes over them many times.
     """
     spark = rows.sparkSession
     hours = rows.where(has_event_time()).groupBy("nameOrig", "step").agg(*activity(scoring))
     features = [f"{rule} AS {name}" for name, rule in FEATURES.items()]
+    examples = hours.selectExpr(*features, "int(fraud_count > 0) AS label")
     terms = []
     with Scratch(spark, "weights_work") as scratch:
-        examples = scratch.save(
-            hours.selectExpr(*features, "int(fraud_count > 0) AS label"),
-            positives=F.count_if(F.col("label") == 1),
+        counted = scratch.save(
+            examples.groupBy(examples.columns).count(),
+            examples=F.sum("count"),
+            labels=F.collect_set("label"),
         )
-        if 0 < examples.measures["positives"] < examples.row_count:
-            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            # Spark halves its regularization parameter.
-            learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-9)
-            model = learner.fit(vectors.transform(examples.rows))
-            weights = {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients))}
-            objective = model.summary.objectiveHistory[-1]
+        if len(counted.measures["labels"]) == 2:
+            weights, objective = _fit(counted.rows, penalty)
             terms = [
-                F.struct(*map(F.lit, (term, float(weight), examples.row_count, objective)))
+                F.struct(*map(F.lit, (term, weight, counted.measures["examples"], objective)))
                 for term, weight in weights.items()
             ]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*terms).cast(_RESULT)))
+
+
+def _fit(counted: DataFrame, penalty: float) -> tuple[dict[str, float], float]:
+    """The best weight of each term, and the objective that they reach."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    # Spark halves its regularization parameter.
+    learner = LogisticRegression(
+        weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-9
+    )
+    model = learner.fit(assembler.transform(counted))
+    weights = dict(zip(FEATURES, map(float, model.coefficients)))
+    return {"intercept": model.intercept, **weights}, model.summary.objectiveHistory[-1]

@@ -74,6 +74,20 @@ def test_an_interrupted_upsert_is_finished_by_the_rerun(spark, lake, monkeypatch
         }
 
 
+def test_an_upsert_rewrites_only_corrected_days_and_copes_with_stored_copies(spark, lake):
+    def sent(day, **fields):
+        return tx(ingestion_timestamp=at(days=day), **fields)
+
+    table = lake.table(MERGED_SILVER)
+    stored = [sent(1), sent(1), sent(1, step=99), sent(3, step=99)]
+    merges.insert_new(table, silver(spark, *stored), "first")
+    untouched = {path for path in table.read().inputFiles() if "event_day=5/" in path}
+    delivery = [sent(2, isFraud=1), sent(2, step=99, isFraud=1), sent(2, step=100)]
+    assert merges.upsert_latest(table, silver(spark, *delivery), "second") == 2
+    assert bag(table.read(), "step", "isFraud") == {(1, 1): 1, (99, 0): 2, (100, 0): 1}
+    assert untouched and untouched <= set(table.read().inputFiles())
+
+
 def test_an_interrupted_backfill_is_finished_and_other_days_are_untouched(spark, lake, monkeypatch):
     table = lake.table(MERGED_SILVER)
     merges.insert_new(table, silver(spark, *(tx(step=step) for step in (1, 2, 30, 99))), "first")
