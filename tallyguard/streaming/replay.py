@@ -38,21 +38,10 @@ class Replay:
 
     def __init__(self, bronze: DataFrame, slices: int | None = None) -> None:
         spark = bronze.sparkSession
-        time = "ingestion_timestamp"
         self._scratch = Scratch(spark, "replay")
         self._waiting = f"{self._scratch.path}/waiting"
         self._arrived = f"{self._scratch.path}/arrived"
-        extent = bronze.agg(F.count("*"), to_micros(F.min(time)), to_micros(F.max(time)))
-        row_count, first, last = extent.first()
-        slices = slices or _slices_for(spark, row_count)
-        if not row_count:
-            bronze.write.parquet(f"{self._waiting}/slice=0")
-        else:
-            number = whole_quotient(to_micros(time) - first, (last - first) // slices + 1)
-            # A file for every core lets the whole cluster take part in each micro-batch.
-            file_rows = math.ceil(row_count / (slices * spark.sparkContext.defaultParallelism))
-            writer = bronze.withColumn("slice", number).write.partitionBy("slice")
-            writer.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS)).parquet(self._waiting)
+        _write_slices(bronze, self._waiting, slices)
         self._scratch.files.make_folder(self._arrived)
         reader = spark.readStream.schema(bronze.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived)
@@ -121,6 +110,25 @@ def file_arrivals(lines: DataFrame, landing_folder: str) -> Iterator[int]:
             yield len(share)
 
 
+def _write_slices(bronze: DataFrame, folder: str, slices: int | None) -> None:
+    spark = bronze.sparkSession
+    micros = to_micros("ingestion_timestamp")
+    # A few times from a wrong clock must not stretch the span, or one slice would get all the rest.
+    span = F.percentile_approx(micros, [0.002, 0.998], accuracy=1000)
+    row_count, ends = bronze.agg(F.count("*"), span).first()
+    if not row_count:
+        bronze.write.parquet(f"{folder}/slice=0")
+        return
+    first, last = ends
+    slices = slices or _slices_for(spark, row_count)
+    within_span = F.least(F.greatest(micros, F.lit(first)), F.lit(last))
+    number = whole_quotient(within_span - first, (last - first) // slices + 1)
+    # A file for every core lets the whole cluster take part in each micro-batch.
+    file_rows = math.ceil(row_count / (slices * spark.sparkContext.defaultParallelism))
+    writer = bronze.withColumn("slice", number).write.partitionBy("slice")
+    writer.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS)).parquet(folder)
+
+
 def _slices_for(spark: SparkSession, row_count: int) -> int:
     slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     return max(MIN_SLICES, math.ceil(row_count / slice_rows))

@@ -19,7 +19,7 @@ from tallyguard.sources.lake import Lake
 from tallyguard.sources.scratch import materialize
 from tallyguard.streaming import alerts, lateness, quality
 from tallyguard.streaming.layers import start_silver_merge
-from tallyguard.streaming.replay import Replay, catch_up, replay
+from tallyguard.streaming.replay import Replay, catch_up, replay, replay_live
 from tallyguard.streaming.sinks import dropped_by_watermark, observed_totals
 from tallyguard.streaming.velocity import start_closed_windows, start_event_velocity
 from tests.support import assert_matches_sql, at, bag, bronze, configured, tx, write_tables
@@ -89,6 +89,19 @@ def test_a_longer_history_is_replayed_in_more_slices(spark, monkeypatch):
         assert len(list(history.arrivals())) == 6
 
 
+def test_a_time_from_a_wrong_clock_leaves_the_slices_even(spark):
+    rows = [tx(ingestion_timestamp=at(minutes=minute)) for minute in range(2000)]
+    rows.append(tx(ingestion_timestamp=at(days=5000)))
+    sizes = []
+
+    def start(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).start()
+
+    replay_live(bronze(spark, rows), start, slices=2)
+    assert sum(sizes) == 2001
+    assert sizes == pytest.approx([1000, 1000], abs=10)
+
+
 def test_refused_rows_are_counted_and_old_windows_forgotten(spark, lake, counted_state):
     def row(step, hour):
         return tx(step=step, ingestion_timestamp=at(hours=hour))
