@@ -27,17 +27,17 @@ from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.scratch import Scratch
 
 
-def build_velocity(lake: Lake, silver: DataFrame, keyed: bool = False) -> int:
+def build_velocity(lake: Lake, silver: DataFrame, unmasked: bool = False) -> int:
     """Replace the velocity table, and return its row count.
 
     It has four times the rows of silver, so its windows are computed where they will be written:
-    in ranges of the keys, with the columns of the table's layout leading. Rows that are ``keyed``
+    in ranges of the keys, with the columns of the table's layout leading. Rows still ``unmasked``
     make shuffles of a quarter of the size, and are masked on their way into the table.
     """
     spec = in_layout(VELOCITY, lake.settings.gold_layout)
     keys = list(dict.fromkeys(spec.partition_by + spec.cluster_by + GOLD_KEYS))
     windows = velocity(silver, keys, lake.settings.scoring, in_key_ranges=True)
-    if keyed:
+    if unmasked:
         windows = mask_accounts(windows, ["nameOrig"])
     return lake.table(spec).overwrite(windows.select(*GOLD_KEYS, *WINDOW_COLUMNS), arranged=True)
 

@@ -31,13 +31,13 @@ from tallyguard.sources.tables import LOAD_ID, Scope, Table
 MAX_BROADCAST_KEYS = 300_000
 
 
-def seed_silver(table: Table, keyed: DataFrame, load_id: str, latest_only: bool = False) -> int:
-    """Replace the table with the history in ``keyed`` silver rows, and return its row count.
+def seed_silver(table: Table, unmasked: DataFrame, load_id: str, latest_only: bool = False) -> int:
+    """Replace the table with the history in ``unmasked`` silver rows, and return its row count.
 
     Ids are masked after the shuffles, which would be more than twice as large with tokens in them.
     Upserts need a table with one row per key, which ``latest_only`` gives.
     """
-    rows = latest_versions(keyed).select(keyed.columns) if latest_only else keyed
+    rows = latest_versions(unmasked).select(unmasked.columns) if latest_only else unmasked
     return table.overwrite(mask_accounts(table.arrange(_placed(rows, load_id))), arranged=True)
 
 
@@ -119,9 +119,9 @@ def replace_steps(table: Table, steps: DataFrame, silver: DataFrame, load_id: st
         rewrites.apply(load_id, scope, kept.unionByName(table.arrange(added)))
 
 
-def seed_replica(table: Table, keyed: DataFrame) -> int:
-    """Replace the table with the distinct records of ``keyed`` silver rows; return how many."""
-    records = keyed.select(*SOURCE_FIELDS).distinct().withColumn(EVENT_DAY, event_day())
+def seed_replica(table: Table, unmasked: DataFrame) -> int:
+    """Replace the table with the distinct records of ``unmasked`` silver rows; return how many."""
+    records = unmasked.select(*SOURCE_FIELDS).distinct().withColumn(EVENT_DAY, event_day())
     return table.overwrite(mask_accounts(table.arrange(records)), arranged=True)
 
 

@@ -7,7 +7,7 @@ is appended as a new version, and readers use a view that shows the fullest vers
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.money import to_cents
-from tallyguard.operators.joins import join_summary, likely_matches
+from tallyguard.operators.joins import likely_matches
+from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
     EARLIER_STARTS,
-    WINDOW_COLUMNS,
     WINDOW_MEASURES,
     combined_activity,
     hourly_event_velocity,
@@ -61,7 +61,7 @@ class VelocityStore:
 
     def create(self, lake: Lake, like: DataFrame) -> None:
         """Create the table for windows with the columns of ``like``, and its view."""
-        self.versions(lake).create(self.dated(like).withColumn(LOAD_ID, F.lit("")).schema)
+        self.versions(lake).create(self.as_versions(like, "").schema)
         self._declare_view(lake)
 
     def read(self, lake: Lake) -> DataFrame:
@@ -75,14 +75,16 @@ class VelocityStore:
         partitions = self.versions(lake).partitions(scope)
         return [date.fromisoformat(partition[self.date_column]) for partition in partitions]
 
-    def dated(self, windows: DataFrame) -> DataFrame:
+    def as_versions(self, windows: DataFrame, load_id: str) -> DataFrame:
+        """Windows as rows of the table. Only a repair fills in their ``previous_score``."""
+        added = {"previous_score": F.lit(None).cast("double"), LOAD_ID: F.lit(load_id)}
         if self.by_event_time:
-            return windows.withColumn(self.date_column, F.to_date("window_start"))
-        return windows
+            added[self.date_column] = F.to_date("window_start")
+        return windows.withColumns(added)
 
-    def fullest(self, versions: DataFrame, columns: Sequence[str] = _VERSIONED) -> DataFrame:
+    def fullest(self, versions: DataFrame) -> DataFrame:
         """Of the given versions, the one with the most transactions per window."""
-        return versions.sparkSession.sql(self._fullest("{versions}", columns), versions=versions)
+        return versions.sparkSession.sql(self._fullest("{versions}"), versions=versions)
 
     def compact(self, lake: Lake, dates: Collection[date], load_id: str) -> None:
         """Drop the outdated versions on these dates. What the view shows stays the same."""
@@ -90,11 +92,11 @@ class VelocityStore:
         scope = {self.date_column: dates}
         rewrites = Rewrites(versions)
         if not rewrites.is_applied(load_id):
-            current = self.fullest(versions.read(scope)).withColumn(LOAD_ID, F.lit(load_id))
+            current = self.as_versions(self.fullest(versions.read(scope)), load_id)
             rewrites.apply(load_id, scope, versions.arrange(current))
 
     def _declare_view(self, lake: Lake) -> None:
-        current = self._fullest(self.versions(lake).name, _VERSIONED)
+        current = self._fullest(self.versions(lake).name)
         if self.by_event_time:
             current = f"""
                 SELECT * EXCEPT (window_start, window_end, earlier),
@@ -102,9 +104,9 @@ class VelocityStore:
                 FROM ({current}) LATERAL VIEW {EARLIER_STARTS} AS earlier"""
         lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {lake.qualified(self.name)} AS {current}")
 
-    def _fullest(self, source: str, columns: Sequence[str]) -> str:
+    def _fullest(self, source: str) -> str:
         key = ", ".join(self.window_key)
-        values = ", ".join(f"max_by({column}, tx_count) AS {column}" for column in columns)
+        values = ", ".join(f"max_by({column}, tx_count) AS {column}" for column in _VERSIONED)
         return f"SELECT {key}, {values} FROM {source} GROUP BY {key}"
 
 
@@ -114,12 +116,14 @@ ACCOUNT_VELOCITY = VelocityStore("account_velocity_metrics", ("nameOrig",), by_e
 
 
 def build_event_velocity(
-    lake: Lake, silver: DataFrame, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY
+    lake: Lake, unmasked: DataFrame, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY
 ) -> int:
-    """Replace a store by event time with the windows of ``silver``; return the rows written."""
-    windows = hourly_event_velocity(silver, store.keys, lake.settings.scoring)
+    """Replace a store by event time with the masked windows of ``unmasked`` silver rows."""
+    windows = hourly_event_velocity(unmasked, store.keys, lake.settings.scoring)
     store.create(lake, windows)
-    return store.versions(lake).overwrite(store.dated(windows).withColumn(LOAD_ID, F.lit(load_id)))
+    versions = store.versions(lake)
+    arranged = versions.arrange(store.as_versions(windows, load_id))
+    return versions.overwrite(mask_accounts(arranged, ["nameOrig"]), arranged=True)
 
 
 def repair_event_velocity(
@@ -131,46 +135,43 @@ def repair_event_velocity(
     """
     versions = store.versions(lake)
     scoring = lake.settings.scoring
-    key = store.window_key
     rewrites = Rewrites(versions)
     if rewrites.is_applied(load_id):
         return
     with Scratch(lake.spark, "repair_work") as scratch:
         late = scratch.save(
-            store.dated(hourly_event_velocity(late_silver, store.keys, scoring)),
+            store.as_versions(hourly_event_velocity(late_silver, store.keys, scoring), load_id),
             dates=F.collect_set(F.col(store.date_column).cast("string")),
         )
         dates = [date.fromisoformat(day) for day in late.measures["dates"]]
         same_days = versions.read({store.date_column: dates})
-        near = likely_matches(same_days, late.rows, key, late.row_count)
+        near = likely_matches(same_days, late.rows, store.window_key, late.row_count)
+        # Of the two kinds of row that meet here, only the late ones have a load id.
+        is_late = F.col(LOAD_ID).isNotNull()
         summed = (
-            late.rows.withColumn("is_late", F.lit(True))
-            .unionByName(store.fullest(near), allowMissingColumns=True)
+            late.rows.unionByName(store.fullest(near), allowMissingColumns=True)
             .withColumns({"cents": to_cents("total_amount"), "amount_count": F.col("tx_count")})
-            .groupBy(key)
-            .agg(*combined_activity(), F.bool_or("is_late").alias("changed"))
+            .groupBy(store.window_key)
+            .agg(
+                *combined_activity(),
+                F.bool_or(is_late).alias("changed"),
+                F.max(F.when(~is_late, F.col("fraud_score"))).alias("previous_score"),
+            )
             .where("changed")
         )
-        repaired = scored(summed, scoring).select(
-            *store.keys, store.date_column, *WINDOW_COLUMNS, F.lit(load_id).alias(LOAD_ID)
-        )
-        rewrites.apply(load_id, {LOAD_ID: [load_id]}, versions.arrange(repaired))
+        repaired = scored(summed, scoring).withColumn(LOAD_ID, F.lit(load_id))
+        new_versions = versions.arrange(repaired.select(late.rows.columns))
+        rewrites.apply(load_id, {LOAD_ID: [load_id]}, new_versions)
 
 
 def score_changes(lake: Lake, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY) -> DataFrame:
-    """The windows that a repair made or whose score it raised, with the score before and after."""
-    versions = store.versions(lake)
-    key = store.window_key
-    repaired = versions.read({LOAD_ID: [load_id]})
-    same_days = versions.read({store.date_column: set(store.dates(lake, {LOAD_ID: [load_id]}))})
-    others = likely_matches(same_days, repaired, key, repaired.count()).selectExpr(
-        *key, "tx_count AS old_count", "fraud_score AS old_score"
-    )
-    return (
-        join_summary(repaired, others, key, "left", also=F.expr("old_count < tx_count"))
-        .groupBy(*key, "tx_count", F.col("fraud_score").alias("new_score"))
-        .agg(F.max("old_score").alias("old_score"))
-        .where("old_score IS DISTINCT FROM new_score")
-        .transform(on_every_quarter)
-        .select(*store.keys, "window_start", "tx_count", "old_score", "new_score")
+    """The windows that a repair made or whose score it raised. Compaction forgets them."""
+    repaired = store.versions(lake).read({LOAD_ID: [load_id]})
+    changed = repaired.where("previous_score IS DISTINCT FROM fraud_score")
+    return on_every_quarter(changed).select(
+        *store.keys,
+        "window_start",
+        "tx_count",
+        F.col("previous_score").alias("old_score"),
+        F.col("fraud_score").alias("new_score"),
     )

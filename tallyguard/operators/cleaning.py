@@ -40,8 +40,12 @@ def to_silver(bronze: DataFrame, high_value_threshold: float = HIGH_VALUE_THRESH
     return mask_accounts(clean(bronze, high_value_threshold)).select(*first, *last)
 
 
-def keyed_silver(bronze: DataFrame) -> DataFrame:
-    """The clean rows with account keys for ids: silver for a query that masks its result last."""
+def unmasked_silver(bronze: DataFrame) -> DataFrame:
+    """The clean rows with account keys for ids: silver for a job that masks its result last.
+
+    Keys group exactly as tokens do and are much cheaper to shuffle, but they hide nothing. Pass
+    the result through ``mask_accounts`` before any account in it is stored or shown.
+    """
     return with_account_keys(clean(bronze))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.jobs import gold, merges, velocity_store
 from tallyguard.operators import changes
-from tallyguard.operators.cleaning import clean, keyed_silver, to_silver
+from tallyguard.operators.cleaning import clean, to_silver, unmasked_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.reports import REPORT_KEYS
 from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_CHANGES, SILVER_REPLICA
@@ -79,7 +79,7 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, the record before and after.
     """
     old, new = (
-        keyed_silver(rows).select(*SOURCE_FIELDS) for rows in _restated_hours(spark, data_dir)
+        unmasked_silver(rows).select(*SOURCE_FIELDS) for rows in _restated_hours(spark, data_dir)
     )
     table = Lake.fresh(spark, "change_feed").table(SILVER_CHANGES)
     table.overwrite(mask_accounts(changes.change_feed(old, new)))
@@ -104,7 +104,7 @@ def silver_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     It explains why a report said what it did at some earlier time. One row per business key and
     version; the current one has no ``valid_to``.
     """
-    pooled = keyed_silver(read_all_deliveries(spark, data_dir))
+    pooled = unmasked_silver(read_all_deliveries(spark, data_dir))
     return mask_accounts(changes.label_history(pooled))
 
 
@@ -116,7 +116,7 @@ def gold_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.fresh(spark, "report_refresh")
     history = _history(spark, data_dir)
-    delivery = keyed_silver(read_bronze(spark, data_dir, INCOMING))
+    delivery = unmasked_silver(read_bronze(spark, data_dir, INCOMING))
     gold.build_report(lake, history)
     dates = gold.refresh_report(lake, history.unionByName(delivery), delivery)
     report = lake.table(DAILY_REPORT).read()
@@ -138,7 +138,7 @@ def gold_velocity_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     window that analysts have not yet seen with this score.
     """
     lake = Lake.fresh(spark, "late_repair")
-    velocity_store.build_event_velocity(lake, to_silver(read_bronze(spark, data_dir)), HISTORY)
+    velocity_store.build_event_velocity(lake, _history(spark, data_dir), HISTORY)
     late = to_silver(read_bronze(spark, data_dir, INCOMING))
     velocity_store.repair_event_velocity(lake, late, INCOMING)
     return velocity_store.score_changes(lake, INCOMING)
@@ -158,7 +158,7 @@ def gold_totals_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_silver(read_bronze(spark, data_dir))
+    return unmasked_silver(read_bronze(spark, data_dir))
 
 
 def _restated_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.jobs.gold import build_sender_sketches
 from tallyguard.operators import sketches
-from tallyguard.operators.cleaning import clean, keyed_silver
+from tallyguard.operators.cleaning import clean, unmasked_silver
 from tallyguard.sources.catalog import SENDER_SKETCHES
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
@@ -18,7 +18,7 @@ def daily_unique_accounts_approx(spark: SparkSession, data_dir: str) -> DataFram
     Exact counts shuffle every account. These shuffle a few kilobytes per group and task, and are
     typically within one percent.
     """
-    return sketches.approx_daily_accounts(keyed_silver(read_bronze(spark, data_dir)))
+    return sketches.approx_daily_accounts(unmasked_silver(read_bronze(spark, data_dir)))
 
 
 def rolling_unique_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def rolling_unique_accounts_approx(spark: SparkSession, data_dir: str) -> DataFr
     per date, with the senders of its last seven days and of all time.
     """
     lake = Lake.fresh(spark, "sender_sketches")
-    build_sender_sketches(lake, keyed_silver(read_bronze(spark, data_dir)))
+    build_sender_sketches(lake, unmasked_silver(read_bronze(spark, data_dir)))
     return sketches.rolling_senders(lake.table(SENDER_SKETCHES).read())
 
 

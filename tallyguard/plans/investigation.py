@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.functions.scores import is_fraud
 from tallyguard.operators import alerts, flows, investigation, rings
-from tallyguard.operators.cleaning import clean, keyed_silver, transfers
+from tallyguard.operators.cleaning import clean, transfers, unmasked_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.velocity import velocity
 from tallyguard.sources.inputs import read_bronze
@@ -19,7 +19,7 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     One burst makes several windows suspicious, but should be reviewed once. One row per masked
     sender and case, with each of its transactions counted once.
     """
-    cases = alerts.fold_into_cases(keyed_silver(read_bronze(spark, data_dir)))
+    cases = alerts.fold_into_cases(unmasked_silver(read_bronze(spark, data_dir)))
     return mask_accounts(cases, ["nameOrig"])
 
 
@@ -28,7 +28,7 @@ def top_suspicious_accounts_daily(spark: SparkSession, data_dir: str) -> DataFra
 
     Analysts can review only so many accounts a day. Ties go to the larger amount.
     """
-    windows = velocity(keyed_silver(read_bronze(spark, data_dir)))
+    windows = velocity(unmasked_silver(read_bronze(spark, data_dir)))
     accounts = mask_accounts(alerts.suspicious_accounts_by_day(windows), ["nameOrig"])
     return alerts.review_queue(accounts)
 
@@ -39,7 +39,7 @@ def suspicious_window_transactions(spark: SparkSession, data_dir: str) -> DataFr
     This is the evidence that an analyst opens from an alert. Each transaction comes with the number
     and the top score of its suspicious windows.
     """
-    rows = alerts.transactions_behind_alerts(keyed_silver(read_bronze(spark, data_dir)))
+    rows = alerts.transactions_behind_alerts(unmasked_silver(read_bronze(spark, data_dir)))
     return mask_accounts(rows).select(
         *CORE_FIELDS, "ingestion_timestamp", "suspicious_windows", "top_score"
     )
@@ -61,7 +61,8 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     The velocity score counts only high-value rows, so splitting a sum is the way around it. One
     row per ingestion date and masked pair of accounts.
     """
-    return mask_accounts(investigation.split_payments(keyed_silver(read_bronze(spark, data_dir))))
+    pairs = investigation.split_payments(unmasked_silver(read_bronze(spark, data_dir)))
+    return mask_accounts(pairs)
 
 
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     This finds intermediaries who keep a fee or divide the sum, and so escape a match on equal
     amounts. One row per masked account and event date.
     """
-    days = investigation.pass_through_days(keyed_silver(read_bronze(spark, data_dir)))
+    days = investigation.pass_through_days(unmasked_silver(read_bronze(spark, data_dir)))
     return mask_accounts(days, ["account"])
 
 
@@ -79,7 +80,7 @@ def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the background against which to judge an alert. One row per account.
     """
-    profiles = investigation.account_profiles(keyed_silver(read_bronze(spark, data_dir)))
+    profiles = investigation.account_profiles(unmasked_silver(read_bronze(spark, data_dir)))
     return mask_accounts(profiles, ["account"])
 
 

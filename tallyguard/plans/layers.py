@@ -12,7 +12,7 @@ from tallyguard.jobs import gold, silver
 from tallyguard.jobs.medallion import LAYERS, layer_totals, refresh_layers
 from tallyguard.jobs.velocity_store import LIVE_VELOCITY
 from tallyguard.operators import reports
-from tallyguard.operators.cleaning import keyed_silver
+from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.operators.velocity import GOLD_KEYS, WINDOW_COLUMNS
 from tallyguard.settings import Settings, load_settings
 from tallyguard.sources import catalog
@@ -55,7 +55,7 @@ def gold_velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     each transaction is counted in four.
     """
     lake = Lake.fresh(spark, "gold_velocity")
-    gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
+    gold.build_velocity(lake, unmasked_silver(read_bronze(spark, data_dir)), unmasked=True)
     return lake.table(catalog.VELOCITY).read().select(*GOLD_KEYS, *WINDOW_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def gold_daily_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts of distinct accounts are exact.
     """
     lake = Lake.fresh(spark, "gold_report")
-    gold.build_report(lake, keyed_silver(read_bronze(spark, data_dir)))
+    gold.build_report(lake, unmasked_silver(read_bronze(spark, data_dir)))
     stored = lake.table(catalog.DAILY_REPORT).read()
     return stored.select(*reports.REPORT_KEYS, *reports.REPORT_COLUMNS)
 
@@ -84,7 +84,7 @@ def gold_clustered_slice(
     them. One row per date, with its windows, the suspicious ones and their accounts.
     """
     lake = Lake.fresh(spark, "gold_clustered", Settings(gold_layout="clustered"))
-    gold.build_velocity(lake, keyed_silver(read_bronze(spark, data_dir)), keyed=True)
+    gold.build_velocity(lake, unmasked_silver(read_bronze(spark, data_dir)), unmasked=True)
     stored = lake.table(catalog.VELOCITY).read()
     return reports.velocity_slice(stored, transaction_type, first_date, last_date)
 

@@ -10,7 +10,7 @@ from tallyguard.models.anomalies import anomaly_scores
 from tallyguard.models.classifier import FraudModel
 from tallyguard.models.segments import segment_accounts
 from tallyguard.models.weights import fit_velocity_weights
-from tallyguard.operators.cleaning import clean, keyed_silver
+from tallyguard.operators.cleaning import clean, unmasked_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.tuning import calibration
 from tallyguard.sources.inputs import read_bronze
@@ -71,6 +71,6 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     A model trained on labels finds only known kinds of fraud; this can surface new ones. One row
     per transaction, with its score, the score's parts and the largest of them.
     """
-    rows = keyed_silver(read_bronze(spark, data_dir))
+    rows = unmasked_silver(read_bronze(spark, data_dir))
     scored = anomaly_scores(rows.select(*CORE_FIELDS, *BALANCE_COLUMNS, "ingestion_timestamp"))
     return mask_accounts(scored.drop(*BALANCE_COLUMNS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import masking
-from tallyguard.operators.cleaning import keyed_silver, to_silver
+from tallyguard.operators.cleaning import to_silver, unmasked_silver
 from tallyguard.operators.investigation import answer_lookups
 from tallyguard.sources.catalog import TOKEN_MAP
 from tallyguard.sources.inputs import read_bronze, read_input
@@ -65,7 +65,7 @@ def mask_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     Someone who holds a receipt can look the transaction up, and then follow that token through
     the whole table. One row per kind of knowledge, to decide what to coarsen before sharing.
     """
-    return masking.linkage_risk(keyed_silver(read_bronze(spark, data_dir)))
+    return masking.linkage_risk(unmasked_silver(read_bronze(spark, data_dir)))
 
 
 def masked_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

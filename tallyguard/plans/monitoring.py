@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import monitoring
 from tallyguard.operators.changes import label_history
-from tallyguard.operators.cleaning import clean, keyed_silver
+from tallyguard.operators.cleaning import clean, unmasked_silver
 from tallyguard.sources.inputs import read_all_deliveries, read_bronze
 
 
@@ -37,5 +37,5 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     Late rows and corrected labels keep changing past days; this shows how far a fresh figure can
     be trusted. One row per event date, over all deliveries, with each transaction counted once.
     """
-    history = label_history(keyed_silver(read_all_deliveries(spark, data_dir)))
+    history = label_history(unmasked_silver(read_all_deliveries(spark, data_dir)))
     return monitoring.report_revisions(history)

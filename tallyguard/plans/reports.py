@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import reports
-from tallyguard.operators.cleaning import keyed_silver
+from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.sources.inputs import read_bronze
 
 
@@ -47,8 +47,8 @@ def report_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An account that is active on several days would be counted several times if daily rows were
     added up, so the distinct accounts are counted from the transactions.
     """
-    return reports.period_rollup(keyed_silver(read_bronze(spark, data_dir)))
+    return reports.period_rollup(unmasked_silver(read_bronze(spark, data_dir)))
 
 
 def _daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_report(keyed_silver(read_bronze(spark, data_dir)))
+    return reports.daily_report(unmasked_silver(read_bronze(spark, data_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import tuning, velocity
-from tallyguard.operators.cleaning import clean, keyed_silver, transfers
+from tallyguard.operators.cleaning import clean, transfers, unmasked_silver
 from tallyguard.sources.inputs import read_bronze, read_input
 
 
@@ -41,7 +41,7 @@ def velocity_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     row per environment and score, with its number of windows.
     """
     scorings = tuning.read_scorings(read_input(spark, data_dir, "job_settings"))
-    return tuning.alert_load(keyed_silver(read_bronze(spark, data_dir)), scorings)
+    return tuning.alert_load(unmasked_silver(read_bronze(spark, data_dir)), scorings)
 
 
 def velocity_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def velocity_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     The gold score looks at the fraud label, which live traffic does not have yet. This measures
     what it finds without it.
     """
-    rows = keyed_silver(read_bronze(spark, data_dir))
+    rows = unmasked_silver(read_bronze(spark, data_dir))
     return tuning.backtest(velocity.velocity(rows, velocity.ACCOUNT_AND_TYPE))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.functions.clock import QUARTERS_PER_HOUR, quarter_number, quarter_start
 from tallyguard.functions.columns import ColumnOrName, as_column
 from tallyguard.functions.scores import fraud_score, is_fraud
-from tallyguard.operators.cleaning import keyed_silver
+from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
@@ -46,7 +46,7 @@ def start_alerts(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 def _raise_alerts(batch: Batch) -> None:
     scoring = batch.lake.settings.scoring
     tallies = batch.lake.table(OPEN_WINDOWS)
-    rows = keyed_silver(batch.rows)
+    rows = unmasked_silver(batch.rows)
     if batch.number == 0:
         carried = _evidence(rows.where("false"), scoring).drop("ingestion_timestamp")
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.jobs.velocity_store import EVENT_VELOCITY, LIVE_VELOCITY, VelocityStore
-from tallyguard.operators.cleaning import keyed_silver
+from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.operators.masking import mask_accounts, with_account_keys
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
@@ -60,7 +60,7 @@ def start_score_feed(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 
 def _masked_windows(lake: Lake, bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
-    windows = running_velocity(keyed_silver(bronze), keys, lake.settings.scoring)
+    windows = running_velocity(unmasked_silver(bronze), keys, lake.settings.scoring)
     return mask_accounts(windows, ["nameOrig"])
 
 
@@ -68,7 +68,8 @@ def _keep_current(lake: Lake, windows: DataFrame, store: VelocityStore) -> Strea
     def add_versions(batch: Batch) -> None:
         # Each task writes the windows whose state it holds. Gathering them by date would send
         # nearly all of a live batch to the one task that has today.
-        store.versions(batch.lake).put_load(store.dated(batch.rows), batch.load_id, arranged=True)
+        versions = store.as_versions(batch.rows, batch.load_id)
+        store.versions(batch.lake).replace_partitions(versions, arranged=True)
 
     store.create(lake, windows)
     return for_each_batch(lake, windows, store.name, add_versions, "update")

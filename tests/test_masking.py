@@ -1,7 +1,12 @@
+import re
 from collections import Counter
 
+import pytest
+
 from tallyguard.operators.masking import create_role_views, read_policies, shown_values
+from tallyguard.plans import changes, layers
 from tallyguard.plans.masking import mask_token_map
+from tallyguard.sources.catalog import BRONZE
 from tallyguard.sources.inputs import read_bronze, read_input
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 from tests.support import bag
@@ -26,3 +31,21 @@ def test_keyed_tokens_are_unique_and_the_secret_is_not_stored(spark, awkward_dir
     tokens = mask_token_map(spark, awkward_dir, SECRET).collect()
     assert len({row.keyed_id for row in tokens}) == len(tokens)
     assert SECRET not in str(tokens)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [layers.gold_clustered_slice, layers.layer_reconciliation, changes.gold_velocity_late_repair],
+)
+def test_silver_and_gold_tables_store_only_tokens(spark, sample_dir, query):
+    known = set(spark.catalog.listDatabases())
+    query(spark, sample_dir)
+    (database,) = set(spark.catalog.listDatabases()) - known
+    stored_ids = set()
+    for table in spark.catalog.listTables(database.name):
+        if table.tableType == "EXTERNAL" and table.name != BRONZE.name:
+            rows = spark.table(f"{database.name}.{table.name}")
+            for column in set(ACCOUNT_COLUMNS) & set(rows.columns):
+                stored_ids |= {value for (value,) in bag(rows, column)}
+    assert stored_ids
+    assert all(re.fullmatch("[0-9a-f]{64}", value) for value in stored_ids)

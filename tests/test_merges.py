@@ -7,7 +7,7 @@ import pytest
 from tallyguard.jobs import gold, merges, velocity_store
 from tallyguard.operators import joins
 from tallyguard.operators.changes import change_feed, restated_steps
-from tallyguard.operators.cleaning import keyed_silver, to_silver
+from tallyguard.operators.cleaning import to_silver, unmasked_silver
 from tallyguard.operators.reports import daily_report
 from tallyguard.operators.velocity import event_time_velocity
 from tallyguard.plans import changes, changes_sql
@@ -109,7 +109,7 @@ def test_a_change_feed_turns_the_old_state_into_the_new(spark, lake, monkeypatch
     new = silver(spark, tx(), tx(step=None, isFraud=1), tx(step=2), tx(step=99))
     feed = change_feed(to_silver(old).select(*SOURCE_FIELDS), new.select(*SOURCE_FIELDS))
     table = lake.table(SILVER_REPLICA)
-    merges.seed_replica(table, keyed_silver(old))
+    merges.seed_replica(table, unmasked_silver(old))
     interrupt(monkeypatch, lambda: merges.apply_change_feed(table, feed, "feed"))
     for load_id in ("feed", "the same feed again"):
         merges.apply_change_feed(table, feed, load_id)
@@ -165,11 +165,11 @@ def test_changes_reach_the_hourly_totals_exactly_once(spark, lake, monkeypatch):
 def test_repaired_velocity_equals_a_rebuild_also_after_compaction(spark, awkward_dir, hours):
     scoring, store = Scoring(velocity_window_hours=hours), velocity_store.ACCOUNT_VELOCITY
     lake = Lake.fresh(spark, "test", Settings(scoring=scoring))
-    history = to_silver(read_bronze(spark, awkward_dir))
+    history = read_bronze(spark, awkward_dir)
     late = to_silver(read_bronze(spark, awkward_dir, "transactions_incoming"))
-    rebuilt = event_time_velocity(history.union(late), scoring=scoring)
+    rebuilt = event_time_velocity(to_silver(history).union(late), scoring=scoring)
 
-    velocity_store.build_event_velocity(lake, history, "first")
+    velocity_store.build_event_velocity(lake, unmasked_silver(history), "first")
     for _ in range(2):
         velocity_store.repair_event_velocity(lake, late, "second")
     assert bag(store.read(lake), *rebuilt.columns) == bag(rebuilt)
