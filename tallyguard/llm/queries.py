@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.llm.decontamination import find_leaks
+from tallyguard.llm.jaccard_join import jaccard_join
+from tallyguard.llm.line_dedup import remove_repeated_line_chunks
 from tallyguard.llm.packing import cut_pieces, pack_pieces
+from tallyguard.llm.quality_ranker import reject_lowest, score_documents, train_from_labels
 from tallyguard.llm.quality_votes import judge_by_votes
 from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, find_secrets
+from tallyguard.llm.shingles import Similarity
+from tallyguard.llm.substring_dedup import remove_repeated_passages
 from tallyguard.llm.token_store import read_tokens, write_tokens
 from tallyguard.llm.tokens import Encoding, checksums, tokenizer_path
+from tallyguard.llm.url_filter import UrlRule, judge_urls, starter_urls, train_url_model
 from tallyguard.sources.inputs import read_input
 from tallyguard.sources.scratch import Scratch
 
 VOCABULARY = "word_bpe_49k.json"
 STORED_END_ID = 2
 PACKED_END_ID = 0
+# A document counts as good from this quality score on. One label in FOLDS is held out.
+GOOD_SCORE = 0.3
+FOLDS = 5
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +78,57 @@ def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = No
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule if not by the model."""
+    pages = read_input(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, train_url_model(starter_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether it lies in the quantile that is rejected.
+
+    The labels of documents marked ``held_out`` were not learned from, and so can test the scores.
+    """
+    return ranked_by_quality(_documents(spark, data_dir), data_dir).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+        "rejected",
+    )
+
+
+def ranked_by_quality(docs: DataFrame, data_dir: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``carry``, ``score`` and ``rejected``, as learned from the labelled documents in a folder."""
+    spark = docs.sparkSession
+    labels = read_input(spark, data_dir, "labels").where(~_is_held_out())
+    scored = score_documents(docs, train_from_labels(_documents(spark, data_dir), labels))
+    return reject_lowest(scored.select(*carry, "score"), safe_from=GOOD_SCORE)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages that stand earlier in the corpus, and where those were."""
+    return remove_repeated_passages(_documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the blocks of lines that stand earlier in the corpus, and their count."""
+    return remove_repeated_line_chunks(_documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts that share 85 percent of their four-word shingles link."""
+    joined = jaccard_join(_documents(spark, data_dir), Similarity(words=4, percent=85))
+    return joined.members.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or reworded, and which."""
+    searched = find_leaks(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 2048 tokens."""
     return sequence_layout(_documents(spark, data_dir))
@@ -92,5 +160,9 @@ def voted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text")
