@@ -57,7 +57,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
     def scan(values: Column) -> Column:
         levels = F.length(F.bin(F.size(values)))

@@ -65,7 +65,7 @@ class Passages:
         return np.diff(self.terms, prepend=np.int32(0)) > 0
 
     def lengths(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector. A term's n-th use adds 2n - 1 to n squared."""
+        """Each passage's TF-IDF length. A term's n-th use adds 2n - 1 to its squared count."""
         places = np.arange(PASSAGE_WORDS, dtype=np.int8)
         earlier_uses = places - np.maximum.accumulate(self.is_new_term * places, axis=1)
         return np.sqrt((np.square(idf).take(self.terms) * (2 * earlier_uses + 1)).sum(axis=1))

@@ -61,7 +61,8 @@ def train_from_preferences(
     are ignored. Without any pair, every score is one half.
     """
     sides = ["winner_id", "loser_id"]
-    chosen = preferences.select(*sides).dropna().orderBy(F.xxhash64(*sides), *sides).limit(max_pairs)
+    usable = preferences.select(*sides).dropna()
+    chosen = usable.orderBy(F.xxhash64(*sides), *sides).limit(max_pairs)
     named = chosen.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
     examples, features = _with_features(docs, named)
     row_of = {doc_id: row for row, doc_id in enumerate(examples["doc_id"].to_pylist())}
@@ -197,7 +198,8 @@ def _bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray
         return np.zeros(FEATURES)
     spread = np.maximum(features.std(axis=0), 0.01)
     differences = (features[winners] - features[losers]) / spread
-    return _fit_logistic(differences, np.ones(len(winners)), ridge=len(winners) ** 0.5 / 10) / spread
+    ridge = len(winners) ** 0.5 / 10
+    return _fit_logistic(differences, np.ones(len(winners)), ridge) / spread
 
 
 def _fit_logistic(rows: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:

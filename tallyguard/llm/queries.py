@@ -99,7 +99,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ranked_by_quality(docs: DataFrame, data_dir: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def ranked_by_quality(
+    docs: DataFrame, data_dir: str, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """``carry``, ``score`` and ``rejected``, as learned from the labelled documents in a folder."""
     spark = docs.sparkSession
     labels = read_input(spark, data_dir, "labels").where(~_is_held_out())

@@ -126,8 +126,8 @@ def cut_chunks(texts: pa.Array, radius: int) -> tuple[np.ndarray, ...]:
     owners = np.searchsorted(text_starts, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), text_ends[owners])
     owners, starts, ends = (values[starts < ends] for values in (owners, starts, ends))
-    content = data.tobytes()
-    digests = [xxhash.xxh3_64_intdigest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    content, bounds = data.tobytes(), zip(starts.tolist(), ends.tolist())
+    digests = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in bounds]
     origins = text_starts[owners]
     return owners - 1, starts - origins, ends - origins, np.array(digests, np.uint64)
 
@@ -155,9 +155,12 @@ def _peaks(values: np.ndarray, radius: int) -> np.ndarray:
 def _runs(ordered_chunks: Column) -> Column:
     """Merge chunks that touch."""
 
+    def apart(before: Column, after: Column) -> Column:
+        return ~before["end"].eqNullSafe(after["start"])
+
     def merged(chunks: Column) -> Column:
-        firsts = F.filter(chunks, lambda c, at: ~c["start"].eqNullSafe(F.get(chunks, at - 1)["end"]))
-        lasts = F.filter(chunks, lambda c, at: ~c["end"].eqNullSafe(F.get(chunks, at + 1)["start"]))
+        firsts = F.filter(chunks, lambda chunk, at: apart(F.get(chunks, at - 1), chunk))
+        lasts = F.filter(chunks, lambda chunk, at: apart(chunk, F.get(chunks, at + 1)))
         return F.zip_with(
             firsts,
             lasts,

@@ -71,8 +71,8 @@ def odd_rows():
 
 def table(spark, rows, **types):
     """Rows as a DataFrame with these Arrow types."""
-    schema = pa.schema(types)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema))
+    named = [dict(zip(types, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)))
 
 
 def documents(spark, rows, clashing=()):

@@ -79,7 +79,8 @@ def test_later_copies_of_passages_go_and_everything_else_stays(spark):
     passages = [prose(f"passage {n}", 51) for n in range(40)]
     header = "All rights reserved. No part of this page may be copied without permission."
     rows = [
-        (n, f"{header}\n{prose(n, 5 + n)} {passages[n % 40]} {prose(n + 0.5, 40)}") for n in range(120)
+        (n, f"{header}\n{prose(n, 5 + n)} {passages[n % 40]} {prose(n + 0.5, 40)}")
+        for n in range(120)
     ]
     rows += [(200, rows[0][1]), (201, f"{BLOCK} and again {BLOCK}"), *odd_rows()]
     docs = documents(spark, rows, (*CLASHING_NAMES, "removed_spans"))

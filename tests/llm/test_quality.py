@@ -39,7 +39,8 @@ def test_scores_learned_from_labels_part_unseen_good_from_bad(spark):
     scored = score_documents(docs, train_from_labels(docs, labels(spark, known))).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 for row in scored)
-    assert min(scores[n] for n in range(100, 200)) > 0.7 > 0.3 > max(scores[n] for n in range(220, 240))
+    assert min(scores[n] for n in range(100, 200)) > 0.7
+    assert max(scores[n] for n in range(220, 240)) < 0.3
     assert scores[901] == scores[902]
     assert_extras_pass(scored)
 
@@ -55,11 +56,12 @@ def test_preferences_alone_give_the_ranking(spark):
 
 def test_labels_of_one_kind_give_their_smoothed_share(spark):
     ranker = train_from_labels(documents(spark, GOOD), labels(spark, [(n, 1) for n in range(8)]))
-    assert ranker.scores(pa.array(["any text", None])).to_pylist() == pytest.approx([0.9, 0.9], 1e-3)
+    scores = ranker.scores(pa.array(["any text", None])).to_pylist()
+    assert scores == pytest.approx([0.9, 0.9], 1e-3)
 
 
 def test_the_quantile_takes_its_ties_along_but_spares_safe_scores(spark):
-    scored = table(spark, [(s,) for s in (0.1, 0.2, 0.2, 0.2, 0.6, 0.7, 0.8, 0.9)], score=pa.float64())
+    scored = table(spark, zip([0.1, 0.2, 0.2, 0.2, 0.6, 0.7, 0.8, 0.9]), score=pa.float64())
 
     def rejected(*arguments):
         return reject_lowest(scored, *arguments).where("rejected").count()
@@ -72,7 +74,8 @@ def counted_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
+    repeated = [at for at, window in enumerate(windows) if uses[window] > 1]
+    covered = {at + step for at in repeated for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -80,7 +83,8 @@ def counted_by_hand(text):
 def test_measures_equal_counting_by_hand(spark):
     chance = random.Random(4)
     parts, weights = ["a ", "b\n", "#é\t", "\n \n", "\u00a0"], [12, 6, 1, 1, 1]
-    rows = [(n, "".join(chance.choices(parts, weights, k=n))) for n in range(120)] + BAD + odd_rows()
+    rows = [(n, "".join(chance.choices(parts, weights, k=n))) for n in range(120)]
+    rows += BAD + odd_rows()
     measured = measure_texts(documents(spark, rows, CLASHING_NAMES), ["text"]).collect()
     assert len(measured) == len(rows)
     for row in measured:

@@ -29,7 +29,8 @@ def known_spans(text):
 
 def test_known_forms_are_found_at_their_code_points(spark):
     chance = random.Random(1)
-    parts = ["token", "API_KEY", "Secret", "=", " : ", '"', "AKIA", "Q7" * 7, "0a1b2c3d", "😀", " ", "\n"]
+    parts = ["token", "API_KEY", "Secret", "=", " : ", '"']
+    parts += ["AKIA", "Q7" * 7, "0a1b2c3d", "😀", " ", "\n"]
     rows = [(n, "".join(chance.choices(parts, k=80))) for n in range(200)] + odd_rows()
     rows += [
         (300, 'token=secret="a-long-hidden-value"'),
@@ -58,7 +59,8 @@ def test_incremental_entropy_equals_counting_every_window_anew(spark):
 
 def test_random_strings_are_found_unless_they_are_allowed(spark):
     secrets = [RANDOM_KEY, "a" * 60 + RANDOM_KEY + "a" * 60, "9F3A7C1E5B8D2046FA93C7E1"]
-    allowed = [f"sha384-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE", "3f2b8c1e-9a4d-4e7f-b6c5-0d1a2e3f4b5c"]
+    allowed = [f"sha384-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"]
+    allowed += ["3f2b8c1e-9a4d-4e7f-b6c5-0d1a2e3f4b5c"]
     dull = ["Donaudampfschifffahrtsgesellschaft", "AbstractSingletonProxyFactoryBean", "a1" * 20]
     docs = documents(spark, [(1, f"é {value} .") for value in (*secrets, *allowed, *dull)])
 

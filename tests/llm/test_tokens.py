@@ -58,8 +58,10 @@ def test_token_files_give_back_every_id_in_document_order(spark, tmp_path, vocab
     stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
     expected = Counter((doc_id, (*ids_of(text, vocabulary), 2)) for doc_id, text in rows)
     assert Counter((row.doc_id, tuple(row.ids)) for row in stored) == expected
-    assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in rows if n is not None)]
-    assert [row.start + row.n_tokens for row in stored] == list(np.cumsum([len(r.ids) for r in stored]))
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *known_ids]
+    ends = np.cumsum([len(row.ids) for row in stored]).tolist()
+    assert [row.start + row.n_tokens for row in stored] == ends
 
 
 def test_a_lookup_reads_one_index_entry_and_a_missing_id_none(spark, tmp_path):

@@ -22,7 +22,7 @@ def model(spark):
 
 def test_the_longest_fitting_rule_decides(spark, model):
     expected = {
-        "https://WWW.Example.ORG/es/1?x=/de/": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "http://M.Example.ORG/es/1?x=/de/": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/10#top": ("example.org", "/en/10", "example.org/en/1", "block"),
         "http://casino.example.org/en/2": ("casino.example.org", "/en/2", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -39,12 +39,14 @@ def test_the_longest_fitting_rule_decides(spark, model):
 
 def test_the_model_judges_unseen_urls_by_the_words_in_them(spark, model):
     unwanted = ["bestcasinoslots.test/", "xxx-porn.invalid/new", "viagra-pills.test/de/7"]
-    wanted = ["village-choir.test/dates", "tide-tables.example.net/en/4", "a.test/" + "wiki/" * 20_000]
+    wanted = ["village-choir.test/dates", "tide-tables.example.net/en/4"]
+    wanted += ["a.test/" + "wiki/" * 20_000]
     rows = judged(spark, [f"https://{url}" for url in unwanted + wanted], model)
     assert [row.verdict for row in rows] == ["block"] * 3 + ["allow"] * 3
 
 
 def test_without_usable_labels_every_url_has_the_prior(spark):
-    labelled = table(spark, [(None, 1), ("http://a.test/", None)], url=pa.string(), blocked=pa.int32())
+    rows = [(None, 1), ("http://a.test/", None)]
+    labelled = table(spark, rows, url=pa.string(), blocked=pa.int32())
     (row,) = judged(spark, ["http://casino.test/"], train_url_model(labelled, prior=0.2))
     assert row.block_probability == pytest.approx(0.2)
