@@ -16,10 +16,11 @@ from tallyguard.llm.quality_ranker import reject_lowest, score_documents, train_
 from tallyguard.llm.quality_votes import judge_by_votes
 from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, find_secrets
 from tallyguard.llm.shingles import Similarity
+from tallyguard.llm.starter_urls import starter_urls
 from tallyguard.llm.substring_dedup import remove_repeated_passages
 from tallyguard.llm.token_store import read_tokens, write_tokens
 from tallyguard.llm.tokens import Encoding, checksums, tokenizer_path
-from tallyguard.llm.url_filter import UrlRule, judge_urls, starter_urls, train_url_model
+from tallyguard.llm.url_filter import UrlRule, judge_urls, train_url_model
 from tallyguard.sources.inputs import read_input
 from tallyguard.sources.scratch import Scratch
 

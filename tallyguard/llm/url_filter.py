@@ -10,11 +10,10 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from importlib.resources import files
 from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.expressions import constant, indexes, let
@@ -92,21 +91,10 @@ def judge_urls(
     return scored.withColumn("verdict", of_rule("verdict", learned))
 
 
-def starter_urls(spark: SparkSession) -> DataFrame:
-    """A small table of ``url`` and ``blocked``, to use until you have labels of your own.
-
-    The URLs are invented, under reserved domains. Gambling, adult, pill, piracy, spam and tracking
-    sites are blocked.
-    """
-    _, *lines = files(__package__).joinpath("starter_urls.csv").read_text("utf-8").splitlines()
-    rows = spark.range(0, 1, 1, 1).select(F.explode(constant(lines, "array<string>")).alias("line"))
-    return rows.select(F.inline(F.array(F.from_csv("line", "url string, blocked int"))))
-
-
 def train_url_model(
     labelled: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    prior: float = 0.05,
+    prior: float = 0.1,
     ridge: float = 1e-4,
     steps: int = 400,
 ) -> UrlModel:

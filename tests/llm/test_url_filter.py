@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyguard.llm.queries import URL_RULES
-from tallyguard.llm.url_filter import judge_urls, starter_urls, train_url_model
+from tallyguard.llm.starter_urls import starter_urls
+from tallyguard.llm.url_filter import judge_urls, train_url_model
 from tests.llm.corpus import table
 
 
