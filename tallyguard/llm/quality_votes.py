@@ -36,6 +36,10 @@ class VotingRule(NamedTuple):
         return F.when(F.expr(self.bad_if), -1).when(F.expr(self.good_if), 1).otherwise(0)
 
 
+# The vocabulary of prose grows at least with the root of its length. Letters and punctuation say
+# nothing in favour of a text that falls short of that.
+_VARIED = "n_distinct_words >= least(0.5 * n_words, 2 * sqrt(n_words))"
+
 DEFAULT_RULES = (
     VotingRule("length", "n_words < 20"),
     VotingRule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
@@ -44,16 +48,17 @@ DEFAULT_RULES = (
     VotingRule(
         "plain_letters",
         "n_capitals + n_non_letters > 0.3 * word_chars",
-        "n_capitals + n_non_letters < 0.1 * word_chars",
+        f"n_capitals + n_non_letters < 0.1 * word_chars AND {_VARIED}",
     ),
     VotingRule(
         "punctuation",
         "n_mark_runs NOT BETWEEN 0.02 * n_words AND 0.45 * n_words",
-        "n_mark_runs > 0.05 * n_words AND n_mark_runs < 0.35 * n_words",
+        f"n_mark_runs > 0.05 * n_words AND n_mark_runs < 0.35 * n_words AND {_VARIED}",
     ),
     VotingRule("stacked_marks", "n_stacked_marks > 0.1 * n_words"),
     VotingRule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
     VotingRule("repeated_passages", "n_repeat_words > 0.3 * n_words"),
+    VotingRule("vocabulary", f"NOT {_VARIED}"),
 )
 
 
@@ -133,11 +138,11 @@ def fit_vote_model(
 def measure_texts(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The counts that rules may use, beside the ``carry`` columns.
 
-    ``n_words`` and ``word_chars`` count what lies between ASCII white space. ``n_lines`` have a
-    word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a run of
-    eight words that the text has twice. ``n_symbols`` (``#*$%&|<>``), ``n_capitals`` and
-    ``n_non_letters`` count characters; ``n_mark_runs`` count runs of punctuation and symbols, and
-    ``n_stacked_marks`` those of two or more.
+    ``n_words``, ``n_distinct_words`` and ``word_chars`` count what lies between ASCII white space.
+    ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
+    lie in a run of eight words that the text has twice. ``n_symbols`` (``#*$%&|<>``),
+    ``n_capitals`` and ``n_non_letters`` count characters; ``n_mark_runs`` count runs of punctuation
+    and symbols, and ``n_stacked_marks`` those of two or more.
     """
     text = text_or_empty()
     # Dropping lower-case letters and spaces first leaves little for the other patterns to read.
@@ -159,6 +164,7 @@ def measure_texts(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFr
             "n_symbols": characters("#*$%&|<>"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(words, _repeated_words),
+            "n_distinct_words": F.size(F.array_distinct(words)),
             "n_lines": F.size(lines),
             "n_capitals": characters(r"\p{Lu}"),
             "n_non_letters": characters(r"\p{N}\p{P}\p{S}"),
