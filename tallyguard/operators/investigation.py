@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.accounts import masked_id
-from tallyguard.functions.clock import has_event_time
+from tallyguard.functions.clock import event_time, has_event_time
 from tallyguard.functions.columns import sum_if, whole_quotient
-from tallyguard.functions.money import from_cents, money_sum, to_cents
+from tallyguard.functions.money import from_cents, to_cents
 from tallyguard.functions.scores import is_fraud
+from tallyguard.operators.changes import VERSION_ORDER, latest_versions
 from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides, with_event_date
 from tallyguard.operators.joins import join_summary, likely_matches
-from tallyguard.operators.velocity import numbered_windows
+from tallyguard.operators.velocity import trailing_activity
 from tallyguard.settings import HIGH_VALUE_THRESHOLD, Scoring
-from tallyguard.sources.schema import ACCOUNT_COLUMNS
+from tallyguard.sources.schema import ACCOUNT_COLUMNS, BUSINESS_KEY
 
 CASH_OUT_HOURS = 24
 
@@ -116,13 +117,24 @@ def cash_out_matches(rows: DataFrame, within_hours: int = CASH_OUT_HOURS) -> Dat
 
 
 def split_payments(silver: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """Per date, sender and recipient: windows in which small payments add up to a high value."""
-    keys = ["transaction_date", *ACCOUNT_COLUMNS]
+    """Per sender, recipient and date: trailing hours in which small payments make a high value.
+
+    Such an hour ends with a payment, excludes its own start, and counts for the date of its end.
+    A resent transaction is one part. If the rows have an ``event_time``, it dates them and tells
+    equal parts apart; those without one, or from a clock reset to before the calendar, are left
+    out. Otherwise a business key is one transaction, dated by its first ingestion.
+    """
     threshold = scoring.high_value_threshold
+    small = silver.where(F.col("amount") < threshold)
+    if "event_time" in silver.columns:
+        timed = small.where(F.col("event_time") >= event_time(F.lit(1)))
+        parts = timed.select(*BUSINESS_KEY, F.col("event_time").alias("paid_at")).distinct()
+    else:
+        parts = small.groupBy(*BUSINESS_KEY).agg(F.min("ingestion_timestamp").alias("paid_at"))
     return (
-        numbered_windows(silver.where(F.col("amount") < threshold), keys, scoring)
+        trailing_activity(parts, ACCOUNT_COLUMNS, "paid_at", scoring)
         .where(F.col("total_amount") >= threshold)
-        .groupBy(keys)
+        .groupBy(F.to_date("paid_at").alias("transaction_date"), *ACCOUNT_COLUMNS)
         .agg(
             F.count("*").alias("window_count"),
             F.max("tx_count").alias("most_parts"),
@@ -136,23 +148,35 @@ def pass_through_days(
 ) -> DataFrame:
     """The event dates on which an account sent on or withdrew about what transfers brought it.
 
-    The two sums may differ by ``tolerance`` of the received one. Rows to oneself are left out.
+    Only money that left from the hour of the day's first inflow on counts, and the two sums may
+    differ by ``tolerance`` of the received one. A resent transaction counts once, in its latest
+    version. Rows to oneself are left out.
     """
-    came_in = F.col("side") == RECEIVED
-    went_out = F.col("side") == SENT
-    moved = rows.where("type IN ('TRANSFER', 'CASH_OUT') AND nameOrig != nameDest")
+    came_in, went_out = F.col("side") == RECEIVED, F.col("side") == SENT
+    latest = latest_versions(rows.select(*BUSINESS_KEY, *VERSION_ORDER, "type"))
+    moved = latest.where("type IN ('TRANSFER', 'CASH_OUT') AND nameOrig != nameDest")
+    day = ["account", "event_date"]
+    first_inflow = F.min(F.when(came_in, F.col("step"))).over(Window.partitionBy(*day))
     received, sent = F.col("received_amount"), F.col("sent_amount")
     return (
         on_both_sides(with_event_date(moved))
         .where(went_out | (F.col("type") == "TRANSFER"))
-        .groupBy("account", "event_date")
+        .groupBy(*day, "side", "step")
         .agg(
-            F.count_if(came_in).alias("received_count"),
-            money_sum(F.when(came_in, F.col("amount"))).alias("received_amount"),
-            F.count_if(went_out).alias("sent_count"),
-            money_sum(F.when(went_out, F.col("amount"))).alias("sent_amount"),
+            F.count("*").alias("tx_count"),
+            F.sum(to_cents("amount")).alias("cents"),
             F.count_if(is_fraud()).alias("fraud_count"),
         )
+        .withColumn("first_inflow", first_inflow)
+        .where("step >= first_inflow")
+        .groupBy(*day)
+        .agg(
+            _side_sum(RECEIVED, "tx_count").alias("received_count"),
+            from_cents(_side_sum(RECEIVED, "cents")).alias("received_amount"),
+            _side_sum(SENT, "tx_count").alias("sent_count"),
+            from_cents(_side_sum(SENT, "cents")).alias("sent_amount"),
+            F.sum("fraud_count").alias("fraud_count"),
+        )
         .where((received >= min_received) & (F.abs(sent - received) <= tolerance * received))
     )
 

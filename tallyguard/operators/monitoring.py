@@ -10,6 +10,7 @@ from tallyguard.functions.columns import sum_if
 from tallyguard.functions.scores import is_fraud
 from tallyguard.operators.cleaning import with_event_date
 from tallyguard.operators.velocity import typed
+from tallyguard.sources.schema import BUSINESS_KEY
 
 # Files are due every ten minutes, so this is three missed in a row.
 MAX_SILENT_MINUTES = 30
@@ -82,17 +83,31 @@ def amount_drift(silver: DataFrame) -> DataFrame:
     )
 
 
-def report_revisions(label_history: DataFrame) -> DataFrame:
-    """Per event date, its transactions and fraud as known when that day ended, and as known now."""
-    versions = with_event_date(label_history)
-    current = F.col("valid_to").isNull()
-    at_close = F.expr("date(valid_from) <= event_date") & (
-        current | F.expr("date(valid_to) > event_date")
+def report_revisions(delivered: DataFrame, standing: DataFrame) -> DataFrame:
+    """Per event date, its transactions and fraud as known when that day ended, and as known now.
+
+    ``delivered`` is every row ever sent, and ``standing`` those that no restatement has replaced.
+    A business key counts once, with the label last ingested; of tied labels, the greatest.
+    """
+    version = F.struct("ingestion_timestamp", "isFraud")
+    by_close = with_event_date(delivered).where("date(ingestion_timestamp) <= event_date")
+    versions = by_close.select(*BUSINESS_KEY, version.alias("at_close")).unionByName(
+        standing.select(*BUSINESS_KEY, version.alias("now")), allowMissingColumns=True
+    )
+    latest = versions.groupBy(*BUSINESS_KEY).agg(
+        F.max("at_close").alias("at_close"), F.max("now").alias("now")
     )
-    return versions.groupBy("event_date").agg(
-        F.count_if(at_close).alias("transactions_at_close"),
-        F.count_if(current).alias("transactions_now"),
-        F.count_if(at_close & is_fraud()).alias("fraud_at_close"),
-        F.count_if(current & is_fraud()).alias("fraud_now"),
-        F.count_if(at_close & ~current).alias("relabelled_since"),
+    known_then, known_now = F.col("at_close").isNotNull(), F.col("now").isNotNull()
+    relabelled = ~F.col("at_close.isFraud").eqNullSafe(F.col("now.isFraud"))
+    return (
+        with_event_date(latest)
+        .groupBy("event_date")
+        .agg(
+            F.count_if(known_then).alias("transactions_at_close"),
+            F.count_if(known_now).alias("transactions_now"),
+            F.count_if(is_fraud("at_close.isFraud")).alias("fraud_at_close"),
+            F.count_if(is_fraud("now.isFraud")).alias("fraud_now"),
+            F.count_if(known_then & known_now & relabelled).alias("relabelled_since"),
+            F.count_if(known_then & ~known_now).alias("withdrawn_since"),
+        )
     )

@@ -18,13 +18,16 @@ from tallyguard.sources.inputs import configuration_rows
 _BANDS_PER_LOG_UNIT = 256
 
 
-def score_summary(windows: DataFrame) -> DataFrame:
-    """Per score that occurs: its windows, its accounts, and all windows with the same verdict."""
+def score_summary(windows: DataFrame, copies: int = 1) -> DataFrame:
+    """Per score that occurs: its windows, its accounts, and all windows with the same verdict.
+
+    Each given window stands for ``copies`` equal ones.
+    """
     levels = (
         windows.groupBy("fraud_score", "is_suspicious", "nameOrig")
         .count()
         .groupBy("fraud_score", "is_suspicious")
-        .agg(F.sum("count").alias("window_count"), F.count("*").alias("account_count"))
+        .agg((F.sum("count") * copies).alias("window_count"), F.count("*").alias("account_count"))
     )
     return levels.select(
         "fraud_score",

@@ -43,7 +43,7 @@ WINDOW_MEASURES = (
 )
 WINDOW_COLUMNS = (*WINDOW_MEASURES, "window_start", "window_end", "fraud_score", "is_suspicious")
 
-_ADDITIVE = ("tx_count", "amount_count", "cents", "fraud_count", "high_value_count")
+ADDITIVE = ("tx_count", "amount_count", "cents", "fraud_count", "high_value_count")
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -67,7 +67,7 @@ def activity(scoring: Scoring) -> list[Column]:
 
 def combined_activity() -> list[Column]:
     """The aggregates that add up rows of :func:`activity`."""
-    sums = [F.sum(measure).alias(measure) for measure in _ADDITIVE]
+    sums = [F.sum(measure).alias(measure) for measure in ADDITIVE]
     return [*sums, F.max("max_amount").alias("max_amount")]
 
 
@@ -183,28 +183,36 @@ def event_time_velocity(
 
 
 def trailing_velocity(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """Score each row, without labels, by its sender's activity in the window that ends with it.
+    """Score each row, without labels, by its sender's activity in the window that ends with it."""
+    history = trailing_activity(rows, ["nameOrig"], "ingestion_timestamp", scoring)
+    with_history = join_summary(rows, history, ["nameOrig", "ingestion_timestamp"])
+    return with_history.withColumn("fraud_score", fraud_score("high_value_count"))
+
+
+def trailing_activity(
+    rows: DataFrame, keys: Sequence[str], time: str, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """Per key and ``time``: the rows, money and high values of the window that ends then.
 
     Time is cut into blocks as long as the window. The window that ends at some offset in a block
     is that block up to the offset, plus the block before it from the offset on. Both are running
-    sums over one row per ingestion time, so no task sees more than two blocks of an account.
+    sums over one row per time, so no task sees more than two blocks of a key.
     """
-    moment = ["nameOrig", "ingestion_timestamp"]
     length = scoring.velocity_window_hours * _MICROS_PER_HOUR
     micros, offset, carried = F.col("micros"), F.col("offset"), F.col("carried")
     moments = (
-        rows.groupBy(*moment)
+        rows.groupBy(*keys, time)
         .agg(
             F.count("*").alias("tx_count"),
             F.sum(to_cents("amount")).alias("cents"),
             F.count_if(F.col("amount") >= scoring.high_value_threshold).alias("high_value_count"),
         )
-        .withColumn("micros", to_micros("ingestion_timestamp"))
+        .withColumn("micros", to_micros(time))
         .withColumn("offset", F.pmod(micros, F.lit(length)))
         .withColumn("carried", F.explode(F.lit([False, True])))
         .withColumn("block", micros - offset + F.when(carried, length).otherwise(0))
     )
-    block = Window.partitionBy("nameOrig", "block").rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, 0)
     up_to = block.orderBy(offset, carried)
     after = block.orderBy(offset.desc(), carried)
 
@@ -212,14 +220,14 @@ def trailing_velocity(rows: DataFrame, scoring: Scoring = Scoring()) -> DataFram
         return sum_if(~carried, measure).over(up_to) + sum_if(carried, measure).over(after)
 
     history = moments.select(
-        *moment,
+        *keys,
+        time,
         carried,
         trailing("tx_count").alias("tx_count"),
         from_cents(trailing("cents")).alias("total_amount"),
         trailing("high_value_count").alias("high_value_count"),
     )
-    with_history = join_summary(rows, history.where(~carried).drop("carried"), moment)
-    return with_history.withColumn("fraud_score", fraud_score("high_value_count"))
+    return history.where(~carried).drop("carried")
 
 
 def fan_in_velocity(

@@ -9,7 +9,7 @@ from tallyguard.operators import alerts, flows, investigation, rings
 from tallyguard.operators.cleaning import clean, transfers, unmasked_silver
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.velocity import velocity
-from tallyguard.sources.inputs import read_bronze
+from tallyguard.sources.inputs import read_bronze, read_input
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS
 
 
@@ -55,13 +55,16 @@ def transfer_cash_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.cash_out_matches(rows).drop("type")
 
 
-def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_payments(
+    spark: SparkSession, data_dir: str, table: str = "transactions_timed"
+) -> DataFrame:
     """Senders who move a high value to one recipient within an hour, in parts below the threshold.
 
     The velocity score counts only high-value rows, so splitting a sum is the way around it. One
-    row per ingestion date and masked pair of accounts.
+    row per date and masked pair of accounts. A ``table`` without ``event_time`` is judged by when
+    its rows were ingested, and its equal parts within one step cannot be told from resends.
     """
-    pairs = investigation.split_payments(unmasked_silver(read_bronze(spark, data_dir)))
+    pairs = investigation.split_payments(unmasked_silver(read_input(spark, data_dir, table)))
     return mask_accounts(pairs)
 
 

@@ -4,6 +4,7 @@ from tallyguard.plans.shared_sql import (
     FRAUD_COUNT,
     GOLD_KEYS,
     IN_CALENDAR,
+    KEY,
     clean,
     silver,
     timed,
@@ -94,26 +95,31 @@ reached AS (
 SELECT account_id, min(at_step) AS first_step, bool_or(direct) AS direct_recipient
 FROM reached GROUP BY account_id"""
 
-_SMALL_PAYMENTS = f"(FROM {silver()} WHERE amount < 10000)"
-
 SPLIT_PAYMENTS = f"""
-SELECT transaction_date, nameOrig, nameDest, count(*) AS window_count, max(tx_count) AS most_parts,
-    max(total_amount) AS largest_sum
-FROM {velocity(_SMALL_PAYMENTS, "transaction_date, nameOrig, nameDest")}
-WHERE total_amount >= 10000 GROUP BY ALL"""
+WITH parts AS (
+    SELECT DISTINCT {KEY}, event_time FROM {silver("transactions_timed")}
+    WHERE amount < 10000 AND event_time >= '2024-01-01'),
+hours AS (
+    SELECT nameOrig, nameDest, ends, count(*) AS n, {total()} AS money
+    FROM (SELECT DISTINCT nameOrig, nameDest, event_time AS ends FROM parts)
+    JOIN parts USING (nameOrig, nameDest)
+    WHERE event_time <= ends AND event_time > ends - INTERVAL 1 HOUR GROUP BY ALL)
+SELECT ends::DATE AS transaction_date, nameOrig, nameDest, count(*) AS window_count,
+    max(n) AS most_parts, max(money) AS largest_sum
+FROM hours WHERE money >= 10000 GROUP BY ALL"""
 
 PASS_THROUGH_DAYS = f"""
 WITH moved AS (
-    SELECT *, event_time::DATE AS event_date FROM {timed(silver())} WHERE nameOrig <> nameDest),
+    SELECT *, event_time::DATE AS event_date FROM {timed(silver())} WHERE nameOrig <> nameDest
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY ingestion_timestamp DESC, isFraud DESC,
+        isFlaggedFraud DESC, newbalanceDest DESC, type DESC) = 1),
 received AS (
-    SELECT nameDest AS account, event_date, count(*) AS n, {total()} AS money,
-        {FRAUD_COUNT} AS fraud
-    FROM moved WHERE type = 'TRANSFER' GROUP BY ALL),
-sent AS (
-    SELECT nameOrig AS account, event_date, count(*) AS n, {total()} AS money,
-        {FRAUD_COUNT} AS fraud
-    FROM moved WHERE type IN ('TRANSFER', 'CASH_OUT') GROUP BY ALL)
-SELECT account, event_date, r.n AS received_count, r.money AS received_amount, s.n AS sent_count,
-    s.money AS sent_amount, r.fraud + s.fraud AS fraud_count
-FROM received r JOIN sent s USING (account, event_date)
-WHERE r.money >= 10000 AND abs(s.money - r.money) <= 0.1::DOUBLE * r.money"""
+    SELECT nameDest AS account, event_date, min(step) AS first_step, count(*) AS received_count,
+        {total()} AS received_amount, {FRAUD_COUNT} AS received_fraud
+    FROM moved WHERE type = 'TRANSFER' GROUP BY ALL)
+SELECT account, r.event_date, received_count, received_amount, count(*) AS sent_count,
+    {total()} AS sent_amount, received_fraud + {FRAUD_COUNT} AS fraud_count
+FROM received r JOIN moved m ON nameOrig = account AND m.event_date = r.event_date
+WHERE type IN ('TRANSFER', 'CASH_OUT') AND step >= first_step AND received_amount >= 10000
+GROUP BY account, r.event_date, received_count, received_amount, received_fraud
+HAVING abs(sent_amount - received_amount) <= 0.1::DOUBLE * received_amount"""

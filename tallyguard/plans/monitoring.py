@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import monitoring
-from tallyguard.operators.changes import label_history
+from tallyguard.operators.changes import outside_steps, restated_steps
 from tallyguard.operators.cleaning import clean, unmasked_silver
-from tallyguard.sources.inputs import read_all_deliveries, read_bronze
+from tallyguard.sources.inputs import INCOMING, RESTATED, read_bronze
+from tallyguard.sources.scratch import materialize
 
 
 def ingestion_gaps(
@@ -34,8 +35,12 @@ def amount_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's figures have been revised since the day ended.
 
-    Late rows and corrected labels keep changing past days; this shows how far a fresh figure can
-    be trusted. One row per event date, over all deliveries, with each transaction counted once.
+    Late rows, corrected labels and restatements keep changing past days; this shows how far a fresh
+    figure can be trusted. One row per event date, with each transaction counted once. One that a
+    restatement withdrew no longer counts.
     """
-    history = label_history(unmasked_silver(read_all_deliveries(spark, data_dir)))
-    return monitoring.report_revisions(history)
+    earlier = read_bronze(spark, data_dir).unionByName(read_bronze(spark, data_dir, INCOMING))
+    export = read_bronze(spark, data_dir, RESTATED)
+    unreplaced = outside_steps(earlier, materialize(restated_steps(export), "restated_steps"))
+    delivered, standing = (unmasked_silver(rows.union(export)) for rows in (earlier, unreplaced))
+    return monitoring.report_revisions(delivered, standing)

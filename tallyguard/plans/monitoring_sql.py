@@ -1,7 +1,6 @@
 """What the checks on the feed return, in SQL."""
 
-from tallyguard.plans.changes_sql import LABEL_HISTORY
-from tallyguard.plans.shared_sql import HIGH_VALUE_COUNT, clean, timed
+from tallyguard.plans.shared_sql import HIGH_VALUE_COUNT, KEY, clean, pooled, silver, timed
 
 SILENT_SPELLS = """
 WITH moments AS (
@@ -33,14 +32,19 @@ SELECT week AS week_start, type AS transaction_type, row_count,
     sum(if(grew, now, 0)) / row_count - sum(if(grew, prior, 0)) / before AS shifted_share
 FROM compared GROUP BY week, type, row_count, before, high_value_share, prior_high_value_share"""
 
+_EARLIER = pooled("transactions_raw", "transactions_incoming")
+_LATEST = f"""QUALIFY row_number() OVER (
+    PARTITION BY {KEY} ORDER BY ingestion_timestamp DESC, isFraud DESC NULLS LAST) = 1"""
+
 REVISIONS_BY_DAY = f"""
-WITH versions AS (
-    SELECT event_time::DATE AS event_date, isFraud = 1 AS fraud, valid_to IS NULL AS now,
-        valid_from < event_date + 1 AND (now OR valid_to >= event_date + 1) AS at_close
-    FROM {timed(f"({LABEL_HISTORY})")})
-SELECT event_date, count(*) FILTER (at_close) AS transactions_at_close,
-    count(*) FILTER (now) AS transactions_now,
-    count(*) FILTER (at_close AND fraud) AS fraud_at_close,
-    count(*) FILTER (now AND fraud) AS fraud_now,
-    count(*) FILTER (at_close AND NOT now) AS relabelled_since
-FROM versions GROUP BY event_date"""
+WITH unreplaced AS (FROM {_EARLIER} ANTI JOIN transactions_restated USING (step)),
+at_close AS (
+    FROM {timed(silver(pooled(_EARLIER, "transactions_restated")))}
+    WHERE transaction_date <= event_time::DATE {_LATEST}),
+standing AS (FROM {timed(silver(pooled("unreplaced", "transactions_restated")))} {_LATEST})
+SELECT event_time::DATE AS event_date, count(c.type) AS transactions_at_close,
+    count(s.type) AS transactions_now, count(*) FILTER (c.isFraud = 1) AS fraud_at_close,
+    count(*) FILTER (s.isFraud = 1) AS fraud_now,
+    count(c.type || s.type) FILTER (c.isFraud IS DISTINCT FROM s.isFraud) AS relabelled_since,
+    count(*) FILTER (s.type IS NULL) AS withdrawn_since
+FROM at_close c FULL JOIN standing s USING ({KEY}, event_time) GROUP BY event_date"""

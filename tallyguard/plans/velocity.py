@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard.functions.clock import QUARTERS_PER_HOUR
 from tallyguard.operators import tuning, velocity
 from tallyguard.operators.cleaning import clean, transfers, unmasked_silver
 from tallyguard.sources.inputs import read_bronze, read_input
@@ -31,7 +32,8 @@ def velocity_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows at a glance how many alerts the score would raise.
     """
-    return tuning.score_summary(velocity.event_time_velocity(read_bronze(spark, data_dir)))
+    hourly = velocity.hourly_event_velocity(read_bronze(spark, data_dir))
+    return tuning.score_summary(hourly, copies=QUARTERS_PER_HOUR)
 
 
 def velocity_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,10 @@ def awkward_tables(seed=7):
             {**row, "channel": draw.choice([None, "app"]), "fee": 0.5, "memo": draw.choice(memos)}
             for row in _transactions(draw, 40)
         ],
+        "transactions_timed": [
+            {**row, "event_time": row["ingestion_timestamp"] if number % 20 else None}
+            for number, row in enumerate(raw + incoming)
+        ],
         "landing_lines": _landing_lines(draw),
         "account_lookups": _lookups(draw),
         "quality_rules": _named(

@@ -34,6 +34,7 @@ COLUMNS = {
     "transactions_raw": _BRONZE,
     "transactions_incoming": _BRONZE,
     "transactions_restated": _BRONZE,
+    "transactions_timed": {**_BRONZE, "event_time": _TIME},
     "transactions_extended": {
         "channel": _TEXT,
         "fee": _MONEY,

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tallyguard.operators import monitoring
-from tallyguard.operators.changes import label_history
 from tallyguard.operators.cleaning import clean
 from tallyguard.operators.investigation import pass_through_days, split_payments
-from tests.support import at, bag, bronze, tx
+from tallyguard.plans import investigation
+from tallyguard.plans.monitoring import report_revisions
+from tests.support import at, bag, bronze, tx, write_tables
 
 FIRST_DAY = date(2024, 1, 1)
 
@@ -18,7 +19,33 @@ def test_parts_count_only_below_the_threshold_and_to_one_recipient(spark):
     whole = [tx(amount=10000.0, nameDest="C3"), tx(amount=5.0, nameDest="C3")]
     spread = [tx(amount=6000.0, nameDest=recipient) for recipient in ("C4", "C5")]
     found = split_payments(clean(bronze(spark, split + whole + spread)))
-    assert bag(found) == {(FIRST_DAY, "C1", "C2", 2, 2, 10000.0): 1}
+    assert bag(found) == {(FIRST_DAY, "C1", "C2", 1, 2, 10000.0): 1}
+
+
+def test_parts_count_within_any_hour_but_a_resend_is_no_part(spark):
+    def sent(recipient, *amounts_and_minutes):
+        return [
+            tx(nameDest=recipient, amount=amount, ingestion_timestamp=at(minutes=minute))
+            for amount, minute in amounts_and_minutes
+        ]
+
+    rows = [
+        *sent("resent", (6000.0, 10), (6000.0, 20)),
+        *sent("midnight", (6000.0, 1430), (5000.0, 1445)),
+        *sent("50 minutes", (6000.0, 14), (5000.0, 64)),
+        *sent("an hour", (6000.0, 14), (5000.0, 74)),
+    ]
+    assert bag(split_payments(clean(bronze(spark, rows)))) == {
+        (date(2024, 1, 2), "C1", "midnight", 1, 2, 11000.0): 1,
+        (FIRST_DAY, "C1", "50 minutes", 1, 2, 11000.0): 1,
+    }
+
+
+def test_event_times_tell_equal_parts_from_resends(spark, tmp_path):
+    times = [at(minutes=1), at(minutes=1), at(minutes=2), None, at(days=-19723)]
+    rows = [tx(amount=5000.0, event_time=time) for time in times]
+    found = investigation.split_payments(spark, write_tables(tmp_path, transactions_timed=rows))
+    assert bag(found, "window_count", "most_parts", "largest_sum") == {(1, 2, 10000.0): 1}
 
 
 def test_money_passes_through_if_most_of_it_leaves_the_same_day(spark):
@@ -33,6 +60,17 @@ def test_money_passes_through_if_most_of_it_leaves_the_same_day(spark):
     assert bag(found) == {("fast", FIRST_DAY, 1, 20000.0, 2, 18000.0, 1): 1}
 
 
+def test_money_passes_through_only_after_it_came_and_resends_count_once(spark):
+    rows = [
+        *(tx(amount=20000.0, nameDest=name, step=5) for name in ("early", "resent", "resent")),
+        tx(nameOrig="early", amount=20000.0, step=4),
+        tx(nameOrig="resent", amount=7000.0, step=4),
+        tx(nameOrig="resent", amount=19000.0, step=5),
+    ]
+    found = pass_through_days(clean(bronze(spark, rows)))
+    assert bag(found) == {("resent", FIRST_DAY, 1, 20000.0, 1, 19000.0, 0): 1}
+
+
 def test_a_gap_has_to_be_longer_than_the_limit(spark):
     rows = bronze(spark, [tx(ingestion_timestamp=at(minutes=m)) for m in (0, 14, 44, 75, 80, 90)])
     assert bag(monitoring.ingestion_gaps(rows)) == {(at(minutes=44), at(minutes=75), 31.0, 2): 1}
@@ -51,9 +89,12 @@ def test_drift_is_the_share_of_rows_that_changed_band(spark):
     assert [week.shifted_share for week in drift] == [None, 0.25, None]
 
 
-def test_late_rows_and_corrections_revise_a_closed_day(spark):
-    next_day = at(days=1)
-    corrected = [tx(), tx(), tx(isFraud=1, ingestion_timestamp=next_day)]
-    late = tx(amount=5.0, ingestion_timestamp=next_day)
-    revisions = monitoring.report_revisions(label_history(bronze(spark, [*corrected, late])))
-    assert bag(revisions) == {(FIRST_DAY, 1, 2, 0, 1, 1): 1}
+def test_late_rows_corrections_and_withdrawals_revise_a_closed_day(spark, tmp_path):
+    later = {"ingestion_timestamp": at(days=1)}
+    data_dir = write_tables(
+        tmp_path,
+        transactions_raw=[tx(), tx(), tx(step=2), tx(step=2, amount=7.0, isFraud=1)],
+        transactions_incoming=[row | later for row in (tx(isFraud=1), tx(amount=5.0), tx(step=3))],
+        transactions_restated=[tx(step=2, **later)],
+    )
+    assert bag(report_revisions(spark, data_dir)) == {(FIRST_DAY, 3, 4, 1, 1, 1, 1): 1}
