@@ -1,8 +1,7 @@
 """Money sums that do not depend on the order of the rows.
 
-Amounts are added as cents held in doubles. Whole cents add exactly up to 2**53, which is as far
-as a double result can show cents at all. Beyond that the sum only loses precision, where an
-integer or decimal would overflow and end the job.
+Totals over many accounts are added as wide decimals, and are exact whatever their size. What one
+account moves is added as cents held in doubles, which is faster and exact up to 2**53 cents.
 """
 
 from __future__ import annotations
@@ -12,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.columns import ColumnOrName, as_column
 
+# An amount from this size on can only be a mistake, and could make a decimal sum overflow. Such
+# amounts are added up apart from the others, as doubles.
+OUTSIZE = 1e20
+_EXACT_CENTS = "decimal(28, 4)"
+
 
 def to_cents(amount: ColumnOrName) -> Column:
     """The amount in cents, rid of binary noise. A true fraction of a cent is kept."""
@@ -27,5 +31,26 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null amounts, null if there are none."""
-    return from_cents(F.sum(to_cents(amount)))
+    """Aggregate: the double nearest to the sum of the non-null amounts, null if there are none."""
+    return from_parts(*sum_in_parts(amount))
+
+
+def sum_in_parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """Aggregates: the exact cents of ordinary amounts, and the sum of outsize ones.
+
+    Store these two where a total is to be adjusted later: nothing of them is rounded away.
+    """
+    amount = as_column(amount)
+    whole = F.rint(amount * 100)
+    # Going through an integer spares nearly all amounts the slow conversion by way of text.
+    is_plain = (F.abs(amount) < 1e13) & (whole / 100 == amount)
+    cents = F.when(is_plain, whole.cast("long").cast(_EXACT_CENTS)).when(
+        F.abs(amount) < OUTSIZE, (amount.cast("decimal(27, 6)") * 100).cast(_EXACT_CENTS)
+    )
+    return F.sum(cents), F.sum(F.when(F.abs(amount) >= OUTSIZE, amount))
+
+
+def from_parts(exact_cents: ColumnOrName, outsize: ColumnOrName) -> Column:
+    """The amount that the two sums of :func:`sum_in_parts` make."""
+    ordinary = (as_column(exact_cents) * F.expr("0.01BD")).cast("double")
+    return F.coalesce(ordinary + as_column(outsize), ordinary, outsize)

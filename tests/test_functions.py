@@ -92,3 +92,9 @@ def test_exactly_the_plain_numbers_are_parsed(spark, data_type, pattern, ansi):
     expected = [float(text) if re.fullmatch(f" *{pattern} *", text) else None for text in texts]
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         assert each(spark, "string", texts, parse_field("value", data_type)) == expected
+
+
+def test_a_sum_beyond_whole_doubles_is_the_same_for_any_partitioning(spark):
+    for partitions in (1, 7):
+        rows = spark.range(0, 10_001, 1, partitions).selectExpr("if(id = 0, 1e15, 0.01D) AS value")
+        assert rows.agg(money_sum("value")).first()[0] == 1e15 + 100
