@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +19,31 @@ from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BALANCE_COLUMNS, CORE_FIELDS
 
+log = logging.getLogger(__name__)
+
 # Three weeks of hours.
 LAST_TRAINING_STEP = 504
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, last_training_step: int = LAST_TRAINING_STEP
+    spark: SparkSession,
+    data_dir: str,
+    last_training_step: int = LAST_TRAINING_STEP,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn and save a fraud model from the first weeks, and score the hours after them.
 
     Splitting by time tests the model as it would be used. One row per clean transaction of the
-    later hours, with a probability that no later label has influenced.
+    later hours, with a probability that no later label has influenced. ``FraudModel.load`` reads
+    the model from ``model_path``, a new file; without one it goes to a place that is logged.
     """
     rows = clean(read_bronze(spark, data_dir)).where(has_event_time())
     in_training = F.col("step") <= last_training_step
     model = FraudModel.train(rows.where(in_training))
-    model.save(spark, Lake.fresh(spark, "classifier").model("fraud"))
+    if not model_path:
+        model_path = Lake.fresh(spark, "classifier").model("fraud")
+        log.warning("no model_path was given; the model is saved as %s", model_path)
+    model.save(spark, model_path)
     return model.score(rows.where(~in_training)).select(*CORE_FIELDS, "fraud_probability")
 
 

@@ -168,3 +168,13 @@ def test_every_clean_row_gets_a_finite_anomaly_score(spark, awkward_dir):
 )
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_another_session_loads_the_model_from_where_the_caller_had_it_saved(
+    spark, sample_dir, tmp_path
+):
+    scored = learning.fraud_classifier(spark, sample_dir, model_path=f"{tmp_path}/fraud.json")
+    other = spark.newSession()
+    later = clean(read_bronze(other, sample_dir)).where("step BETWEEN 505 AND 743")
+    rescored = FraudModel.load(other, f"{tmp_path}/fraud.json").score(later)
+    assert bag(rescored, *scored.columns) == bag(scored)
