@@ -9,22 +9,22 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 from typing import Any
 
 import yaml
 from pyspark.sql import DataFrame
 
 from tallyguard import plans
-from tallyguard.jobs import merges
+from tallyguard.jobs.deliveries import MERGE_MODES, merge_delivery
 from tallyguard.jobs.medallion import LAYERS, refresh_layers
-from tallyguard.operators.changes import restated_steps
-from tallyguard.operators.cleaning import to_silver
+from tallyguard.jobs.publishing import publish_layers
 from tallyguard.session import build_session
 from tallyguard.settings import load_settings
 from tallyguard.sources.catalog import MERGED_SILVER
 from tallyguard.sources.export import ROWS_PER_FILE, export_by_day
 from tallyguard.sources.lake import Lake
-from tallyguard.streaming.compaction import compact_gold
+from tallyguard.streaming.compaction import compact_streams
 from tallyguard.streaming.medallion import stream_layers
 
 
@@ -71,13 +71,17 @@ def _parser() -> argparse.ArgumentParser:
     merge = job("merge", _run_merge)
     merge.add_argument("delivery", help="Parquet files in the bronze layout")
     merge.add_argument("--load-id", required=True, help="names this load; a rerun must repeat it")
-    merge.add_argument("--mode", choices=("insert", "upsert", "restate"), default="insert")
+    merge.add_argument("--mode", choices=MERGE_MODES, default="insert")
 
     export = job("export", _run_export)
     export.add_argument("transactions", help="Parquet files with the source fields")
     export.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     export.add_argument("--max-files", type=int)
 
+    publish = job("publish", _run_publish)
+    publish.add_argument("export_folder", help="a new folder for all of bronze with masked ids")
+    publish.add_argument("--secret-file", type=Path, required=True, help="keys the token map")
+
     query = command("query", _run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
@@ -116,23 +120,26 @@ def _run_stream(options: argparse.Namespace) -> None:
 
 
 def _run_compaction(options: argparse.Namespace) -> None:
-    """Merge the small files that the stopped continuous job has left in gold."""
-    compact_gold(_open_lake(options))
+    """Merge the small files that the stopped streams have left."""
+    compact_streams(_open_lake(options))
 
 
 def _run_merge(options: argparse.Namespace) -> None:
-    """Merge a delivery into the silver table that is kept by business key."""
+    """Merge a delivery into silver by business key, and refresh gold for its event dates."""
     lake = _open_lake(options)
-    table = lake.table(MERGED_SILVER)
-    bronze = lake.spark.read.parquet(options.delivery)
-    silver = to_silver(bronze, lake.settings.scoring.high_value_threshold)
-    if options.mode == "insert":
-        merges.insert_new(table, silver, options.load_id)
-    elif options.mode == "upsert":
-        merges.upsert_latest(table, silver, options.load_id)
-    else:
-        merges.replace_steps(table, restated_steps(bronze), silver, options.load_id)
-    print(f"{table.name}: {table.read().count()} rows")
+    delivery = lake.spark.read.parquet(options.delivery)
+    merged = merge_delivery(lake, delivery, options.load_id, options.mode)
+    for rule in merged.rule_outcomes.where("rows_violating > 0").orderBy("rule_no").collect():
+        print(f"{rule.rule_name} ({rule.action}): {rule.rows_violating} violations")
+    print(f"refused: {merged.refused_files.count()} files")
+    silver = lake.table(MERGED_SILVER)
+    print(f"{silver.name}: {silver.read().count()} rows")
+
+
+def _run_publish(options: argparse.Namespace) -> None:
+    """Build silver, gold, the token map and a masked export from bronze, and audit them."""
+    secret = options.secret_file.read_text(encoding="utf-8").strip()
+    publish_layers(_open_lake(options), options.export_folder, secret).show(truncate=False)
 
 
 def _run_export(options: argparse.Namespace) -> None:

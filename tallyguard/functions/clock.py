@@ -6,6 +6,8 @@ session's time zone.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def event_day(step: ColumnOrName = "step") -> Column:
     return F.when(has_event_time(step), day).otherwise(0).cast("int")
 
 
+def date_of_day(day: int) -> date:
+    """The date of an event day from 1."""
+    return datetime.fromisoformat(CALENDAR_START).date() + timedelta(days=day - 1)
+
+
 def hour_of_day(step: ColumnOrName = "step") -> Column:
     """The step's hour on the clock, 0 to 23; null for a step outside the calendar."""
     return F.when(has_event_time(step), (as_column(step) - 1) % HOURS_PER_DAY)

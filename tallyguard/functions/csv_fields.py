@@ -23,15 +23,14 @@ from pyspark.sql.types import (
 
 from tallyguard.functions.columns import ColumnOrName, as_column
 
-# A quote inside a quoted field is doubled, and white space belongs to the value. A junk line with
-# more fields than maxColumns would end the job, so that limit is far above Spark's own.
+# A quote inside a quoted field is doubled, and white space belongs to the value.
 CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxColumns": "200000",
 }
 
+_FIELD = '(?:"[^"]*+")*+[^,]*+'
 _WHOLE_NUMBER = "[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Every other form that Java accepts has one of these: type suffix, hexadecimal, NaN or infinity.
@@ -45,6 +44,29 @@ def as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
+def leading_fields(line: ColumnOrName, count: int) -> Column:
+    """An array that starts with the line's first ``count`` fields, or all that it has, unquoted.
+
+    The rest is not parsed, so a junk line may have any number of fields. Spark's own parser would
+    end the job at a fixed number of them.
+    """
+    line = as_column(line)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(_is_all(field, '(?s)".*"'), inner).otherwise(field)
+
+    head = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A(?:{_FIELD},){{0,{count}}}+", 0)
+    with_quotes = F.transform(F.regexp_extract_all(head, F.lit(f"({_FIELD}),")), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", count + 1))
+
+
+def field_at(fields: ColumnOrName, position: int) -> Column:
+    """One of :func:`leading_fields`, counted from 0; null if it is empty or missing."""
+    text = F.get(fields, position)
+    return F.when(text != "", text)
+
+
 def parse_field(text: ColumnOrName, data_type: DataType) -> Column:
     """The text as a value of the type, or null if it is not one. A number may be padded."""
     text = as_column(text)

@@ -22,7 +22,8 @@ from tallyguard.sources.tables import LOAD_ID
 
 def load_landing(lake: Lake) -> int:
     """Replace bronze with what the landing folder holds, and return the number of rows."""
-    rows = read_landing(lake.spark, lake.landing_folder, load_schema(lake.settings.schema_file))
+    schema = load_schema(lake.settings.schema_file)
+    rows = read_landing(lake.spark, lake.landing_folder, schema, lake.settings.multi_line)
     return lake.table(BRONZE).overwrite(rows)
 
 

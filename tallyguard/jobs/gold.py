@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.functions.clock import event_day
-from tallyguard.functions.money import money_sum
+from tallyguard.functions.clock import date_of_day, event_day
+from tallyguard.operators.cleaning import with_event_date
 from tallyguard.operators.masking import mask_accounts
-from tallyguard.operators.reports import daily_report, daily_summary, hourly_totals
+from tallyguard.operators.reports import (
+    adjustable_volume,
+    daily_report,
+    daily_summary,
+    hourly_totals,
+)
 from tallyguard.operators.sketches import daily_sender_sketches
-from tallyguard.operators.velocity import GOLD_KEYS, WINDOW_COLUMNS, velocity
+from tallyguard.operators.velocity import (
+    ACCOUNT_AND_TYPE,
+    GOLD_KEYS,
+    WINDOW_COLUMNS,
+    hourly_event_velocity,
+    on_every_quarter,
+    velocity,
+)
 from tallyguard.sources.catalog import (
     DAILY_REPORT,
     DAILY_SUMMARY,
+    EVENT_DATE_REPORT,
+    EVENT_DATE_VELOCITY,
     EVENT_DAY,
     HOURLY_TOTALS,
+    MERGED_SILVER,
     SENDER_SKETCHES,
     VELOCITY,
     in_layout,
 )
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
-from tallyguard.sources.scratch import Scratch
+from tallyguard.sources.scratch import Scratch, unique_name
 
 
 def build_velocity(lake: Lake, silver: DataFrame, unmasked: bool = False) -> int:
@@ -74,6 +90,27 @@ def refresh_report(lake: Lake, silver: DataFrame, delivery: DataFrame) -> list[d
     return dates
 
 
+def refresh_event_days(lake: Lake, days: Collection[int]) -> None:
+    """Recompute the report and velocity by event date from these event days of merged silver.
+
+    A correction never moves a transaction to another event day, so no other day can have changed.
+    A day that silver no longer has is removed.
+    """
+    days = [day for day in days if day]
+    silver = with_event_date(lake.table(MERGED_SILVER).read({EVENT_DAY: days}))
+    report, windows = lake.table(EVENT_DATE_REPORT), lake.table(EVENT_DATE_VELOCITY)
+    hourly = hourly_event_velocity(silver, (*ACCOUNT_AND_TYPE, "event_date"), lake.settings.scoring)
+    scope = {"event_date": [date_of_day(day) for day in days]}
+    for table, rows in (
+        (report, report.arrange(daily_report(silver, "event_date"))),
+        (windows, on_every_quarter(windows.arrange(hourly))),
+    ):
+        table.create(rows.schema)
+        rewrites = Rewrites(table)
+        rewrites.finish_interrupted()
+        rewrites.apply(unique_name("refresh"), scope, rows)
+
+
 def build_hourly_totals(lake: Lake, silver: DataFrame, load_id: str) -> int:
     """Replace the totals per step and type, and return their row count."""
     return lake.table(HOURLY_TOTALS).overwrite(_as_change(hourly_totals(silver), load_id))
@@ -102,7 +139,7 @@ def apply_to_hourly_totals(
             .groupBy(EVENT_DAY, "step", "transaction_type")
             .agg(
                 F.sum("total_transactions").alias("total_transactions"),
-                money_sum("total_volume").alias("total_volume"),
+                *adjustable_volume(F.sum("exact_cents"), F.sum("outsize_volume")),
                 F.sum("fraud_transactions").alias("fraud_transactions"),
                 F.max_by(last_change, F.col("changed_by") == load_id).alias("last"),
             )
@@ -118,7 +155,8 @@ def hourly_totals_after(lake: Lake, load_id: str) -> DataFrame:
         column: F.when(changed, F.col(column)).otherwise(0)
         for column in ("transactions_change", "fraud_change")
     }
-    return lake.table(HOURLY_TOTALS).read().withColumns(changes).drop("changed_by", EVENT_DAY)
+    stored = lake.table(HOURLY_TOTALS).read().withColumns(changes)
+    return stored.drop("changed_by", EVENT_DAY, "exact_cents", "outsize_volume")
 
 
 def _as_change(totals: DataFrame, load_id: str) -> DataFrame:

@@ -6,6 +6,8 @@ a load again under the same id, whether or not it had finished, leaves the table
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyguard.functions.clock import event_day
 from tallyguard.operators.changes import (
     AFTER_UPDATE,
     INSERTED,
+    VERSION_ORDER,
     earliest_versions,
     in_steps,
     latest_versions,
@@ -45,11 +48,12 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     """Insert the rows whose key no other load has stored, and return how many.
 
     A key that repeats within the load is inserted each time, or with ``one_per_key`` only as it
-    was first ingested.
+    was first ingested. A different delivery under a used ``load_id`` is refused.
     """
     known_keys = silver.select(*BUSINESS_KEY).where("false")
     if table.exists():
         Rewrites(table).finish_interrupted()
+        table.require_within_load(silver, load_id)
         stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)
         known_keys = stored.select(*BUSINESS_KEY)
     if one_per_key:
@@ -61,12 +65,15 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     return table.replace_partitions(_placed(rows, load_id))
 
 
-def upsert_latest(table: Table, silver: DataFrame, load_id: str) -> int:
+def upsert_latest(
+    table: Table, silver: DataFrame, load_id: str, order: Sequence[str] = VERSION_ORDER
+) -> int:
     """Keep one row per key, the latest ingested, and return how many were inserted or replaced.
 
+    ``order`` ranks a key's rows within the load; a stored row yields only to a later ingested one.
     Only the days and loads that hold a replaced row are written again.
     """
-    latest = _placed(latest_versions(silver).select(silver.columns), load_id)
+    latest = _placed(latest_versions(silver, order).select(silver.columns), load_id)
     if not table.exists():
         return table.replace_partitions(latest)
     rewrites = Rewrites(table)

@@ -6,13 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyguard.operators import quality
 from tallyguard.operators.joins import join_summary
 from tallyguard.operators.rules import Rule
 from tallyguard.session import side_by_side
-from tallyguard.sources.catalog import ACCEPTED, LOAD_VERDICTS, QUARANTINE, RULE_OUTCOMES
+from tallyguard.sources.catalog import (
+    ACCEPTED,
+    ACCEPTED_BY_DELIVERY,
+    LOAD_VERDICTS,
+    QUARANTINE,
+    RULE_OUTCOMES,
+)
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.scratch import Scratch
+from tallyguard.sources.tables import LOAD_ID
 
 
 def split_by_drop_rules(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> list[int]:
@@ -25,15 +34,28 @@ def split_by_drop_rules(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> l
 
 
 def load_whole_files(lake: Lake, delivery: DataFrame, rules: Sequence[Rule]) -> int:
-    """Accept each source file whole or not at all, and return the rows accepted.
+    """Add each source file whole or not at all, and return the delivery's accepted rows.
 
-    All files are judged in one pass, and the verdicts are stored before any row is.
+    Earlier deliveries stay. A file is known by its name and content, so one that is delivered
+    again is not added twice, while a refused one can be sent again once it is mended. The verdicts
+    are stored before any row is; if the run stops in between, repeat it.
     """
-    verdicts = lake.table(LOAD_VERDICTS)
-    verdicts.overwrite(quality.load_verdicts(delivery, rules))
-    refused = verdicts.read().where("failed_rule IS NOT NULL")
-    kept = quality.survivors(delivery, rules)
-    return lake.table(ACCEPTED).overwrite(join_summary(kept, refused, ["source_file"], "left_anti"))
+    verdicts, identity = lake.table(LOAD_VERDICTS), ["source_file", "checksum"]
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")).alias("checksum")
+    checksums = delivery.groupBy("source_file").agg(checksum)
+    with Scratch(lake.spark, "verdict_work") as scratch:
+        judged = scratch.save(
+            join_summary(quality.load_verdicts(delivery, rules), checksums, ["source_file"]),
+            checksum=F.sum("checksum"),
+        )
+        load_id, files = f"delivery_{judged.measures['checksum'] or 0}", judged.rows
+        if verdicts.exists():
+            taken = verdicts.read().where(F.col(LOAD_ID) != load_id).where("failed_rule IS NULL")
+            files = join_summary(files, taken, identity, "left_anti")
+        verdicts.put_load(files, load_id)
+    sound = verdicts.read({LOAD_ID: [load_id]}).where("failed_rule IS NULL")
+    kept = join_summary(quality.survivors(delivery, rules), sound, ["source_file"], "left_semi")
+    return lake.table(ACCEPTED_BY_DELIVERY).put_load(kept, load_id)
 
 
 def run_rule_sets(lake: Lake, rows: DataFrame, rule_sets: quality.RuleSets) -> int:

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from tallyguard.operators.cleaning import stamp_processed, to_silver
+from tallyguard.operators.cleaning import GATE, stamp_processed, to_silver
 from tallyguard.operators.quality import apply_rules, check_rules, survivors
-from tallyguard.operators.rules import load_rules
+from tallyguard.operators.rules import DROP, FAIL, Rule, load_rules, with_action
+from tallyguard.settings import Settings
 from tallyguard.sources.catalog import BRONZE_BY_DELIVERY, SILVER, SILVER_BY_DELIVERY
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.tables import LOAD_ID
@@ -21,6 +22,14 @@ class Published(NamedTuple):
     outcomes: list[Row]
 
 
+def rules_in_force(settings: Settings) -> list[Rule]:
+    """The whole rule file with ``validate_silver``; else only its fail rules, on clean rows."""
+    rules = load_rules(settings.rules_file)
+    if settings.validate_silver:
+        return rules
+    return [Rule("silver_gate", GATE, DROP), *with_action(rules, FAIL)]
+
+
 def refresh_silver(lake: Lake, bronze_name: str) -> int:
     """Replace silver with the clean, masked rows of the named table; return how many they are."""
     threshold = lake.settings.scoring.high_value_threshold

@@ -7,6 +7,7 @@ is appended as a new version, and readers use a view that shows the fullest vers
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.clock import from_micros, to_micros
 from tallyguard.functions.money import to_cents
 from tallyguard.operators.joins import likely_matches
 from tallyguard.operators.masking import mask_accounts
@@ -25,6 +27,7 @@ from tallyguard.operators.velocity import (
     hourly_event_velocity,
     on_every_quarter,
     scored,
+    velocity,
 )
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
@@ -65,10 +68,23 @@ class VelocityStore:
         self._declare_view(lake)
 
     def read(self, lake: Lake) -> DataFrame:
-        """The current state of every window."""
-        self.versions(lake).refresh()
+        """The current state of every window, as the view shows it.
+
+        A date that one load wrote, such as a compacted one, has one version of each window. Only
+        the other dates are regrouped.
+        """
+        table = self.versions(lake)
+        versions, partitions = table.read(), table.partitions()
         self._declare_view(lake)
-        return lake.spark.table(lake.qualified(self.name))
+        loads = Counter(partition[self.date_column] for partition in partitions)
+        alone = [partition for partition in partitions if loads[partition[self.date_column]] == 1]
+        is_settled = F.col(self.date_column).isin([part[self.date_column] for part in alone])
+        # A load that a running stream adds from now on must not pass for settled.
+        is_listed = F.col(LOAD_ID).isin([part[LOAD_ID] for part in alone])
+        settled = versions.where(is_settled & is_listed)
+        regrouped = self.fullest(versions.where(~is_settled))
+        current = regrouped.unionByName(settled.select(regrouped.columns))
+        return on_every_quarter(current) if self.by_event_time else current
 
     def dates(self, lake: Lake, scope: Scope | None = None) -> list[date]:
         """The date of each stored partition in ``scope``."""
@@ -102,7 +118,8 @@ class VelocityStore:
                 SELECT * EXCEPT (window_start, window_end, earlier),
                        window_start - earlier AS window_start, window_end - earlier AS window_end
                 FROM ({current}) LATERAL VIEW {EARLIER_STARTS} AS earlier"""
-        lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {lake.qualified(self.name)} AS {current}")
+        view = lake.qualified(self.name, "gold")
+        lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {current}")
 
     def _fullest(self, source: str) -> str:
         key = ", ".join(self.window_key)
@@ -133,35 +150,55 @@ def repair_event_velocity(
 
     All measures can be added up, so the earlier transactions are not read again.
     """
-    versions = store.versions(lake)
-    scoring = lake.settings.scoring
-    rewrites = Rewrites(versions)
+    rewrites = Rewrites(store.versions(lake))
     if rewrites.is_applied(load_id):
         return
+    late = hourly_event_velocity(late_silver, store.keys, lake.settings.scoring)
     with Scratch(lake.spark, "repair_work") as scratch:
-        late = scratch.save(
-            store.as_versions(hourly_event_velocity(late_silver, store.keys, scoring), load_id),
-            dates=F.collect_set(F.col(store.date_column).cast("string")),
-        )
-        dates = [date.fromisoformat(day) for day in late.measures["dates"]]
-        same_days = versions.read({store.date_column: dates})
-        near = likely_matches(same_days, late.rows, store.window_key, late.row_count)
-        # Of the two kinds of row that meet here, only the late ones have a load id.
-        is_late = F.col(LOAD_ID).isNotNull()
-        summed = (
-            late.rows.unionByName(store.fullest(near), allowMissingColumns=True)
-            .withColumns({"cents": to_cents("total_amount"), "amount_count": F.col("tx_count")})
-            .groupBy(store.window_key)
-            .agg(
-                *combined_activity(),
-                F.bool_or(is_late).alias("changed"),
-                F.max(F.when(~is_late, F.col("fraud_score"))).alias("previous_score"),
-            )
-            .where("changed")
+        repaired = _added_to_stored(lake, store, late, load_id, scratch)
+        rewrites.apply(load_id, {LOAD_ID: [load_id]}, repaired)
+
+
+def extend_live_velocity(lake: Lake, silver: DataFrame, load_id: str) -> None:
+    """Add new silver rows to the windows by ingestion time. The latest load may be added again."""
+    windows = velocity(silver, scoring=lake.settings.scoring)
+    LIVE_VELOCITY.create(lake, windows)
+    with Scratch(lake.spark, "velocity_work") as scratch:
+        extended = _added_to_stored(lake, LIVE_VELOCITY, windows, load_id, scratch)
+        LIVE_VELOCITY.versions(lake).replace_partitions(extended, arranged=True)
+
+
+def _added_to_stored(
+    lake: Lake, store: VelocityStore, windows: DataFrame, load_id: str, scratch: Scratch
+) -> DataFrame:
+    """New versions of these windows: their own measures plus what other loads have stored."""
+    versions, start = store.versions(lake), to_micros("window_start")
+    added = scratch.save(
+        store.as_versions(windows, load_id),
+        dates=F.collect_set(F.col(store.date_column).cast("string")),
+        earliest=F.min(start),
+    )
+    dates = [date.fromisoformat(day) for day in added.measures["dates"]]
+    earliest = from_micros(F.lit(added.measures["earliest"] or 0))
+    stored = versions.read({store.date_column: dates}).where(
+        (F.col(LOAD_ID) != load_id) & (F.col("window_start") >= earliest)
+    )
+    near = likely_matches(stored, added.rows, store.window_key, added.row_count)
+    # Of the two kinds of row that meet here, only the added ones have a load id.
+    is_added = F.col(LOAD_ID).isNotNull()
+    summed = (
+        added.rows.unionByName(store.fullest(near), allowMissingColumns=True)
+        .withColumns({"cents": to_cents("total_amount"), "amount_count": F.col("tx_count")})
+        .groupBy(store.window_key)
+        .agg(
+            *combined_activity(),
+            F.bool_or(is_added).alias("changed"),
+            F.max(F.when(~is_added, F.col("fraud_score"))).alias("previous_score"),
         )
-        repaired = scored(summed, scoring).withColumn(LOAD_ID, F.lit(load_id))
-        new_versions = versions.arrange(repaired.select(late.rows.columns))
-        rewrites.apply(load_id, {LOAD_ID: [load_id]}, new_versions)
+        .where("changed")
+    )
+    rescored = scored(summed, lake.settings.scoring).withColumn(LOAD_ID, F.lit(load_id))
+    return versions.arrange(rescored.select(added.rows.columns))
 
 
 def score_changes(lake: Lake, load_id: str, store: VelocityStore = ACCOUNT_VELOCITY) -> DataFrame:

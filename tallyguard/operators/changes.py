@@ -21,13 +21,13 @@ INSERTED, DELETED = "insert", "delete"
 BEFORE_UPDATE, AFTER_UPDATE = "update_preimage", "update_postimage"
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """The latest row of each business key, with ``first_ingested`` and the number of ``copies``."""
-    others = [column for column in rows.columns if column not in BUSINESS_KEY + VERSION_ORDER]
+    others = [column for column in rows.columns if column not in (*BUSINESS_KEY, *order)]
     return (
         rows.groupBy(*BUSINESS_KEY)
         .agg(
-            F.max(F.struct(*VERSION_ORDER, *others)).alias("latest"),
+            F.max(F.struct(*order, *others)).alias("latest"),
             F.min("ingestion_timestamp").alias("first_ingested"),
             F.count("*").alias("copies"),
         )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyguard.functions.csv_fields import (
-    CSV_DIALECT,
-    as_text,
+    field_at,
     field_count,
     is_plainly_sound,
+    leading_fields,
     parse_field,
 )
 from tallyguard.sources.schema import SOURCE_SCHEMA
@@ -42,10 +42,10 @@ def corrupt_lines(lines: DataFrame, schema: StructType = SOURCE_SCHEMA) -> DataF
 
 def _checked(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's typed ``record``, and the ``reason`` why it is corrupt or else null."""
-    parsed = F.from_csv("line_text", as_text(schema).toDDL(), CSV_DIALECT)
+    parsed = leading_fields("line_text", len(schema))
     # Passing through a generator keeps Spark from parsing the line again for every field.
     split = lines.select("*", F.inline(F.array(F.struct(parsed.alias("text")))))
-    texts = [F.col("text")[name] for name in schema.names]
+    texts = [field_at("text", position) for position in range(len(schema))]
     values = [parse_field(text, column.dataType) for text, column in zip(texts, schema)]
     unparsable = [text.isNotNull() & value.isNull() for text, value in zip(texts, values)]
     reason = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.columns import is_true, sum_if
-from tallyguard.functions.money import from_cents, money_sum, to_cents
+from tallyguard.functions.money import from_parts, money_sum, sum_in_parts
 from tallyguard.functions.scores import is_fraud
 from tallyguard.operators.cleaning import GATE, RECEIVED, SENT, on_both_sides
 from tallyguard.operators.velocity import typed
@@ -201,7 +202,10 @@ def period_rollup(silver: DataFrame) -> DataFrame:
 
 
 def hourly_totals(inserted: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
-    """Counts and volume per step and type of the inserted rows, less those of the deleted ones."""
+    """Counts and volume per step and type of the inserted rows, less those of the deleted ones.
+
+    ``exact_cents`` and ``outsize_volume`` hold the volume unrounded, so that it can be adjusted.
+    """
     signed = inserted.withColumn("sign", F.lit(1))
     if deleted is not None:
         signed = signed.unionByName(deleted.withColumn("sign", F.lit(-1)))
@@ -212,12 +216,21 @@ def hourly_totals(inserted: DataFrame, deleted: DataFrame | None = None) -> Data
         .groupBy("step", "transaction_type")
         .agg(
             F.sum(sign).alias("total_transactions"),
-            from_cents(F.sum(sign * to_cents("amount"))).alias("total_volume"),
+            *adjustable_volume(*sum_in_parts(sign * F.col("amount"))),
             sum_if(is_fraud(), sign).alias("fraud_transactions"),
         )
     )
 
 
+def adjustable_volume(exact_cents: Column, outsize: Column) -> list[Column]:
+    """``total_volume``, and the two parts that it is rounded from."""
+    return [
+        from_parts(exact_cents, outsize).alias("total_volume"),
+        exact_cents.alias("exact_cents"),
+        outsize.alias("outsize_volume"),
+    ]
+
+
 def velocity_slice(
     velocity: DataFrame, transaction_type: str, first_date: date, last_date: date
 ) -> DataFrame:
@@ -235,13 +248,14 @@ def velocity_slice(
     )
 
 
-def gold_overview(report: DataFrame, velocity: DataFrame) -> DataFrame:
-    """Both gold tables side by side, per date and type."""
-    windows = velocity.groupBy(*REPORT_KEYS).agg(
+def gold_overview(
+    report: DataFrame, velocity: DataFrame, keys: Sequence[str] = REPORT_KEYS
+) -> DataFrame:
+    """Both gold tables side by side: the report's totals, and all and suspicious windows."""
+    windows = velocity.groupBy(*keys).agg(
         F.count("*").alias("velocity_rows"), F.count_if("is_suspicious").alias("suspicious_rows")
     )
-    totals = report.select(*REPORT_KEYS, "total_transactions", "total_volume")
-    return totals.join(windows, list(REPORT_KEYS), "full")
+    return report.groupBy(*keys).agg(*combined_totals()).join(windows, list(keys), "full")
 
 
 def reconcile_layers(

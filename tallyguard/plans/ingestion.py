@@ -103,13 +103,15 @@ def landing_batch_export(
     data_dir: str,
     rows_per_file: int = ROWS_PER_FILE,
     max_files: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Export bronze as small CSV files in event order, for a file stream to replay.
 
-    Each file holds one event day, and the days appear one after another. The files are read back as
-    a check: one row per day, with its rows, money and files.
+    Each file holds one event day, and the days appear one after another. Without a ``folder`` they
+    go below the shared one. The folder is read back as a check: one row per day, with its rows,
+    money and files.
     """
-    folder = Scratch(spark, "exported_files").path
+    folder = folder or Scratch(spark, "exported_files").path
     export_by_day(read_bronze(spark, data_dir), folder, rows_per_file, max_files)
     return (
         read_landing(spark, folder, multi_line=True)

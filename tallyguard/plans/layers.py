@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.jobs import gold, silver
+from tallyguard.jobs.deliveries import merge_delivery
 from tallyguard.jobs.medallion import LAYERS, layer_totals, refresh_layers
+from tallyguard.jobs.publishing import publish_layers
 from tallyguard.jobs.velocity_store import LIVE_VELOCITY
 from tallyguard.operators import reports
 from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.operators.velocity import GOLD_KEYS, WINDOW_COLUMNS
+from tallyguard.plans.masking import DEMO_SECRET
 from tallyguard.settings import Settings, load_settings
 from tallyguard.sources import catalog
 from tallyguard.sources.archive import restore_files
-from tallyguard.sources.inputs import INCOMING, read_bronze, read_input, register_bronze
+from tallyguard.sources.inputs import HISTORY, INCOMING, read_bronze, read_input, register_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.streaming.medallion import stream_layers
 from tallyguard.streaming.replay import catch_up, file_arrivals
@@ -30,7 +33,7 @@ def silver_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table, one row per clean bronze row.
     """
     lake = Lake.fresh(spark, "silver_refresh")
-    bronze_name = lake.qualified(catalog.BRONZE.name)
+    bronze_name = lake.table(catalog.BRONZE).name
     register_bronze(spark, data_dir, bronze_name)
     silver.refresh_silver(lake, bronze_name)
     return lake.table(catalog.SILVER).read()
@@ -115,7 +118,45 @@ def medallion_stream_run(
     for _ in file_arrivals(read_input(spark, data_dir, "landing_lines"), lake.landing_folder):
         for query in stream_layers(lake):
             catch_up(query)
-    return reports.gold_overview(lake.table(catalog.DAILY_REPORT).read(), LIVE_VELOCITY.read(lake))
+    both = reports.gold_overview(lake.table(catalog.DAILY_REPORT).read(), LIVE_VELOCITY.read(lake))
+    measures = ("total_transactions", "total_volume", "velocity_rows", "suspicious_rows")
+    return both.select(*reports.REPORT_KEYS, *measures)
+
+
+def medallion_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry two deliveries past the rules, upsert them into silver, and show gold after each.
+
+    A corrected resend thus changes the figures of the day on which the transaction happened. A file
+    with an impossible fraud label is refused whole. One row per delivery, event date and type.
+    """
+    lake = Lake.fresh(spark, "medallion_merge", Settings(validate_silver=True))
+    keys = ("event_date", "transaction_type")
+    measures = ("total_transactions", "total_volume", "fraud_transactions", "suspicious_rows")
+    report, windows = map(lake.table, (catalog.EVENT_DATE_REPORT, catalog.EVENT_DATE_VELOCITY))
+    log = lake.table(catalog.REFRESH_LOG)
+    for number, name in enumerate((HISTORY, INCOMING), start=1):
+        merge_delivery(lake, read_bronze(spark, data_dir, name), name)
+        both = reports.gold_overview(report.read(), windows.read(), keys)
+        log.append(both.select(F.lit(number).alias("delivery_no"), *keys, *measures))
+    return log.read()
+
+
+def layer_schemas_publish(
+    spark: SparkSession,
+    data_dir: str,
+    environment: str = "prod",
+    export_folder: str | None = None,
+    secret: str = DEMO_SECRET,
+) -> DataFrame:
+    """Publish each layer in its own database, with a masked export, and audit them for clear ids.
+
+    Access can then be granted by layer: only bronze and the restricted token map should hold clear
+    ids. Without an ``export_folder`` the export goes beside the layers. One row per dataset.
+    """
+    settings = replace(load_settings(environment), gold_tables=("report", "velocity"))
+    lake = Lake.fresh(spark, "published", settings)
+    lake.table(catalog.BRONZE).overwrite(read_bronze(spark, data_dir))
+    return publish_layers(lake, export_folder or f"{lake.root}/masked_bronze", secret)
 
 
 def medallion_selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +184,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     a difference. The velocity table should count each silver row four times.
     """
     lake = Lake.fresh(spark, "reconciliation", Settings(gold_tables=("report", "velocity")))
-    register_bronze(spark, data_dir, lake.qualified(catalog.BRONZE.name))
+    register_bronze(spark, data_dir, lake.table(catalog.BRONZE).name)
     refresh_layers(lake, ["silver", "gold"])
     layers = (catalog.BRONZE, catalog.SILVER, catalog.DAILY_REPORT, catalog.VELOCITY)
     return reports.reconcile_layers(*(lake.table(spec).read() for spec in layers))

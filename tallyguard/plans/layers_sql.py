@@ -2,12 +2,14 @@
 
 from tallyguard.plans.shared_sql import (
     GOLD_KEYS,
+    IN_CALENDAR,
     KEY,
     LANDED_ROWS,
     clean,
     pooled,
     report,
     silver,
+    timed,
     total,
     velocity,
 )
@@ -71,3 +73,44 @@ SELECT transaction_date, bronze_rows, bronze_rows - coalesce(n, 0) AS rejected_r
     coalesce(volume, 0) AS silver_volume, silver_rows AS report_transactions,
     silver_volume AS report_volume, 4 * silver_rows AS velocity_transactions
 FROM bronze LEFT JOIN kept USING (transaction_date)"""
+
+_MERGED = timed("merged")
+
+GOLD_AFTER_EACH_DELIVERY = f"""
+WITH delivered AS (
+    SELECT 1 AS came_with, * FROM transactions_raw
+    UNION ALL SELECT 2, * FROM transactions_incoming),
+accepted AS (
+    FROM delivered WHERE nameOrig IS NOT NULL AND nameDest IS NOT NULL
+    QUALIFY count(*) FILTER (isFraud NOT IN (0, 1)) OVER (PARTITION BY came_with, source_file) = 0),
+merged AS (
+    SELECT *, DATE '2024-01-01' + (step - 1) // 24 AS event_date
+    FROM {silver("accepted")} JOIN (VALUES (1), (2)) runs(delivery_no) ON came_with <= delivery_no
+    WHERE isFlaggedFraud IN (0, 1) AND {IN_CALENDAR}
+    QUALIFY row_number() OVER (PARTITION BY delivery_no, {KEY}
+        ORDER BY ingestion_timestamp DESC, came_with, isFraud DESC NULLS LAST, type DESC) = 1)
+SELECT delivery_no, event_date, transaction_type, total_transactions, total_volume,
+    fraud_transactions, count(*) FILTER (is_suspicious) AS suspicious_rows
+FROM {report(_MERGED, "delivery_no, event_date")}
+JOIN {velocity(_MERGED, "delivery_no, event_date, transaction_type, nameOrig", "event_time")}
+    USING (delivery_no, event_date, transaction_type)
+GROUP BY ALL"""
+
+CLEAR_IDS_BY_DATASET = " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, '{layer}' AS layer, count(*) AS row_count,
+        count({clear_id}) AS clear_id_rows FROM {rows}"""
+    for dataset, layer, clear_id, rows in (
+        ("transactions_raw", "bronze", "coalesce(nameOrig, nameDest)", "transactions_raw"),
+        ("masked_bronze", "export", "NULL", "transactions_raw"),
+        ("transactions_clean", "silver", "NULL", clean()),
+        ("daily_fraud_report", "gold", "NULL", report(silver())),
+        ("fraud_velocity_metrics", "gold", "NULL", velocity(silver(), GOLD_KEYS)),
+        (
+            "account_tokens",
+            "restricted",
+            "id",
+            """(SELECT DISTINCT unnest([nameOrig, nameDest]) AS id FROM transactions_raw)
+            WHERE id IS NOT NULL""",
+        ),
+    )
+)

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard.jobs.publishing import export_masked
 from tallyguard.operators import masking
 from tallyguard.operators.cleaning import to_silver, unmasked_silver
 from tallyguard.operators.investigation import answer_lookups
 from tallyguard.sources.catalog import TOKEN_MAP
 from tallyguard.sources.inputs import read_bronze, read_input
 from tallyguard.sources.lake import Lake
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import Scratch
 
 # A made-up secret that protects nothing. Pass your own for real accounts.
 DEMO_SECRET = "demo-secret"
 
 
-def masked_bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_bronze_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write all of bronze, bad rows included, to a new folder with both ids masked.
 
-    This is for people who study the raw data but may not know the accounts. Returns the written
-    rows.
+    This is for people who study the raw data but may not know the accounts. Without a ``folder``
+    the files go below the shared one. Returns the written rows.
     """
-    return materialize(masking.mask_accounts(read_bronze(spark, data_dir)), "masked_export")
+    folder = folder or f"{Scratch(spark, 'masked_export').path}/rows"
+    return export_masked(read_bronze(spark, data_dir), folder)
 
 
 def mask_token_map(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET) -> DataFrame:

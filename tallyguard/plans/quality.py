@@ -11,6 +11,7 @@ from tallyguard.operators.rules import DROP, INTAKE_RULES, load_rules, select_ru
 from tallyguard.sources.catalog import LOAD_VERDICTS, QUARANTINE, RULE_OUTCOMES
 from tallyguard.sources.inputs import INCOMING, read_bronze, read_input
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.tables import LOAD_ID
 
 
 def silver_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "fail_gate")
     delivery = read_bronze(spark, data_dir, INCOMING)
     load_whole_files(lake, delivery, select_rules(load_rules(), INTAKE_RULES))
-    return lake.table(LOAD_VERDICTS).read()
+    return lake.table(LOAD_VERDICTS).read().drop("checksum", LOAD_ID)
 
 
 def quality_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:

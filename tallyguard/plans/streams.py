@@ -8,10 +8,9 @@ function in :mod:`tallyguard.streaming`.
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from dataclasses import replace
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.jobs.velocity_store import EVENT_VELOCITY
 from tallyguard.models.classifier import FraudModel
 from tallyguard.operators.cleaning import clean, to_silver, with_event_date
-from tallyguard.operators.quality import RuleViolation
 from tallyguard.operators.rules import INTAKE_RULES, load_rules, select_rules
 from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, GOLD_KEYS
 from tallyguard.settings import Pace, Settings
-from tallyguard.sources.catalog import MERGED_SILVER
+from tallyguard.sources.catalog import EVENT_DATE_REPORT, MERGED_SILVER
 from tallyguard.sources.inputs import INCOMING, read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY, CORE_FIELDS
 from tallyguard.sources.tables import LOAD_ID
-from tallyguard.streaming import alerts, lateness, layers, quality, report, scoring, velocity
-from tallyguard.streaming.replay import Replay, catch_up, replay, replay_live
-from tallyguard.streaming.sinks import observed_totals
+from tallyguard.streaming import alerts, lateness, merging, quality, report, scoring, velocity
+from tallyguard.streaming.counters import counter_totals
+from tallyguard.streaming.replay import replay, replay_by_date, replay_live, replay_past_failure
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +52,7 @@ def stream_velocity_scores(
     """
     lake = Lake.fresh(spark, "stream_velocity")
     runs = replay(_activity(spark, data_dir), partial(velocity.start_event_velocity, lake), slices)
-    refused = sum((observed_totals(run, lateness.ARRIVAL_COUNTERS) for run in runs), Counter())
+    refused = counter_totals(lake, EVENT_VELOCITY.name, runs[-1])
     log.warning("%d rows came too early and %d too late", refused["too_early"], refused["too_late"])
     return EVENT_VELOCITY.read(lake).select(
         *ACCOUNT_AND_TYPE,
@@ -92,8 +90,8 @@ def stream_velocity_live_updates(
 ) -> DataFrame:
     """The feed of provisional scores from a stream that keeps running on a timed trigger.
 
-    Dashboards can show a burst while it is building up. One row per window and change; the row with
-    the highest ``update_no`` is the window's present state.
+    Dashboards can show a burst while it is building up. One row per window and ingestion time that
+    changed it; the row with the highest ``update_no`` is the window's present state.
     """
     lake = Lake.fresh(spark, "score_feed", Settings(pace=Pace(interval)))
     replay_live(_activity(spark, data_dir), partial(velocity.start_score_feed, lake), slices)
@@ -115,10 +113,14 @@ def stream_late_rows(spark: SparkSession, data_dir: str, slices: int | None = No
     """Divert the rows that fall behind the event-time watermark, and report each day's losses.
 
     A watermark drops such rows silently; here they go to a side table from which scores can be
-    repaired. One row per ingestion date.
+    repaired. Each ingestion date is a batch, unless ``slices`` are given, and has one row.
     """
-    lake = Lake.fresh(spark, "late_rows")
-    replay(read_bronze(spark, data_dir), partial(lateness.start_late_row_diversion, lake), slices)
+    lake = Lake.fresh(spark, "late_rows", Settings(pace=Pace("0 seconds")))
+    start = partial(lateness.start_late_row_diversion, lake)
+    if slices:
+        replay(read_bronze(spark, data_dir), start, slices)
+    else:
+        replay_by_date(read_bronze(spark, data_dir), start)
     return lateness.lateness_by_day(lake)
 
 
@@ -143,11 +145,27 @@ def stream_silver_merge(spark: SparkSession, data_dir: str, slices: int | None =
     table: the first ingested row of each key.
     """
     lake = Lake.fresh(spark, "stream_merge")
-    replay(read_bronze(spark, data_dir), partial(layers.start_silver_merge, lake), slices)
+    replay(read_bronze(spark, data_dir), partial(merging.start_silver_merge, lake), slices)
     silver = lake.table(MERGED_SILVER).read()
     return silver.select(*BUSINESS_KEY, "isFraud", "ingestion_timestamp", "transaction_date")
 
 
+def stream_merge_to_gold(
+    spark: SparkSession, data_dir: str, slices: int | None = None
+) -> DataFrame:
+    """Stream both deliveries past all rules, merge them into silver and keep both gold tables.
+
+    An impossible fraud label stops the stream, which then resumes with such rows in quarantine. One
+    row per ingestion date accounts for every row: rejected, quarantined, resent or in gold.
+    """
+    lake = Lake.fresh(spark, "merge_to_gold", Settings(validate_silver=True))
+    lenient = replace(lake, settings=replace(lake.settings, quarantine_failures=True))
+    pooled = read_bronze(spark, data_dir).unionByName(read_bronze(spark, data_dir, INCOMING))
+    start = merging.start_merge_to_gold
+    replay_past_failure(pooled, partial(start, lake), partial(start, lenient), slices)
+    return merging.outcomes_by_date(lake)
+
+
 def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Keep a daily fraud report by event date current, however late the rows come.
 
@@ -158,10 +176,10 @@ def stream_daily_report(spark: SparkSession, data_dir: str, slices: int | None =
 
     def start(stream: DataFrame) -> StreamingQuery:
         dated = with_event_date(to_silver(stream))
-        return report.start_report(lake, dated, report.EVENT_DATE_REPORT)
+        return report.start_report(lake, dated, EVENT_DATE_REPORT)
 
     replay(_activity(spark, data_dir), start, slices)
-    stored = lake.table(report.EVENT_DATE_REPORT).read()
+    stored = lake.table(EVENT_DATE_REPORT).read()
     return stored.select(
         "event_date",
         "transaction_type",
@@ -209,17 +227,8 @@ def stream_fail_and_resume(
     lake = Lake.fresh(spark, "fail_and_resume")
     delivery = read_bronze(spark, data_dir, INCOMING)
     rules = select_rules(load_rules(), INTAKE_RULES)
-    quarantine = False
-    with Replay(delivery, slices) as history:
-        for _ in history.arrivals():
-            try:
-                catch_up(quality.start_rule_gate(lake, history.stream, rules, quarantine))
-            except StreamingQueryException as stop:
-                if RuleViolation.__name__ not in str(stop):
-                    raise
-                quarantine = True
-                catch_up(quality.start_rule_gate(lake, history.stream, rules, quarantine))
-
+    start = partial(quality.start_rule_gate, lake, rules=rules)
+    replay_past_failure(delivery, start, partial(start, quarantine=True), slices)
     accepted, quarantined = (
         lake.table(spec).read().select(*delivery.columns, F.lit(outcome).alias("outcome"))
         for spec, outcome in ((quality.ACCEPTED, "accepted"), (quality.QUARANTINE, "quarantined"))

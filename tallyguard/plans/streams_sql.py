@@ -4,13 +4,17 @@ from tallyguard.plans.shared_sql import (
     FRAUD_COUNT,
     GOLD_KEYS,
     HIGH_VALUE_COUNT,
+    IS_CLEAN,
     KEY,
     KNOWN_TYPE,
+    SCORE,
     clean,
     in_windows,
+    pooled,
     report,
     silver,
     timed,
+    total,
     velocity,
 )
 
@@ -30,6 +34,19 @@ SELECT {GOLD_KEYS}, window_start, window_end, tx_count, total_amount, is_suspici
 FROM {velocity(silver(), GOLD_KEYS)}
 WHERE window_end <= (SELECT max(ingestion_timestamp) FROM {clean()}) - INTERVAL 2 HOUR"""
 
+PROVISIONAL_SCORES = f"""
+WITH windowed AS (FROM {in_windows(silver())}),
+changes AS (
+    SELECT DISTINCT nameOrig, type, window_start, ingestion_timestamp AS updated_at FROM windowed)
+SELECT nameOrig, transaction_type, count(*) AS tx_count, {total()} AS total_amount,
+    total_amount / tx_count AS avg_amount, max(amount) AS max_amount, {FRAUD_COUNT} AS fraud_count,
+    {HIGH_VALUE_COUNT} AS high_value_count, window_start, window_end, {SCORE} AS fraud_score,
+    fraud_score >= 0.7 AS is_suspicious, count(DISTINCT ingestion_timestamp) AS update_no,
+    updated_at
+FROM changes JOIN windowed USING (nameOrig, type, window_start)
+WHERE ingestion_timestamp <= updated_at
+GROUP BY nameOrig, transaction_type, window_start, window_end, updated_at"""
+
 ALERTS = f"""
 SELECT nameOrig, transaction_type, window_start, window_end,
     min(ingestion_timestamp) AS triggered_at
@@ -62,6 +79,32 @@ SELECT {KEY}, isFraud, ingestion_timestamp, transaction_date FROM {silver()}
 QUALIFY row_number() OVER (
     PARTITION BY {KEY} ORDER BY ingestion_timestamp, isFraud NULLS LAST) = 1"""
 
+MERGE_OUTCOMES_BY_DATE = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN nameOrig IS NULL OR nameDest IS NULL THEN 'rejected'
+        WHEN isFraud NOT IN (0, 1) THEN 'quarantined'
+        WHEN isFlaggedFraud IN (0, 1) AND {IS_CLEAN} THEN 'survivor' ELSE 'rejected' END AS outcome
+    FROM {pooled("transactions_raw", "transactions_incoming")}),
+merged AS (
+    FROM {silver("judged")} WHERE outcome = 'survivor' QUALIFY row_number() OVER (
+        PARTITION BY {KEY} ORDER BY ingestion_timestamp, isFraud NULLS LAST, type) = 1),
+intake AS (
+    SELECT ingestion_timestamp::DATE AS transaction_date,
+        count(*) FILTER (outcome = 'rejected') AS rejected_rows,
+        count(*) FILTER (outcome = 'quarantined') AS quarantined_rows,
+        count(*) FILTER (outcome = 'survivor') AS survivors
+    FROM judged GROUP BY ALL),
+stored AS (
+    SELECT transaction_date, count(*) AS n, {total()} AS volume, {FRAUD_COUNT} AS fraud
+    FROM merged GROUP BY ALL),
+alerts AS (
+    SELECT transaction_date, count(*) AS suspicious
+    FROM {velocity("merged", GOLD_KEYS)} WHERE is_suspicious GROUP BY ALL)
+SELECT transaction_date, rejected_rows, quarantined_rows, survivors - coalesce(n, 0) AS resent_rows,
+    coalesce(n, 0) AS total_transactions, coalesce(volume, 0) AS total_volume,
+    coalesce(fraud, 0) AS fraud_transactions, coalesce(suspicious, 0) AS suspicious_rows
+FROM intake LEFT JOIN stored USING (transaction_date) LEFT JOIN alerts USING (transaction_date)"""
+
 REPORT_BY_EVENT_DATE = f"""
 SELECT event_date, transaction_type, total_transactions, total_volume, fraud_transactions,
     fraud_rate, unique_originators, unique_recipients

@@ -14,6 +14,16 @@ HIGH_VALUE_THRESHOLD = 10000.0
 MAX_WINDOW_HOURS = 24
 ALLOWED_LATENESS_HOURS = 2
 GOLD_LAYOUTS = ("partitioned", "clustered")
+# The layer with which each tier of table is stored. Bronze and restricted hold clear account ids.
+LAYER_OF_TIER = {
+    "bronze": "bronze",
+    "quarantine": "bronze",
+    "silver": "silver",
+    "audit": "silver",
+    "gold": "gold",
+    "state": "gold",
+    "restricted": "restricted",
+}
 GOLD_TABLES = ("velocity", "report", "summary")
 
 
@@ -41,10 +51,15 @@ class Scoring:
 
 @dataclass(frozen=True)
 class Pace:
-    """How fast a stream runs: every ``trigger_interval``, or ``once`` until it has caught up."""
+    """How fast a stream runs: every ``trigger_interval``, or ``once`` until it has caught up.
+
+    A stream remembers every file that it has read. ``max_file_age_days`` lets it forget those that
+    are so much older than its newest, but it then also skips a file that lands with such an age.
+    """
 
     trigger_interval: str = "once"
     max_files_per_trigger: int | None = None
+    max_file_age_days: int | None = None
 
     @property
     def once(self) -> bool:
@@ -58,21 +73,29 @@ class Settings:
     ``root`` holds the tables and defaults to a folder named after the database below
     ``spark.checkpoint.dir``. The landing and checkpoint folders default to places below ``root``.
     ``table_names`` maps a table's usual name to the one it has in this environment.
-    ``validate_silver`` makes the batch job apply the rule file, and ``raise_alerts`` adds the
-    alerts table to the continuous job.
+    ``layer_databases`` gives bronze, silver, gold or restricted a database and folder of its own.
+    ``multi_line`` allows line breaks within the quoted fields of landing files.
+
+    ``validate_silver`` applies the whole rule file on every way into silver. With ``merge_silver``
+    the continuous job merges by business key instead of appending, and with ``quarantine_failures``
+    that merge sets aside the rows that would stop it. ``raise_alerts`` adds the alerts table.
     """
 
     database: str = "tallyguard"
+    layer_databases: Mapping[str, str] = field(default_factory=dict)
     root: str | None = None
     landing_folder: str | None = None
     checkpoint_folder: str | None = None
     schema_file: str | None = None
+    multi_line: bool = False
     rules_file: str | None = None
     table_format: str = "parquet"
     table_names: Mapping[str, str] = field(default_factory=dict)
     gold_tables: tuple[str, ...] = GOLD_TABLES
     gold_layout: str = "partitioned"
     validate_silver: bool = False
+    merge_silver: bool = False
+    quarantine_failures: bool = False
     raise_alerts: bool = False
     scoring: Scoring = Scoring()
     pace: Pace = Pace()
@@ -81,6 +104,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.gold_layout not in GOLD_LAYOUTS:
             raise ValueError(f"gold_layout must be one of {GOLD_LAYOUTS}")
+        if unknown := set(self.layer_databases) - set(LAYER_OF_TIER.values()):
+            raise ValueError(f"layer_databases names unknown layers: {sorted(unknown)}")
         if not set(self.gold_tables) <= set(GOLD_TABLES):
             raise ValueError(f"gold_tables must be among {GOLD_TABLES}")
 

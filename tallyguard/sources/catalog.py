@@ -17,20 +17,18 @@ CORRUPT_LINES = TableSpec("corrupt_lines", "quarantine", "CSV lines that do not
 
 ACCEPTED = TableSpec("transactions_accepted", "bronze", "Bronze rows that passed the rules")
 QUARANTINE = TableSpec("transactions_quarantined", "quarantine", "Bronze rows that broke a rule")
-LOAD_VERDICTS = TableSpec("load_verdicts", "audit", "Whether each file was accepted or refused")
+ACCEPTED_BY_DELIVERY = replace(ACCEPTED, partition_by=BY_LOAD)
+LOAD_VERDICTS = TableSpec("load_verdicts", "audit", "Whether each file was accepted", BY_LOAD)
+DELIVERY_VERDICTS = replace(LOAD_VERDICTS, name="delivery_verdicts")
 RULE_OUTCOMES = TableSpec("rule_outcomes", "audit", "Rows checked and violating per rule")
+DELIVERY_OUTCOMES = replace(RULE_OUTCOMES, name="delivery_rule_outcomes", partition_by=BY_LOAD)
 REFRESH_LOG = TableSpec("refresh_log", "audit", "What each layer held after each refresh")
 TOKEN_MAP = TableSpec("account_tokens", "restricted", "Clear account ids with their tokens")
 
 SILVER = TableSpec("transactions_clean", "silver", "Valid transactions with masked account ids")
 SILVER_BY_DELIVERY = replace(SILVER, partition_by=BY_LOAD)
 # The event day follows from the business key, so a merge reads only the days that it brings.
-MERGED_SILVER = TableSpec(
-    "transactions_merged",
-    "silver",
-    "Valid, masked transactions, maintained by business key",
-    partition_by=(EVENT_DAY, LOAD_ID),
-)
+MERGED_SILVER = replace(SILVER, partition_by=(EVENT_DAY, LOAD_ID))
 SILVER_CHANGES = TableSpec("silver_changes", "silver", "Records inserted, deleted or updated")
 SILVER_REPLICA = TableSpec("silver_replica", "silver", "A copy fed by changes", (EVENT_DAY,))
 
@@ -40,6 +38,12 @@ VELOCITY = TableSpec(
 DAILY_REPORT = TableSpec(
     "daily_fraud_report", "gold", "Fraud figures per date and type", BY_DATE, few_rows=True
 )
+EVENT_DATE_REPORT = replace(
+    DAILY_REPORT, name="daily_fraud_report_by_event", partition_by=("event_date",)
+)
+EVENT_DATE_VELOCITY = replace(
+    VELOCITY, name="fraud_velocity_metrics_by_event", partition_by=("event_date",)
+)
 DAILY_SUMMARY = TableSpec("daily_fraud_summary", "gold", "Main fraud figures per date and type")
 HOURLY_TOTALS = TableSpec(
     "hourly_totals", "gold", "Totals per step and type", (EVENT_DAY,), few_rows=True

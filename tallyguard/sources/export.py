@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import event_day
 from tallyguard.functions.csv_fields import CSV_DIALECT
-from tallyguard.sources.files import Files
 from tallyguard.sources.schema import SOURCE_FIELDS
-from tallyguard.sources.scratch import Scratch
+from tallyguard.sources.scratch import Scratch, unique_name
 
 ROWS_PER_FILE = 5000
-_PARALLEL_MOVES = 16
 
 
 def export_by_day(
@@ -28,9 +21,10 @@ def export_by_day(
 ) -> int:
     """Write the source fields as CSV files of one event day each, and return how many.
 
-    One Spark job writes all files out of sight. They are then moved into ``folder`` day by day,
-    with rising modification times, which is the order in which a file stream takes them. Rows
-    without an event time come first, as day 0. ``max_files`` stops after that many files.
+    The table is read once and divided by day. The days are then written one after another, because
+    a file stream takes files in the order of their modification times, and each appears in
+    ``folder`` by a single rename. Rows without an event time come first, as day 0. ``max_files``
+    stops after that many files.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
@@ -38,29 +32,26 @@ def export_by_day(
     # Each task leaves one short file per day. Only where files are counted is that worth a shuffle.
     if max_files is not None:
         rows = rows.hint("rebalance", "day")
-    writer = rows.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=rows_per_file)
+    spark, export_id = transactions.sparkSession, unique_name("export")
     exported = 0
-    with Scratch(transactions.sparkSession, "_export", parent=folder) as staging:
-        writer.partitionBy("day").csv(f"{staging.path}/days")
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            for day, stamp in zip(staging.files.names_in(f"{staging.path}/days"), rising_stamps()):
-                source = f"{staging.path}/days/{day}"
-                target = f"{folder}/{day.replace('=', '-')}"
-                room = None if max_files is None else max_files - exported
-                names = staging.files.names_in(source)[:room]
-                list(pool.map(partial(_release, staging.files, source, target, stamp), names))
-                exported += len(names)
+    with Scratch(spark, "_export", parent=folder) as staging:
+        files, days = staging.files, f"{staging.path}/days"
+        rows.write.partitionBy("day").parquet(days)
+        for day in files.names_in(days):
+            if exported == max_files:
+                break
+            name = f"{day.replace('=', '-')}-{export_id}"
+            written = f"{staging.path}/{name}"
+            of_day = spark.read.schema(rows.drop("day").schema).parquet(f"{days}/{day}")
+            of_day.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(
+                written, header=True
+            )
+            file_count = files.count_matching(f"{written}/part-*")
+            if max_files is not None and exported + file_count > max_files:
+                file_count = max_files - exported
+                for file_name in files.names_in(written)[:file_count]:
+                    files.move(f"{written}/{file_name}", f"{written}-allowed/{file_name}")
+                written = f"{written}-allowed"
+            files.move(written, f"{folder}/{name}")
+            exported += file_count
     return exported
-
-
-def rising_stamps() -> Iterator[int]:
-    """The present in epoch milliseconds, but always later than the time before."""
-    stamp = 0
-    while True:
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        yield stamp
-
-
-def _release(files: Files, source: str, target_stem: str, stamp: int, name: str) -> None:
-    files.set_modified(f"{source}/{name}", stamp)
-    files.move(f"{source}/{name}", f"{target_stem}-{name}")

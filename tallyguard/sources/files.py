@@ -42,11 +42,16 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return [entry.getPath().toString() for entry in found]
 
+    def count_matching(self, pattern: str) -> int:
+        """How many paths fit a pattern, without fetching them."""
+        return len(self._system.globStatus(self._path(pattern)))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error and is left alone."""
         destination = self._path(target)
         if self._system.exists(destination):
             raise FileExistsError(target)
+        self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from tallyguard.settings import Settings
+from tallyguard.settings import LAYER_OF_TIER, Settings
 from tallyguard.sources.files import Files
 from tallyguard.sources.scratch import shared_folder, unique_name
 from tallyguard.sources.tables import Table, TableSpec, sql_text
@@ -22,17 +22,22 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings) -> Lake:
-        """The lake of an environment; its database is created if it is missing."""
+        """The lake of an environment; its databases are created if they are missing."""
         root = settings.root or f"{shared_folder(spark)}/{settings.database}"
         root = Files(spark, root).absolute(root).rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {settings.database} LOCATION {sql_text(root)}")
+        folders = {name: f"{root}/{layer}" for layer, name in settings.layer_databases.items()}
+        for database, folder in (folders | {settings.database: root}).items():
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(folder)}")
         return cls(spark, settings, root)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, settings: Settings = Settings()) -> Lake:
         """An empty lake in the shared folder, for a run that must not meet any other."""
         own_places = {"root": None, "landing_folder": None, "checkpoint_folder": None}
-        return cls.open(spark, replace(settings, database=unique_name(purpose), **own_places))
+        name = unique_name(purpose)
+        by_layer = {layer: f"{name}_{layer}" for layer in settings.layer_databases}
+        renamed = replace(settings, database=name, layer_databases=by_layer, **own_places)
+        return cls.open(spark, renamed)
 
     @property
     def landing_folder(self) -> str:
@@ -45,14 +50,22 @@ class Lake:
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoint_folder}/{job}"
 
+    def stream_name(self, job: str) -> str:
+        return f"{self.settings.database}.{job}"
+
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}.json"
 
-    def qualified(self, usual_name: str) -> str:
+    def database(self, tier: str) -> str:
+        """The database that holds the tables of this tier."""
+        return self.settings.layer_databases.get(LAYER_OF_TIER[tier], self.settings.database)
+
+    def qualified(self, usual_name: str, tier: str) -> str:
         """The catalog name of a table or view in this environment."""
-        return f"{self.settings.database}.{self.settings.table_names.get(usual_name, usual_name)}"
+        return f"{self.database(tier)}.{self.settings.table_names.get(usual_name, usual_name)}"
 
     def table(self, spec: TableSpec) -> Table:
-        name = self.qualified(spec.name)
-        location = f"{self.root}/tables/{name.rpartition('.')[2]}"
+        name, layer = self.qualified(spec.name, spec.tier), LAYER_OF_TIER[spec.tier]
+        folder = layer if layer in self.settings.layer_databases else "tables"
+        location = f"{self.root}/{folder}/{name.rpartition('.')[2]}"
         return Table(self.spark, name, location, spec, self.settings.table_format)

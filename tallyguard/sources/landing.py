@@ -5,16 +5,28 @@ from __future__ import annotations
 import csv
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallyguard.functions.columns import quoted
-from tallyguard.functions.csv_fields import CSV_DIALECT, as_text, parse_field
+from tallyguard.functions.csv_fields import (
+    CSV_DIALECT,
+    as_text,
+    field_at,
+    leading_fields,
+    parse_field,
+)
+from tallyguard.settings import Pace
 from tallyguard.sources.arrivals import with_arrival
 from tallyguard.sources.schema import SOURCE_SCHEMA
+from tallyguard.sources.tables import ANY_FILE_AGE
 
 _READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# Unicode reserves these two as non-characters. With them as separator and quote, the CSV reader
+# only skips headers and blank lines, and hands over every other line whole.
+_WHOLE_LINES = {**_READ_OPTIONS, "sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
 
 
 def read_landing(
@@ -23,23 +35,25 @@ def read_landing(
     """Bronze rows from CSV files with a header: the schema's fields, then when and whence.
 
     Fields match by position. Empty, missing and unparsable ones are null, and extra ones are
-    ignored. ``multi_line`` allows line breaks in quoted fields, but then each file is one task.
+    ignored, however many there are. ``multi_line`` allows line breaks in quoted fields. Each file
+    is then one task, and Spark's own parser reads it, which refuses over 20,480 fields in a row.
     """
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
-    return _as_bronze(reader.schema(as_text(schema)).csv(folder), schema)
+    return _as_bronze(spark.read, folder, schema, multi_line)
 
 
 def stream_landing(
     spark: SparkSession,
     folder: str,
     schema: StructType = SOURCE_SCHEMA,
-    max_files_per_trigger: int | None = None,
+    pace: Pace = Pace(),
+    multi_line: bool = False,
 ) -> DataFrame:
     """As :func:`read_landing`, for files as they land, oldest first."""
-    reader = spark.readStream.options(**_READ_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_bronze(reader.schema(as_text(schema)).csv(folder), schema)
+    age = f"{pace.max_file_age_days}d" if pace.max_file_age_days else ANY_FILE_AGE
+    reader = spark.readStream.option("maxFileAge", age)
+    if pace.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", pace.max_files_per_trigger)
+    return _as_bronze(reader, folder, schema, multi_line)
 
 
 def read_untyped(
@@ -53,8 +67,8 @@ def read_untyped(
     first_path = with_arrival(paths).agg(F.min_by("path", "source_file")).first()[0]
     header = _first_line(spark, first_path) if first_path else []
     width = width or len(header)
-    schema = StructType([StructField(f"field_{n + 1}", StringType()) for n in range(width)])
-    fields = spark.read.options(**_READ_OPTIONS).schema(schema).csv(folder)
+    lines = _split_lines(spark.read, folder, width)
+    fields = lines.select(*(field_at("fields", n).alias(f"field_{n + 1}") for n in range(width)))
     return fields, (header + [None] * width)[:width]
 
 
@@ -64,11 +78,23 @@ def _first_line(spark: SparkSession, path: str) -> list[str | None]:
     return [name or None for name in next(csv.reader([line]))]
 
 
-def _as_bronze(text_rows: DataFrame, schema: StructType) -> DataFrame:
+def _split_lines(reader: DataFrameReader | DataStreamReader, folder: str, width: int) -> DataFrame:
+    lines = with_arrival(reader.options(**_WHOLE_LINES).schema("line string").csv(folder))
+    return lines.withColumn("fields", leading_fields("line", width))
+
+
+def _as_bronze(
+    reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType, multi_line: bool
+) -> DataFrame:
+    if multi_line:
+        reader = reader.options(**_READ_OPTIONS, multiLine=True).schema(as_text(schema))
+        rows = with_arrival(reader.csv(folder))
+        texts = [F.col(quoted(name)) for name in schema.names]
+    else:
+        rows = _split_lines(reader, folder, len(schema))
+        texts = [field_at("fields", position) for position in range(len(schema))]
     typed = [
-        parse_field(quoted(column.name), column.dataType).alias(
-            column.name, metadata=column.metadata
-        )
-        for column in schema
+        parse_field(text, column.dataType).alias(column.name, metadata=column.metadata)
+        for text, column in zip(texts, schema)
     ]
-    return with_arrival(text_rows).select(*typed, "ingestion_timestamp", "source_file")
+    return rows.select(*typed, "ingestion_timestamp", "source_file")

@@ -1,9 +1,10 @@
 """Changing rows of a table that has no transactions.
 
 New content that is computed from the partitions it replaces would be lost if the job died while
-replacing them. So it is staged first, with a note of what it replaces. Whoever comes next
-finishes a staged rewrite before reading the table, and a finished load is never applied again.
-A table may have only one writer at a time.
+replacing them. So it is staged in the table's layout, with a note of what it replaces, and then
+moved in folder by folder: each row is written once. Whoever comes next finishes a staged rewrite
+before reading the table, and a finished load is never applied again. A table may have only one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import json
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyguard.sources.files import Files
 from tallyguard.sources.scratch import Scratch
@@ -46,26 +46,18 @@ class Rewrites:
 
         The rows are not shuffled again: those that come from the table are already in its layout.
         """
-        columns = self._table.spec.partition_by
-        staging = Scratch(self._table.spark, "rewrite", parent=self._staged)
-        as_text = F.struct(*[F.col(column).cast("string") for column in columns])
-        staged = staging.save(rows, partitions=F.collect_set(as_text))
-        filled = set(map(tuple, staged.measures["partitions"]))
-        emptied = [
-            partition
-            for partition in self._table.partitions(scope)
-            if tuple(partition[column] for column in columns) not in filled
-        ]
-        note = {"load_id": load_id, "path": staged.path, "emptied": emptied}
+        table = self._table
+        staging = Scratch(table.spark, "rewrite", parent=self._staged)
+        path = f"{staging.path}/rows"
+        table.stage(rows.to(table.read().schema), path)
+        emptied = sorted({*table.partition_folders(scope)} - {*table.staged_partitions(path)})
+        note = {"load_id": load_id, "path": path, "emptied": emptied}
         self._files.write_text(f"{staging.path}/note.json", json.dumps(note))
         self._publish(**note)
         staging.discard()
 
-    def _publish(self, load_id: str, path: str, emptied: list[dict[str, str]]) -> None:
-        rows = self._table.spark.read.schema(self._table.read().schema).parquet(path)
-        self._table.replace_partitions(rows, arranged=True)
-        for partition in emptied:
-            self._table.empty_partition(partition)
+    def _publish(self, load_id: str, path: str, emptied: list[str]) -> None:
+        self._table.exchange_partitions(path, emptied)
         self._files.write_text(self._receipt(load_id), "")
 
     def _receipt(self, load_id: str) -> str:

@@ -1,11 +1,17 @@
-"""Catalog tables over plain files, and the ways in which jobs write to them."""
+"""Catalog tables over plain files, and the ways in which jobs write to them.
+
+Content that takes the place of stored rows is written beside the table and moved in when it is
+complete. The folders that it displaces are kept in ``_replaced`` beside the table.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyguard.functions.columns import quoted
 from tallyguard.sources.files import Files
+from tallyguard.sources.scratch import Scratch, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +28,9 @@ log = logging.getLogger(__name__)
 # load again without doubling it.
 LOAD_ID = "load_id"
 
+# A file stream ignores files that are older than its newest by more than a week, or by this much.
+ANY_FILE_AGE = "1000000d"
+
 # Selects partitions: for each named column, the values to take.
 Scope = Mapping[str, Collection[object]]
 
@@ -61,11 +71,17 @@ class Table:
     spec: TableSpec
     file_format: str = "parquet"
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.location)
+
     def exists(self) -> bool:
         """Whether the table is there. Files that the catalog has forgotten are registered again."""
+        if self._files.exists(self._beside("_next")) and not self._files.exists(self.location):
+            self._move_next_in()
         if self.spark.catalog.tableExists(self.name):
             return True
-        partition_by = _stored_layout(Files(self.spark, self.location), self.location)
+        partition_by = _stored_layout(self._files, self.location)
         if partition_by is None:
             return False
         found = self.spark.read.option("mergeSchema", True).load(self.location, self.file_format)
@@ -78,13 +94,13 @@ class Table:
 
     def is_stream_sink(self) -> bool:
         """Whether a stream appends to this table. Readers then see only the files that it wrote."""
-        return Files(self.spark, self.location).exists(f"{self.location}/_spark_metadata")
+        return self._files.exists(f"{self.location}/_spark_metadata")
 
     def create(self, schema: StructType) -> None:
         """Create the table unless it exists. One that is divided differently is refused."""
         if not self.exists():
             self._declare(schema, self.spec.partition_by)
-        elif not self._has_layout():
+        elif not self.has_layout():
             raise ValueError(f"{self.name} is stored in another layout and has to be rebuilt")
 
     def refresh(self) -> None:
@@ -104,18 +120,11 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The rows as they are appended."""
         self.refresh()
-        return self.spark.readStream.table(self.name)
+        return self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(self.name)
 
     def partitions(self, scope: Scope | None = None) -> list[dict[str, str]]:
         """The stored partitions, each as its column values in text."""
-        if not self.exists():
-            return []
-        wanted = {column: set(map(str, values)) for column, values in (scope or {}).items()}
-        stored = [
-            dict(map(unquote, level.split("=", 1)) for level in row.partition.split("/"))
-            for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        ]
-        return [part for part in stored if all(part[name] in wanted[name] for name in wanted)]
+        return [_partition_values(folder) for folder in self.partition_folders(scope)]
 
     def loads(self) -> set[str]:
         """The ids of the loads that a table divided by them holds."""
@@ -124,14 +133,72 @@ class Table:
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
         """Replace the whole content, and the schema and layout if they differ.
 
-        ``arranged`` promises that the rows are already spread over tasks as the layout needs.
+        If the write fails, the table stays as it was. ``arranged`` promises that the rows are
+        already spread over tasks as the layout needs.
         """
-        if self.spark.catalog.tableExists(self.name):
-            same_columns = dict(self.spark.table(self.name).dtypes) == dict(rows.dtypes)
-            if not (same_columns and self._has_layout()):
-                self.spark.sql(f"DROP TABLE {self.name}")
-        self._declare(rows.schema, self.spec.partition_by)
-        return self._insert(rows if arranged else self.arrange(rows), self._overwriting("static"))
+        rows = rows if arranged else self.arrange(rows)
+        if not self._files.names_in(self.location):
+            self._declare_like(rows)
+            return self._insert(rows, self._overwriting("static"))
+        with Scratch(self.spark, "overwrite", parent=self._beside("_staged")) as staging:
+            row_count = self.stage(rows, f"{staging.path}/rows")
+            self._set_aside([self._beside("_next")])
+            self._files.move(f"{staging.path}/rows", self._beside("_next"))
+        self._set_aside([self.location])
+        self._declare_like(rows)
+        self._move_next_in()
+        return row_count
+
+    def stage(self, rows: DataFrame, folder: str) -> int:
+        """Write rows to a new folder in the table's format and layout. The table is left alone."""
+        counted, written = self._counted(rows)
+        counted.write.save(folder, self.file_format, partitionBy=list(self.spec.partition_by))
+        return self._report(written)
+
+    def staged_partitions(self, folder: str) -> list[str]:
+        """The partition folders below a folder in the table's layout, relative to it."""
+        found = [""]
+        for _ in self.spec.partition_by:
+            found = [f"{at}/{name}" for at in found for name in self._files.names_in(folder + at)]
+        return [path.lstrip("/") for path in found]
+
+    def exchange_partitions(self, folder: str, emptied: Sequence[str]) -> None:
+        """Move the partitions staged in ``folder`` in, and take the ``emptied`` ones out.
+
+        After an interruption, calling it again does what was left.
+        """
+        arriving = self.staged_partitions(folder)
+        if arriving:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_in_sql(arriving, ' ')}")
+        self._set_aside([f"{self.location}/{partition}" for partition in (*arriving, *emptied)])
+        for partition in arriving:
+            self._files.move(f"{folder}/{partition}", f"{self.location}/{partition}")
+        if emptied:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_in_sql(emptied, ', ')}")
+        self.refresh()
+
+    def partition_folders(self, scope: Scope | None = None) -> list[str]:
+        """The folders of the stored partitions in ``scope``, relative to the table's own."""
+        if not self.exists():
+            return []
+        wanted = {column: set(map(str, values)) for column, values in (scope or {}).items()}
+        return [
+            folder
+            for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            if all(_partition_values(folder)[name] in wanted[name] for name in wanted)
+        ]
+
+    def require_within_load(self, rows: DataFrame, load_id: str) -> int:
+        """Raise unless ``rows`` include all that is stored under this id; return how much that is.
+
+        A repeated load passes, also one that was cut short. A different one would replace it.
+        """
+        if load_id not in self.loads():
+            return 0
+        stored = self.read({LOAD_ID: [load_id]}).select(rows.columns)
+        if not stored.exceptAll(rows).isEmpty():
+            raise ValueError(f"{self.name} already holds other rows as load {load_id!r}")
+        return stored.count()
 
     def append(self, rows: DataFrame) -> int:
         self.create(rows.schema)
@@ -148,13 +215,6 @@ class Table:
             raise ValueError(f"{self.name} is not divided by {LOAD_ID}")
         return self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), arranged)
 
-    def empty_partition(self, partition: Mapping[str, str]) -> None:
-        """Overwrite one partition with no rows, and take it out of the catalog."""
-        values = ", ".join(f"{quoted(name)} = {sql_text(text)}" for name, text in partition.items())
-        nothing = self.spark.range(0, 0, 1, 1).to(self.read().drop(*partition).schema)
-        self._insert(nothing, f"{self._overwriting('static')} PARTITION ({values})")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
-
     def widen(self, schema: StructType) -> list[str]:
         """Add the columns of ``schema`` that the table lacks; stored rows read them as null."""
         stored = {column.name.lower(): column.dataType for column in self.read().schema}
@@ -179,11 +239,39 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *varying)
         return rows.hint("rebalance", *varying) if varying else rows
 
-    def _has_layout(self) -> bool:
+    def has_layout(self) -> bool:
         """Whether the catalog divides the table as the specification does."""
+        return self._catalog_layout() == self.spec.partition_by
+
+    def _catalog_layout(self) -> tuple[str, ...]:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        partition_by = json.loads(description[0]).get("partition_columns", [])
-        return tuple(partition_by) == self.spec.partition_by
+        return tuple(json.loads(description[0]).get("partition_columns", []))
+
+    def _beside(self, purpose: str) -> str:
+        parent, _, own_name = self.location.rpartition("/")
+        return f"{parent}/{purpose}/{own_name}"
+
+    def _set_aside(self, folders: Sequence[str]) -> None:
+        """Move those of the folders that exist to a new place among the replaced ones."""
+        place = f"{self._beside('_replaced')}/{unique_name(time.strftime('%Y%m%d', time.gmtime()))}"
+        parent = self.location.rpartition("/")[0]
+        for folder in filter(self._files.exists, folders):
+            self._files.move(folder, place + folder.removeprefix(parent))
+
+    def _move_next_in(self) -> None:
+        """The last step of an overwrite. If the writer dies before it, the next reader takes it."""
+        self._files.move(self._beside("_next"), self.location)
+        if self.spark.catalog.tableExists(self.name):
+            if self._catalog_layout():
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(self.name)
+
+    def _declare_like(self, rows: DataFrame) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            same_columns = dict(self.spark.table(self.name).dtypes) == dict(rows.dtypes)
+            if not (same_columns and self.has_layout()):
+                self.spark.sql(f"DROP TABLE {self.name}")
+        self._declare(rows.schema, self.spec.partition_by)
 
     def _declare(self, schema: StructType, partition_by: Sequence[str]) -> None:
         divided = ", ".join(map(quoted, partition_by))
@@ -198,19 +286,40 @@ class Table:
         return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
     def _insert(self, rows: DataFrame, target: str) -> int:
+        counted, written = self._counted(rows)
+        target = target.replace("{", "{{").replace("}", "}}")
+        self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=counted)
+        return self._report(written)
+
+    def _counted(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """The rows ready to be written, and what will tell their number afterwards."""
         if self.is_stream_sink():
             raise ValueError(f"{self.name} is written by a stream and takes no batch writes")
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*self.spec.cluster_by)
-        target = target.replace("{", "{{").replace("}", "}}")
-        self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        return rows, written
+
+    def _report(self, written: Observation) -> int:
         row_count = written.get["rows"]
         log.info("wrote %d rows to %s", row_count, self.name)
         return row_count
 
 
+def _partition_values(folder: str) -> dict[str, str]:
+    return dict(map(unquote, level.split("=", 1)) for level in folder.split("/"))
+
+
+def _in_sql(folders: Sequence[str], separator: str) -> str:
+    """Partitions as ``ALTER TABLE`` names them."""
+    clauses = (
+        ", ".join(f"{quoted(name)} = {sql_text(text)}" for name, text in values.items())
+        for values in map(_partition_values, folders)
+    )
+    return separator.join(f"PARTITION ({clause})" for clause in clauses)
+
+
 def _stored_layout(files: Files, folder: str) -> list[str] | None:
     """The partition columns on the way to the first data file, or None if there is no such file."""
     for name in files.names_in(folder):

@@ -1,41 +1,22 @@
-"""One alert per velocity window, raised in the batch in which it turns suspicious.
-
-Knowing the moment at which a window turned needs its rows in order, which a streaming aggregate
-cannot give without keeping them all. So each batch walks through its own evidence, reduced to one
-row per ingestion time, and starts from the tallies of open windows that the batch before stored.
-"""
+"""One alert per velocity window, raised in the batch in which it turns suspicious."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyguard.functions.clock import QUARTERS_PER_HOUR, quarter_number, quarter_start
-from tallyguard.functions.columns import ColumnOrName, as_column
-from tallyguard.functions.scores import fraud_score, is_fraud
-from tallyguard.operators.cleaning import unmasked_silver
 from tallyguard.operators.masking import mask_accounts
-from tallyguard.operators.velocity import (
-    ACCOUNT_AND_TYPE,
-    can_raise_suspicion,
-    quarters_per_window,
-    typed,
-)
+from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, can_raise_suspicion
 from tallyguard.session import side_by_side
-from tallyguard.settings import ALLOWED_LATENESS_HOURS, Scoring
 from tallyguard.sources.catalog import BY_LOAD
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.tables import TableSpec
+from tallyguard.streaming.open_windows import WINDOW, OpenWindows, tallies_table
 from tallyguard.streaming.sinks import Batch, for_each_batch
 
 ALERTS = TableSpec("velocity_alerts", "gold", "Each window that turned suspicious", BY_LOAD)
-# Batches write to the two slots in turn. A replayed batch thus finds its starting point intact,
-# and older tallies are overwritten. They are kept under account keys, which hide nothing.
-OPEN_WINDOWS = TableSpec("alert_tallies", "restricted", "Evidence in open windows", ("slot",))
-
-_WINDOW = (*ACCOUNT_AND_TYPE, "first_quarter")
-_COUNTS = ("fraud_count", "high_value_count")
+OPEN_WINDOWS = tallies_table("alert_tallies")
 
 
 def start_alerts(lake: Lake, bronze: DataFrame) -> StreamingQuery:
@@ -44,85 +25,15 @@ def start_alerts(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 
 def _raise_alerts(batch: Batch) -> None:
-    scoring = batch.lake.settings.scoring
-    tallies = batch.lake.table(OPEN_WINDOWS)
-    rows = unmasked_silver(batch.rows)
-    if batch.number == 0:
-        carried = _evidence(rows.where("false"), scoring).drop("ingestion_timestamp")
-    else:
-        carried = tallies.read({"slot": [(batch.number - 1) % 2]}).drop("slot")
-    clock_before, clock_now = _clock(carried, rows)
-
-    # A row for a window that has been forgotten is ignored, as it could repeat that window's alert.
-    evidence = _evidence(rows, scoring).where(_is_open("first_quarter", clock_before, scoring))
-    raised = _turning_points(evidence.unionByName(carried, allowMissingColumns=True), scoring)
-    still_open = _still_open(carried, rows, clock_now, scoring)
-    kept = still_open.withColumn("slot", F.lit(batch.number % 2))
-    side_by_side(
-        batch.lake.spark,
-        lambda: batch.put(ALERTS, mask_accounts(raised, ["nameOrig"])),
-        lambda: tallies.replace_partitions(kept, arranged=True),
-    )
-
-
-def _clock(carried: DataFrame, rows: DataFrame) -> tuple[int, int]:
-    """The newest quarter hour that the stream had seen before this batch, and with it."""
-    arrivals = rows.select(quarter_number("ingestion_timestamp").alias("quarter"))
-    both = carried.select("first_quarter").unionByName(arrivals, allowMissingColumns=True)
-    before, in_batch = both.agg(F.max("first_quarter"), F.max("quarter")).fillna(0).first()
-    return before, max(before, in_batch)
-
-
-def _is_open(first_quarter: ColumnOrName, clock: int, scoring: Scoring) -> Column:
-    """Whether a window ended less than the allowed lateness before the clock's quarter hour."""
-    memory = quarters_per_window(scoring) + ALLOWED_LATENESS_HOURS * QUARTERS_PER_HOUR
-    return as_column(first_quarter) > clock - memory
-
-
-def _still_open(carried: DataFrame, rows: DataFrame, clock: int, scoring: Scoring) -> DataFrame:
-    """The tallies that the next batch starts from."""
-    recent = rows.where(_is_open(quarter_number("ingestion_timestamp"), clock, scoring))
-    tallies = (
-        _evidence(recent, scoring)
-        .unionByName(carried, allowMissingColumns=True)
-        .where(_is_open("first_quarter", clock, scoring))
-        .groupBy(*_WINDOW)
-        .agg(*[F.sum(count).alias(count) for count in _COUNTS])
-    )
-    # One tally without an account carries the clock through spells without evidence.
-    marker = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(clock).alias("first_quarter"))
-    return tallies.unionByName(marker, allowMissingColumns=True)
-
-
-def _evidence(rows: DataFrame, scoring: Scoring) -> DataFrame:
-    """What each ingestion time adds to each window. Rows that cannot raise a score are left out."""
-    fraud = is_fraud() & F.lit(scoring.use_labels)
-    high_value = F.col("amount") >= scoring.high_value_threshold
-    quarter = quarter_number("ingestion_timestamp")
-    starts = F.sequence(quarter - (quarters_per_window(scoring) - 1), quarter)
-    return (
-        typed(rows.where(can_raise_suspicion(scoring)))
-        .groupBy(*ACCOUNT_AND_TYPE, "ingestion_timestamp")
-        .agg(F.count_if(fraud).alias(_COUNTS[0]), F.count_if(high_value).alias(_COUNTS[1]))
-        .withColumn("first_quarter", F.explode(starts))
-    )
-
-
-def _turning_points(evidence: DataFrame, scoring: Scoring) -> DataFrame:
-    """The windows that turn suspicious, and when. Carried tallies have no time and come first."""
-    time, start = F.col("ingestion_timestamp"), F.col("first_quarter")
-    so_far = Window.partitionBy(*_WINDOW).orderBy(time.asc_nulls_first())
-    score = fraud_score(F.sum("high_value_count").over(so_far), F.sum("fraud_count").over(so_far))
-    return (
-        evidence.withColumn("score", score)
-        .where(F.col("score") >= scoring.fraud_score_threshold)
-        .groupBy(*_WINDOW)
+    windows = OpenWindows(batch, OPEN_WINDOWS, can_raise_suspicion(batch.lake.settings.scoring))
+    time = F.col("ingestion_timestamp")
+    raised = (
+        windows.states()
+        .where("is_suspicious")
+        .groupBy(*WINDOW, "window_start", "window_end")
         .agg(F.min(time).alias("triggered_at"), F.bool_or(time.isNull()).alias("alerted_before"))
         .where("NOT alerted_before")
-        .select(
-            *ACCOUNT_AND_TYPE,
-            quarter_start(start).alias("window_start"),
-            quarter_start(start + quarters_per_window(scoring)).alias("window_end"),
-            "triggered_at",
-        )
+        .select(*ACCOUNT_AND_TYPE, "window_start", "window_end", "triggered_at")
     )
+    masked = mask_accounts(raised, ["nameOrig"])
+    side_by_side(batch.lake.spark, lambda: batch.put(ALERTS, masked), windows.keep)

@@ -9,16 +9,34 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyguard.jobs.velocity_store import LIVE_VELOCITY
-from tallyguard.sources.catalog import DAILY_REPORT
+from tallyguard.jobs.velocity_store import EVENT_VELOCITY, LIVE_VELOCITY
+from tallyguard.sources.catalog import DAILY_REPORT, EVENT_DATE_REPORT, MERGED_SILVER
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.scratch import unique_name
 from tallyguard.sources.tables import LOAD_ID, Table
-from tallyguard.streaming.alerts import ALERTS
-from tallyguard.streaming.report import ledger_of
+from tallyguard.streaming import alerts, lateness, merging, quality, velocity
+from tallyguard.streaming.report import batch_totals_of, ledger_of
 from tallyguard.streaming.sinks import finished_batches
 
+# Every table to which a stream adds a load per batch, apart from the versions of velocity windows.
+PER_BATCH_TABLES = (
+    MERGED_SILVER,
+    *map(ledger_of, (DAILY_REPORT, EVENT_DATE_REPORT)),
+    *map(batch_totals_of, (DAILY_REPORT, EVENT_DATE_REPORT)),
+    alerts.ALERTS,
+    velocity.SCORE_FEED,
+    lateness.FIRST_COPIES,
+    lateness.LATE_ROWS,
+    lateness.LATENESS,
+    quality.ACCEPTED,
+    quality.QUARANTINE,
+    quality.RULE_METRICS,
+    merging.INTAKE,
+    merging.QUARANTINE,
+    merging.RULE_OUTCOMES,
+)
+
 
 def merge_batches(table: Table) -> None:
     """Rewrite the batches that no stream can deliver again as one load. The rows stay the same."""
@@ -29,13 +47,15 @@ def merge_batches(table: Table) -> None:
         load_id = unique_name("merged")
         scope = {LOAD_ID: batches}
         rows = table.read(scope).withColumn(LOAD_ID, F.lit(load_id))
-        rewrites.apply(load_id, scope, table.arrange(rows))
-
-
-def compact_gold(lake: Lake) -> None:
-    """Compact the tables that the continuous job appends to. If interrupted, run it again."""
-    for spec in (ledger_of(DAILY_REPORT), ALERTS):
-        merge_batches(lake.table(spec))
-    loads = Counter(LIVE_VELOCITY.dates(lake))
-    if scattered := [day for day, count in loads.items() if count > 1]:
-        LIVE_VELOCITY.compact(lake, scattered, unique_name("merged"))
+        rewrites.apply(load_id, scope, rows.hint("rebalance", *table.spec.partition_by))
+
+
+def compact_streams(lake: Lake) -> None:
+    """Compact every table that the lake's streams add batches to. If interrupted, run it again."""
+    for table in map(lake.table, PER_BATCH_TABLES):
+        if table.exists() and table.has_layout():
+            merge_batches(table)
+    for store in (LIVE_VELOCITY, EVENT_VELOCITY):
+        Rewrites(store.versions(lake)).finish_interrupted()
+        if scattered := [day for day, loads in Counter(store.dates(lake)).items() if loads > 1]:
+            store.compact(lake, scattered, unique_name("merged"))

@@ -17,9 +17,9 @@ from tallyguard.sources.catalog import BY_LOAD
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import BUSINESS_KEY
 from tallyguard.sources.tables import TableSpec
+from tallyguard.streaming.counters import keeping_counters
 from tallyguard.streaming.sinks import Batch, for_each_batch
 
-ARRIVAL_COUNTERS = "arrivals"
 FIRST_COPIES = TableSpec(
     "transactions_deduplicated", "bronze", "The first timely copy of each transaction", BY_LOAD
 )
@@ -31,14 +31,14 @@ def timely(bronze: DataFrame) -> DataFrame:
     """The clean rows that were ingested within the allowed lateness after their event.
 
     The test uses only the row itself, so batch sizes cannot change it, and a row dated in the
-    future cannot push the watermark ahead. Refused rows are counted in the stream's progress
-    reports, under ``ARRIVAL_COUNTERS``.
+    future cannot push the watermark ahead. Refused rows show in the stream's counters as
+    ``too_early`` and ``too_late``.
     """
     ingested, happened = F.col("ingestion_timestamp"), F.col("event_time")
     too_early = ingested < happened
     too_late = ingested >= happened + hours(ALLOWED_LATENESS_HOURS)
     counted = with_event_time(bronze.where(GATE)).observe(
-        ARRIVAL_COUNTERS,
+        "arrivals",
         F.count_if(too_early).alias("too_early"),
         F.count_if(too_late).alias("too_late"),
     )
@@ -69,7 +69,8 @@ def start_dedup(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     def append(batch: Batch) -> None:
         batch.put(FIRST_COPIES, batch.rows)
 
-    return for_each_batch(lake, first_copies, FIRST_COPIES.name, append, "update")
+    with keeping_counters(lake, FIRST_COPIES.name):
+        return for_each_batch(lake, first_copies, FIRST_COPIES.name, append, "update")
 
 
 def start_late_row_diversion(lake: Lake, bronze: DataFrame) -> StreamingQuery:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyguard.jobs.merges import insert_new
-from tallyguard.operators.cleaning import GATE, stamp_processed, to_silver
-from tallyguard.operators.quality import guard
-from tallyguard.operators.rules import DROP, FAIL, Rule, load_rules, with_action
-from tallyguard.sources.catalog import BRONZE, MERGED_SILVER, SILVER
+from tallyguard.functions.columns import quoted
+from tallyguard.jobs.silver import rules_in_force
+from tallyguard.operators.cleaning import stamp_processed, to_silver
+from tallyguard.operators.quality import count_rules, guard
+from tallyguard.sources.catalog import BRONZE, SILVER
 from tallyguard.sources.files import Files
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.landing import stream_landing
 from tallyguard.sources.schema import load_schema
-from tallyguard.streaming.sinks import Batch, append_to_table, for_each_batch
+from tallyguard.streaming.counters import keeping_counters
+from tallyguard.streaming.sinks import append_to_table
 
 
 def start_bronze(lake: Lake) -> StreamingQuery:
@@ -23,26 +24,22 @@ def start_bronze(lake: Lake) -> StreamingQuery:
     folder = lake.landing_folder
     Files(lake.spark, folder).make_folder(folder)
     schema = load_schema(settings.schema_file)
-    landed = stream_landing(lake.spark, folder, schema, settings.pace.max_files_per_trigger)
+    landed = stream_landing(lake.spark, folder, schema, settings.pace, settings.multi_line)
     return append_to_table(lake, landed, BRONZE)
 
 
 def start_silver(lake: Lake, bronze: DataFrame) -> StreamingQuery:
-    """Append bronze's clean rows to silver, masked, until one of them breaks a fail rule."""
-    fail_rules = with_action(load_rules(lake.settings.rules_file), FAIL)
-    checked = guard(bronze, [Rule("silver_gate", GATE, DROP), *fail_rules])
-    silver = to_silver(checked, lake.settings.scoring.high_value_threshold)
-    return append_to_table(lake, stamp_processed(silver), SILVER)
-
-
-def start_silver_merge(lake: Lake, bronze: DataFrame) -> StreamingQuery:
-    """Keep one silver row per business key, the first ingested, however late a copy comes.
+    """Append bronze's clean rows to silver, masked, until one of them breaks a fail rule.
 
-    The stored table is the memory, so the stream keeps no state of its own.
+    The stream's counters tell the violations of each rule in force, under its number and name.
     """
-
-    def merge(batch: Batch) -> None:
-        silver = to_silver(batch.rows, lake.settings.scoring.high_value_threshold)
-        insert_new(batch.lake.table(MERGED_SILVER), silver, batch.load_id, one_per_key=True)
-
-    return for_each_batch(lake, bronze, MERGED_SILVER.name, merge)
+    rules = rules_in_force(lake.settings)
+    marked, counters = count_rules(bronze, rules)
+    if counters:
+        numbered = enumerate(counters, start=1)
+        violations = (one.violating.alias(f"{number} {one.rule.name}") for number, one in numbered)
+        marked = marked.observe("violations", *violations)
+    checked = guard(marked, rules).select(*map(quoted, bronze.columns))
+    silver = to_silver(checked, lake.settings.scoring.high_value_threshold)
+    with keeping_counters(lake, SILVER.name):
+        return append_to_table(lake, stamp_processed(silver), SILVER)

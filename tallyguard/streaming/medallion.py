@@ -11,6 +11,7 @@ from tallyguard.sources.catalog import BRONZE, SILVER
 from tallyguard.sources.lake import Lake
 from tallyguard.streaming.alerts import start_alerts
 from tallyguard.streaming.layers import start_bronze, start_silver
+from tallyguard.streaming.merging import start_merge_to_gold
 from tallyguard.streaming.report import start_report
 from tallyguard.streaming.velocity import start_live_velocity
 
@@ -19,22 +20,29 @@ def stream_layers(lake: Lake, layers: Collection[str] = LAYERS) -> list[Streamin
     """Start the streams of the chosen layers, each reading what the layer before has appended.
 
     At the pace ``once`` each layer catches up before the next starts, and all have ended on
-    return. At an interval they run side by side until the caller stops them.
+    return. At an interval they run side by side until the caller stops them. With ``merge_silver``
+    one stream writes silver and gold, and choosing either starts it.
     """
+    settings, layers = lake.settings, in_dependency_order(layers)
+    if settings.merge_silver:
+        layers = in_dependency_order({"gold" if layer == "silver" else layer for layer in layers})
     started: list[StreamingQuery] = []
     try:
-        for layer in in_dependency_order(layers):
+        for layer in layers:
+            bronze = lake.table(BRONZE).read_stream
             if layer == "bronze":
                 started.append(start_bronze(lake))
             elif layer == "silver":
-                started.append(start_silver(lake, lake.table(BRONZE).read_stream()))
+                started.append(start_silver(lake, bronze()))
+            elif settings.merge_silver:
+                started.append(start_merge_to_gold(lake, bronze()))
             else:
                 silver = lake.table(SILVER).read_stream()
                 started.append(start_report(lake, silver))
                 started.append(start_live_velocity(lake, silver))
-                if lake.settings.raise_alerts:
-                    started.append(start_alerts(lake, lake.table(BRONZE).read_stream()))
-            if lake.settings.pace.once:
+            if layer == "gold" and settings.raise_alerts:
+                started.append(start_alerts(lake, bronze()))
+            if settings.pace.once:
                 for query in started:
                     query.awaitTermination()
     except BaseException:

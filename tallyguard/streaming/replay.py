@@ -7,18 +7,22 @@ once, in slices of many files. The slices are then handed over one at a time by
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.clock import to_micros
 from tallyguard.functions.columns import whole_quotient
+from tallyguard.operators.quality import RuleViolation
 from tallyguard.sources.archive import restore_files
 from tallyguard.sources.arrivals import arrival_order
-from tallyguard.sources.export import rising_stamps
 from tallyguard.sources.scratch import Scratch
+from tallyguard.sources.tables import ANY_FILE_AGE
 
 # A stream holds the state of a whole slice at once, so slices must not grow with the history.
 SLICE_ROWS_PER_CORE = 1_000_000
@@ -33,18 +37,23 @@ class Replay:
     """A table as a ``stream`` that grows slice by slice. Use it in a ``with`` block.
 
     Slices are equal spans of ingestion time, so rows ingested together arrive together. Unless
-    given, their number follows from the size of the table and of the cluster.
+    given, their number follows from the size of the table and of the cluster. With ``by_date``
+    every ingestion date is a slice.
     """
 
-    def __init__(self, bronze: DataFrame, slices: int | None = None) -> None:
+    def __init__(self, bronze: DataFrame, slices: int | None = None, by_date: bool = False) -> None:
         spark = bronze.sparkSession
         self._scratch = Scratch(spark, "replay")
         self._waiting = f"{self._scratch.path}/waiting"
         self._arrived = f"{self._scratch.path}/arrived"
-        _write_slices(bronze, self._waiting, slices)
+        if by_date and not bronze.isEmpty():
+            dated = bronze.withColumn("slice", F.to_date("ingestion_timestamp"))
+            dated.write.partitionBy("slice").parquet(self._waiting)
+        else:
+            _write_slices(bronze, self._waiting, slices)
         self._scratch.files.make_folder(self._arrived)
-        reader = spark.readStream.schema(bronze.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._arrived)
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        self.stream = reader.schema(bronze.schema).parquet(self._arrived)
 
     def arrivals(self) -> Iterator[str]:
         """Let one more slice reach the stream at every step, and yield its name."""
@@ -69,15 +78,42 @@ def replay(bronze: DataFrame, start: StartJob, slices: int | None = None) -> lis
 def replay_live(bronze: DataFrame, start: StartJob, slices: int | None = None) -> StreamingQuery:
     """Start a job on a timed trigger once, and feed it slice after slice while it runs."""
     with Replay(bronze, slices) as history:
-        query = start(history.stream)
-        try:
-            for _ in history.arrivals():
-                # The first wait may be ended by a trigger that looked just before the slice came.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-        return query
+        return _feed(start(history.stream), history.arrivals())
+
+
+def replay_by_date(bronze: DataFrame, start: StartJob, dates_per_run: int = 14) -> None:
+    """Feed a job on a timed trigger one batch per ingestion date, restarting it now and then."""
+    with Replay(bronze, by_date=True) as history:
+        dates = history.arrivals()
+        for first in dates:
+            _feed(start(history.stream), chain([first], islice(dates, dates_per_run - 1)))
+
+
+def replay_past_failure(
+    bronze: DataFrame, strict: StartJob, lenient: StartJob, slices: int | None = None
+) -> None:
+    """As :func:`replay` with the ``strict`` job; once a fail rule stops it, resume ``lenient``."""
+    start = strict
+    with Replay(bronze, slices) as history:
+        for _ in history.arrivals():
+            try:
+                catch_up(start(history.stream))
+            except StreamingQueryException as stop:
+                if RuleViolation.__name__ not in str(stop):
+                    raise
+                start = lenient
+                catch_up(start(history.stream))
+
+
+def _feed(query: StreamingQuery, arrivals: Iterable[str]) -> StreamingQuery:
+    try:
+        for _ in arrivals:
+            # The first wait may be ended by a trigger that looked just before the slice came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
 
 
 def catch_up(query: StreamingQuery) -> StreamingQuery:
@@ -98,7 +134,7 @@ def file_arrivals(lines: DataFrame, landing_folder: str) -> Iterator[int]:
     with Scratch(lines.sparkSession, "_replay", parent=landing_folder) as scratch:
         files = scratch.files
         waiting = f"{scratch.path}/waiting"
-        stamps = rising_stamps()
+        stamps = _rising_stamps()
         restore_files(lines, waiting)
         folders = sorted(files.names_in(waiting), key=arrival_order)
         for number in range(slices):
@@ -110,6 +146,14 @@ def file_arrivals(lines: DataFrame, landing_folder: str) -> Iterator[int]:
             yield len(share)
 
 
+def _rising_stamps() -> Iterator[int]:
+    """The present in epoch milliseconds, but always later than the time before."""
+    stamp = 0
+    while True:
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        yield stamp
+
+
 def _write_slices(bronze: DataFrame, folder: str, slices: int | None) -> None:
     spark = bronze.sparkSession
     micros = to_micros("ingestion_timestamp")

@@ -1,13 +1,13 @@
 """The daily fraud report from a stream, with exact distinct counts and no limit on lateness.
 
-A ledger table takes each batch's totals, and each account the first time that it shows on a date.
-The report is then a plain sum over the ledger. No earlier transaction is read again, and accounts
-are remembered in a table divided by date rather than in stream state that could never expire.
+A ledger takes each account the first time that it shows on a date, and a small table takes each
+batch's totals with its number of new accounts. The report is a plain sum over those totals. No
+earlier transaction is read again, the ledger is scanned once per batch, and accounts are remembered
+in a table divided by date rather than in stream state that could never expire.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,41 +18,48 @@ from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
 from tallyguard.operators.joins import likely_matches
 from tallyguard.operators.reports import as_report, combined_totals, daily_report, report_totals
 from tallyguard.operators.velocity import typed
-from tallyguard.sources.catalog import DAILY_REPORT
+from tallyguard.sources.catalog import BY_LOAD, DAILY_REPORT
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 from tallyguard.sources.tables import LOAD_ID, TableSpec
 from tallyguard.streaming.sinks import Batch, for_each_batch
 
-EVENT_DATE_REPORT = replace(
-    DAILY_REPORT, name="daily_fraud_report_by_event", partition_by=("event_date",)
-)
-
 
 def ledger_of(report: TableSpec) -> TableSpec:
-    """The ledger from which a report is summed up."""
+    """The table of the accounts that a report has counted."""
     layout = (*report.partition_by, LOAD_ID)
-    return TableSpec(f"{report.name}_ledger", "state", "Totals and new accounts per batch", layout)
+    return TableSpec(f"{report.name}_ledger", "state", "The new accounts of each batch", layout)
+
+
+def batch_totals_of(report: TableSpec) -> TableSpec:
+    """The table from which a report is summed up."""
+    return TableSpec(f"{report.name}_batches", "state", "The totals of each batch", BY_LOAD)
 
 
 def start_report(lake: Lake, silver: DataFrame, report: TableSpec = DAILY_REPORT) -> StreamingQuery:
     """Keep a report current, by the date column of ``silver`` that divides the report's table."""
     (day,) = report.partition_by
     needed = silver.select(day, "type", *ACCOUNT_COLUMNS, "amount", "isFraud", "is_high_value")
-    no_rows = lake.spark.range(0).to(needed.schema.toNullable())
-    lake.table(report).create(daily_report(no_rows, day).schema)
-    # A half-compacted ledger would count some batches twice.
-    Rewrites(lake.table(ledger_of(report))).finish_interrupted()
-    return for_each_batch(lake, needed, report.name, partial(_update, report))
+    prepare_report(lake, needed, report)
+    return for_each_batch(lake, needed, report.name, partial(update_report, report))
+
 
+def prepare_report(lake: Lake, silver: DataFrame, report: TableSpec) -> None:
+    """Make a report ready for :func:`update_report` with batches like ``silver``."""
+    no_rows = lake.spark.range(0).to(silver.schema.toNullable())
+    lake.table(report).create(daily_report(no_rows, *report.partition_by).schema)
+    # Half-compacted tables would miss some batches.
+    for spec in (ledger_of(report), batch_totals_of(report)):
+        Rewrites(lake.table(spec)).finish_interrupted()
 
-def _update(report: TableSpec, batch: Batch) -> None:
-    """Enter the batch in the ledger, then sum the ledger up for the dates that it touched."""
+
+def update_report(report: TableSpec, batch: Batch) -> None:
+    """Record a batch of silver rows, then sum the report up for the dates that it touched."""
     (day,) = report.partition_by
     groups = [day, "transaction_type"]
     rows = typed(batch.rows)
-    ledger = batch.lake.table(ledger_of(report))
+    ledger, batch_totals = map(batch.lake.table, (ledger_of(report), batch_totals_of(report)))
     row_count, dates = rows.agg(F.count("*"), F.collect_set(day)).first()
 
     sightings = on_both_sides(rows).select(*groups, "side", "account")
@@ -60,15 +67,19 @@ def _update(report: TableSpec, batch: Batch) -> None:
     if ledger.exists():
         earlier = ledger.read({day: dates}).where(F.col(LOAD_ID) != batch.load_id)
         seen = likely_matches(earlier, sightings, sightings.columns, 2 * row_count)
-    totals = rows.groupBy(groups).agg(*report_totals())
-    batch.put(ledger.spec, totals.unionByName(_new_only(sightings, seen), allowMissingColumns=True))
+    batch.put(ledger.spec, _new_only(sightings, seen))
 
-    touched = ledger.read({day: dates}).groupBy(groups)
-    sums = touched.agg(
-        *combined_totals(),
-        F.count_if(F.col("side") == SENT).alias("unique_originators"),
-        F.count_if(F.col("side") == RECEIVED).alias("unique_recipients"),
+    sides = {"unique_originators": SENT, "unique_recipients": RECEIVED}
+    new_accounts = (
+        ledger.read({day: dates, LOAD_ID: [batch.load_id]})
+        .groupBy(groups)
+        .agg(*(F.count_if(F.col("side") == side).alias(name) for name, side in sides.items()))
     )
+    totals = rows.groupBy(groups).agg(*report_totals())
+    batch.put(batch_totals.spec, totals.join(new_accounts, groups, "left").fillna(0, list(sides)))
+
+    touched = batch_totals.read({day: dates}).groupBy(groups)
+    sums = touched.agg(*combined_totals(), *(F.sum(name).alias(name) for name in sides))
     batch.lake.table(report).replace_partitions(as_report(sums, day))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -98,25 +97,10 @@ def finished_batches(load_ids: Iterable[str]) -> list[str]:
     return [load_id for load_id in batches if load_id not in newest.values()]
 
 
-def observed_totals(query: StreamingQuery, name: str) -> Counter[str]:
-    """The counters that a stream observes under ``name``, summed over its recent batches."""
-    totals: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        if name in progress.observedMetrics:
-            totals.update(progress.observedMetrics[name].asDict())
-    return totals
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """How many partial results of recent batches came after their window had been forgotten."""
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
-
-
 def _paced(writer: DataStreamWriter, lake: Lake, job: str) -> DataStreamWriter:
     pace = lake.settings.pace
     trigger = {"availableNow": True} if pace.once else {"processingTime": pace.trigger_interval}
-    named = writer.queryName(f"{lake.settings.database}.{job}")
+    named = writer.queryName(lake.stream_name(job))
     return named.option("checkpointLocation", lake.checkpoint(job)).trigger(**trigger)
 
 

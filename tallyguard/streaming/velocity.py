@@ -6,8 +6,6 @@ their shuffles and state far smaller than with tokens.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,17 +16,22 @@ from tallyguard.operators.masking import mask_accounts, with_account_keys
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
     GOLD_KEYS,
+    WINDOW_COLUMNS,
     hourly_event_velocity,
     running_velocity,
 )
+from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import BY_LOAD
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.tables import TableSpec
+from tallyguard.streaming.counters import keeping_counters
 from tallyguard.streaming.lateness import timely
+from tallyguard.streaming.open_windows import OpenWindows, tallies_table
 from tallyguard.streaming.sinks import Batch, append_to_table, for_each_batch
 
 CLOSED_WINDOWS = TableSpec("closed_velocity_windows", "gold", "Velocity windows that are final")
 SCORE_FEED = TableSpec("velocity_score_feed", "gold", "Every provisional velocity score", BY_LOAD)
+FEED_TALLIES = tallies_table("score_feed_tallies")
 
 
 def start_live_velocity(lake: Lake, silver: DataFrame) -> StreamingQuery:
@@ -46,22 +49,29 @@ def start_event_velocity(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 def start_closed_windows(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Append each velocity window once, when the watermark has passed its end."""
-    return append_to_table(lake, _masked_windows(lake, bronze, GOLD_KEYS), CLOSED_WINDOWS)
+    windows = running_velocity(unmasked_silver(bronze), GOLD_KEYS, lake.settings.scoring)
+    with keeping_counters(lake, CLOSED_WINDOWS.name):
+        return append_to_table(lake, mask_accounts(windows, ["nameOrig"]), CLOSED_WINDOWS)
 
 
 def start_score_feed(lake: Lake, bronze: DataFrame) -> StreamingQuery:
-    """Append a window's measures and score whenever they change, under a rising ``update_no``."""
-
-    def append(batch: Batch) -> None:
-        batch.put(SCORE_FEED, batch.rows.withColumn("update_no", F.lit(batch.number).cast("long")))
+    """Append a window's measures and score for every ingestion time that changes them.
 
-    windows = _masked_windows(lake, bronze, ACCOUNT_AND_TYPE)
-    return for_each_batch(lake, windows, SCORE_FEED.name, append, "update")
+    ``update_no`` counts a window's changes from 1, and ``updated_at`` is that ingestion time. The
+    feed is therefore the same however the rows are divided into batches.
+    """
 
+    def append(batch: Batch) -> None:
+        windows = OpenWindows(batch, FEED_TALLIES, relevant=F.lit(True))
+        time = F.col("ingestion_timestamp")
+        updates = (
+            mask_accounts(windows.states(), ["nameOrig"])
+            .where(time.isNotNull())
+            .select(*ACCOUNT_AND_TYPE, *WINDOW_COLUMNS, "update_no", time.alias("updated_at"))
+        )
+        side_by_side(batch.lake.spark, lambda: batch.put(SCORE_FEED, updates), windows.keep)
 
-def _masked_windows(lake: Lake, bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
-    windows = running_velocity(unmasked_silver(bronze), keys, lake.settings.scoring)
-    return mask_accounts(windows, ["nameOrig"])
+    return for_each_batch(lake, bronze, SCORE_FEED.name, append)
 
 
 def _keep_current(lake: Lake, windows: DataFrame, store: VelocityStore) -> StreamingQuery:
@@ -72,4 +82,5 @@ def _keep_current(lake: Lake, windows: DataFrame, store: VelocityStore) -> Strea
         store.versions(batch.lake).replace_partitions(versions, arranged=True)
 
     store.create(lake, windows)
-    return for_each_batch(lake, windows, store.name, add_versions, "update")
+    with keeping_counters(lake, store.name):
+        return for_each_batch(lake, windows, store.name, add_versions, "update")

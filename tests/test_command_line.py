@@ -54,7 +54,18 @@ def test_each_mode_of_merging(spark, run, environment, tmp_path):
         delivery = f"{data_dir}/transactions_{name}.parquet"
         printed = run("merge", *environment, delivery, f"--load-id={name}", f"--mode={mode}")
         assert printed.endswith(f": {row_count} rows\n")
-    assert bag(spark.table(printed.partition(":")[0]), "step", "isFraud") == {(1, 1): 1, (3, 0): 1}
+    silver = spark.table(printed.splitlines()[-1].partition(":")[0])
+    assert bag(silver, "step", "isFraud") == {(1, 1): 1, (3, 0): 1}
+
+
+def test_publishing_writes_the_masked_export_to_the_named_folder(spark, run, environment, tmp_path):
+    land(tmp_path / "lake" / "landing", "a.csv", [tx(), tx(amount=None)])
+    (tmp_path / "secret").write_text("made up for the test\n")
+    run("batch", *environment, "--layers", "bronze")
+    audit = run("publish", *environment, f"{tmp_path}/shared", f"--secret-file={tmp_path}/secret")
+    assert "account_tokens" in audit
+    exported = spark.read.parquet(f"{tmp_path}/shared")
+    assert bag(exported.selectExpr("length(nameOrig)")) == {(64,): 2}
 
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, run, sample_dir, tmp_path):

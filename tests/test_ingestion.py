@@ -24,7 +24,19 @@ from tallyguard.sources.landing import read_landing, read_untyped
 from tallyguard.sources.schema import SOURCE_FIELDS
 from tallyguard.streaming.layers import start_bronze
 from tallyguard.streaming.replay import catch_up, file_arrivals
-from tests.support import HEADER, assert_matches_sql, bag, bronze, land, sql, tx
+from tests.support import (
+    HEADER,
+    archived,
+    assert_matches_sql,
+    at,
+    bag,
+    bronze,
+    csv_line,
+    land,
+    sql,
+    tx,
+    write_tables,
+)
 
 
 def test_plain_files_get_their_name_and_the_time_of_loading(lake):
@@ -69,6 +81,27 @@ def test_the_stream_takes_each_file_once_across_restarts(spark, pace):
     assert files == {("a.csv",): 2, ("b.csv",): 2, ("c.csv",): 2, ("d.csv",): 1}
 
 
+def test_a_month_old_file_that_lands_after_a_restart_is_ingested_once(lake):
+    land(lake.landing_folder, "new.csv", [tx()])
+    catch_up(start_bronze(lake))
+    land(lake.landing_folder, "old.csv", [tx()])
+    long_ago = (datetime.now(UTC) - timedelta(days=30)).timestamp()
+    os.utime(f"{lake.landing_folder}/old.csv", (long_ago, long_ago))
+    for _ in range(2):
+        catch_up(start_bronze(lake))
+    assert bag(lake.table(BRONZE).read(), "source_file") == {("new.csv",): 1, ("old.csv",): 1}
+
+
+def test_a_line_of_a_million_fields_loads_and_is_quarantined(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test.
+    wide = [csv_line(tx()) + extra * 1_000_000 for extra in (",x", ',"x"')]
+    data_dir = write_tables(tmp_path, landing_lines=archived("a.csv", at(minutes=20), wide))
+    loaded = ingestion.bronze_batch_load(spark, data_dir).collect()
+    assert [row.asDict() for row in loaded] == [tx()] * 2
+    quarantined = ingestion.csv_corrupt_quarantine(spark, data_dir)
+    assert bag(quarantined, "reason") == {("too_many_fields",): 2}
+
+
 def test_batch_and_stream_do_not_write_to_the_same_table(spark, lake):
     other = Lake.fresh(spark, "test")
     for each in (lake, other):
@@ -143,10 +176,18 @@ def test_exported_files_read_back_as_the_same_rows(spark, awkward_dir, tmp_path)
     assert bag(read_back, *SOURCE_FIELDS) == bag(rows.replace("", None), *SOURCE_FIELDS)
 
 
+def test_the_stream_replays_an_export_with_line_breaks(spark):
+    lake = Lake.fresh(spark, "test", Settings(multi_line=True))
+    rows = bronze(spark, [tx(nameOrig='C1\n"2"'), tx(step=30)])
+    export_by_day(rows, lake.landing_folder)
+    catch_up(start_bronze(lake))
+    assert bag(lake.table(BRONZE).read(), *SOURCE_FIELDS) == bag(rows, *SOURCE_FIELDS)
+
+
 def test_export_releases_days_in_order_up_to_the_file_limit(spark, tmp_path):
     rows = bronze(spark, [tx(step=step) for step in (700, 240, 30, 30, 30, None, 2)])
     assert export_by_day(rows, str(tmp_path), rows_per_file=2, max_files=5) == 5
-    by_age = sorted(tmp_path.glob("[!.]*"), key=os.path.getmtime)
+    by_age = sorted(tmp_path.glob("day-*/part-*"), key=os.path.getmtime)
     first_steps = [path.read_text().split("\n")[1].split(",")[0].strip('"') for path in by_age]
     assert first_steps == ["", "2", "30", "30", "240"]
 

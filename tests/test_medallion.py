@@ -11,7 +11,8 @@ from tallyguard.sources.catalog import DAILY_REPORT, SILVER
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.tables import LOAD_ID
 from tallyguard.streaming.alerts import ALERTS
-from tallyguard.streaming.compaction import compact_gold
+from tallyguard.streaming.compaction import compact_streams
+from tallyguard.streaming.counters import counter_totals
 from tallyguard.streaming.medallion import stream_layers
 from tallyguard.streaming.replay import catch_up
 from tallyguard.streaming.report import ledger_of
@@ -109,13 +110,34 @@ def test_the_batch_job_can_publish_silver_under_the_rules(spark):
         refresh_layers(lake)
 
 
+def test_the_continuous_job_can_apply_all_rules_and_counts_their_warnings(spark):
+    lake = Lake.fresh(spark, "test", Settings(validate_silver=True))
+    rows = [tx(), tx(isFlaggedFraud=2), tx(newbalanceOrig=-1.0), tx(amount=0.0)]
+    land(lake.landing_folder, "a.csv", rows)
+    _, run = stream_layers(lake, ["bronze", "silver"])
+    assert lake.table(SILVER).read().count() == 2
+    assert counter_totals(lake, SILVER.name, run) == {
+        "1 valid_amount": 1,
+        "6 valid_flagged_fraud": 1,
+        "7 valid_balance_non_negative": 1,
+    }
+
+
+def test_the_continuous_job_can_merge_resent_rows(spark):
+    lake = Lake.fresh(spark, "test", Settings(merge_silver=True))
+    for name in ("a.csv", "b.csv"):
+        land(lake.landing_folder, name, ROWS)
+        stream_layers(lake)
+    assert reported(lake) == REPORTED
+
+
 def test_compaction_changes_no_figure_even_if_the_last_batch_comes_again(spark):
     lake = Lake.fresh(spark, "test", Settings(raise_alerts=True))
     for number, row in enumerate(ROWS[:3]):
         land(lake.landing_folder, f"{number}.csv", [row])
         stream_layers(lake)
     windows, ledger = bag(LIVE_VELOCITY.read(lake)), lake.table(ledger_of(DAILY_REPORT))
-    compact_gold(lake)
+    compact_streams(lake)
     assert len({partition[LOAD_ID] for partition in ledger.partitions()}) == 2
 
     # Without its commit record, the stream takes its last batch again.

@@ -13,10 +13,10 @@ from tallyguard.operators.velocity import event_time_velocity
 from tallyguard.plans import changes, changes_sql
 from tallyguard.settings import Scoring, Settings
 from tallyguard.sources.catalog import DAILY_REPORT, MERGED_SILVER, SILVER_REPLICA
+from tallyguard.sources.files import Files
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import SOURCE_FIELDS
-from tallyguard.sources.tables import Table
 from tests.support import assert_matches_sql, at, bag, bronze, tx
 
 
@@ -30,14 +30,15 @@ def silver(spark, *rows):
 
 def interrupt(monkeypatch, change):
     """Run a change that dies at the worst moment: old partitions gone, new ones not yet there."""
+    move = Files.move
 
-    def lose_everything(table, rows, arranged=False):
-        for values in rows.select(*table.spec.partition_by).distinct().collect():
-            table.empty_partition({name: str(value) for name, value in values.asDict().items()})
-        raise PowerCut
+    def move_nothing_in(files, source, target):
+        if "/rows/" in source:
+            raise PowerCut
+        move(files, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(Table, "replace_partitions", lose_everything)
+        patch.setattr(Files, "move", move_nothing_in)
         change()
 
 
@@ -58,6 +59,14 @@ def test_a_merge_that_had_stored_one_of_two_copies_is_completed(spark, lake):
     assert bag(table.read(), "step") == {(1,): 2, (99,): 1}
 
 
+def test_another_delivery_under_a_used_load_id_is_refused(spark, lake):
+    table = lake.table(MERGED_SILVER)
+    merges.insert_new(table, silver(spark, tx()), "delivery")
+    with pytest.raises(ValueError, match="already holds other rows"):
+        merges.insert_new(table, silver(spark, tx(amount=7.0)), "delivery")
+    assert bag(table.read(), "amount") == {(100.0,): 1}
+
+
 def test_an_interrupted_upsert_is_finished_by_the_rerun(spark, lake, monkeypatch):
     table = lake.table(MERGED_SILVER)
     merges.upsert_latest(table, silver(spark, tx(), tx(amount=7.0), tx(step=99)), "first")
@@ -161,6 +170,13 @@ def test_changes_reach_the_hourly_totals_exactly_once(spark, lake, monkeypatch):
         ]
 
 
+def test_taking_back_a_mistyped_amount_leaves_the_exact_total(spark, lake):
+    mistyped = tx(amount=1e15)
+    gold.build_hourly_totals(lake, silver(spark, mistyped, tx(amount=10.24), tx(amount=0.07)), "a")
+    gold.apply_to_hourly_totals(lake, silver(spark, tx()), silver(spark, mistyped), "b")
+    assert bag(gold.hourly_totals_after(lake, "b"), "total_volume") == {(110.31,): 1}
+
+
 @pytest.mark.parametrize("hours", [1, 3])
 def test_repaired_velocity_equals_a_rebuild_also_after_compaction(spark, awkward_dir, hours):
     scoring, store = Scoring(velocity_window_hours=hours), velocity_store.ACCOUNT_VELOCITY

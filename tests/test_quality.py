@@ -83,6 +83,14 @@ def test_no_row_of_a_refused_file_is_stored(spark, lake):
     assert bag(lake.table(ACCEPTED).read(), "source_file", "isFraud") == {("a.csv", None): 1}
 
 
+def test_later_deliveries_leave_accepted_files_alone_and_add_none_twice(spark, lake):
+    first, mended = [tx(), tx()], [tx(source_file="b.csv")]
+    for delivery in (first, [tx(source_file="b.csv", isFraud=2)], first, first + mended):
+        load_whole_files(lake, bronze(spark, delivery), load_rules())
+        assert bag(lake.table(ACCEPTED).read(), "source_file")["a.csv",] == 2
+    assert lake.table(ACCEPTED).read().count() == 3
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_configured_rules_match_one_query_per_rule(spark, request, tables):
     data_dir, expected, drops = request.getfixturevalue(tables), [], {}

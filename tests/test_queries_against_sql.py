@@ -44,6 +44,7 @@ STATEMENTS = {
     layers.gold_clustered_slice: layers_sql.TRANSFER_WEEK_SLICE,
     layers.medallion_batch_run: layers_sql.LANDED_DAILY_SUMMARY,
     layers.medallion_stream_run: layers_sql.LANDED_GOLD_OVERVIEW,
+    layers.medallion_merge_run: layers_sql.GOLD_AFTER_EACH_DELIVERY,
     layers.medallion_selective_refresh: layers_sql.LAYERS_AFTER_EACH_RUN,
     layers.layer_reconciliation: layers_sql.RECONCILED_LAYERS,
     quality.silver_gate_rejects: quality_sql.GATE_REJECTS,
@@ -95,10 +96,12 @@ STATEMENTS = {
     investigation.fraud_fund_tracing: investigation_sql.TRACED_FUNDS,
     streams.stream_velocity_scores: streams_sql.TIMELY_EVENT_SCORES,
     streams.stream_velocity_closed_windows: streams_sql.CLOSED_WINDOWS,
+    streams.stream_velocity_live_updates: streams_sql.PROVISIONAL_SCORES,
     streams.stream_alerts: streams_sql.ALERTS,
     streams.stream_late_rows: streams_sql.LATE_ROWS_BY_DAY,
     streams.stream_dedup: streams_sql.FIRST_TIMELY_COPIES,
     streams.stream_silver_merge: streams_sql.EARLIEST_SILVER_ROWS,
+    streams.stream_merge_to_gold: streams_sql.MERGE_OUTCOMES_BY_DATE,
     streams.stream_daily_report: streams_sql.REPORT_BY_EVENT_DATE,
     streams.stream_quality_metrics: streams_sql.HOURLY_RULE_COUNTERS,
     streams.stream_fail_and_resume: streams_sql.ACCEPTED_AND_QUARANTINED,

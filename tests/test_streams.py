@@ -3,25 +3,29 @@
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyguard.jobs.velocity_store import EVENT_VELOCITY, LIVE_VELOCITY
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.rules import load_rules
 from tallyguard.operators.velocity import ACCOUNT_AND_TYPE, velocity
 from tallyguard.plans import streams, streams_sql
-from tallyguard.settings import Scoring, Settings
+from tallyguard.settings import Pace, Scoring, Settings
 from tallyguard.sources.catalog import MERGED_SILVER
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.scratch import materialize
+from tallyguard.sources.tables import LOAD_ID
 from tallyguard.streaming import alerts, lateness, quality
-from tallyguard.streaming.layers import start_silver_merge
+from tallyguard.streaming.compaction import PER_BATCH_TABLES, compact_streams
+from tallyguard.streaming.counters import DROPPED_BY_WATERMARK, counter_totals
+from tallyguard.streaming.merging import INTAKE, start_silver_merge
 from tallyguard.streaming.replay import Replay, catch_up, replay, replay_live
-from tallyguard.streaming.sinks import dropped_by_watermark, observed_totals
-from tallyguard.streaming.velocity import start_closed_windows, start_event_velocity
+from tallyguard.streaming.velocity import CLOSED_WINDOWS, start_closed_windows, start_event_velocity
 from tests.support import assert_matches_sql, at, bag, bronze, configured, tx, write_tables
 
 BATCH_HANDLERS = {
@@ -34,6 +38,8 @@ BATCH_HANDLERS = {
     streams.stream_quality_metrics: streams_sql.HOURLY_RULE_COUNTERS,
     streams.stream_fail_and_resume: streams_sql.ACCEPTED_AND_QUARANTINED,
     streams.stream_velocity_closed_windows: streams_sql.CLOSED_WINDOWS,
+    streams.stream_velocity_live_updates: streams_sql.PROVISIONAL_SCORES,
+    streams.stream_merge_to_gold: streams_sql.MERGE_OUTCOMES_BY_DATE,
 }
 
 
@@ -71,8 +77,25 @@ def test_small_batches_that_are_each_delivered_twice(spark, busy_night_dir, monk
         return register(writer, handle_twice)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_twice)
-    result = query(spark, busy_night_dir, slices=5)
+    with patch.object(Lake, "open", wraps=Lake.open) as opened:
+        result = query(spark, busy_night_dir, slices=5)
     assert_matches_sql(result, busy_night_dir, BATCH_HANDLERS[query])
+    assert_compaction_changes_no_row(Lake.open(*opened.call_args.args))
+
+
+def assert_compaction_changes_no_row(lake):
+    tables = [table for table in map(lake.table, PER_BATCH_TABLES) if table.exists()]
+    stores = [store for store in (EVENT_VELOCITY, LIVE_VELOCITY) if store.versions(lake).exists()]
+
+    def contents():
+        rows = [bag(table.read().drop(LOAD_ID)) for table in tables]
+        return rows + [bag(store.read(lake)) for store in stores]
+
+    before = contents()
+    compact_streams(lake)
+    assert contents() == before
+    assert all(len(table.loads()) <= 2 for table in tables)
+    assert all(len(set(store.dates(lake))) == len(store.dates(lake)) for store in stores)
 
 
 @pytest.fixture
@@ -108,11 +131,18 @@ def test_refused_rows_are_counted_and_old_windows_forgotten(spark, lake, counted
 
     rows = [row(1, 0), row(700, 1), row(1, 2), row(3, 3), row(50, 49)]
     runs = replay(bronze(spark, rows), partial(start_event_velocity, lake))
-    refused = sum((observed_totals(run, lateness.ARRIVAL_COUNTERS) for run in runs), Counter())
-    assert refused == {"too_early": 1, "too_late": 1}
+    assert counter_totals(lake, EVENT_VELOCITY.name, runs[-1]) == {"too_early": 1, "too_late": 1}
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_counters_outlast_the_progress_reports_that_spark_remembers(spark):
+    lake = Lake.fresh(spark, "test", Settings(pace=Pace("0 seconds")))
+    late = bronze(spark, [tx(ingestion_timestamp=at(days=day)) for day in range(1, 7)])
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        run = replay_live(late, partial(start_event_velocity, lake), slices=6)
+    assert counter_totals(lake, EVENT_VELOCITY.name, run) == {"too_late": 6}
+
+
 def test_dedup_forgets_keys_behind_the_watermark(spark, lake, counted_state):
     rows = [tx(step=step, ingestion_timestamp=at(hours=step)) for step in (1, 2, 3, 50)]
     runs = replay(bronze(spark, rows), partial(lateness.start_dedup, lake))
@@ -130,7 +160,8 @@ def deliver(spark, folder, rows, start):
 def test_a_row_behind_the_watermark_is_reported_as_dropped(spark, lake, tmp_path):
     start = partial(start_closed_windows, lake)
     deliver(spark, tmp_path, [tx(ingestion_timestamp=at(hours=9))], start)
-    assert dropped_by_watermark(deliver(spark, tmp_path, [tx()], start)) == 4
+    run = deliver(spark, tmp_path, [tx()], start)
+    assert counter_totals(lake, CLOSED_WINDOWS.name, run) == {DROPPED_BY_WATERMARK: 4}
 
 
 def test_an_alert_comes_at_once_and_not_again_after_its_window_is_forgotten(spark, lake, tmp_path):
@@ -162,6 +193,13 @@ def test_a_second_replay_adds_nothing_to_silver(spark, lake, busy_night_dir, tmp
     assert bag(lake.table(MERGED_SILVER).read()) == finished
 
 
+def test_a_validated_merge_stops_before_it_stores_anything_of_the_batch(spark, tmp_path):
+    lake = Lake.fresh(spark, "test", Settings(validate_silver=True))
+    with pytest.raises(StreamingQueryException, match="valid_fraud_flag"):
+        deliver(spark, tmp_path, [tx(), tx(isFraud=9)], partial(start_silver_merge, lake))
+    assert not lake.table(MERGED_SILVER).exists() and not lake.table(INTAKE).exists()
+
+
 def test_a_failed_batch_leaves_nothing_until_the_stream_resumes(spark, lake):
     later = partial(tx, ingestion_timestamp=at(days=1))
     accepted, quarantine = lake.table(quality.ACCEPTED), lake.table(quality.QUARANTINE)
@@ -181,7 +219,7 @@ def test_the_last_update_of_each_window_is_its_final_score(spark, request, table
     data_dir = request.getfixturevalue(tables)
     feed = streams.stream_velocity_live_updates(spark, data_dir, slices=4)
     latest = {}
-    for *measures, _ in feed.orderBy("update_no").collect():
+    for *measures, _, _ in feed.orderBy("update_no").collect():
         update = dict(zip(feed.columns, measures))
         window = (update["nameOrig"], update["transaction_type"], update["window_start"])
         assert window not in latest or update["tx_count"] > latest[window]["tx_count"]

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyguard.settings import Settings
 from tallyguard.sources.inputs import (
@@ -15,7 +16,7 @@ from tallyguard.sources.inputs import (
 from tallyguard.sources.lake import Lake
 from tallyguard.sources.rewrites import Rewrites
 from tallyguard.sources.scratch import Scratch, shared_folder, unique_name
-from tallyguard.sources.tables import LOAD_ID, TableSpec
+from tallyguard.sources.tables import LOAD_ID, Table, TableSpec
 from tests.support import bag
 
 BY_DAY = TableSpec("numbers", "gold", "It's a {test}", ("day",))
@@ -37,6 +38,25 @@ def test_each_kind_of_write(spark, table_format):
     assert table.partitions() == [{"day": "0"}]
 
 
+@pytest.mark.parametrize("layout", [(), ("day",)])
+def test_a_failed_overwrite_leaves_the_stored_rows(spark, lake, layout):
+    table = lake.table(replace(BY_DAY, partition_by=layout))
+    table.overwrite(numbers(spark, 10))
+    with pytest.raises(PySparkException, match="made up"):
+        table.overwrite(numbers(spark, 5).where("id < 4 OR boolean(raise_error('made up'))"))
+    assert table.read().count() == 10
+    assert table.overwrite(table.read().where("id < 2")) == table.read().count() == 2
+
+
+def test_an_overwrite_cut_off_between_its_two_moves_is_finished(spark, lake, monkeypatch):
+    table = lake.table(BY_DAY)
+    table.overwrite(numbers(spark, 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_move_next_in", lambda _: None)
+        table.overwrite(numbers(spark, 5))
+    assert table.read().count() == 5
+
+
 def test_table_carries_its_comment_and_tier(spark, lake):
     table = lake.table(BY_DAY)
     table.overwrite(numbers(spark, 1))
@@ -90,7 +110,7 @@ def test_rewrite_may_read_what_it_replaces_and_may_empty_a_partition(spark, lake
 def test_the_layout_is_found_again_past_a_day_that_was_emptied(spark, lake):
     table = lake.table(replace(BY_DAY, partition_by=("day", LOAD_ID)))
     table.put_load(numbers(spark, 2), "first")
-    table.empty_partition({"day": "0", LOAD_ID: "first"})
+    Rewrites(table).apply("fix", {"day": [0]}, table.read().where("false"))
     spark.sql(f"DROP TABLE {table.name}")
     assert table.partitions() == [{"day": "1", LOAD_ID: "first"}]
 
@@ -98,8 +118,9 @@ def test_the_layout_is_found_again_past_a_day_that_was_emptied(spark, lake):
 def test_relative_paths_start_from_the_working_folder(spark, sample_dir, tmp_path):
     settings = Settings(unique_name("relative"), root=os.path.relpath(tmp_path / "lake"))
     lake = Lake.open(spark, settings)
-    register_bronze(spark, os.path.relpath(sample_dir), lake.qualified("history"))
-    assert spark.table(lake.qualified("history")).count() == read_bronze(spark, sample_dir).count()
+    name = lake.qualified("history", "bronze")
+    register_bronze(spark, os.path.relpath(sample_dir), name)
+    assert spark.table(name).count() == read_bronze(spark, sample_dir).count()
     lake.table(BY_DAY).overwrite(numbers(spark, 1))
     assert (tmp_path / "lake" / "tables" / BY_DAY.name / "day=0").is_dir()
 
