@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tallyguard.llm.runtime import ship_library
 from tallyguard.llm.text import byte_set, in_blocks, lists, offsets_of, utf8_bytes
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 900_000
 _BLOCK_BYTES = 6 << 20
 _WORDS_PER_CALL = 2_000
 
@@ -68,6 +68,8 @@ class Encoding:
         for block in in_blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.encode(block["text"].fill_null(""))
             ended = np.insert(ids, offsets[1:], self.end_id)
+            # Arrow would keep the block's freed working memory, which is several times its size.
+            pa.default_memory_pool().release_unused()
             yield block, ended, offsets + np.arange(len(offsets))
 
 
