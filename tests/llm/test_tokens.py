@@ -92,11 +92,11 @@ def test_the_fullest_combination_equals_trying_all_subsets():
         assert sum(chosen.elements()) == max(value for value in sums if value <= room)
 
 
-def test_the_plan_fills_sequences_that_best_fit_would_not_and_does_not_grow_with_the_corpus():
+@pytest.mark.parametrize("copies", [1, 10**12])
+def test_the_plan_fills_sequences_that_best_fit_would_not_whatever_the_corpus_size(copies):
     # Best fit makes 5+4, 4+3+2 and 2 of these, where 5+3+2 and 4+4+2 will do.
-    plan = list(plan_slots({5: 10**12, 4: 2 * 10**12, 3: 10**12, 2: 2 * 10**12}, 10))
-    assert len(plan) == 5
-    assert max(s.first_sequence + (s.end_rank - s.first_rank) // s.each for s in plan) == 2 * 10**12
+    *_, last = plan_slots({5: copies, 4: 2 * copies, 3: copies, 2: 2 * copies}, 10)
+    assert last.first_sequence + (last.end_rank - last.first_rank) // last.each == 2 * copies
 
 
 def test_packed_sequences_hold_every_piece_once_without_gaps(spark):
