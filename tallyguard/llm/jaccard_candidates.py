@@ -11,45 +11,35 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.columns import whole_quotient
 from tallyguard.llm.shingles import Similarity
-from tallyguard.operators.joins import join_summary, likely_matches
-from tallyguard.sources.scratch import Scratch
+from tallyguard.operators.joins import join_summary
 
-# Shingles in at most this many sets count as equally rare.
-RARE = 8
 # A longer list of one shingle's postings is met in blocks of about this size, by separate tasks.
 POSTINGS_PER_BLOCK = 256
 
 
-def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """A ``posting`` for each of the first shingles of every set, of ``node`` and ``shingles``.
+def prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``posting`` for each shared shingle among the first few of every set.
 
-    A posting tells the set's ``oddness`` (its share of rare shingles), ``node`` and ``size``, the
-    shingle before this one, and its ``reach``: the largest set that it can still link to if they
-    have no earlier shingle in common.
+    The ``segments`` of a set hold its shared shingles in order; its ``size`` also counts its
+    private ones, which come before them. A posting tells the set's ``oddness`` (its private
+    share), ``node`` and ``size``, the shared shingle before this one, and its ``reach``: the
+    largest set that it can still link to if they have no earlier shingle in common.
     """
-    members = sets.select("node", F.explode("shingles").alias("shingle"))
-    frequent = scratch.save(members.groupBy("shingle").count().where(F.col("count") > RARE))
-    by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    tails = (
-        likely_matches(members, frequent.rows, ["shingle"], frequent.row_count)
-        .join(frequent.rows, "shingle")
-        .groupBy("node")
-        .agg(by_frequency.alias("tail"))
+    percent, size, shared = similarity.percent, F.col("size"), F.col("shared")
+    length = shared - whole_quotient(size * percent + 99, 100) + 1
+    reach = whole_quotient((shared - F.col("position")) * (100 + percent), percent) - size
+    posting = F.struct(
+        whole_quotient(1000 * (size - shared), size).alias("oddness"),
+        "node",
+        "size",
+        reach.alias("reach"),
+        F.get("prefix", F.col("position") - 1).alias("previous"),
     )
-
-    percent, size, tail = similarity.percent, F.col("size"), F.coalesce("tail", F.array())
-    length = size - whole_quotient(size * percent + 99, 100) + 1
-    prefix = F.slice(F.concat(F.array_except("shingles", tail), tail), 1, length.cast("int"))
-    reach = whole_quotient((size - F.col("position")) * (100 + percent), percent) - size
-    previous = F.get("prefix", F.col("position") - 1)
-    posting = F.struct("oddness", "node", "size", reach.alias("reach"), previous.alias("previous"))
-    return scratch.save(
-        sets.join(tails, "node", "left")
-        .withColumn("size", F.size("shingles").cast("long"))
-        .select("node", "size", (1 - F.size(tail) / size).alias("oddness"), prefix.alias("prefix"))
+    return (
+        sets.withColumn("prefix", F.slice(F.flatten("segments"), 1, length.cast("int")))
         .select("*", F.posexplode_outer("prefix").alias("position", "shingle"))
         .select("shingle", posting.alias("posting"))
-    ).rows
+    )
 
 
 def pairs_with_pivots(postings: DataFrame) -> DataFrame:

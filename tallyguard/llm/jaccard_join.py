@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning (Rong et al., 2017).
 
-The order of all n-grams is cut into fragments, and every set into one segment per fragment. Two
-sets' overlap is counted in each fragment separately and then summed, so no task needs a whole pair
-of long documents. Three steps keep the pairs few, and none of them can lose a link:
+All n-grams are ordered by frequency. That order is cut into fragments, and every set into one
+segment per fragment. Two sets' overlap is counted in each fragment separately and then summed.
+Three steps keep the pairs few, and none of them can lose a link:
 
 1. Equal texts are joined once, and texts that are too much their own are set aside.
 2. Of the others, only those that share one of their rarest shingles are paired.
@@ -13,7 +13,9 @@ Shingles are compared by 64-bit hashes. Every step is stored in the cluster's sh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,8 @@ from tallyguard.sources.scratch import Saved, Scratch, materialize
 FRAGMENTS = 4
 # A sketch has one shingle in this many more than a link could leave unshared.
 _SPARE_PART = 25
+# Each set that holds a shingle gives it one chance in this many to help place the borders.
+_SAMPLED_PART = 64
 
 
 class Joined(NamedTuple):
@@ -66,11 +70,13 @@ def jaccard_join(
     ship_library(spark)
     keyed = _with_identity(docs, "text")
     with Scratch(spark, "jaccard_work") as scratch, prompt_shuffle_cleanup(spark):
-        sketches = scratch.save(_sketches(keyed, similarity)).rows
-        texts = scratch.save(_screened_texts(sketches), contenders=F.count_if("may_link"))
-        sets = scratch.save(_segmented_sets(keyed, texts, similarity, fragments)).rows
-        whole_sets = sets.select("node", F.flatten("segments").alias("shingles"))
-        postings = prefix_postings(whole_sets, similarity, scratch)
+        with Scratch(spark, "jaccard_sketches") as brief:
+            sketches = brief.save(_sketches(keyed, similarity)).rows
+            rows = scratch.save(sketches.select("id", "digest", "size")).rows
+            texts = scratch.save(_screened_texts(sketches), contenders=F.count_if("may_link"))
+        contenders = _contending_sets(keyed, texts, similarity)
+        sets = _segmented(contenders, similarity, fragments, scratch)
+        postings = prefix_postings(sets, similarity)
 
         lasting = Scratch(spark, "jaccard_links")
         found: list[Saved] = []
@@ -82,7 +88,7 @@ def jaccard_join(
         links = lasting.read_together(found)
         if components is None or found[-1].row_count:
             components = connected_components(links, sum(part.row_count for part in found), scratch)
-        return Joined(materialize(_members(sketches, texts.rows, components), "members"), links)
+        return Joined(materialize(_members(rows, texts.rows, components), "members"), links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -140,42 +146,36 @@ def _sketches(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 def _screened_texts(sketches: DataFrame) -> DataFrame:
     """Each distinct text with words: its first row, and whether it ``may_link`` to another text.
 
-    It cannot if too much of its sketch is in no other text's. Only aggregations are needed to
-    tell, so a shingle that every text has costs no more than any other.
+    It cannot if too much of its sketch is in no other row's. Only aggregations are needed to tell,
+    so a shingle that every text has costs no more than any other.
     """
-    worded = sketches.where("size > 0").withColumn("owner", F.xxhash64("digest"))
     private = (
-        worded.select("owner", F.explode("sketch").alias("shingle"))
+        sketches.select("node", F.explode("sketch").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where("owner = last_owner")
-        .groupBy("owner")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
         .agg(F.count("*").alias("private"))
     )
     return (
-        worded.groupBy("owner", "digest", "most_private")
+        sketches.where("size > 0")
+        .groupBy("digest", "most_private")
         .agg(F.min(F.struct("id", "node")).alias("first"))
-        .join(private, "owner", "left")
-        .selectExpr("digest", "first.*", "coalesce(private, 0) <= most_private AS may_link")
+        .select("digest", "most_private", "first.*")
+        .join(private, "node", "left")
+        .selectExpr("digest", "id", "node", "coalesce(private, 0) <= most_private AS may_link")
     )
 
 
-def _segmented_sets(
-    keyed: DataFrame, texts: Saved, similarity: Similarity, fragments: int
-) -> DataFrame:
-    """``node`` and ``segments`` of the texts that may link: their shingles in each fragment.
-
-    Shingles are ordered by their hashes, so equal ranges of hashes make even fragments.
-    """
-    borders = np.array([-(2**63) + number * 2**64 // fragments for number in range(fragments)])
+def _contending_sets(keyed: DataFrame, texts: Saved, similarity: Similarity) -> DataFrame:
+    """``node``, ``size`` and ``shingles`` of the texts that may link."""
 
-    def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             sets = list(similarity.shingle_sets(block["text"]))
-            lengths = [np.diff(np.searchsorted(own, borders), append=len(own)) for own in sets]
-            segments = lists(offsets_of(np.concatenate(lengths)), np.concatenate(sets))
-            by_text = lists(np.arange(len(sets) + 1) * fragments, segments)
-            yield pa.record_batch({"node": block["node"], "segments": by_text})
+            sizes = np.array([len(shingles) for shingles in sets])
+            shingles = lists(offsets_of(sizes), np.concatenate(sets))
+            yield pa.record_batch({"node": block["node"], "size": sizes, "shingles": shingles})
 
     identity, contenders = ["id", "digest"], texts.rows.where("may_link")
     return (
@@ -183,10 +183,54 @@ def _segmented_sets(
         .dropDuplicates(identity)
         .join(contenders, identity)
         .select("node", "text")
-        .mapInArrow(segment, "node long, segments array<array<long>>")
+        .mapInArrow(whole_sets, "node long, size long, shingles array<long>")
     )
 
 
+def _segmented(
+    sets: DataFrame, similarity: Similarity, fragments: int, scratch: Scratch
+) -> DataFrame:
+    """The sets that share enough to link, with their ``shared`` shingles as ordered ``segments``.
+
+    A shingle's rank in the global order is the number of sets that hold it, with its hash as the
+    fraction. The fragments' borders are quantiles of the ranks in a sample that favours frequent
+    shingles, so that each fragment gets a like share of the work.
+    """
+    count, shingle = F.col("count"), F.col("shingle")
+
+    def rank(holders: Column, hashed: Column) -> Column:
+        return holders + hashed / 2.0**64
+
+    with Scratch(sets.sparkSession, "jaccard_order") as brief:
+        members = brief.save(sets).rows.withColumn("shingle", F.explode("shingles"))
+        sampled = F.when(F.pmod(shingle, _SAMPLED_PART) < count, rank(count, shingle))
+        quantiles = [number / fragments for number in range(fragments)]
+        shared = brief.save(
+            members.groupBy("shingle").count().where(count > 1),
+            borders=F.percentile_approx(sampled, quantiles, accuracy=100),
+        )
+        borders = [-math.inf, *(shared.measures["borders"] or [])[1:], math.inf]
+
+        def segment(low: float, high: float) -> Column:
+            def within(entry: Column) -> Column:
+                place = rank(entry["count"], entry["shingle"])
+                return (low <= place) & (place < high)
+
+            return F.filter("ordered", within)["shingle"]
+
+        return scratch.save(
+            members.join(shared.rows, "shingle")
+            .groupBy("node", "size")
+            .agg(
+                F.count("*").alias("shared"),
+                F.sort_array(F.collect_list(F.struct(count, shingle))).alias("ordered"),
+            )
+            .where(100 * F.col("shared") >= similarity.percent * F.col("size"))
+            .withColumn("segments", F.array(*starmap(segment, pairwise(borders))))
+            .drop("ordered")
+        ).rows
+
+
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each pair's overlap fragment by fragment, and keep the pairs whose sum suffices."""
     segments = sets.select("node", F.posexplode("segments")).where(F.size("col") > 0)
@@ -200,7 +244,7 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
-def _members(sketches: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+def _members(rows: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
     own = F.struct("id", "digest")
     grouped = texts.join(components, "node", "left").select(
         "digest",
@@ -211,7 +255,7 @@ def _members(sketches: DataFrame, texts: DataFrame, components: DataFrame) -> Da
     firsts = grouped.groupBy("component").agg(F.min("own").alias("first"))
     named = join_summary(grouped, firsts, ["component"]).select("digest", "text_id", "first")
     first = F.coalesce("first", own)
-    return join_summary(sketches, named, ["digest"], "left").select(
+    return join_summary(rows, named, ["digest"], "left").select(
         F.nullif("id", F.lit(LAST_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.nullif(first["id"], F.lit(LAST_ID)).alias("component_id"),
