@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tallyguard.llm.runtime import ship_library
 from tallyguard.llm.text import byte_set, lists, map_blocks, mix, utf8_bytes, word_hashes
-from tallyguard.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 SCORE_BINS = 10_000
@@ -118,20 +117,21 @@ def score_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
 def reject_lowest(
     scored: DataFrame, quantile: float | None = None, safe_from: float = 1.0
 ) -> DataFrame:
-    """Store the scored rows, and add ``rejected`` for those up to a quantile of all scores.
+    """Add ``rejected`` for the rows up to a quantile of all scores.
 
     By default the quantile is the share of bad documents that the scores lead one to expect. It is
     found to a ten-thousandth, and documents that tie there all go. A score of ``safe_from`` or
     more is never rejected, so that a clean corpus loses nothing. No rows give no rows.
+
+    Finding the quantile takes a pass of its own. Store the scores first to compute them only once.
     """
-    stored = materialize(scored, "scored_documents")
     score = F.col("score")
-    score_bin = F.floor(score * SCORE_BINS)
-    bins = sorted(stored.groupBy(score_bin).agg(F.count("*"), F.sum(1 - score)).collect())
+    histogram = scored.groupBy(F.floor(score * SCORE_BINS)).agg(F.count("*"), F.sum(1 - score))
+    bins = sorted(histogram.collect())
     counts = np.cumsum([0, *(count for _, count, _ in bins)])
     wanted = sum(bad for *_, bad in bins) if quantile is None else quantile * counts[-1]
-    last_bin = [-1, *(number for number, *_ in bins)][np.searchsorted(counts, wanted)]
-    return stored.withColumn("rejected", (score_bin <= last_bin) & (score < safe_from))
+    cut = [0, *(number + 1 for number, *_ in bins)][np.searchsorted(counts, wanted)]
+    return scored.withColumn("rejected", score * SCORE_BINS < min(cut, safe_from * SCORE_BINS))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tallyguard.llm.decontamination import find_leaks
 from tallyguard.llm.jaccard_join import jaccard_join
 from tallyguard.llm.line_dedup import remove_repeated_line_chunks
 from tallyguard.llm.packing import cut_pieces, pack_pieces
-from tallyguard.llm.quality_ranker import reject_lowest, score_documents, train_from_labels
+from tallyguard.llm.quality_ranker import Ranker, reject_lowest, score_documents, train_from_labels
 from tallyguard.llm.quality_votes import judge_by_votes
 from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, find_secrets
 from tallyguard.llm.shingles import Similarity
@@ -22,7 +22,7 @@ from tallyguard.llm.token_store import read_tokens, write_tokens
 from tallyguard.llm.tokens import Encoding, checksums, tokenizer_path
 from tallyguard.llm.url_filter import UrlRule, judge_urls, train_url_model
 from tallyguard.sources.inputs import read_input
-from tallyguard.sources.scratch import Scratch
+from tallyguard.sources.scratch import Scratch, materialize
 
 VOCABULARY = "word_bpe_49k.json"
 STORED_END_ID = 2
@@ -91,7 +91,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels of documents marked ``held_out`` were not learned from, and so can test the scores.
     """
-    return ranked_by_quality(_documents(spark, data_dir), data_dir).select(
+    scored = score_documents(_documents(spark, data_dir), learn_quality(spark, data_dir))
+    stored = materialize(scored.select("doc_id", "score"), "quality_scores")
+    return reject_lowest(stored, safe_from=GOOD_SCORE).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -100,14 +102,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ranked_by_quality(
-    docs: DataFrame, data_dir: str, carry: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """``carry``, ``score`` and ``rejected``, as learned from the labelled documents in a folder."""
-    spark = docs.sparkSession
+def learn_quality(spark: SparkSession, data_dir: str) -> Ranker:
+    """Train the quality ranker on the labelled documents that are not held out."""
     labels = read_input(spark, data_dir, "labels").where(~_is_held_out())
-    scored = score_documents(docs, train_from_labels(_documents(spark, data_dir), labels))
-    return reject_lowest(scored.select(*carry, "score"), safe_from=GOOD_SCORE)
+    return train_from_labels(_documents(spark, data_dir), labels)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
