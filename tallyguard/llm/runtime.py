@@ -9,9 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+from tallyguard.session import is_single_machine
 from tallyguard.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,7 +30,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
             for module in package.rglob("*.py"):
                 modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        scratch = Scratch(spark, "library")
+        # The archive has to last as long as the application, also if old results are cleared away.
+        own_files = Path(SparkFiles.getRootDirectory()).as_uri()
+        scratch = Scratch(spark, "library", own_files if is_single_machine(spark) else None)
         path = f"{scratch.path}/{package.name}.zip"
         system, target = scratch.files.handle(path)
         stream = system.create(target)
