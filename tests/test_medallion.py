@@ -126,7 +126,7 @@ def test_the_continuous_job_can_apply_all_rules_and_counts_their_warnings(spark)
 def test_the_continuous_job_can_merge_resent_rows(spark):
     lake = Lake.fresh(spark, "test", Settings(merge_silver=True))
     for name in ("a.csv", "b.csv"):
-        land(lake.landing_folder, name, ROWS)
+        land(lake.landing_folder, name, [row | {"step": step} for step, row in enumerate(ROWS, 1)])
         stream_layers(lake)
     assert reported(lake) == REPORTED
 
