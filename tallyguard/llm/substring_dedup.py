@@ -55,14 +55,16 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
             _, firsts = np.unique(digests ^ mix(owners.astype(np.uint64)), return_index=True)
             again = np.ones(len(owners), bool)
             again[firsts] = False
+            # Neighbours that their own text has earlier are known to be copies, and go as one row.
+            heads = np.flatnonzero(~(again & np.roll(again, 1)))
             yield pa.record_batch(
                 {
-                    "id": block["id"].take(owners),
-                    "version": block["version"].take(owners),
-                    "start": starts.astype(np.int32),
-                    "end": ends.astype(np.int32),
-                    "digest": digests.view(np.int64),
-                    "again": again,
+                    "id": block["id"].take(owners[heads]),
+                    "version": block["version"].take(owners[heads]),
+                    "start": starts[heads].astype(np.int32),
+                    "end": ends[np.roll(heads, -1) - 1].astype(np.int32),
+                    "digest": digests[heads].view(np.int64),
+                    "again": again[heads],
                 }
             )
 
@@ -107,8 +109,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
 def cut_chunks(texts: pa.Array, radius: int) -> tuple[np.ndarray, ...]:
     """The number of its text, its first byte, its end and its digest, for all chunks in order.
 
-    A chunk ends after a byte whose hash exceeds all others within ``radius``. The cut moves on to
-    the next word if that is near, and else to the next character.
+    A chunk ends after a byte whose hash no other within ``radius`` exceeds. Ties count, or a run of
+    one word would never be cut. The cut moves on to the next word if that is near, and else to the
+    next character.
     """
     # Spaces between the texts keep each one out of the reach of its neighbours.
     margin = " " * (GEAR_BITS + 2 * radius)
@@ -143,13 +146,13 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _peaks(values: np.ndarray, radius: int) -> np.ndarray:
-    """The places whose value exceeds the ``radius`` values on either side."""
+    """The places whose value none of the ``radius`` values on either side exceeds."""
     highest, width = values, 1
     while width < radius:
         step = min(width, radius - width)
         highest, width = np.maximum(highest[:-step], highest[step:]), width + step
     around = np.maximum(highest[: -radius - 1], highest[radius + 1 :])
-    return np.flatnonzero(values[radius:-radius] > around) + radius
+    return np.flatnonzero(values[radius:-radius] >= around) + radius
 
 
 def _runs(ordered_chunks: Column) -> Column:

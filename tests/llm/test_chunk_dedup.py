@@ -82,13 +82,15 @@ def test_later_copies_of_passages_go_and_everything_else_stays(spark):
         (n, f"{header}\n{prose(n, 5 + n)} {passages[n % 40]} {prose(n + 0.5, 40)}")
         for n in range(120)
     ]
-    rows += [(200, rows[0][1]), (201, f"{BLOCK} and again {BLOCK}"), *odd_rows()]
+    rows += [(200, rows[0][1]), (201, f"{BLOCK} and again {BLOCK}"), (202, "la " * 900)]
+    rows += odd_rows()
     docs = documents(spark, rows, (*CLASHING_NAMES, "removed_spans"))
     cleaned = remove_repeated_passages(docs).collect()
     assert_extras_pass(cleaned)
 
     changed = {row.doc_id: row for row in cleaned if row.n_removed_bytes}
-    assert set(changed) == {*range(40, 120), 200, 201}
+    assert set(changed) == {*range(40, 120), 200, 201, 202}
+    assert 0 < len(changed[202].text) < 50
     untouched = Counter((row.doc_id, row.text) for row in cleaned if not row.n_removed_bytes)
     assert untouched == Counter(row for row in rows if row[0] not in changed)
     assert changed[200].text == "" and changed[201].text.startswith(f"{BLOCK} and again")
