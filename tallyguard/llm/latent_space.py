@@ -9,7 +9,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tallyguard.llm.text import in_blocks, lists, offsets_of, owners_of, word_ha
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-# Words are hashed to this many terms. Term 0 fills up a passage at the end of its text.
+# Words are hashed to this many terms. Term 0 stands for none.
 TERMS = 1 << 14
 _BANDS = 16
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
@@ -30,7 +29,9 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 class Passages:
     """Every text cut into passages of 32 words, of which a new one starts every 16 words.
 
-    Words are compared in lower case and without the punctuation around them.
+    Words are compared in lower case and without the punctuation around them. ``terms`` has a row
+    per passage, with each of its terms once: counting repeats would let a run of one word drown
+    out what stands beside it. ``owners`` and ``starts`` tell a passage's text and first word.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -41,12 +42,14 @@ class Passages:
         strides = np.where(counts > 0, np.maximum(-(-counts // STRIDE), 2), 0)
         first_strides = offsets_of(strides)
         filling = np.repeat(self.offsets[1:], strides * STRIDE - counts)
-        self._strides = np.insert(terms_of(self.words), filling, 0).reshape(-1, STRIDE)
+        by_stride = np.insert(terms_of(self.words), filling, 0).reshape(-1, STRIDE)
 
         owners = owners_of(first_strides)
-        self._firsts = np.flatnonzero(owners[:-1] == owners[1:])
-        self.owners = owners[self._firsts]
-        self.starts = (self._firsts - first_strides[self.owners]) * STRIDE
+        firsts = np.flatnonzero(owners[:-1] == owners[1:])
+        self.owners = owners[firsts]
+        self.starts = (firsts - first_strides[self.owners]) * STRIDE
+        self.terms = np.sort(np.hstack([by_stride[firsts], by_stride[firsts + 1]]))
+        self.terms[:, 1:] *= self.terms[:, 1:] != self.terms[:, :-1]
 
     def __len__(self) -> int:
         return len(self.owners)
@@ -54,30 +57,17 @@ class Passages:
     def words_of(self, text: int) -> np.ndarray:
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
-    @cached_property
-    def terms(self) -> np.ndarray:
-        """A sorted row of terms for each passage."""
-        return np.sort(np.hstack([self._strides[self._firsts], self._strides[self._firsts + 1]]))
-
-    @cached_property
-    def is_new_term(self) -> np.ndarray:
-        """Where in ``terms`` a passage has a term for the first time."""
-        return np.diff(self.terms, prepend=np.int32(0)) > 0
-
     def lengths(self, idf: np.ndarray) -> np.ndarray:
-        """Each passage's TF-IDF length. A term's n-th use adds 2n - 1 to its squared count."""
-        places = np.arange(PASSAGE_WORDS, dtype=np.int8)
-        earlier_uses = places - np.maximum.accumulate(self.is_new_term * places, axis=1)
-        return np.sqrt((np.square(idf).take(self.terms) * (2 * earlier_uses + 1)).sum(axis=1))
+        """The length of each passage's TF-IDF vector."""
+        return np.sqrt(np.square(idf).take(self.terms).sum(axis=1))
 
     def sums(self, term_vectors: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
-        """For these passages, the sum of their words' vectors. Each stride is added up once."""
-        firsts = self._firsts[rows]
-        strides = self._strides[firsts[0] : firsts[-1] + 2]
-        halves = term_vectors.take(strides[:, 0], axis=0)
-        for place in range(1, STRIDE):
-            halves += term_vectors.take(strides[:, place], axis=0)
-        return halves[firsts - firsts[0]] + halves[firsts - firsts[0] + 1]
+        """For these passages, the sum of their terms' vectors."""
+        first, *others = self.terms[rows].T
+        summed = term_vectors.take(first, axis=0)
+        for terms in others:
+            summed += term_vectors.take(terms, axis=0)
+        return summed
 
 
 @dataclass(frozen=True)
@@ -111,7 +101,7 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         counts = np.zeros(TERMS, np.int64)
         for block in in_blocks(batches):
             passages = Passages(block["text"])
-            counts += np.bincount(passages.terms[passages.is_new_term], minlength=TERMS)
+            counts += np.bincount(passages.terms[passages.terms > 0], minlength=TERMS)
             counts[0] += len(passages)
         terms = np.flatnonzero(counts)
         yield pa.record_batch({"term": terms, "passages": counts[terms]})
@@ -120,7 +110,7 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     frequencies = np.zeros(TERMS)
     for term, passages in counted.groupBy("term").sum("passages").collect():
         frequencies[term] = passages
-    idf = 1 + np.log((1 + frequencies[0]) / (1 + frequencies))
+    idf = np.log1p((1 + frequencies[0]) / (1 + frequencies))
     idf[0] = 0
     return idf.astype(np.float32), int(frequencies[0])
 
