@@ -23,6 +23,7 @@ from tallyguard.llm.runtime import ship_library
 from tallyguard.llm.text import byte_set, in_blocks, lists, offsets_of, utf8_bytes
 
 MAX_REMEMBERED_WORDS = 900_000
+MAX_REMEMBERED_BYTES = 64 << 20
 _BLOCK_BYTES = 6 << 20
 _WORDS_PER_CALL = 2_000
 
@@ -118,10 +119,7 @@ class WordEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > self._capacity:
-            # The words met first are mostly the frequent ones.
-            kept = self._capacity * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        self._forget_excess()
         split = pc.ascii_split_whitespace(self._respell(texts.cast(pa.string())))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
@@ -135,6 +133,15 @@ class WordEncoder:
         offsets = by_word.offsets.to_numpy()[split.offsets.to_numpy()]
         return by_word.flatten().to_numpy(), offsets.astype(np.int64)
 
+    def _forget_excess(self) -> None:
+        """Keep within both bounds by forgetting the words met last, which are mostly rare ones."""
+        while (
+            len(self._words) > self._capacity
+            or self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES
+        ):
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+
     def _respell(self, texts: pa.Array) -> pa.Array:
         """Write "Word," as "word ,", as the tokenizer will anyway, so that fewer words are new.
 
