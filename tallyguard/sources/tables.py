@@ -182,9 +182,12 @@ class Table:
         if not self.exists():
             return []
         wanted = {column: set(map(str, values)) for column, values in (scope or {}).items()}
+        # The catalog can pick a single value itself, which saves fetching every batch's partition.
+        single = {column: min(values) for column, values in wanted.items() if len(values) == 1}
+        listing = f"SHOW PARTITIONS {self.name} {_partition_clause(single) if single else ''}"
         return [
             folder
-            for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            for (folder,) in self.spark.sql(listing).collect()
             if all(_partition_values(folder)[name] in wanted[name] for name in wanted)
         ]
 
@@ -193,7 +196,7 @@ class Table:
 
         A repeated load passes, also one that was cut short. A different one would replace it.
         """
-        if load_id not in self.loads():
+        if not self.partition_folders({LOAD_ID: [load_id]}):
             return 0
         stored = self.read({LOAD_ID: [load_id]}).select(rows.columns)
         if not stored.exceptAll(rows).isEmpty():
@@ -311,13 +314,14 @@ def _partition_values(folder: str) -> dict[str, str]:
     return dict(map(unquote, level.split("=", 1)) for level in folder.split("/"))
 
 
+def _partition_clause(values: Mapping[str, str]) -> str:
+    equalities = (f"{quoted(name)} = {sql_text(text)}" for name, text in values.items())
+    return f"PARTITION ({', '.join(equalities)})"
+
+
 def _in_sql(folders: Sequence[str], separator: str) -> str:
     """Partitions as ``ALTER TABLE`` names them."""
-    clauses = (
-        ", ".join(f"{quoted(name)} = {sql_text(text)}" for name, text in values.items())
-        for values in map(_partition_values, folders)
-    )
-    return separator.join(f"PARTITION ({clause})" for clause in clauses)
+    return separator.join(_partition_clause(_partition_values(folder)) for folder in folders)
 
 
 def _stored_layout(files: Files, folder: str) -> list[str] | None:
