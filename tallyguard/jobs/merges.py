@@ -51,8 +51,8 @@ def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool
     was first ingested. A different delivery under a used ``load_id`` is refused.
     """
     known_keys = silver.select(*BUSINESS_KEY).where("false")
+    Rewrites(table).finish_interrupted()
     if table.exists():
-        Rewrites(table).finish_interrupted()
         table.require_within_load(silver, load_id)
         stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)
         known_keys = stored.select(*BUSINESS_KEY)
@@ -74,11 +74,12 @@ def upsert_latest(
     Only the days and loads that hold a replaced row are written again.
     """
     latest = _placed(latest_versions(silver, order).select(silver.columns), load_id)
-    if not table.exists():
-        return table.replace_partitions(latest)
     rewrites = Rewrites(table)
     if rewrites.is_applied(load_id):
         return 0
+    if not table.exists():
+        table.create(latest.schema)
+        return rewrites.apply(load_id, {LOAD_ID: [load_id]}, table.arrange(latest))
 
     stored = (
         _stored_near(table, silver)

@@ -41,20 +41,22 @@ class Rewrites:
                 if not self._files.exists(self._receipt(note["load_id"])):
                     self._publish(**note)
 
-    def apply(self, load_id: str, scope: Scope, rows: DataFrame) -> None:
+    def apply(self, load_id: str, scope: Scope, rows: DataFrame) -> int:
         """Make ``rows`` the content of the partitions in ``scope`` and of any others they fall in.
 
         The rows are not shuffled again: those that come from the table are already in its layout.
+        Returns their number.
         """
         table = self._table
         staging = Scratch(table.spark, "rewrite", parent=self._staged)
         path = f"{staging.path}/rows"
-        table.stage(rows.to(table.read().schema), path)
+        row_count = table.stage(rows.to(table.read().schema), path)
         emptied = sorted({*table.partition_folders(scope)} - {*table.staged_partitions(path)})
         note = {"load_id": load_id, "path": path, "emptied": emptied}
         self._files.write_text(f"{staging.path}/note.json", json.dumps(note))
         self._publish(**note)
         staging.discard()
+        return row_count
 
     def _publish(self, load_id: str, path: str, emptied: list[str]) -> None:
         self._table.exchange_partitions(path, emptied)

@@ -168,14 +168,17 @@ class Table:
         After an interruption, calling it again does what was left.
         """
         arriving = self.staged_partitions(folder)
-        if arriving:
+        # A catalog that does not know the table will find its partitions when it is next used.
+        known = self.spark.catalog.tableExists(self.name)
+        if known and arriving:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_in_sql(arriving, ' ')}")
         self._set_aside([f"{self.location}/{partition}" for partition in (*arriving, *emptied)])
         for partition in arriving:
             self._files.move(f"{folder}/{partition}", f"{self.location}/{partition}")
-        if emptied:
+        if known and emptied:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_in_sql(emptied, ', ')}")
-        self.refresh()
+        if known:
+            self.spark.catalog.refreshTable(self.name)
 
     def partition_folders(self, scope: Scope | None = None) -> list[str]:
         """The folders of the stored partitions in ``scope``, relative to the table's own."""

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.jobs.merges import insert_new
+from tallyguard.jobs.silver import rules_in_force
 from tallyguard.jobs.velocity_store import LIVE_VELOCITY, extend_live_velocity
 from tallyguard.operators.cleaning import GATE, to_silver
 from tallyguard.operators.quality import check_rules, failed_rule, rule_report, survivors
 from tallyguard.operators.reports import gold_overview
-from tallyguard.operators.rules import DROP, FAIL, Rule, first_violation, load_rules, with_action
+from tallyguard.operators.rules import DROP, FAIL, Rule, first_violation, with_action
 from tallyguard.sources import catalog
 from tallyguard.sources.catalog import BY_LOAD, DAILY_REPORT, MERGED_SILVER
 from tallyguard.sources.lake import Lake
@@ -33,14 +34,18 @@ QUARANTINE = replace(catalog.QUARANTINE, name="merge_quarantined", partition_by=
 
 def start_silver_merge(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Insert the clean rows with new keys into silver, under the rules if it is validated."""
-    return for_each_batch(lake, bronze, "silver_merge", _merge)
+
+    def merge(batch: Batch) -> None:
+        _insert(batch, _admitted(batch) if lake.settings.validate_silver else batch.rows)
+
+    return for_each_batch(lake, bronze, "silver_merge", merge)
 
 
 def start_merge_to_gold(lake: Lake, bronze: DataFrame) -> StreamingQuery:
-    """As :func:`start_silver_merge`, and add the inserted rows to the report and live velocity."""
+    """Merge under the rules in force, and add the inserted rows to report and live velocity."""
 
     def carry_to_gold(batch: Batch) -> None:
-        _merge(batch)
+        _insert(batch, _admitted(batch))
         inserted = batch.lake.table(MERGED_SILVER).read({LOAD_ID: [batch.load_id]})
         update_report(DAILY_REPORT, replace(batch, rows=inserted))
         extend_live_velocity(batch.lake, inserted, batch.load_id)
@@ -51,7 +56,7 @@ def start_merge_to_gold(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 
 def outcomes_by_date(lake: Lake) -> DataFrame:
-    """What a validated :func:`start_merge_to_gold` made of each ingestion date's rows."""
+    """What :func:`start_merge_to_gold` made of each ingestion date's rows."""
     day = "transaction_date"
     counts = ("rejected_rows", "quarantined_rows", "admitted_rows")
     sums = [F.sum(count).alias(count) for count in counts]
@@ -73,10 +78,8 @@ def outcomes_by_date(lake: Lake) -> DataFrame:
     )
 
 
-def _merge(batch: Batch) -> None:
-    settings = batch.lake.settings
-    rows = _admitted(batch) if settings.validate_silver else batch.rows
-    silver = to_silver(rows, settings.scoring.high_value_threshold)
+def _insert(batch: Batch, rows: DataFrame) -> None:
+    silver = to_silver(rows, batch.lake.settings.scoring.high_value_threshold)
     insert_new(batch.lake.table(MERGED_SILVER), silver, batch.load_id, one_per_key=True)
 
 
@@ -86,7 +89,7 @@ def _admitted(batch: Batch) -> DataFrame:
     A row that breaks a fail rule goes to quarantine if the settings allow it. Otherwise it stops
     the stream before anything of the batch is written.
     """
-    rows, rules = batch.rows, load_rules(batch.lake.settings.rules_file)
+    rows, rules = batch.rows, rules_in_force(batch.lake.settings)
     deciding = [*with_action(rules, DROP, FAIL), Rule("silver_gate", GATE, DROP)]
     fate = first_violation([(rule, rule.action) for rule in deciding], "admit")
     intake = rows.groupBy(F.to_date("ingestion_timestamp").alias("transaction_date")).agg(

@@ -83,6 +83,19 @@ def test_an_interrupted_upsert_is_finished_by_the_rerun(spark, lake, monkeypatch
         }
 
 
+def test_an_interrupted_upsert_is_finished_in_a_session_that_finds_no_table(
+    spark, lake, monkeypatch
+):
+    table = lake.table(MERGED_SILVER)
+    merges.upsert_latest(table, silver(spark, tx(), tx(amount=7.0)), "first")
+    delivery = silver(spark, tx(isFraud=1, ingestion_timestamp=at(days=1)))
+    interrupt(monkeypatch, lambda: merges.upsert_latest(table, delivery, "second"))
+    spark.sql(f"DROP TABLE {table.name}")
+    assert not table.exists()
+    merges.upsert_latest(table, delivery, "second")
+    assert bag(table.read(), "amount", "isFraud") == {(100.0, 1): 1, (7.0, 0): 1}
+
+
 def test_an_upsert_rewrites_only_corrected_days_and_copes_with_stored_copies(spark, lake):
     def sent(day, **fields):
         return tx(ingestion_timestamp=at(days=day), **fields)
