@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches, and whenever they are stopped."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from unittest.mock import patch
@@ -64,8 +65,9 @@ def busy_night_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("query", BATCH_HANDLERS, ids=lambda query: query.__name__)
-def test_small_batches_that_are_each_delivered_twice(spark, busy_night_dir, monkeypatch, query):
+@pytest.fixture(scope="module")
+def twice_delivered(spark, busy_night_dir):
+    """The outcome of each query's check, run side by side: one small stream leaves cores idle."""
     register = DataStreamWriter.foreachBatch
 
     def register_twice(writer, handle):
@@ -76,11 +78,24 @@ def test_small_batches_that_are_each_delivered_twice(spark, busy_night_dir, monk
 
         return register(writer, handle_twice)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_twice)
-    with patch.object(Lake, "open", wraps=Lake.open) as opened:
-        result = query(spark, busy_night_dir, slices=5)
-    assert_matches_sql(result, busy_night_dir, BATCH_HANDLERS[query])
-    assert_compaction_changes_no_row(Lake.open(*opened.call_args.args))
+    def check(query):
+        session = spark.newSession()
+        result = query(session, busy_night_dir, slices=5)
+        assert_matches_sql(result, busy_night_dir, BATCH_HANDLERS[query])
+        (own,) = (call for call in opened.call_args_list if call.args[0] is session)
+        assert_compaction_changes_no_row(Lake.open(*own.args))
+
+    with (
+        patch.object(DataStreamWriter, "foreachBatch", register_twice),
+        patch.object(Lake, "open", wraps=Lake.open) as opened,
+        ThreadPoolExecutor(len(BATCH_HANDLERS)) as pool,
+    ):
+        return {query: pool.submit(check, query) for query in BATCH_HANDLERS}
+
+
+@pytest.mark.parametrize("query", BATCH_HANDLERS, ids=lambda query: query.__name__)
+def test_small_batches_that_are_each_delivered_twice_and_then_compacted(twice_delivered, query):
+    twice_delivered[query].result()
 
 
 def assert_compaction_changes_no_row(lake):
