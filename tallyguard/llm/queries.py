@@ -132,13 +132,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 2048 tokens."""
-    return sequence_layout(_documents(spark, data_dir))
+    pieces = cut_pieces(_documents(spark, data_dir), packing_encoding(spark), keep_ids=False)
+    return pack_pieces(pieces)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The documents' pieces with their checksums and places, without the ids themselves."""
-    encoding = Encoding.from_file(docs.sparkSession, tokenizer_path(VOCABULARY), PACKED_END_ID)
-    return pack_pieces(cut_pieces(docs, encoding, keep_ids=False))
+def packing_encoding(spark: SparkSession) -> Encoding:
+    """The vocabulary and end id of training sequences."""
+    return Encoding.from_file(spark, tokenizer_path(VOCABULARY), PACKED_END_ID)
 
 
 def voted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
