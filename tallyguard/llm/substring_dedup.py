@@ -19,7 +19,6 @@ from tallyguard.llm.expressions import document_key, indexes, let, total
 from tallyguard.llm.rewriting import apply_edits, original_text
 from tallyguard.llm.runtime import prompt_shuffle_cleanup, ship_library
 from tallyguard.llm.text import WHITE_SPACE, byte_set, in_blocks, mix, utf8_bytes
-from tallyguard.operators.joins import likely_matches
 from tallyguard.sources.scratch import Scratch, materialize
 
 # Each step shifts the hash by one bit, so it forgets a byte after as many steps as it has bits.
@@ -77,13 +76,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
             .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
             .where("first_id < last_id")
             .drop("last_id")
-        )
-        borrowed = (
-            likely_matches(fresh, shared.rows, ["digest"], shared.row_count)
-            .join(shared.rows, "digest")
-            .where("id > first_id")
-            .drop("first_id")
-        )
+        ).rows
+        borrowed = fresh.join(shared, "digest").where("id > first_id").drop("first_id")
         runs = _runs(F.sort_array(F.collect_set(F.struct("start", "end"))))
         long_runs = F.filter(runs, lambda run: run["end"] - run["start"] >= min_bytes)
         edits = materialize(
