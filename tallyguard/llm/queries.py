@@ -16,7 +16,6 @@ from tallyguard.llm.quality_ranker import Ranker, reject_lowest, score_documents
 from tallyguard.llm.quality_votes import judge_by_votes
 from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, find_secrets
 from tallyguard.llm.shingles import Similarity
-from tallyguard.llm.starter_urls import starter_urls
 from tallyguard.llm.substring_dedup import remove_repeated_passages
 from tallyguard.llm.token_store import read_tokens, write_tokens
 from tallyguard.llm.tokens import Encoding, checksums, tokenizer_path
@@ -79,10 +78,17 @@ def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = No
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule if not by the model."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule if not by the model.
+
+    The model learns from ``url`` and ``blocked`` in ``labelled``, by default ``labelled_urls``.
+    """
+    if labelled is None:
+        labelled = read_input(spark, data_dir, "labelled_urls")
     pages = read_input(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, train_url_model(starter_urls(spark)), URL_RULES)
+    judged = judge_urls(pages, train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ SCHEMAS = {
     "labels": {"doc_id": _ID, "quality": pa.int32()},
     "benchmark": {"item_id": _ID, "text": _TEXT},
     "pages": {"page_id": _ID, "url": _TEXT},
+    "labelled_urls": {"url": _TEXT, "blocked": pa.int32()},
 }
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -56,6 +58,18 @@ def junk(seed, words=80):
     return spoiled[seed % len(spoiled)]
 
 
+def labelled_urls():
+    """Made-up URLs of sites that are named by two words, with 1 for those to block."""
+    harmless = "garden choir museum library wiki school recipes weather news archive chess trains"
+    unwanted = "casino slots poker xxx porn viagra pills"
+    forms = ("www.{}.example.com/en/", "{}.example.org/de/", "{}.test/", "m.{}.invalid/", "{}.lan/")
+    return [
+        (f"https://{forms[number % len(forms)].format('-'.join(name))}{number}", blocked)
+        for blocked, words in enumerate((harmless, unwanted))
+        for number, name in enumerate(permutations(words.split(), 2))
+    ]
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

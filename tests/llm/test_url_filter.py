@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyguard.llm.queries import URL_RULES
-from tallyguard.llm.starter_urls import starter_urls
 from tallyguard.llm.url_filter import judge_urls, train_url_model
-from tests.llm.corpus import table
+from tests.llm.corpus import labelled_urls, table
 
 
 def judged(spark, urls, model, rules=()):
@@ -16,9 +15,13 @@ def judged(spark, urls, model, rules=()):
     return judge_urls(clashing, model, rules).collect()
 
 
+def labelled(spark, rows):
+    return table(spark, rows, url=pa.string(), blocked=pa.int32())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_url_model(starter_urls(spark))
+    return train_url_model(labelled(spark, labelled_urls()))
 
 
 def test_the_longest_fitting_rule_decides(spark, model):
@@ -46,8 +49,16 @@ def test_the_model_judges_unseen_urls_by_the_words_in_them(spark, model):
     assert [row.verdict for row in rows] == ["block"] * 3 + ["allow"] * 3
 
 
+def test_held_out_urls_get_their_labels_also_from_a_bounded_sample(spark):
+    rows = labelled_urls()
+    held_out = rows[::4]
+    model = train_url_model(labelled(spark, set(rows) - set(held_out)), max_examples=100)
+    verdicts = judge_urls(labelled(spark, held_out), model).collect()
+    assert sum((row.verdict == "block") == row.blocked for row in verdicts) >= 0.95 * len(held_out)
+
+
 def test_without_usable_labels_every_url_has_the_prior(spark):
     rows = [(None, 1), ("http://a.test/", None)]
-    labelled = table(spark, rows, url=pa.string(), blocked=pa.int32())
-    (row,) = judged(spark, ["http://casino.test/"], train_url_model(labelled, prior=0.2))
+    model = train_url_model(labelled(spark, rows), prior=0.2)
+    (row,) = judged(spark, ["http://casino.test/"], model)
     assert row.block_probability == pytest.approx(0.2)
