@@ -7,8 +7,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from tallyguard.llm import __main__ as command_line
 from tallyguard.llm import queries
-from tests.llm.corpus import junk, prose, write_tables
+from tests.llm.corpus import junk, labelled_urls, odd_rows, prose, write_tables
 from tests.llm.test_tokens import ids_of
 
 WITHOUT_PYTHON = [
@@ -33,8 +34,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", WITHOUT_PYTHON, ids=lambda query: query.__name__)
-def test_plans_made_of_built_in_functions_hold_no_python(spark, sample_dir, query):
-    plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+def test_plans_made_of_built_in_functions_hold_no_python(spark, tmp_path, query):
+    urls = labelled_urls()
+    pages = [(number, url) for number, (url, _) in enumerate(urls)]
+    folder = write_tables(tmp_path, documents=odd_rows(), pages=pages, labelled_urls=urls)
+    plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
 
@@ -74,3 +78,13 @@ def test_short_and_repetitive_texts_go_whatever_the_votes(spark, tmp_path):
     judged = queries.voted_quality(spark, write_tables(tmp_path, documents=enumerate(texts)))
     verdicts = judged.orderBy("doc_id").select("base_failed", "kept").take(6)
     assert verdicts == [(True, False)] * 3 + [(False, False)] + [(False, True)] * 2
+
+
+def test_the_command_line_offers_every_query_and_writes_its_result(spark, tmp_path, monkeypatch):
+    assert set(command_line.QUERIES) == {*WITHOUT_PYTHON, *OTHERS}
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    data_dir = write_tables(tmp_path, documents=[(4, None)])
+    output, token_folder = f"{tmp_path}/result", f"{tmp_path}/ids"
+    command_line.main(["stored_token_ids", data_dir, output, "--folder", token_folder])
+    assert spark.read.parquet(output).select("doc_id", "n_tokens").collect() == [(4, 1)]
+    assert list(tmp_path.glob("ids/shards/*.orc"))
