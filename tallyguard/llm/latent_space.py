@@ -57,6 +57,11 @@ class Passages:
     def words_of(self, text: int) -> np.ndarray:
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
+    def around(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each text and word in it, the last passage that holds the word."""
+        firsts, ends = (self.owners.searchsorted(texts, side) for side in ("left", "right"))
+        return np.minimum(firsts + words // STRIDE, ends - 1)
+
     def lengths(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         return np.sqrt(np.square(idf).take(self.terms).sum(axis=1))
