@@ -25,22 +25,21 @@ def remove_repeated_line_chunks(
 
     A chunk needs ``min_lines`` lines with a word. Its first copy is the earliest in the document
     with the smallest id; null ids rank last. Fingerprints only propose a removal: it is made after
-    the bytes have been compared with the first copy's.
+    the bytes have been compared with the first copy's. Of all runs of one line, only the first
+    ``min_lines`` lines of the earliest stay.
 
     Every row stays, if need be with an empty text. Null, empty and one-line texts are unchanged,
     and long ones are read whole. Rows equal in id and text are one document, and get one result.
     Other columns pass through, but for an older ``n_removed_lines``. No rows give no rows.
     """
-    chunk = F.col("chunk")
+    if min_lines < 1:
+        raise ValueError("a chunk needs at least one line")
     chunks = (
-        docs.select(*document_key(), line_chunks(text_or_empty()).alias("chunks"))
-        .select("id", "version", F.posexplode_outer("chunks").alias("number", "lines"))
-        .where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= min_lines)
-        .select(
-            F.struct("id", "version", "number").alias("place"),
-            F.concat_ws("\n", "lines").alias("chunk"),
-        )
-        .withColumn("fingerprint", fingerprint(chunk))
+        docs.select(*document_key(), line_chunks(text_or_empty(), min_lines).alias("chunks"))
+        .select("id", "version", F.inline_outer("chunks"))
+        .where(F.size(F.filter(F.split("chunk", "\n"), _has_word)) >= min_lines)
+        .withColumn("place", F.struct("id", "version", "start", "end"))
+        .withColumn("fingerprint", fingerprint(F.col("chunk")))
     )
     with prompt_shuffle_cleanup(docs.sparkSession):
         repeated = materialize(
@@ -49,36 +48,67 @@ def remove_repeated_line_chunks(
             .where("copies > 1"),
             "repeated_chunks",
         )
+
+    place, first = F.col("place"), F.col("first")
+    same_text = (place["id"] == first["id"]) & (place["version"] == first["version"])
+    proposal = F.struct(
+        "place.start",
+        "place.end",
+        # A copy that overlaps the first one leaves it whole.
+        F.when(same_text & (place["start"] < first["end"]), first["end"]).alias("kept_until"),
+        "chunk",
+    )
     proposals = (
         chunks.select("fingerprint", "place")
         .join(repeated, "fingerprint")
-        .where("place > first")
+        .where("place > first AND place.end - place.start = first.end - first.start")
         .groupBy("place.id", "place.version")
-        .agg(F.collect_set(_numbered(F.col("place.number"), chunk)).alias("proposed"))
+        .agg(F.collect_set(proposal).alias("proposed"))
     )
 
     text, proposed = original_text(), F.col("proposed")
-    own = F.transform(line_chunks(text), lambda lines, number: _numbered(number, lines))
-    kept = F.transform(
-        F.array_except(own, proposed), lambda entry: F.substr(entry, F.instr(entry, "\n") + 1)
-    )
-    removed = F.concat_ws("", F.array_intersect(own, proposed))
-    untouched = proposed.isNull()
-    return apply_edits(
-        docs,
-        proposals,
-        {
-            "text": F.when(untouched, text).otherwise(F.concat_ws("\n", kept)),
-            "n_removed_lines": F.when(untouched, 0).otherwise(F.regexp_count(removed, F.lit("\n"))),
-        },
+    untouched = F.struct(text.alias("kept"), F.lit(0).alias("removed"))
+    outcome = F.when(proposed.isNull(), untouched).otherwise(_edited(text, proposed))
+    return apply_edits(docs, proposals, {"text": outcome}).withColumns(
+        {"n_removed_lines": F.col("text.removed"), "text": F.col("text.kept")}
     )
 
 
-def line_chunks(text: Column) -> Column:
-    """The text's lines as an array of chunks, each an array of about three lines.
+def line_chunks(text: Column, min_lines: int = 2) -> Column:
+    """Chunks of about three lines that cover the text, unless it has fewer than ``min_lines``.
+
+    Each has its lines as ``chunk``, and their numbers from ``start`` to the exclusive ``end``.
+    Where two cuts are less than ``min_lines`` apart, the chunk overlaps its neighbour to be full.
+    """
+
+    def chunked(lines: Column) -> Column:
+        def cut(ends: Column) -> Column:
+            def start_of(number: Column) -> Column:
+                previous = F.coalesce(F.get(ends, number - 1), F.lit(0))
+                return F.greatest(F.least(previous, F.get(ends, number) - min_lines), F.lit(0))
+
+            def chunk(end: Column, number: Column) -> Column:
+                start, end = start_of(number), F.greatest(end, F.lit(min_lines))
+                return F.struct(
+                    start.alias("start"),
+                    end.alias("end"),
+                    _joined(lines, start, end).alias("chunk"),
+                )
+
+            return F.transform(ends, chunk)
+
+        enough = F.size(lines) >= min_lines
+        return F.when(enough, let(_cuts(lines, min_lines), cut)).otherwise(F.array())
+
+    return let(F.split(text, "\n"), chunked)
+
+
+def _cuts(lines: Column, min_lines: int) -> Column:
+    """For every end of a chunk, the number of lines before it.
 
     A hash rolls over the hashes of two lines at a time, and a chunk ends where it is lower than on
-    both sides. Two such places cannot be neighbours, so no line of a longer text stands alone.
+    both sides. In a run of one line the hash is constant. So a run is cut at its two ends and after
+    every ``min_lines`` lines, which gives the same chunks whatever its length and its neighbours.
     """
 
     def rolled(hashes: Column) -> Column:
@@ -88,28 +118,55 @@ def line_chunks(text: Column) -> Column:
 
         return F.transform(hashes, with_previous)
 
-    def last_lines(rolling: Column) -> Column:
-        def ends_chunk(at: Column) -> Column:
-            dips = (rolling[at] < F.get(rolling, at - 1)) & (rolling[at] < F.get(rolling, at + 1))
-            following = F.size(rolling) - 1 - at
-            return (following == 0) | (dips & (following > 1))
+    def cuts(rolling: Column) -> Column:
+        def of_runs(lasts: Column) -> Column:
+            def of_run(at: Column, number: Column) -> Column:
+                first = F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0))
+                starts = F.sequence(first, at, F.lit(min_lines))
+                ends = F.transform(starts, lambda start: F.least(start + min_lines, at + 1))
+                own, following = rolling[at], F.size(rolling) - 1 - at
+                dips = (own < F.get(rolling, at - 1)) & (own < F.get(rolling, at + 1))
+                at_run = (at > first) | (F.get(lasts, number + 1) > at + 1)
+                is_cut = at_run | (following == 0) | (dips & (following > 1))
+                return F.when(is_cut, ends).otherwise(F.array())
 
-        return F.filter(indexes(F.size(rolling)), ends_chunk)
+            return F.flatten(F.transform(lasts, of_run))
 
-    def chunked(lines: Column) -> Column:
-        def cut(lasts: Column) -> Column:
-            def chunk(last: Column, number: Column) -> Column:
-                first = F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0))
-                return F.transform(F.sequence(first, last), lambda at: lines[at])
+        def ends_run(at: Column) -> Column:
+            return ~lines[at].eqNullSafe(F.get(lines, at + 1))
 
-            return F.transform(lasts, chunk)
+        return let(F.filter(indexes(F.size(lines)), ends_run), of_runs)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, rolled), last_lines), cut)
+    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cuts)
 
-    return let(F.split(text, "\n"), chunked)
+
+def _edited(text: Column, proposed: Column) -> Column:
+    """The text that is ``kept`` after the proposals, and the number of lines ``removed``."""
+
+    def staying(lines: Column) -> Column:
+        copies = F.transform(proposed, lambda proposal: _copied(lines, proposal))
+        return F.array_except(indexes(F.size(lines)), F.flatten(copies))
+
+    def edited(lines: Column) -> Column:
+        def outcome(numbers: Column) -> Column:
+            kept = F.concat_ws("\n", F.transform(numbers, lambda at: lines[at]))
+            return F.struct(kept.alias("kept"), (F.size(lines) - F.size(numbers)).alias("removed"))
+
+        return let(staying(lines), outcome)
+
+    return let(F.split(text, "\n"), edited)
+
+
+def _copied(lines: Column, proposal: Column) -> Column:
+    """The numbers of the lines that go: none, unless the chunk's bytes equal its first copy's."""
+    start, end = proposal["start"], proposal["end"]
+    numbers = F.sequence(F.greatest(start, proposal["kept_until"]), end - 1)
+    return F.when(_joined(lines, start, end) == proposal["chunk"], numbers).otherwise(F.array())
+
+
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    return F.concat_ws("\n", F.transform(F.sequence(start, end - 1), lambda at: lines[at]))
 
 
-def _numbered(number: Column, lines: Column) -> Column:
-    """A chunk's number and lines as one string, with a line break before every line."""
-    return F.concat_ws("\n", number.cast("string"), lines)
+def _has_word(line: Column) -> Column:
+    return line.rlike(WORD)

@@ -26,6 +26,11 @@ def in_corpus_order(rows):
     return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
 
 
+def without_repeated_lines(spark, texts, min_lines=2):
+    cleaned = remove_repeated_line_chunks(documents(spark, list(enumerate(texts))), min_lines)
+    return [row.text for row in sorted(cleaned.collect())]
+
+
 @pytest.mark.parametrize("fingerprint", [F.xxhash64, lambda chunk: F.length(chunk) % 3])
 def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint):
     rows = [(n, f"{prose(n, 12 * n)}\n{BLOCK}\n{prose(-n - 0.5, 30)}") for n in range(1, 8)]
@@ -36,11 +41,13 @@ def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint)
 
     seen, expected = set(), {}
     for doc_id, text in in_corpus_order(rows):
-        kept = []
-        for chunk in map(tuple, chunks_of[text] or []):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
+        lines, gone = (text or "").split("\n"), set()
+        for start, end, *_ in chunks_of[text] or []:
+            chunk = tuple(lines[start:end])
+            if chunk in seen and sum(bool(words_of(line)) for line in chunk) >= 2:
+                gone.update(range(start, end))
             seen.add(chunk)
+        kept = [line for at, line in enumerate(lines) if at not in gone]
         removed = text.count("\n") + 1 - len(kept) if text else 0
         expected[doc_id, text] = (doc_id, text and "\n".join(kept), removed)
 
@@ -54,6 +61,21 @@ def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint)
     assert expected[rows[7]][1] == ""
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_runs_of_one_line_go_whatever_their_length_and_neighbours(spark, min_lines):
+    def amid(number, line, copies):
+        before = [f"before {number} {at}" for at in range(number % 4)]
+        after = [f"after {number} {at}" for at in range(number // 4 % 4)]
+        return "\n".join([*before, *[line] * copies, *after])
+
+    lengths = list(enumerate([181, 3, 4, 5, 10] * 16))
+    texts = [amid(n, "shared", length) for n, length in lengths]
+    texts += [amid(100 + n, f"own {n}", length) for n, length in lengths]
+    expected = [amid(n, "shared", 0 if n else min_lines) for n, _ in lengths]
+    expected += [amid(100 + n, f"own {n}", min_lines) for n, _ in lengths]
+    assert without_repeated_lines(spark, texts, min_lines) == expected
+
+
 def test_doubling_gives_the_gear_hash():
     data = np.frombuffer(random.Random(0).randbytes(500), np.uint8)
     rolling, expected = 0, []
