@@ -28,6 +28,9 @@ def remove_repeated_line_chunks(
     the bytes have been compared with the first copy's. Of all runs of one line, only the first
     ``min_lines`` lines of the earliest stay.
 
+    Blank lines are not compared. They stay or go with the line before them, or at the start of a
+    text with the line after them.
+
     Every row stays, if need be with an empty text. Null, empty and one-line texts are unchanged,
     and long ones are read whole. Rows equal in id and text are one document, and get one result.
     Other columns pass through, but for an older ``n_removed_lines``. No rows give no rows.
@@ -37,7 +40,7 @@ def remove_repeated_line_chunks(
     chunks = (
         docs.select(*document_key(), line_chunks(text_or_empty(), min_lines).alias("chunks"))
         .select("id", "version", F.inline_outer("chunks"))
-        .where(F.size(F.filter(F.split("chunk", "\n"), _has_word)) >= min_lines)
+        .where("chunk IS NOT NULL")
         .withColumn("place", F.struct("id", "version", "start", "end"))
         .withColumn("fingerprint", fingerprint(F.col("chunk")))
     )
@@ -79,6 +82,7 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
 
     Each has its lines as ``chunk``, and their numbers from ``start`` to the exclusive ``end``.
     Where two cuts are less than ``min_lines`` apart, the chunk overlaps its neighbour to be full.
+    Only lines with a word are chunked and numbered.
     """
 
     def chunked(lines: Column) -> Column:
@@ -100,7 +104,7 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
         enough = F.size(lines) >= min_lines
         return F.when(enough, let(_cuts(lines, min_lines), cut)).otherwise(F.array())
 
-    return let(F.split(text, "\n"), chunked)
+    return let(_worded_lines(text), chunked)
 
 
 def _cuts(lines: Column, min_lines: int) -> Column:
@@ -152,7 +156,16 @@ def _edited(text: Column, proposed: Column) -> Column:
             kept = F.concat_ws("\n", F.transform(numbers, lambda at: lines[at]))
             return F.struct(kept.alias("kept"), (F.size(lines) - F.size(numbers)).alias("removed"))
 
-        return let(staying(lines), outcome)
+        def with_blanks(worded: Column) -> Column:
+            def attached(number: Column) -> Column:
+                end = F.coalesce(F.get(worded, number + 1), F.size(lines))
+                return F.sequence(F.when(number == 0, 0).otherwise(worded[number]), end - 1)
+
+            numbers = let(F.transform(worded, lambda at: lines[at]), staying)
+            return F.flatten(F.transform(numbers, attached))
+
+        worded = F.filter(indexes(F.size(lines)), lambda at: _has_word(lines[at]))
+        return let(let(worded, with_blanks), outcome)
 
     return let(F.split(text, "\n"), edited)
 
@@ -168,5 +181,9 @@ def _joined(lines: Column, start: Column, end: Column) -> Column:
     return F.concat_ws("\n", F.transform(F.sequence(start, end - 1), lambda at: lines[at]))
 
 
+def _worded_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), _has_word)
+
+
 def _has_word(line: Column) -> Column:
     return line.rlike(WORD)

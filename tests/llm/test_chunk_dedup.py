@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,15 @@ def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint)
 
     seen, expected = set(), {}
     for doc_id, text in in_corpus_order(rows):
-        lines, gone = (text or "").split("\n"), set()
+        all_lines, gone = (text or "").split("\n"), set()
+        lines = [line for line in all_lines if words_of(line)]
         for start, end, *_ in chunks_of[text] or []:
             chunk = tuple(lines[start:end])
-            if chunk in seen and sum(bool(words_of(line)) for line in chunk) >= 2:
+            if chunk in seen:
                 gone.update(range(start, end))
             seen.add(chunk)
-        kept = [line for at, line in enumerate(lines) if at not in gone]
+        counts = accumulate(bool(words_of(line)) for line in all_lines)
+        kept = [line for line, count in zip(all_lines, counts) if max(count - 1, 0) not in gone]
         removed = text.count("\n") + 1 - len(kept) if text else 0
         expected[doc_id, text] = (doc_id, text and "\n".join(kept), removed)
 
@@ -76,6 +79,16 @@ def test_runs_of_one_line_go_whatever_their_length_and_neighbours(spark, min_lin
     assert without_repeated_lines(spark, texts, min_lines) == expected
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_copies_go_whole_where_blank_lines_part_the_paragraphs(spark, min_lines):
+    gaps = ["\n\n", "\n \t\n", "\r\n\r\n", "\n\n\n\n"] * 5
+    texts = [
+        gap * (n % 2) + prose(n, 36 + 12 * n).replace("\n", gap) + gap * (n % 3)
+        for n, gap in enumerate(gaps)
+    ]
+    assert without_repeated_lines(spark, texts * 2, min_lines) == texts + [""] * len(texts)
+
+
 def test_doubling_gives_the_gear_hash():
     data = np.frombuffer(random.Random(0).randbytes(500), np.uint8)
     rolling, expected = 0, []
