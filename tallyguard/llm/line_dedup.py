@@ -1,8 +1,8 @@
 """Removing blocks of lines that the corpus repeats, wherever in a document they stand.
 
 Lines are grouped into chunks by their content alone, so a block is cut in the same places whatever
-comes before it. The first copy of a chunk stays and the later ones go. Only built-in SQL functions
-are used.
+comes before it. The first copy of a chunk stays and the later ones go, together with the lines
+around them that equal those around the first. Only built-in SQL functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tallyguard.llm.expressions import WORD, document_key, indexes, let, text_or_empty
 from tallyguard.llm.rewriting import apply_edits, original_text
 from tallyguard.llm.runtime import prompt_shuffle_cleanup
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import Scratch, materialize
+
+# Whether a chunk ends after a line depends on so many lines on either side of it.
+_CUT_RADIUS = 2
 
 
 def remove_repeated_line_chunks(
@@ -44,13 +47,18 @@ def remove_repeated_line_chunks(
         .withColumn("place", F.struct("id", "version", "start", "end"))
         .withColumn("fingerprint", fingerprint(F.col("chunk")))
     )
-    with prompt_shuffle_cleanup(docs.sparkSession):
-        repeated = materialize(
+    spark = docs.sparkSession
+    with Scratch(spark, "line_work") as scratch, prompt_shuffle_cleanup(spark):
+        firsts = scratch.save(
             chunks.groupBy("fingerprint", "chunk")
-            .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-            .where("copies > 1"),
-            "repeated_chunks",
-        )
+            .agg(F.min(F.struct("place", "reach")).alias("first"), F.count("*").alias("copies"))
+            .where("copies > 1")
+            .select("first.place.*", "first.reach")
+            .groupBy("id", "version")
+            .agg(F.collect_list(F.struct("start", "end", "reach")).alias("spans"))
+        ).rows
+        copies = _first_copies(docs, firsts).withColumn("fingerprint", fingerprint(F.col("chunk")))
+        repeated = materialize(copies.drop("chunk"), "repeated_chunks")
 
     place, first = F.col("place"), F.col("first")
     same_text = (place["id"] == first["id"]) & (place["version"] == first["version"])
@@ -59,7 +67,8 @@ def remove_repeated_line_chunks(
         "place.end",
         # A copy that overlaps the first one leaves it whole.
         F.when(same_text & (place["start"] < first["end"]), first["end"]).alias("kept_until"),
-        "chunk",
+        (place["start"] - F.col("lines_before")).alias("context_start"),
+        "context",
     )
     proposals = (
         chunks.select("fingerprint", "place")
@@ -83,6 +92,9 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
     Each has its lines as ``chunk``, and their numbers from ``start`` to the exclusive ``end``.
     Where two cuts are less than ``min_lines`` apart, the chunk overlaps its neighbour to be full.
     Only lines with a word are chunked and numbered.
+
+    ``reach`` spans the chunk, its two neighbours and the lines that decide their cuts. A text that
+    repeats it to one end has that neighbour as a chunk too, which is then removed in its own right.
     """
 
     def chunked(lines: Column) -> Column:
@@ -93,10 +105,16 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
 
             def chunk(end: Column, number: Column) -> Column:
                 start, end = start_of(number), F.greatest(end, F.lit(min_lines))
+                next_end = F.greatest(F.get(ends, number + 1), end)
+                reach = F.struct(
+                    F.greatest(start_of(number - 1) - 1 - _CUT_RADIUS, F.lit(0)).alias("start"),
+                    F.least(next_end + _CUT_RADIUS, F.size(lines)).alias("end"),
+                )
                 return F.struct(
                     start.alias("start"),
                     end.alias("end"),
                     _joined(lines, start, end).alias("chunk"),
+                    reach.alias("reach"),
                 )
 
             return F.transform(ends, chunk)
@@ -144,6 +162,27 @@ def _cuts(lines: Column, min_lines: int) -> Column:
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cuts)
 
 
+def _first_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A row for each of the ``spans`` in ``firsts``, with the lines in its reach as ``context``."""
+
+    def read(lines: Column) -> Column:
+        def copy(span: Column) -> Column:
+            start, end, reach = span["start"], span["end"], span["reach"]
+            return F.struct(
+                F.struct("id", "version", start.alias("start"), end.alias("end")).alias("first"),
+                _joined(lines, start, end).alias("chunk"),
+                _joined(lines, reach["start"], reach["end"]).alias("context"),
+                (start - reach["start"]).alias("lines_before"),
+            )
+
+        return F.transform("spans", copy)
+
+    key = ["id", "version"]
+    # Repeated rows are merged first, so that the join needs no second shuffle of the texts.
+    texts = docs.select(*document_key(), "text").dropDuplicates(key).join(firsts, key)
+    return texts.select(F.inline_outer(let(_worded_lines(F.col("text")), read)))
+
+
 def _edited(text: Column, proposed: Column) -> Column:
     """The text that is ``kept`` after the proposals, and the number of lines ``removed``."""
 
@@ -171,10 +210,25 @@ def _edited(text: Column, proposed: Column) -> Column:
 
 
 def _copied(lines: Column, proposal: Column) -> Column:
-    """The numbers of the lines that go: none, unless the chunk's bytes equal its first copy's."""
-    start, end = proposal["start"], proposal["end"]
-    numbers = F.sequence(F.greatest(start, proposal["kept_until"]), end - 1)
-    return F.when(_joined(lines, start, end) == proposal["chunk"], numbers).otherwise(F.array())
+    """The numbers of the chunk's lines, and of those around it that its first copy has as well.
+
+    There are none unless the bytes of the chunk itself equal the first copy's.
+    """
+    start, end, origin = proposal["start"], proposal["end"], proposal["context_start"]
+
+    def differing(context: Column) -> Column:
+        def differs(at: Column) -> Column:
+            return F.coalesce(F.get(lines, at) != F.get(context, at - origin), F.lit(True))
+
+        return F.filter(F.sequence(origin - 1, origin + F.size(context)), differs)
+
+    def between(stops: Column) -> Column:
+        first = F.array_max(F.filter(stops, lambda at: at < end)) + 1
+        last = F.array_min(F.filter(stops, lambda at: at >= end)) - 1
+        numbers = F.sequence(F.greatest(first, proposal["kept_until"]), last)
+        return F.when(first <= start, numbers).otherwise(F.array())
+
+    return let(let(F.split(proposal["context"], "\n"), differing), between)
 
 
 def _joined(lines: Column, start: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,15 @@ def in_corpus_order(rows):
     return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
 
 
+def equal_lines_around(lines, start, source, source_start):
+    def is_equal(at):
+        other = at - start + source_start
+        return 0 <= other < len(source) and lines[at] == source[other]
+
+    sides = (range(start, len(lines)), range(start, -1, -1))
+    return {at for side in sides for at in takewhile(is_equal, side)}
+
+
 def without_repeated_lines(spark, texts, min_lines=2):
     cleaned = remove_repeated_line_chunks(documents(spark, list(enumerate(texts))), min_lines)
     return [row.text for row in sorted(cleaned.collect())]
@@ -40,15 +49,15 @@ def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint)
     docs = documents(spark, rows, (*CLASHING_NAMES, "n_removed_lines"))
     chunks_of = dict(docs.select("text", line_chunks(F.col("text"))).collect())
 
-    seen, expected = set(), {}
+    firsts, expected = {}, {}
     for doc_id, text in in_corpus_order(rows):
         all_lines, gone = (text or "").split("\n"), set()
         lines = [line for line in all_lines if words_of(line)]
         for start, end, *_ in chunks_of[text] or []:
             chunk = tuple(lines[start:end])
-            if chunk in seen:
-                gone.update(range(start, end))
-            seen.add(chunk)
+            if chunk in firsts:
+                gone.update(equal_lines_around(lines, start, *firsts[chunk]))
+            firsts.setdefault(chunk, (lines, start))
         counts = accumulate(bool(words_of(line)) for line in all_lines)
         kept = [line for line, count in zip(all_lines, counts) if max(count - 1, 0) not in gone]
         removed = text.count("\n") + 1 - len(kept) if text else 0
@@ -60,7 +69,7 @@ def test_later_line_chunks_go_also_when_fingerprints_collide(spark, fingerprint)
     assert_extras_pass(cleaned)
     removed = {row.doc_id: row.n_removed_lines for row in cleaned}
     assert removed[1] == removed[22] == removed[907] == 0
-    assert all(20 <= removed[n] <= 30 for n in range(2, 8))
+    assert all(removed[n] == 30 for n in range(2, 8))
     assert expected[rows[7]][1] == ""
 
 
@@ -89,6 +98,23 @@ def test_copies_go_whole_where_blank_lines_part_the_paragraphs(spark, min_lines)
     assert without_repeated_lines(spark, texts * 2, min_lines) == texts + [""] * len(texts)
 
 
+def test_a_block_with_a_repeated_chunk_goes_to_its_very_ends(spark):
+    sizes = [*range(2, 17)] * 20
+    blocks = [prose(f"block {n}", 12 * size) for n, size in enumerate(sizes)] * 2
+    parts = [(prose(n, 60), block, prose(n + 0.5, 60)) for n, block in enumerate(blocks)]
+    texts = ["\n".join(part) for part in parts]
+    docs = documents(spark, list(enumerate(texts)))
+    chunks_of = dict(docs.select("doc_id", line_chunks(F.col("text"))["chunk"]).collect())
+
+    expected = texts.copy()
+    for first, size in enumerate(sizes):
+        later = first + len(sizes)
+        if size >= 14 or set(chunks_of[first]) & set(chunks_of[later]):
+            before, _, after = parts[later]
+            expected[later] = f"{before}\n{after}"
+    assert without_repeated_lines(spark, texts) == expected
+
+
 def test_doubling_gives_the_gear_hash():
     data = np.frombuffer(random.Random(0).randbytes(500), np.uint8)
     rolling, expected = 0, []
