@@ -14,7 +14,7 @@ from tallyguard.llm.line_dedup import remove_repeated_line_chunks
 from tallyguard.llm.packing import cut_pieces, pack_pieces
 from tallyguard.llm.quality_ranker import Ranker, reject_lowest, score_documents, train_from_labels
 from tallyguard.llm.quality_votes import judge_by_votes
-from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, find_secrets
+from tallyguard.llm.secret_scan import ENTROPY_KIND, KNOWN_FORMS, SecretScan, find_secrets
 from tallyguard.llm.shingles import Similarity
 from tallyguard.llm.substring_dedup import remove_repeated_passages
 from tallyguard.llm.token_store import read_tokens, write_tokens
@@ -41,7 +41,8 @@ URL_RULES = (
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms.
 
-    The digest lets two scans be compared without showing where the secrets lie.
+    An assignment spans its keyword and its value. The digest lets two scans be compared without
+    showing where the secrets lie.
     """
 
     def listed(spans: Column) -> Column:
@@ -52,7 +53,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
     known = F.filter("secrets", lambda span: span["kind"] != ENTROPY_KIND)
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), SecretScan(whole_matches=True)).select(
         "doc_id",
         *(count_of(form.kind).alias(f"n_{form.kind}") for form in KNOWN_FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),

@@ -69,12 +69,17 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretScan:
-    """What to look for. The allow-list suppresses findings by entropy, never known forms."""
+    """What to look for. The allow-list suppresses findings by entropy, never known forms.
+
+    A known form's span is its secret, or with ``whole_matches`` all that its pattern matched, such
+    as an assignment from its keyword on. The least length is that of the secret in either case.
+    """
 
     forms: Sequence[SecretForm] = KNOWN_FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
     window: int = 20
+    whole_matches: bool = False
 
     def __post_init__(self) -> None:
         if not 2 <= self.window <= 127:
@@ -90,7 +95,8 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
     """
     text = text_or_empty()
     kinds = F.lit([*(form.kind for form in scan.forms), ENTROPY_KIND])
-    found = [*(_known_form(text, form) for form in scan.forms), _random_looking(text, scan)]
+    known = [_known_form(text, form, scan.whole_matches) for form in scan.forms]
+    found = [*known, _random_looking(text, scan)]
 
     def ranked(matches: Column, rank: int) -> Column:
         return F.transform(
@@ -153,9 +159,13 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return math.log2(window) - let(F.split(candidate, ""), least_sum) / window
 
 
-def _known_form(text: Column, form: SecretForm) -> Column:
+def _known_form(text: Column, form: SecretForm, whole_matches: bool) -> Column:
+    def secret_only(match: Column) -> Column:
+        return match.withField("start", match["end"] - F.length(match["value"]))
+
     matches = _matches(text, form.pattern, form.group)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= form.min_length)
+    long_enough = F.filter(matches, lambda match: F.length(match["value"]) >= form.min_length)
+    return long_enough if whole_matches else F.transform(long_enough, secret_only)
 
 
 def _random_looking(text: Column, scan: SecretScan) -> Column:
@@ -176,7 +186,7 @@ def _random_looking(text: Column, scan: SecretScan) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """``value``, ``start`` and ``end`` of a closing group in all non-overlapping matches.
+    """``start`` and ``end`` of all non-overlapping matches, each with the ``value`` of a group.
 
     SQL does not tell where matches lie, but their lengths and those of the gaps add up to it.
     """
@@ -186,10 +196,10 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
         spans = F.zip_with(
-            values,
+            F.zip_with(values, matches, lambda value, match: F.array(value, match)),
             running_totals(strides),
-            lambda value, end: F.struct(
-                value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")
+            lambda pair, end: F.struct(
+                pair[0].alias("value"), (end - F.length(pair[1])).alias("start"), end.alias("end")
             ),
         )
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())

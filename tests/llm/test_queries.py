@@ -52,7 +52,7 @@ def test_quality_is_predicted_for_labels_that_were_held_out(spark, month_dir):
 def test_only_known_forms_enter_the_counts_and_the_digest(spark, tmp_path):
     # Both credentials are made up.
     rows = [(1, "é token=0a1b2c3d4e5f6a7b q7Zp3LmX9vTb2RwK8yNc5HdJ"), (2, None)]
-    known = "assign:8:24,hex:8:24"
+    known = "assign:2:24,hex:8:24"
     found = queries.secret_spans(spark, write_tables(tmp_path, documents=rows))
     assert sorted(found.collect()) == [
         (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"{known},entropy:25:49"),
@@ -60,6 +60,14 @@ def test_only_known_forms_enter_the_counts_and_the_digest(spark, tmp_path):
     ]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_has_to_be_long(spark, tmp_path):
+    # All credentials are made up.
+    rows = [(1, f"😀 Api_Key' : '{'x' * 12}' password={'x' * 11} AKIA{'Z' * 14}")]
+    (found,) = queries.secret_spans(spark, write_tables(tmp_path, documents=rows)).collect()
+    known = "assign:2:26,access:49:67"
+    assert found == (1, 1, 1, 0, sha256(known.encode()).hexdigest(), known)
+
+
 def test_stored_ids_are_reported_with_their_place_and_checksum(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=[(9, "Some words."), (4, None)])
     ids = [*ids_of("Some words."), 2]
