@@ -5,8 +5,8 @@ Where the cosine is high, the words around the passage are compared with the who
 longest common subsequence, and by whether the item's answer is there. A short quotation is too
 small a part of a passage to be sure of a high cosine, so quotations are also looked up exactly.
 
-The corpus is read to count terms, to draw a sample and to search, and is never shuffled. The
-benchmark is broadcast, in blocks of a checked size.
+The corpus is read to store the terms of all its passages, which the space is fitted to, and again
+to search; it is never shuffled. The benchmark is broadcast, in blocks of a checked size.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tallyguard.llm.latent_space import (
     Passages,
     fit_latent_space,
     inverse_frequencies,
+    passage_terms,
     terms_of,
 )
 from tallyguard.llm.quotations import Quotations
@@ -42,7 +43,7 @@ MIN_REWORDED_WORDS = 10
 _LEAKS = "array<struct<item_id: long, overlap: double, cosine: double, has_answer: boolean>>"
 _LEAK_TYPES = (pa.int64(), pa.float64(), pa.float64(), pa.bool_())
 _COSINES_AT_ONCE = 1 << 18
-_PASSAGES_PER_TASK = 12_500
+_QUERIES_AT_ONCE = 12_500
 
 
 @dataclass(frozen=True)
@@ -50,16 +51,14 @@ class LeakSearch:
     """How the space is fitted, what makes a candidate, and what makes a leak.
 
     The space has ``rank`` dimensions. It is fitted to the benchmark and, with the same weight, to
-    a hashed sample of documents with about ``sample_passages`` passages. A full passage of an item
-    finds candidates from ``min_cosine`` on, a shorter one from less. A candidate is a leak if it
-    has ``min_weight`` of the item's TF-IDF weight, which filler words cannot reach, and has
-    ``min_overlap`` of its words in their order, or ``min_overlap_with_answer`` and the answer.
-    A quotation of ``min_quoted_words`` in a row is a leak however small a part of the item it is,
-    and whatever its cosine.
+    all passages of the corpus. A full passage of an item finds candidates from ``min_cosine`` on,
+    a shorter one from less. A candidate is a leak if it has ``min_weight`` of the item's TF-IDF
+    weight, which filler words cannot reach, and has ``min_overlap`` of its words in their order,
+    or ``min_overlap_with_answer`` and the answer. A quotation of ``min_quoted_words`` in a row is a
+    leak however small a part of the item it is, and whatever its cosine.
     """
 
     rank: int = 96
-    sample_passages: int = 50_000
     min_cosine: float = 0.35
     min_weight: float = 0.4
     min_overlap: float = 0.6
@@ -93,35 +92,34 @@ def find_leaks(
     )
     item_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0]
     blocks = math.ceil((item_bytes or 0) / search.benchmark_block_bytes)
-    idf, passage_count = inverse_frequencies(docs)
 
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
     with Scratch(docs.sparkSession, "leak_work") as scratch:
-        sample = scratch.save(_sample(docs, passage_count, search.sample_passages)).rows
+        terms = scratch.save(passage_terms(docs.select("text"))).rows
+        idf, passage_count = inverse_frequencies(terms)
+        corpus = terms.withColumn("weight", F.lit(1 / max(passage_count, 1)))
         for number in range(blocks):
             if number:
                 # No job should need more than one block of the benchmark in memory.
                 searched = materialize(searched, "searched_documents")
             block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
-            index = index_benchmark(block.distinct(), sample, idf, search)
+            index = index_benchmark(block.distinct(), corpus, idf, search)
             searched = searched.withColumn("leaks", F.concat("leaks", _leaks_in(docs, index)))
     return searched.withColumn("leaks", F.sort_array("leaks"))
 
 
 def index_benchmark(
-    items: DataFrame, sample: DataFrame, idf: np.ndarray, search: LeakSearch
+    items: DataFrame, corpus: DataFrame, idf: np.ndarray, search: LeakSearch
 ) -> BenchmarkIndex:
-    """Fit a space to a bounded block of items and the corpus sample, and place the items in it.
+    """Fit a space to a bounded block of items and the whole corpus, and place the items in it.
 
     Without the items, the space would leave out the rare words that tell them from other text.
     """
     fetched = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
     passages, answers = (Passages(fetched[name].combine_chunks()) for name in ("text", "answer"))
     weighed = items.select("text", F.lit(1 / max(len(passages), 1)).alias("weight"))
-    tasks = math.ceil((search.sample_passages + len(passages)) / _PASSAGES_PER_TASK)
-    with Scratch(items.sparkSession, "space_work") as scratch:
-        texts = scratch.save(sample.unionByName(weighed).repartition(tasks)).rows.coalesce(tasks)
-        space = fit_latent_space(texts, idf, search.rank)
+    texts = passage_terms(corpus).unionByName(passage_terms(weighed))
+    space = fit_latent_space(texts, idf, search.rank)
     return BenchmarkIndex(fetched["item_id"].to_pylist(), passages, answers, space, search)
 
 
@@ -138,7 +136,7 @@ class BenchmarkIndex:
     ) -> None:
         self._item_ids, self.items, self._answers = item_ids, items, answers
         self._space, self._search = space, search
-        runs = [run for _, run in space.project(items, _PASSAGES_PER_TASK)]
+        runs = [run for _, run in space.project(items, _QUERIES_AT_ONCE)]
         queries = np.concatenate([space.basis[:0], *runs])
         # As usual when folding in, both sides' coordinates are divided by the singular values, or
         # the few directions of filler words would decide. And as the space keeps only part of a
@@ -231,13 +229,6 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[start:] for start in range(length))))
 
 
-def _sample(docs: DataFrame, passage_count: int, wanted: int) -> DataFrame:
-    """Whole texts with about ``wanted`` passages, whose weights add up to about one."""
-    share = wanted / max(passage_count, wanted)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) < share * (1 << 52))
-    return chosen.select("text", F.lit(1 / max(share * passage_count, 1)).alias("weight"))
-
-
 def _leaks_in(docs: DataFrame, index: BenchmarkIndex) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -7,22 +7,26 @@ tasks multiply their own rows with a thin matrix of fixed size, and Spark adds u
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyguard.llm.runtime import ship_library
-from tallyguard.llm.text import in_blocks, lists, offsets_of, owners_of, word_hashes
+from tallyguard.llm.text import lists, map_blocks, offsets_of, owners_of, word_hashes
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed to this many terms. Term 0 stands for none.
 TERMS = 1 << 14
-_BANDS = 16
+_BANDS = 128
+_PASSAGES_AT_ONCE = 1 << 15
+# So many vectors stay in the processor's cache while they are added up.
+_VECTORS_AT_ONCE = 1024
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 
 
@@ -62,17 +66,12 @@ class Passages:
         firsts, ends = (self.owners.searchsorted(texts, side) for side in ("left", "right"))
         return np.minimum(firsts + words // STRIDE, ends - 1)
 
-    def lengths(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        return np.sqrt(np.square(idf).take(self.terms).sum(axis=1))
-
-    def sums(self, term_vectors: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
-        """For these passages, the sum of their terms' vectors."""
-        first, *others = self.terms[rows].T
-        summed = term_vectors.take(first, axis=0)
-        for terms in others:
-            summed += term_vectors.take(terms, axis=0)
-        return summed
+    def packed_terms(self) -> pa.Array:
+        """For each text, the rows of ``terms`` that are its own, at two bytes a term."""
+        firsts = self.owners.searchsorted(np.arange(len(self.offsets)))
+        parts = ((firsts * 2 * PASSAGE_WORDS).astype(np.int32), self.terms.astype("<u2").ravel())
+        buffers = [None, *map(pa.py_buffer, parts)]
+        return pa.Array.from_buffers(pa.binary(), len(firsts) - 1, buffers)
 
 
 @dataclass(frozen=True)
@@ -86,10 +85,10 @@ class LatentSpace:
     def project(self, passages: Passages, rows_at_once: int) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' unit TF-IDF vectors in this space, in runs, each with its first number."""
         term_vectors = self.idf[:, None] * self.basis
-        lengths = passages.lengths(self.idf)
+        lengths = np.sqrt(_squared_lengths(passages.terms, self.idf))
         for first in range(0, len(passages), rows_at_once):
             rows = slice(first, first + rows_at_once)
-            yield first, passages.sums(term_vectors, rows) / lengths[rows, None]
+            yield first, _sums(term_vectors, passages.terms[rows]) / lengths[rows, None]
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -97,21 +96,37 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum(words.astype(np.int32) & (TERMS - 1), 1)
 
 
+def passage_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by the ``terms`` of its passages, unless that has been done.
+
+    Counting and fitting take either form. Stored terms spare them from splitting the texts anew.
+    """
+    ship_library(texts.sparkSession)
+    if "text" not in texts.columns:
+        return texts
+
+    @F.arrow_udf("binary")
+    def packed(column: pa.Array) -> pa.Array:
+        return map_blocks(column, lambda block: Passages(block).packed_terms())
+
+    return texts.withColumn("terms", packed("text")).drop("text")
+
+
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's smoothed inverse frequency among all passages, and the number of passages."""
-    ship_library(docs.sparkSession)
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # No word has term 0, so its place is free to count the passages.
         counts = np.zeros(TERMS, np.int64)
-        for block in in_blocks(batches):
-            passages = Passages(block["text"])
-            counts += np.bincount(passages.terms[passages.terms > 0], minlength=TERMS)
-            counts[0] += len(passages)
+        for batch in batches:
+            for passages, _ in _unpacked(batch["terms"]):
+                counts[1:] += np.bincount(passages.ravel(), minlength=TERMS)[1:]
+                counts[0] += len(passages)
         terms = np.flatnonzero(counts)
         yield pa.record_batch({"term": terms, "passages": counts[terms]})
 
-    counted = docs.select("text").mapInArrow(count_terms, "term long, passages long")
+    cut = passage_terms(docs).select("terms")
+    counted = cut.mapInArrow(count_terms, "term long, passages long")
     frequencies = np.zeros(TERMS)
     for term, passages in counted.groupBy("term").sum("passages").collect():
         frequencies[term] = passages
@@ -128,30 +143,42 @@ def fit_latent_space(
     One pass over the texts sketches their row space from random directions, each power step
     sharpens it, and a last pass turns it to the singular vectors.
     """
-    ship_library(texts.sparkSession)
+    # Every task hands on a product of the same size, however little it has read.
+    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    cut = passage_terms(texts).select("terms", "weight").coalesce(tasks)
     sketch = np.random.default_rng(0).standard_normal((TERMS, rank + oversampling), np.float32)
     for _ in range(1 + power_steps):
-        sketch, _ = np.linalg.qr(_times_gram_matrix(texts, idf, sketch))
-    squares, turn = np.linalg.eigh(sketch.T @ _times_gram_matrix(texts, idf, sketch))
+        sketch, _ = np.linalg.qr(idf[:, None] * _summed(cut, idf, sketch, _per_term, TERMS))
+    squares, turn = np.linalg.eigh(_summed(cut, idf, sketch, _per_direction, sketch.shape[1]))
     leading = np.argsort(-squares)[:rank]
     return LatentSpace(idf, sketch @ turn[:, leading], np.sqrt(np.maximum(squares[leading], 0)))
 
 
-def _times_gram_matrix(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> np.ndarray:
-    """Aᵀ(A · thin), for the weighted matrix A that has a unit TF-IDF row per passage."""
-    shared = texts.sparkSession.sparkContext.broadcast(idf[:, None] * thin)
-    width = thin.shape[1]
+def _summed(
+    cut: DataFrame,
+    idf: np.ndarray,
+    thin: np.ndarray,
+    product_of: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    height: int,
+) -> np.ndarray:
+    """The sum over all passages of a product with ``height`` rows and the columns of ``thin``.
+
+    ``product_of`` gets some passages' terms, their TF-IDF rows times ``thin``, and the scales that
+    give the square of each row unit length and its weight.
+    """
+    shared = cut.sparkSession.sparkContext.broadcast(idf[:, None] * thin)
+    shape = (height, thin.shape[1])
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((width, TERMS), np.float32)
-        for block in in_blocks(batches):
-            if passages := Passages(block["text"]):
-                scales = block["weight"].to_numpy()[passages.owners] / passages.lengths(idf) ** 2
-                terms = passages.terms.ravel().astype(np.int64)
-                for sums, column in zip(product, passages.sums(shared.value).T * scales):
-                    sums += idf * np.bincount(terms, np.repeat(column, PASSAGE_WORDS), TERMS)
+        product, term_vectors = np.zeros(shape), np.ascontiguousarray(shared.value)
+        for batch in batches:
+            for terms, owners in _unpacked(batch["terms"]):
+                scales = batch["weight"].to_numpy()[owners] / _squared_lengths(terms, idf)
+                rows = _sums(term_vectors, terms)
+                product += product_of(terms, rows, scales.astype(np.float32)[:, None])
         if product.any():
-            bands = lists(np.arange(_BANDS + 1) * (product.size // _BANDS), product.ravel())
+            bounds = np.arange(_BANDS + 1) * product.size // _BANDS
+            bands = lists(bounds, product.astype(np.float32).ravel())
             yield pa.record_batch({"band": np.arange(_BANDS), "values": bands})
 
     def add_up(parts: pa.Table) -> pa.Table:
@@ -160,9 +187,58 @@ def _times_gram_matrix(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> n
         return pa.table({"band": parts["band"][:1], "values": summed.cast(pa.list_(pa.float32()))})
 
     schema = "band long, values array<float>"
-    products = texts.select("text", "weight").mapInArrow(multiply, schema)
+    products = cut.mapInArrow(multiply, schema)
     bands = products.groupBy("band").applyInArrow(add_up, schema).toArrow().sort_by("band")
     shared.destroy()
     if not len(bands):
-        return np.zeros_like(thin)
-    return bands["values"].combine_chunks().flatten().to_numpy().reshape(width, TERMS).T
+        return np.zeros(shape, np.float32)
+    return bands["values"].combine_chunks().flatten().to_numpy().reshape(shape)
+
+
+def _per_term(terms: np.ndarray, rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """For every term, the sum of the scaled rows of the passages that hold it.
+
+    A term's passages are split by the binary digits of their number. Pieces of one size, of
+    whichever term, then form a rectangle and are added up together.
+    """
+    rows, flat = rows * scales, terms.ravel()
+    holders = np.argsort(flat, kind="stable") // PASSAGE_WORDS
+    counts = np.bincount(flat, minlength=TERMS)
+    firsts = offsets_of(counts)[:-1]
+    counts[0] = 0
+    product = np.zeros((TERMS, rows.shape[1]), np.float32)
+    for size in 1 << np.arange(int(counts.max()).bit_length()):
+        chosen = np.flatnonzero(counts & size)
+        product[chosen] += _sums(rows, holders[firsts[chosen, None] + np.arange(size)])
+        firsts[chosen] += size
+    return product
+
+
+def _per_direction(_: np.ndarray, rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    return rows.T @ (rows * scales)
+
+
+def _sums(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the vectors that it names."""
+    summed = np.empty((len(picks), vectors.shape[1]), vectors.dtype)
+    ones = np.ones(picks.shape[1], vectors.dtype)
+    step = max(_VECTORS_AT_ONCE // len(ones), 1)
+    for first in range(0, len(picks), step):
+        rows = slice(first, first + step)
+        np.matmul(ones, vectors.take(picks[rows], axis=0), out=summed[rows])
+    return summed
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    return np.square(idf).take(terms).sum(axis=1)
+
+
+def _unpacked(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Packed terms as runs of passages, each with the numbers of the texts that own them."""
+    sizes = pc.binary_length(packed).to_numpy()
+    owners = owners_of(offsets_of(sizes // (2 * PASSAGE_WORDS)))
+    joined = b"".join(packed.to_numpy(zero_copy_only=False))
+    terms = np.frombuffer(joined, "<u2").reshape(-1, PASSAGE_WORDS)
+    for first in range(0, len(terms), _PASSAGES_AT_ONCE):
+        rows = slice(first, first + _PASSAGES_AT_ONCE)
+        yield terms[rows], owners[rows]

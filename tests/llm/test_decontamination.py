@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyguard.llm import decontamination
 from tallyguard.llm.decontamination import (
     LeakSearch,
     find_leaks,
@@ -42,6 +43,29 @@ def unit_vectors(texts, idf):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def long_documents(spark):
+    """Made-up texts with 60,000 passages in all."""
+    return documents(spark, [(number, prose(number, 16 * 301)) for number in range(200)])
+
+
+def passages_fitted(monkeypatch):
+    """A list that receives the number of passages of every fit from now on."""
+    counts = []
+
+    def counting(texts, idf, rank):
+        counts.append(inverse_frequencies(texts)[1])
+        return fit_latent_space(texts, idf, rank)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting)
+    return counts
+
+
+def test_the_space_is_fitted_to_every_passage(spark, monkeypatch):
+    fitted = passages_fitted(monkeypatch)
+    find_leaks(long_documents(spark), benchmark(spark, ITEMS[:1]))
+    assert fitted == [60_001]
+
+
 def test_the_subsequence_equals_the_full_table():
     chance = random.Random(0)
     for _ in range(200):
@@ -98,7 +122,7 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark):
     expected |= {1: [None, 1], 700: [200], 702: [201], 704: [5], 705: [59]}
 
     docs = documents(spark, rows, (*CLASHING_NAMES, "leaks"))
-    for search in (LeakSearch(), LeakSearch(sample_passages=500, benchmark_block_bytes=25_000)):
+    for search in (LeakSearch(), LeakSearch(benchmark_block_bytes=25_000)):
         found = find_leaks(docs, benchmark(spark, items), search).collect()
         assert len(found) == len(rows)
         assert_extras_pass(found)
