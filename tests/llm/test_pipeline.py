@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyguard.sources.scratch import materialize
 from tests.llm.corpus import CLASHING_NAMES, junk, odd_rows, prose, reworded, write_tables
+from tests.llm.test_decontamination import long_documents, passages_fitted
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
@@ -64,3 +65,12 @@ def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mon
     assert started.count("doc_id > 1") == 1
     with pytest.raises(ValueError, match="was made from"):
         run(f"{tmp_path}/other", "true")
+
+
+def test_leaks_are_sought_in_a_space_of_all_passages(spark, tmp_path, monkeypatch):
+    described = {name: F.lit(None) for name in ("lang", "source", "n_chars")}
+    docs, fitted = long_documents(spark).withColumns(described), passages_fitted(monkeypatch)
+    data_dir = write_tables(tmp_path, benchmark=[(1, prose(7, 30))])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, data_dir)
+    assert fitted == [60_001]
+    assert {row.doc_id for row in kept.select("doc_id").collect()} == set(range(200)) - {7}
