@@ -10,6 +10,8 @@ from tallyguard.functions.columns import ColumnOrName, as_column
 # The letters that open a customer's and a merchant's id.
 CUSTOMER, MERCHANT = "C", "M"
 REDACTED = "REDACTED"
+TOKEN = r"\A[0-9a-f]{64}\z"
+_TOKEN_BYTES = 32
 
 
 def account_key(account_id: ColumnOrName) -> Column:
@@ -26,6 +28,19 @@ def masked_id(account_id: ColumnOrName) -> Column:
     return F.sha2(account_key(account_id), 256)
 
 
+def packed_id(account_id: ColumnOrName) -> Column:
+    """A token as its 32 bytes, half as much to shuffle. Other text is kept, padded to more."""
+    text = as_column(account_id)
+    padded = F.concat(F.lit(bytes(_TOKEN_BYTES + 1)), text.cast("binary"))
+    return F.when(text.rlike(TOKEN), F.unhex(text)).otherwise(padded)
+
+
+def unpacked_id(packed: ColumnOrName) -> Column:
+    """The id that :func:`packed_id` was given."""
+    text = F.substr(packed, F.lit(_TOKEN_BYTES + 2)).cast("string")
+    return F.when(F.length(packed) == _TOKEN_BYTES, F.lower(F.hex(packed))).otherwise(text)
+
+
 def prefix_masked_id(account_id: ColumnOrName) -> Column:
     """SHA-256 of the id without its leading C or M; letters further in are kept."""
     return F.sha2(F.regexp_replace(account_id, f"^[{CUSTOMER}{MERCHANT}]", ""), 256)

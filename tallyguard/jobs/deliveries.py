@@ -16,6 +16,7 @@ from tallyguard.jobs.silver import rules_in_force
 from tallyguard.operators.changes import outside_steps, restated_steps
 from tallyguard.operators.cleaning import INSERT, to_silver
 from tallyguard.operators.joins import join_summary
+from tallyguard.operators.masking import mask_accounts
 from tallyguard.operators.quality import load_verdicts, rule_report, survivors
 from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import (
@@ -65,20 +66,26 @@ def merge_delivery(lake: Lake, delivery: DataFrame, load_id: str, mode: str = "u
         lambda: verdicts.put_load(load_verdicts(rows, rules), load_id),
     )
     refused = verdicts.read(this_load).where("failed_rule IS NOT NULL")
-    for rule, files in refused.groupBy("failed_rule").count().collect():
+    refusals = dict(refused.groupBy("failed_rule").count().collect())
+    for rule, files in refusals.items():
         log.warning("%s refuses %d files of %s; see %s", rule, files, load_id, verdicts.name)
 
-    accepted = join_summary(survivors(rows, rules), refused, ["source_file"], "left_anti")
-    silver = to_silver(accepted, lake.settings.scoring.high_value_threshold)
+    names = refused.select("source_file")
+    if sum(refusals.values()) <= merges.MAX_BROADCAST_KEYS:
+        # Spark knows only how many verdicts there are, and might shuffle the delivery.
+        names = F.broadcast(names)
+    accepted = join_summary(survivors(rows, rules), names, ["source_file"], "left_anti")
+    silver = to_silver(accepted, lake.settings.scoring.high_value_threshold, unmasked=True)
     table = lake.table(MERGED_SILVER)
     _divide_by_load(table, {EVENT_DAY: event_day(), "delta_operation": F.lit(INSERT)})
     if mode == "insert":
-        merges.insert_new(table, silver, load_id)
+        merges.insert_new(table, silver, load_id, unmasked=True)
     elif mode == "upsert":
-        merges.upsert_latest(table, silver, load_id, DELIVERY_ORDER)
+        merges.upsert_latest(table, silver, load_id, DELIVERY_ORDER, unmasked=True)
     else:
-        doubtful = restated_steps(join_summary(rows, refused, ["source_file"], "left_semi"))
-        merges.replace_steps(table, outside_steps(restated_steps(rows), doubtful), silver, load_id)
+        doubtful = restated_steps(join_summary(rows, names, ["source_file"], "left_semi"))
+        steps = outside_steps(restated_steps(rows), doubtful)
+        merges.replace_steps(table, steps, mask_accounts(silver), load_id)
 
     refresh_event_days(lake, rows.agg(F.collect_set(event_day())).first()[0])
     return Merged(outcomes.read(this_load), refused)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.clock import date_of_day, event_day
 from tallyguard.operators.cleaning import with_event_date
-from tallyguard.operators.masking import mask_accounts
+from tallyguard.operators.masking import mask_accounts, pack_accounts, unpack_accounts
 from tallyguard.operators.reports import (
     adjustable_volume,
     daily_report,
     daily_summary,
     hourly_totals,
 )
+from tallyguard.operators.sizing import spread
 from tallyguard.operators.sketches import daily_sender_sketches
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
@@ -24,6 +25,7 @@ from tallyguard.operators.velocity import (
     WINDOW_COLUMNS,
     hourly_event_velocity,
     on_every_quarter,
+    quarters_per_window,
     velocity,
 )
 from tallyguard.sources.catalog import (
@@ -97,13 +99,20 @@ def refresh_event_days(lake: Lake, days: Collection[int]) -> None:
     A day that silver no longer has is removed.
     """
     days = [day for day in days if day]
-    silver = with_event_date(lake.table(MERGED_SILVER).read({EVENT_DAY: days}))
+    silver = pack_accounts(with_event_date(lake.table(MERGED_SILVER).read({EVENT_DAY: days})))
     report, windows = lake.table(EVENT_DATE_REPORT), lake.table(EVENT_DATE_VELOCITY)
-    hourly = hourly_event_velocity(silver, (*ACCOUNT_AND_TYPE, "event_date"), lake.settings.scoring)
+    scoring, keys = lake.settings.scoring, (*ACCOUNT_AND_TYPE, "event_date")
+    if scoring.velocity_window_hours == 1:
+        # These windows do not overlap, so Spark can compute them where they will be written.
+        window_count = silver.count() * quarters_per_window(scoring)
+        ranges = spread(silver, ("event_date", "nameOrig", "type"), window_count, True)
+        hourly = hourly_event_velocity(ranges, keys, scoring)
+    else:
+        hourly = windows.arrange(hourly_event_velocity(silver, keys, scoring))
     scope = {"event_date": [date_of_day(day) for day in days]}
     for table, rows in (
         (report, report.arrange(daily_report(silver, "event_date"))),
-        (windows, on_every_quarter(windows.arrange(hourly))),
+        (windows, on_every_quarter(unpack_accounts(hourly, ["nameOrig"]))),
     ):
         table.create(rows.schema)
         rewrites = Rewrites(table)

@@ -2,6 +2,10 @@
 
 Every change is a load with an id of the caller's choosing, such as the delivery's name. Running
 a load again under the same id, whether or not it had finished, leaves the table as one run does.
+
+Rows may be handed over ``unmasked``. They are then masked after the large shuffle, which tokens
+would make twice as large. Most keys occur once, and only rows that may meet another of their key
+are grouped or joined.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.accounts import masked_id
 from tallyguard.functions.clock import event_day
 from tallyguard.operators.changes import (
     AFTER_UPDATE,
@@ -22,11 +27,11 @@ from tallyguard.operators.changes import (
     outside_steps,
 )
 from tallyguard.operators.cleaning import INSERT, UPDATE
-from tallyguard.operators.joins import join_summary, likely_matches
+from tallyguard.operators.joins import KeyFilter, join_summary
 from tallyguard.operators.masking import mask_accounts
 from tallyguard.sources.catalog import EVENT_DAY
 from tallyguard.sources.rewrites import Rewrites
-from tallyguard.sources.schema import BUSINESS_KEY, SOURCE_FIELDS
+from tallyguard.sources.schema import ACCOUNT_COLUMNS, BUSINESS_KEY, SOURCE_FIELDS
 from tallyguard.sources.scratch import Scratch
 from tallyguard.sources.tables import LOAD_ID, Scope, Table
 
@@ -40,47 +45,63 @@ def seed_silver(table: Table, unmasked: DataFrame, load_id: str, latest_only: bo
     Ids are masked after the shuffles, which would be more than twice as large with tokens in them.
     Upserts need a table with one row per key, which ``latest_only`` gives.
     """
-    rows = latest_versions(unmasked).select(unmasked.columns) if latest_only else unmasked
-    return table.overwrite(mask_accounts(table.arrange(_placed(rows, load_id))), arranged=True)
+    rows = _latest(unmasked, VERSION_ORDER) if latest_only else unmasked
+    return table.overwrite(_arranged(table, rows, load_id, unmasked=True), arranged=True)
 
 
-def insert_new(table: Table, silver: DataFrame, load_id: str, one_per_key: bool = False) -> int:
+def insert_new(
+    table: Table, silver: DataFrame, load_id: str, one_per_key: bool = False, unmasked: bool = False
+) -> int:
     """Insert the rows whose key no other load has stored, and return how many.
 
     A key that repeats within the load is inserted each time, or with ``one_per_key`` only as it
     was first ingested. A different delivery under a used ``load_id`` is refused.
     """
-    known_keys = silver.select(*BUSINESS_KEY).where("false")
+    masked = mask_accounts(silver) if unmasked else silver
+    known_keys = masked.select(*BUSINESS_KEY).where("false")
     Rewrites(table).finish_interrupted()
     if table.exists():
-        table.require_within_load(silver, load_id)
-        stored = _stored_near(table, silver).where(F.col(LOAD_ID) != load_id)
+        table.require_within_load(masked, load_id)
+        stored = _stored_near(table, masked).where(F.col(LOAD_ID) != load_id)
         known_keys = stored.select(*BUSINESS_KEY)
-    if one_per_key:
-        # Known keys take part without a time, and so win as the earliest. That saves the join.
-        contenders = silver.unionByName(known_keys, allowMissingColumns=True)
-        rows = earliest_versions(contenders).where("ingestion_timestamp IS NOT NULL")
-    else:
-        rows = join_summary(silver, known_keys.distinct(), BUSINESS_KEY, "left_anti")
-    return table.replace_partitions(_placed(rows, load_id))
+    if not one_per_key:
+        rows = join_summary(masked, known_keys.distinct(), BUSINESS_KEY, "left_anti")
+        return table.replace_partitions(_placed(rows, load_id))
+
+    repeated = KeyFilter.of_repeated(masked.select(*BUSINESS_KEY).union(known_keys), BUSINESS_KEY)
+    key = [masked_id(c) if unmasked and c in ACCOUNT_COLUMNS else c for c in BUSINESS_KEY]
+    contested, single = repeated.split(silver, key)
+    contested = mask_accounts(contested) if unmasked else contested
+    # Known keys take part without a time, and so win as the earliest. That saves the join.
+    contenders = contested.unionByName(known_keys, allowMissingColumns=True)
+    winners = earliest_versions(contenders).where("ingestion_timestamp IS NOT NULL")
+    rows = _arranged(table, single, load_id, unmasked)
+    return table.replace_partitions(rows.unionByName(_arranged(table, winners, load_id)), True)
 
 
 def upsert_latest(
-    table: Table, silver: DataFrame, load_id: str, order: Sequence[str] = VERSION_ORDER
+    table: Table,
+    silver: DataFrame,
+    load_id: str,
+    order: Sequence[str] = VERSION_ORDER,
+    unmasked: bool = False,
 ) -> int:
     """Keep one row per key, the latest ingested, and return how many were inserted or replaced.
 
     ``order`` ranks a key's rows within the load; a stored row yields only to a later ingested one.
     Only the days and loads that hold a replaced row are written again.
     """
-    latest = _placed(latest_versions(silver, order).select(silver.columns), load_id)
     rewrites = Rewrites(table)
     if rewrites.is_applied(load_id):
         return 0
+    latest = _latest(silver, order)
     if not table.exists():
-        table.create(latest.schema)
-        return rewrites.apply(load_id, {LOAD_ID: [load_id]}, table.arrange(latest))
+        rows = _arranged(table, latest, load_id, unmasked)
+        table.create(rows.schema)
+        return rewrites.apply(load_id, {LOAD_ID: [load_id]}, rows)
 
+    if unmasked:
+        silver, latest = mask_accounts(silver), mask_accounts(latest)
     stored = (
         _stored_near(table, silver)
         .where(F.col(LOAD_ID) != load_id)
@@ -92,7 +113,7 @@ def upsert_latest(
     )
     replaces = F.col("ingestion_timestamp") > F.col("stored_at")
     winners = (
-        join_summary(latest, stored, BUSINESS_KEY, "left")
+        join_summary(_placed(latest, load_id), stored, BUSINESS_KEY, "left")
         .where(F.col("stored_by").isNull() | replaces)
         .withColumn("delta_operation", F.when(replaces, UPDATE).otherwise(INSERT))
     )
@@ -156,10 +177,23 @@ def _placed(silver: DataFrame, load_id: str) -> DataFrame:
     )
 
 
+def _arranged(table: Table, silver: DataFrame, load_id: str, unmasked: bool = False) -> DataFrame:
+    """New rows of a load, ready to be written."""
+    rows = table.arrange(_placed(silver, load_id))
+    return mask_accounts(rows) if unmasked else rows
+
+
+def _latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The latest row of each business key."""
+    contested, single = KeyFilter.of_repeated(rows, BUSINESS_KEY).split(rows, BUSINESS_KEY)
+    return single.unionByName(latest_versions(contested, order).select(rows.columns))
+
+
 def _stored_near(table: Table, arriving: DataFrame) -> DataFrame:
     """The stored rows that could have the key of an arriving row."""
-    row_count, days = arriving.agg(F.count("*"), F.collect_set(event_day())).first()
-    return likely_matches(table.read({EVENT_DAY: days}), arriving, BUSINESS_KEY, row_count)
+    stored = table.read({EVENT_DAY: arriving.agg(F.collect_set(event_day())).first()[0]})
+    near, _ = KeyFilter.of_all(arriving, BUSINESS_KEY).split(stored, BUSINESS_KEY)
+    return near
 
 
 def _exchanged(
@@ -168,10 +202,13 @@ def _exchanged(
     """The rows in ``scope`` less those that match ``gone``, plus ``added``, ready to be written.
 
     Few keys are broadcast, which leaves the stored rows in their layout. Otherwise the join
-    scatters them, and they have to be gathered again.
+    scatters those that may match, and only they have to be gathered again.
     """
     stored = table.read(scope)
     if gone_count <= MAX_BROADCAST_KEYS:
         kept = join_summary(stored, F.broadcast(gone), gone.columns, "left_anti")
         return kept.unionByName(table.arrange(added))
-    return table.arrange(join_summary(stored, gone, gone.columns, "left_anti").unionByName(added))
+    gone = gone.to(stored.select(gone.columns).schema)
+    near, apart = KeyFilter.of_all(gone, gone.columns).split(stored, gone.columns)
+    kept = join_summary(near, gone, gone.columns, "left_anti")
+    return apart.unionByName(table.arrange(kept.unionByName(added)))

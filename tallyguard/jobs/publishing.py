@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.accounts import TOKEN
 from tallyguard.jobs.medallion import refresh_layers
 from tallyguard.operators.masking import mask_accounts, token_map
 from tallyguard.sources.catalog import (
@@ -22,7 +23,6 @@ from tallyguard.sources.lake import Lake
 from tallyguard.sources.schema import ACCOUNT_COLUMNS
 
 _CLEAR_LAYERS = ("bronze", "restricted")
-_TOKEN = r"\A[0-9a-f]{64}\z"
 
 
 def export_masked(bronze: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def audit_clear_ids(lake: Lake, export_folder: str) -> DataFrame:
 
     def audited(rows: DataFrame, dataset: str, layer: str, location: str) -> DataFrame:
         ids = [F.col(name) for name in (*ACCOUNT_COLUMNS, "account_id") if name in rows.columns]
-        clear = (one.isNotNull() if layer in _CLEAR_LAYERS else ~one.rlike(_TOKEN) for one in ids)
+        clear = (one.isNotNull() if layer in _CLEAR_LAYERS else ~one.rlike(TOKEN) for one in ids)
         labels = map(F.lit, (dataset, layer, location))
         return rows.agg(*labels, F.count("*"), F.count_if(reduce(or_, clear, F.lit(False))))
 

@@ -33,11 +33,17 @@ def clean(bronze: DataFrame, high_value_threshold: float = HIGH_VALUE_THRESHOLD)
     )
 
 
-def to_silver(bronze: DataFrame, high_value_threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """The clean rows with both account ids masked, in silver's column order."""
+def to_silver(
+    bronze: DataFrame, high_value_threshold: float = HIGH_VALUE_THRESHOLD, unmasked: bool = False
+) -> DataFrame:
+    """The clean rows with both account ids masked, in silver's column order.
+
+    ``unmasked`` leaves account keys in their place, for a merge that masks the rows itself.
+    """
     last = [*ACCOUNT_COLUMNS, "transaction_date", "is_high_value"]
     first = [column for column in bronze.columns if column not in last]
-    return mask_accounts(clean(bronze, high_value_threshold)).select(*first, *last)
+    rows = clean(bronze, high_value_threshold).select(*first, *last)
+    return with_account_keys(rows) if unmasked else mask_accounts(rows)
 
 
 def unmasked_silver(bronze: DataFrame) -> DataFrame:

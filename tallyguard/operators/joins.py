@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A broadcast fingerprint is eight bytes, whatever the length of the key.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
+# A key filter has at most this many words of 64 bits, however many keys it is made of.
+MAX_FILTER_WORDS = 1_000_000
 # A salted key holds about one part in this many of all rows, at most.
 SALT_PARTS = 20_000
 
@@ -68,3 +71,43 @@ def likely_matches(
         return stored
     fingerprints = F.broadcast(arriving.select(F.xxhash64(*keys).alias("_fingerprint")))
     return stored.join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
+
+
+class KeyFilter:
+    """A Bloom filter of keys, to tell without a shuffle which rows cannot have one of them.
+
+    It never misses a key, and null matches null. The more keys it has, the more other rows pass
+    too, so an exact join or aggregation of those that pass has to follow. Keys must have the same
+    types on both sides.
+    """
+
+    def __init__(self, fingerprints: DataFrame) -> None:
+        word, bits = _word_and_bits(F.col("_fingerprint"))
+        self._words = fingerprints.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    @classmethod
+    def of_all(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """The keys of all rows."""
+        return cls(rows.select(F.xxhash64(*keys).alias("_fingerprint")))
+
+    @classmethod
+    def of_repeated(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """The keys that several rows have. Only fingerprints are shuffled to find them."""
+        return cls(rows.groupBy(F.xxhash64(*keys).alias("_fingerprint")).count().where("count > 1"))
+
+    def split(self, rows: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and all the others."""
+        word, bits = _word_and_bits(F.col("_fingerprint"))
+        marked = rows.withColumn("_fingerprint", F.xxhash64(*keys))
+        probed = marked.join(F.broadcast(self._words), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        added = ("_fingerprint", "_word", "_bits")
+        return probed.where(passes).drop(*added), probed.where(~passes).drop(*added)
+
+
+def _word_and_bits(fingerprint: Column) -> tuple[Column, Column]:
+    """A fingerprint's lowest 24 bits choose four bits of a word, and the others choose the word."""
+    places = (F.shiftright(fingerprint, by).bitwiseAND(63).cast("int") for by in range(0, 24, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word = F.shiftrightunsigned(fingerprint, 24) % MAX_FILTER_WORDS
+    return word, reduce(lambda some, bit: some.bitwiseOR(bit), bits)

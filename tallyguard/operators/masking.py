@@ -15,8 +15,10 @@ from tallyguard.functions.accounts import (
     account_key,
     keyed_id,
     masked_id,
+    packed_id,
     prefix_masked_id,
     redacted_id,
+    unpacked_id,
 )
 from tallyguard.functions.columns import quoted, sum_if
 from tallyguard.sources.inputs import configuration_rows
@@ -44,6 +46,16 @@ def with_account_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({column: account_key(column) for column in ACCOUNT_COLUMNS})
 
 
+def pack_accounts(rows: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
+    """Shorten ids that are already masked for a shuffle. They group exactly as before."""
+    return rows.withColumns({column: packed_id(column) for column in columns})
+
+
+def unpack_accounts(rows: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
+    """Undo :func:`pack_accounts`."""
+    return rows.withColumns({column: unpacked_id(column) for column in columns})
+
+
 def id_mentions(rows: DataFrame) -> DataFrame:
     """Each non-null id as written, and how often it occurs as sender or recipient."""
     return (

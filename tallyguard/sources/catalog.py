@@ -28,7 +28,7 @@ TOKEN_MAP = TableSpec("account_tokens", "restricted", "Clear account ids with th
 SILVER = TableSpec("transactions_clean", "silver", "Valid transactions with masked account ids")
 SILVER_BY_DELIVERY = replace(SILVER, partition_by=BY_LOAD)
 # The event day follows from the business key, so a merge reads only the days that it brings.
-MERGED_SILVER = replace(SILVER, partition_by=(EVENT_DAY, LOAD_ID))
+MERGED_SILVER = replace(SILVER, partition_by=(EVENT_DAY, LOAD_ID), sort_by=("nameOrig",))
 SILVER_CHANGES = TableSpec("silver_changes", "silver", "Records inserted, deleted or updated")
 SILVER_REPLICA = TableSpec("silver_replica", "silver", "A copy fed by changes", (EVENT_DAY,))
 

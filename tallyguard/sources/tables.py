@@ -31,6 +31,9 @@ LOAD_ID = "load_id"
 # A file stream ignores files that are older than its newest by more than a week, or by this much.
 ANY_FILE_AGE = "1000000d"
 
+# Most of silver and gold is tokens, which this codec halves and Spark's default leaves as they are.
+COMPRESSION = "zstd"
+
 # Selects partitions: for each named column, the values to take.
 Scope = Mapping[str, Collection[object]]
 
@@ -41,7 +44,8 @@ class TableSpec:
 
     ``partition_by`` divides it into folders. ``cluster_by`` instead gives each file a narrow range
     of those columns, so that readers skip files by their statistics. ``few_rows`` says that a
-    partition stays small however many transactions there are.
+    partition stays small however many transactions there are. ``sort_by`` orders the rows within
+    a file, so that the repeats of a long value follow each other and take next to no space.
     """
 
     name: str
@@ -50,6 +54,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     few_rows: bool = False
+    sort_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.partition_by and self.cluster_by:
@@ -75,6 +80,10 @@ class Table:
     def _files(self) -> Files:
         return Files(self.spark, self.location)
 
+    @property
+    def _options(self) -> dict[str, str]:
+        return {"compression": COMPRESSION} if self.file_format in ("parquet", "orc") else {}
+
     def exists(self) -> bool:
         """Whether the table is there. Files that the catalog has forgotten are registered again."""
         if self._files.exists(self._beside("_next")) and not self._files.exists(self.location):
@@ -152,7 +161,8 @@ class Table:
     def stage(self, rows: DataFrame, folder: str) -> int:
         """Write rows to a new folder in the table's format and layout. The table is left alone."""
         counted, written = self._counted(rows)
-        counted.write.save(folder, self.file_format, partitionBy=list(self.spec.partition_by))
+        writer = counted.write.options(**self._options)
+        writer.save(folder, self.file_format, partitionBy=list(self.spec.partition_by))
         return self._report(written)
 
     def staged_partitions(self, folder: str) -> list[str]:
@@ -281,9 +291,11 @@ class Table:
 
     def _declare(self, schema: StructType, partition_by: Sequence[str]) -> None:
         divided = ", ".join(map(quoted, partition_by))
+        options = ", ".join(f"{name} {sql_text(value)}" for name, value in self._options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
-            f"USING {self.file_format} {f'PARTITIONED BY ({divided})' if divided else ''} "
+            f"USING {self.file_format} {f'OPTIONS ({options})' if options else ''} "
+            f"{f'PARTITIONED BY ({divided})' if divided else ''} "
             f"LOCATION {sql_text(self.location)} COMMENT {sql_text(self.spec.comment)} "
             f"TBLPROPERTIES ('quality' = {sql_text(self.spec.tier)})"
         )
@@ -303,8 +315,8 @@ class Table:
             raise ValueError(f"{self.name} is written by a stream and takes no batch writes")
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(*self.spec.cluster_by)
+        if order := self.spec.cluster_by + self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.partition_by, *order)
         return rows, written
 
     def _report(self, written: Observation) -> int:
