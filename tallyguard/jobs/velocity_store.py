@@ -15,13 +15,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.functions.clock import from_micros, to_micros
+from tallyguard.functions.clock import from_micros, hours, to_micros
 from tallyguard.functions.money import to_cents
 from tallyguard.operators.joins import likely_matches
-from tallyguard.operators.masking import mask_accounts
+from tallyguard.operators.masking import mask_accounts, pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
     EARLIER_STARTS,
+    GOLD_KEYS,
+    WINDOW_COLUMNS,
     WINDOW_MEASURES,
     combined_activity,
     hourly_event_velocity,
@@ -160,12 +162,33 @@ def repair_event_velocity(
 
 
 def extend_live_velocity(lake: Lake, silver: DataFrame, load_id: str) -> None:
-    """Add new silver rows to the windows by ingestion time. The latest load may be added again."""
-    windows = velocity(silver, scoring=lake.settings.scoring)
-    LIVE_VELOCITY.create(lake, windows)
+    """Add new silver rows to the windows by ingestion time. The latest load may be added again.
+
+    Windows that start after all stored ones of these dates have nothing to be added to, and are
+    written by the tasks that compute them.
+    """
+    store, scoring = LIVE_VELOCITY, lake.settings.scoring
+    versions, start = store.versions(lake), F.col("window_start")
+
+    def windows_of(rows: DataFrame) -> DataFrame:
+        keys = (store.date_column, *store.keys)
+        windows = velocity(pack_accounts(rows, ["nameOrig"]), keys, scoring, in_key_ranges=True)
+        return unpack_accounts(windows, ["nameOrig"]).select(*GOLD_KEYS, *WINDOW_COLUMNS)
+
+    windows = windows_of(silver)
+    store.create(lake, windows)
+    dates = silver.agg(F.collect_set(store.date_column)).first()[0]
+    stored = versions.read({store.date_column: dates}).where(F.col(LOAD_ID) != load_id)
+    last_micros = stored.agg(to_micros(F.max(start))).first()[0]
     with Scratch(lake.spark, "velocity_work") as scratch:
-        extended = _added_to_stored(lake, LIVE_VELOCITY, windows, load_id, scratch)
-        LIVE_VELOCITY.versions(lake).replace_partitions(extended, arranged=True)
+        rows = store.as_versions(windows, load_id)
+        if last_micros is not None:
+            last = from_micros(F.lit(last_micros))
+            reach = last + hours(scoring.velocity_window_hours)
+            begun = windows_of(silver.where(F.col("ingestion_timestamp") < reach))
+            extended = _added_to_stored(lake, store, begun.where(start <= last), load_id, scratch)
+            rows = rows.where(start > last).unionByName(extended)
+        versions.replace_partitions(rows, arranged=True)
 
 
 def _added_to_stored(

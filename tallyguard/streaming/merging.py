@@ -79,8 +79,9 @@ def outcomes_by_date(lake: Lake) -> DataFrame:
 
 
 def _insert(batch: Batch, rows: DataFrame) -> None:
-    silver = to_silver(rows, batch.lake.settings.scoring.high_value_threshold)
-    insert_new(batch.lake.table(MERGED_SILVER), silver, batch.load_id, one_per_key=True)
+    silver = to_silver(rows, batch.lake.settings.scoring.high_value_threshold, unmasked=True)
+    table = batch.lake.table(MERGED_SILVER)
+    insert_new(table, silver, batch.load_id, one_per_key=True, unmasked=True)
 
 
 def _admitted(batch: Batch) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.operators.cleaning import RECEIVED, SENT, on_both_sides
 from tallyguard.operators.joins import likely_matches
+from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.reports import as_report, combined_totals, daily_report, report_totals
 from tallyguard.operators.velocity import typed
 from tallyguard.sources.catalog import BY_LOAD, DAILY_REPORT
@@ -67,7 +68,8 @@ def update_report(report: TableSpec, batch: Batch) -> None:
     if ledger.exists():
         earlier = ledger.read({day: dates}).where(F.col(LOAD_ID) != batch.load_id)
         seen = likely_matches(earlier, sightings, sightings.columns, 2 * row_count)
-    batch.put(ledger.spec, _new_only(sightings, seen))
+    new = _new_only(pack_accounts(sightings, ["account"]), pack_accounts(seen, ["account"]))
+    ledger.put_load(unpack_accounts(ledger.arrange(new), ["account"]), batch.load_id, arranged=True)
 
     sides = {"unique_originators": SENT, "unique_recipients": RECEIVED}
     new_accounts = (

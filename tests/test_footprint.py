@@ -1,16 +1,20 @@
 """Jobs move few bytes per row, and their tasks do not grow with the input."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyguard.jobs import velocity_store
 from tallyguard.jobs.deliveries import merge_delivery
 from tallyguard.operators import joins
+from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
+from tallyguard.operators.velocity import velocity
 from tallyguard.sources import catalog
-from tests.support import bag, bronze, tx
+from tests.support import at, bag, bronze, tx
 
 
 def stored_files(rows):
@@ -43,3 +47,17 @@ def test_packing_halves_tokens_and_loses_no_other_id(spark):
     packed = pack_accounts(bronze(spark, [tx(nameOrig=one) for one in ids]))
     assert packed.where("length(nameOrig) = 32").count() == 1
     assert bag(unpack_accounts(packed), "nameOrig") == {(one,): 1 for one in ids}
+
+
+def test_only_windows_that_may_be_stored_are_added_to_stored_ones(spark, lake):
+    first, second = (
+        to_silver(bronze(spark, [tx(ingestion_timestamp=at(minutes=n)) for n in minutes]))
+        for minutes in ([100, 120], [125, 165, 600])
+    )
+    adding = velocity_store._added_to_stored
+    with patch.object(velocity_store, "_added_to_stored", wraps=adding) as added:
+        for rows, load_id in ((first, "first"), (second, "second")):
+            velocity_store.extend_live_velocity(lake, rows, load_id)
+    assert [call.args[2].count() for call in added.call_args_list] == [4]
+    whole = velocity(first.union(second))
+    assert bag(velocity_store.LIVE_VELOCITY.read(lake), *whole.columns) == bag(whole)
