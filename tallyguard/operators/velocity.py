@@ -26,6 +26,7 @@ from tallyguard.functions.money import from_cents, money_sum, to_cents
 from tallyguard.functions.scores import SCORE_LEVELS, fraud_score, is_fraud
 from tallyguard.operators.cleaning import with_event_time
 from tallyguard.operators.joins import join_summary
+from tallyguard.operators.sizing import spread
 from tallyguard.settings import ALLOWED_LATENESS_HOURS, Scoring
 
 SLIDE = "15 minutes"
@@ -110,10 +111,12 @@ def numbered_windows(
     ``extra`` aggregates see the quarter sums with their ``position`` in the window, from 0.
     ``in_key_ranges`` gives each task a range of the keys instead of a hash bucket, so that the
     result can go to a table that is laid out by the leading keys without another shuffle.
+
+    The rows are counted first, so that the number of tasks can follow the number of windows.
     """
     timed = rows.where(F.col(time).isNotNull())
     quarters = timed.groupBy(*keys, quarter_number(time).alias("quarter")).agg(*activity(scoring))
-    together = quarters.repartitionByRange(*keys) if in_key_ranges else quarters.repartition(*keys)
+    together = spread(quarters, keys, timed.count() * quarters_per_window(scoring), in_key_ranges)
     positions = F.sequence(F.lit(0), F.lit(quarters_per_window(scoring) - 1))
     windows = (
         together.withColumn("position", F.explode(positions))

@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyguard.jobs import velocity_store
+from tallyguard.jobs import gold, velocity_store
 from tallyguard.jobs.deliveries import merge_delivery
-from tallyguard.operators import joins
+from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
+from tallyguard.settings import Settings
 from tallyguard.sources import catalog
-from tests.support import at, bag, bronze, tx
+from tallyguard.sources.inputs import read_bronze
+from tallyguard.sources.lake import Lake
+from tests.support import at, bag, bronze, tx, write_tables
 
 
 def stored_files(rows):
@@ -61,3 +64,22 @@ def test_only_windows_that_may_be_stored_are_added_to_stored_ones(spark, lake):
     assert [call.args[2].count() for call in added.call_args_list] == [4]
     whole = velocity(first.union(second))
     assert bag(velocity_store.LIVE_VELOCITY.read(lake), *whole.columns) == bag(whole)
+
+
+@pytest.fixture
+def many_senders(tmp_path, monkeypatch):
+    """Tables with 2,000 suspicious windows, where a task is meant to make 100."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    rows = [tx(nameOrig=f"C{n}", isFraud=1) for n in range(500)]
+    return write_tables(tmp_path, transactions_raw=rows)
+
+
+def assert_written_by_small_tasks(windows):
+    sizes = [file.metadata.num_rows for file in stored_files(windows)]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
+
+
+def test_clustered_velocity_is_built_by_small_tasks(spark, many_senders):
+    lake = Lake.fresh(spark, "test", Settings(gold_layout="clustered"))
+    gold.build_velocity(lake, to_silver(read_bronze(spark, many_senders)))
+    assert_written_by_small_tasks(lake.table(catalog.VELOCITY).read())
