@@ -13,6 +13,7 @@ from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
+from tallyguard.plans import layers
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
@@ -83,3 +84,7 @@ def test_clustered_velocity_is_built_by_small_tasks(spark, many_senders):
     lake = Lake.fresh(spark, "test", Settings(gold_layout="clustered"))
     gold.build_velocity(lake, to_silver(read_bronze(spark, many_senders)))
     assert_written_by_small_tasks(lake.table(catalog.VELOCITY).read())
+
+
+def test_velocity_by_date_is_built_by_small_tasks(spark, many_senders):
+    assert_written_by_small_tasks(layers.gold_velocity_metrics(spark, many_senders))
