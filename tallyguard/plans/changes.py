@@ -54,7 +54,8 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Lake.fresh(spark, "upsert").table(MERGED_SILVER)
     merges.seed_silver(table, _history(spark, data_dir), HISTORY, latest_only=True)
-    merges.upsert_latest(table, to_silver(read_bronze(spark, data_dir, INCOMING)), INCOMING)
+    delivery = to_silver(read_bronze(spark, data_dir, INCOMING), unmasked=True)
+    merges.upsert_latest(table, delivery, INCOMING, unmasked=True)
     return table.read().select(*BUSINESS_KEY, *_VERSION_FIELDS, "delta_operation")
 
 

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyguard.jobs import gold, velocity_store
+from tallyguard.jobs import gold, merges, velocity_store
 from tallyguard.jobs.deliveries import merge_delivery
 from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
-from tallyguard.plans import layers
+from tallyguard.plans import changes, layers
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
@@ -88,3 +88,13 @@ def test_clustered_velocity_is_built_by_small_tasks(spark, many_senders):
 
 def test_velocity_by_date_is_built_by_small_tasks(spark, many_senders):
     assert_written_by_small_tasks(layers.gold_velocity_metrics(spark, many_senders))
+
+
+def test_an_upsert_groups_only_the_rows_whose_key_repeats(spark, tmp_path):
+    history = [tx(amount=1.0 + n) for n in (0, *range(100))]
+    delivery = [tx(amount=1.0 + n, ingestion_timestamp=at(days=1)) for n in range(90, 120)]
+    data_dir = write_tables(tmp_path, transactions_raw=history, transactions_incoming=delivery)
+    with patch.object(merges, "latest_versions", wraps=merges.latest_versions) as grouped:
+        merged = changes.silver_upsert_corrections(spark, data_dir)
+    assert [call.args[0].count() for call in grouped.call_args_list] == [2, 0]
+    assert bag(merged, "delta_operation") == {("INSERT",): 110, ("UPDATE",): 10}
