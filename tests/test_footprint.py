@@ -13,7 +13,7 @@ from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
-from tallyguard.plans import changes, layers
+from tallyguard.plans import changes, investigation, layers
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
@@ -98,3 +98,8 @@ def test_an_upsert_groups_only_the_rows_whose_key_repeats(spark, tmp_path):
         merged = changes.silver_upsert_corrections(spark, data_dir)
     assert [call.args[0].count() for call in grouped.call_args_list] == [2, 0]
     assert bag(merged, "delta_operation") == {("INSERT",): 110, ("UPDATE",): 10}
+
+
+def test_cases_are_folded_by_small_tasks(spark, many_senders):
+    sizes = bag(investigation.alert_cases(spark, many_senders), F.spark_partition_id())
+    assert sizes.total() == 500 and max(sizes.values()) <= 50
