@@ -14,11 +14,12 @@ from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
 from tallyguard.plans import changes, investigation, layers
+from tallyguard.plans.velocity import velocity_score_backtest
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
-from tests.support import at, bag, bronze, tx, write_tables
+from tests.support import at, bag, bronze, final_plan, tx, write_tables
 
 
 def stored_files(rows):
@@ -103,3 +104,7 @@ def test_an_upsert_groups_only_the_rows_whose_key_repeats(spark, tmp_path):
 def test_cases_are_folded_by_small_tasks(spark, many_senders):
     sizes = bag(investigation.alert_cases(spark, many_senders), F.spark_partition_id())
     assert sizes.total() == 500 and max(sizes.values()) <= 50
+
+
+def test_the_backtest_takes_as_many_tasks_as_its_windows_need(spark, many_senders):
+    assert "20), REPARTITION_BY_NUM" in final_plan(velocity_score_backtest(spark, many_senders))
