@@ -108,3 +108,14 @@ def test_cases_are_folded_by_small_tasks(spark, many_senders):
 
 def test_the_backtest_takes_as_many_tasks_as_its_windows_need(spark, many_senders):
     assert "20), REPARTITION_BY_NUM" in final_plan(velocity_score_backtest(spark, many_senders))
+
+
+def velocity_stored_by(query, spark, data_dir):
+    with patch.object(Lake, "open", wraps=Lake.open) as opened:
+        query(spark, data_dir)
+    return Lake.open(*opened.call_args.args).table(catalog.VELOCITY).read()
+
+
+def test_reconciled_velocity_is_built_by_small_tasks(spark, many_senders):
+    windows = velocity_stored_by(layers.layer_reconciliation, spark, many_senders)
+    assert_written_by_small_tasks(windows)
