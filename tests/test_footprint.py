@@ -119,3 +119,8 @@ def velocity_stored_by(query, spark, data_dir):
 def test_reconciled_velocity_is_built_by_small_tasks(spark, many_senders):
     windows = velocity_stored_by(layers.layer_reconciliation, spark, many_senders)
     assert_written_by_small_tasks(windows)
+
+
+def test_published_velocity_is_built_by_small_tasks(spark, many_senders):
+    windows = velocity_stored_by(layers.layer_schemas_publish, spark, many_senders)
+    assert_written_by_small_tasks(windows)
