@@ -124,3 +124,8 @@ def test_reconciled_velocity_is_built_by_small_tasks(spark, many_senders):
 def test_published_velocity_is_built_by_small_tasks(spark, many_senders):
     windows = velocity_stored_by(layers.layer_schemas_publish, spark, many_senders)
     assert_written_by_small_tasks(windows)
+
+
+def test_the_review_queue_takes_as_many_tasks_as_its_windows_need(spark, many_senders):
+    queue = investigation.top_suspicious_accounts_daily(spark, many_senders)
+    assert "20), REPARTITION_BY_NUM" in final_plan(queue)
