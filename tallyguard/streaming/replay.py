@@ -22,7 +22,7 @@ from tallyguard.operators.quality import RuleViolation
 from tallyguard.sources.archive import restore_files
 from tallyguard.sources.arrivals import arrival_order
 from tallyguard.sources.scratch import Scratch
-from tallyguard.sources.tables import ANY_FILE_AGE
+from tallyguard.sources.tables import ANY_FILE_AGE, COMPRESSION
 
 # A stream holds the state of a whole slice at once, so slices must not grow with the history.
 SLICE_ROWS_PER_CORE = 1_000_000
@@ -170,7 +170,8 @@ def _write_slices(bronze: DataFrame, folder: str, slices: int | None) -> None:
     # A file for every core lets the whole cluster take part in each micro-batch.
     file_rows = math.ceil(row_count / (slices * spark.sparkContext.defaultParallelism))
     writer = bronze.withColumn("slice", number).write.partitionBy("slice")
-    writer.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS)).parquet(folder)
+    writer = writer.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS))
+    writer.parquet(folder, compression=COMPRESSION)
 
 
 def _slices_for(spark: SparkSession, row_count: int) -> int:

@@ -13,7 +13,7 @@ from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
-from tallyguard.plans import changes, investigation, layers
+from tallyguard.plans import changes, investigation, layers, streams
 from tallyguard.plans.velocity import velocity_score_backtest
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
@@ -129,3 +129,18 @@ def test_published_velocity_is_built_by_small_tasks(spark, many_senders):
 def test_the_review_queue_takes_as_many_tasks_as_its_windows_need(spark, many_senders):
     queue = investigation.top_suspicious_accounts_daily(spark, many_senders)
     assert "20), REPARTITION_BY_NUM" in final_plan(queue)
+
+
+def test_a_streamed_merge_groups_only_the_rows_whose_key_repeats(spark, tmp_path, monkeypatch):
+    rows = [tx(amount=1.0 + n) for n in (0, *range(50))]
+    rows += [tx(amount=1.0 + n, ingestion_timestamp=at(days=1)) for n in range(47, 100)]
+    earliest, grouped = merges.earliest_versions, []
+
+    def counting(contenders):
+        grouped.append(contenders.count())
+        return earliest(contenders)
+
+    monkeypatch.setattr(merges, "earliest_versions", counting)
+    merged = streams.stream_silver_merge(spark, write_tables(tmp_path, transactions_raw=rows))
+    assert grouped == [2, 6]
+    assert bag(merged, "ingestion_timestamp") == {(at(minutes=20),): 50, (at(days=1),): 50}
