@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyguard.functions.clock import QUARTERS_PER_HOUR, quarter_number, quarter_start
+from tallyguard.functions.clock import (
+    HOURS_PER_DAY,
+    QUARTERS_PER_HOUR,
+    quarter_number,
+    quarter_start,
+)
+from tallyguard.functions.columns import whole_quotient
 from tallyguard.operators.cleaning import unmasked_silver
+from tallyguard.operators.sizing import spread
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
     ADDITIVE,
@@ -26,6 +33,7 @@ from tallyguard.sources.tables import TableSpec
 from tallyguard.streaming.sinks import Batch
 
 WINDOW = (*ACCOUNT_AND_TYPE, "first_quarter")
+_QUARTERS_PER_DAY = HOURS_PER_DAY * QUARTERS_PER_HOUR
 
 
 def tallies_table(name: str) -> TableSpec:
@@ -53,7 +61,8 @@ class OpenWindows:
         # The clock is the newest quarter hour that the stream has seen.
         arrivals = rows.select(quarter_number("ingestion_timestamp").alias("quarter"))
         both = self._carried.select("first_quarter").unionByName(arrivals, allowMissingColumns=True)
-        before, in_batch = both.agg(F.max("first_quarter"), F.max("quarter")).fillna(0).first()
+        measures = both.agg(F.max("first_quarter"), F.max("quarter"), F.count("*"))
+        before, in_batch, self._row_count = measures.fillna(0).first()
         self._clock_before, self._clock = before, max(before, in_batch)
 
     def states(self) -> DataFrame:
@@ -61,17 +70,32 @@ class OpenWindows:
 
         The state carried over from earlier batches has no ``ingestion_timestamp``. A row for a
         window that has been forgotten is ignored, as the window would start anew with it.
+
+        A task gets the windows of a sender and type that start on one day. So activity is copied
+        to its windows after the shuffle, and before it only where they start on different days.
         """
-        so_far = Window.partitionBy(*WINDOW).orderBy(F.asc_nulls_first("ingestion_timestamp"))
+        per_window = Window.partitionBy(*WINDOW, "day")
+        so_far = per_window.orderBy(F.asc_nulls_first("ingestion_timestamp"))
         running = {name: F.sum(name).over(so_far) for name in (*ADDITIVE, "update_no")}
-        start = F.col("first_quarter")
-        states = (
-            self._moments(self._rows)
-            .where(self._is_open(start, self._clock_before))
+        start, length = F.col("first_quarter"), quarters_per_window(self._scoring)
+        quarter, midnight = quarter_number("ingestion_timestamp"), F.col("day") * _QUARTERS_PER_DAY
+        # A carried tally belongs to its own window alone.
+        first, last = F.coalesce(start, quarter - (length - 1)), F.coalesce(start, quarter)
+        days = (whole_quotient(bound, _QUARTERS_PER_DAY).cast("int") for bound in (first, last))
+        by_day = (
+            self._activity(self._rows)
             .unionByName(self._carried.where("tx_count > 0"), allowMissingColumns=True)
+            .withColumn("day", F.explode(F.sequence(*days)))
+        )
+        on_day = (F.greatest(first, midnight), F.least(last, midnight + (_QUARTERS_PER_DAY - 1)))
+        states = (
+            spread(by_day, (*ACCOUNT_AND_TYPE, "day"), self._row_count * length)
+            .withColumn("first_quarter", F.explode(F.sequence(*on_day)))
+            .where(F.isnull("ingestion_timestamp") | self._is_open(start, self._clock_before))
             .withColumns(running | {"max_amount": F.max("max_amount").over(so_far)})
             .withColumn("window_start", quarter_start(start))
-            .withColumn("window_end", quarter_start(start + quarters_per_window(self._scoring)))
+            .withColumn("window_end", quarter_start(start + length))
+            .drop("day")
         )
         return scored(states, self._scoring)
 
@@ -94,11 +118,14 @@ class OpenWindows:
         """What each ingestion time adds to each window."""
         quarter = quarter_number("ingestion_timestamp")
         starts = F.sequence(quarter - (quarters_per_window(self._scoring) - 1), quarter)
+        return self._activity(rows).withColumn("first_quarter", F.explode(starts))
+
+    def _activity(self, rows: DataFrame) -> DataFrame:
+        """What each sender did, by type, at each ingestion time."""
         return (
             typed(rows)
             .groupBy(*ACCOUNT_AND_TYPE, "ingestion_timestamp")
             .agg(*activity(self._scoring), F.lit(1).cast("long").alias("update_no"))
-            .withColumn("first_quarter", F.explode(starts))
         )
 
     def _is_open(self, first_quarter: Column, clock: int) -> Column:

@@ -19,6 +19,9 @@ from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
+from tallyguard.streaming.open_windows import OpenWindows
+from tallyguard.streaming.sinks import Batch
+from tallyguard.streaming.velocity import FEED_TALLIES
 from tests.support import at, bag, bronze, final_plan, tx, write_tables
 
 
@@ -144,3 +147,13 @@ def test_a_streamed_merge_groups_only_the_rows_whose_key_repeats(spark, tmp_path
     merged = streams.stream_silver_merge(spark, write_tables(tmp_path, transactions_raw=rows))
     assert grouped == [2, 6]
     assert bag(merged, "ingestion_timestamp") == {(at(minutes=20),): 50, (at(days=1),): 50}
+
+
+def test_open_windows_are_copied_after_the_shuffle_also_across_midnight(spark, lake):
+    rows = bronze(spark, [tx(ingestion_timestamp=at(days=1, minutes=n)) for n in (-10, 20)])
+    states = OpenWindows(Batch(rows, lake, 0, "first"), FEED_TALLIES, F.lit(True)).states()
+    after_copying, copying, _ = final_plan(states).partition("Generate explode")
+    assert copying and "Exchange" not in after_copying
+    updates = [(n, 1) for n in range(-60, 30, 15)] + [(-30, 2), (-15, 2)]
+    expected = {(at(days=1, minutes=n), update_no): 1 for n, update_no in updates}
+    assert bag(states, "window_start", "update_no") == expected
