@@ -25,6 +25,7 @@ PER_BATCH_TABLES = (
     *map(ledger_of, (DAILY_REPORT, EVENT_DATE_REPORT)),
     *map(batch_totals_of, (DAILY_REPORT, EVENT_DATE_REPORT)),
     alerts.ALERTS,
+    velocity.CLOSED_WINDOWS,
     velocity.SCORE_FEED,
     lateness.FIRST_COPIES,
     lateness.LATE_ROWS,

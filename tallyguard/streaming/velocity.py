@@ -23,13 +23,19 @@ from tallyguard.operators.velocity import (
 from tallyguard.session import side_by_side
 from tallyguard.sources.catalog import BY_LOAD
 from tallyguard.sources.lake import Lake
-from tallyguard.sources.tables import TableSpec
+from tallyguard.sources.tables import LOAD_ID, TableSpec
 from tallyguard.streaming.counters import keeping_counters
 from tallyguard.streaming.lateness import timely
 from tallyguard.streaming.open_windows import OpenWindows, tallies_table
-from tallyguard.streaming.sinks import Batch, append_to_table, for_each_batch
-
-CLOSED_WINDOWS = TableSpec("closed_velocity_windows", "gold", "Velocity windows that are final")
+from tallyguard.streaming.sinks import Batch, for_each_batch
+
+CLOSED_WINDOWS = TableSpec(
+    "closed_velocity_windows",
+    "gold",
+    "Velocity windows that are final",
+    BY_LOAD,
+    sort_by=(*ACCOUNT_AND_TYPE, "window_start"),
+)
 SCORE_FEED = TableSpec("velocity_score_feed", "gold", "Every provisional velocity score", BY_LOAD)
 FEED_TALLIES = tallies_table("score_feed_tallies")
 
@@ -49,9 +55,16 @@ def start_event_velocity(lake: Lake, bronze: DataFrame) -> StreamingQuery:
 
 def start_closed_windows(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """Append each velocity window once, when the watermark has passed its end."""
+
+    def append(batch: Batch) -> None:
+        # The state scatters a sender's windows over all tasks, which would each store the token.
+        by_sender = batch.rows.repartition("nameOrig")
+        batch.put(CLOSED_WINDOWS, mask_accounts(by_sender, ["nameOrig"]))
+
     windows = running_velocity(unmasked_silver(bronze), GOLD_KEYS, lake.settings.scoring)
+    lake.table(CLOSED_WINDOWS).create(windows.withColumn(LOAD_ID, F.lit("")).schema)
     with keeping_counters(lake, CLOSED_WINDOWS.name):
-        return append_to_table(lake, mask_accounts(windows, ["nameOrig"]), CLOSED_WINDOWS)
+        return for_each_batch(lake, windows, CLOSED_WINDOWS.name, append)
 
 
 def start_score_feed(lake: Lake, bronze: DataFrame) -> StreamingQuery:

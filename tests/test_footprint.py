@@ -157,3 +157,12 @@ def test_open_windows_are_copied_after_the_shuffle_also_across_midnight(spark, l
     updates = [(n, 1) for n in range(-60, 30, 15)] + [(-30, 2), (-15, 2)]
     expected = {(at(days=1, minutes=n), update_no): 1 for n, update_no in updates}
     assert bag(states, "window_start", "update_no") == expected
+
+
+def test_the_closed_windows_of_a_sender_are_stored_together(spark, tmp_path):
+    rows = [*(tx(nameOrig=f"C{n}") for n in range(50)), tx(ingestion_timestamp=at(days=1))]
+    data_dir = write_tables(tmp_path, transactions_raw=rows)
+    closed = streams.stream_velocity_closed_windows(spark, data_dir, slices=1)
+    per_file = [file.read()["nameOrig"].to_pylist() for file in stored_files(closed)]
+    assert sum(map(len, per_file)) == 200
+    assert all(senders == sorted(4 * list(set(senders))) for senders in per_file)
