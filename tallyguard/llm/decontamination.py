@@ -118,8 +118,10 @@ def index_benchmark(
     fetched = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
     passages, answers = (Passages(fetched[name].combine_chunks()) for name in ("text", "answer"))
     weighed = items.select("text", F.lit(1 / max(len(passages), 1)).alias("weight"))
-    texts = passage_terms(corpus).unionByName(passage_terms(weighed))
-    space = fit_latent_space(texts, idf, search.rank)
+    with Scratch(items.sparkSession, "benchmark_terms") as scratch:
+        # A task that both cut and multiplied would start a second Python worker, which then stays.
+        stored = scratch.save(passage_terms(weighed)).rows
+        space = fit_latent_space(passage_terms(corpus).unionByName(stored), idf, search.rank)
     return BenchmarkIndex(fetched["item_id"].to_pylist(), passages, answers, space, search)
 
 

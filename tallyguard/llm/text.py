@@ -48,7 +48,10 @@ def in_blocks(
 def map_blocks(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """One value per text, computed block by block so that working memory stays bounded."""
     bounds = _block_bounds(texts, BLOCK_BYTES)
-    return pa.concat_arrays([compute(texts[first:end]) for first, end in bounds])
+    values = pa.concat_arrays([compute(texts[first:end]) for first, end in bounds])
+    # Arrow would keep the blocks' freed working memory through the worker's later tasks.
+    pa.default_memory_pool().release_unused()
+    return values
 
 
 def _block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:

@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     reworded,
     table,
 )
+from tests.support import final_plan
 
 # Made-up benchmark items, more of them than the space has dimensions.
 ITEMS = [(number, prose(f"item {number}", 15 + number % 60), None) for number in range(150)]
@@ -66,6 +67,20 @@ def test_the_space_is_fitted_to_every_passage(spark, monkeypatch):
     assert fitted == [60_001]
 
 
+def test_the_fit_needs_no_second_python_worker_in_a_task(spark, monkeypatch):
+    plans = []
+
+    def noting(texts, idf, rank):
+        plans.append(final_plan(texts))
+        return fit_latent_space(texts, idf, rank)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", noting)
+    docs = documents(spark, [(0, planted(0, ITEMS[20][1])), (1, prose(1, 100))])
+    found = find_leaks(docs, benchmark(spark, ITEMS)).collect()
+    assert {r.doc_id: [leak.item_id for leak in r.leaks] for r in found} == {0: [20], 1: []}
+    assert ["EvalPython" in plan or "InArrow" in plan for plan in plans] == [False]
+
+
 def test_the_subsequence_equals_the_full_table():
     chance = random.Random(0)
     for _ in range(200):
