@@ -17,7 +17,7 @@ from tallyguard.operators.reports import (
     daily_summary,
     hourly_totals,
 )
-from tallyguard.operators.sizing import spread
+from tallyguard.operators.sizing import room_for_accounts, room_for_groups, spread
 from tallyguard.operators.sketches import daily_sender_sketches
 from tallyguard.operators.velocity import (
     ACCOUNT_AND_TYPE,
@@ -57,18 +57,22 @@ def build_velocity(lake: Lake, silver: DataFrame, unmasked: bool = False) -> int
     windows = velocity(silver, keys, lake.settings.scoring, in_key_ranges=True)
     if unmasked:
         windows = mask_accounts(windows, ["nameOrig"])
-    return lake.table(spec).overwrite(windows.select(*GOLD_KEYS, *WINDOW_COLUMNS), arranged=True)
+    windows = windows.select(*GOLD_KEYS, *WINDOW_COLUMNS)
+    with room_for_groups(lake.spark, silver.count()):
+        return lake.table(spec).overwrite(windows, arranged=True)
 
 
 def build_report(lake: Lake, silver: DataFrame) -> int:
     """Replace the daily report, and return its row count."""
     spec = in_layout(DAILY_REPORT, lake.settings.gold_layout)
-    return lake.table(spec).overwrite(daily_report(silver))
+    with room_for_accounts(silver):
+        return lake.table(spec).overwrite(daily_report(silver))
 
 
 def build_summary(lake: Lake, silver: DataFrame) -> int:
     """Replace the short daily report, and return its row count."""
-    return lake.table(DAILY_SUMMARY).overwrite(daily_summary(silver))
+    with room_for_accounts(silver):
+        return lake.table(DAILY_SUMMARY).overwrite(daily_summary(silver))
 
 
 def build_sender_sketches(lake: Lake, silver: DataFrame) -> int:
@@ -88,7 +92,8 @@ def refresh_report(lake: Lake, silver: DataFrame, delivery: DataFrame) -> list[d
         # Unlike the list, the range reaches the scan also where the date is derived from a time.
         day = F.col("transaction_date")
         touched = silver.where(day.between(dates[0], dates[-1]) & day.isin(dates))
-        lake.table(DAILY_REPORT).replace_partitions(daily_report(touched))
+        with room_for_accounts(touched):
+            lake.table(DAILY_REPORT).replace_partitions(daily_report(touched))
     return dates
 
 
@@ -110,14 +115,15 @@ def refresh_event_days(lake: Lake, days: Collection[int]) -> None:
     else:
         hourly = windows.arrange(hourly_event_velocity(silver, keys, scoring))
     scope = {"event_date": [date_of_day(day) for day in days]}
-    for table, rows in (
-        (report, report.arrange(daily_report(silver, "event_date"))),
-        (windows, on_every_quarter(unpack_accounts(hourly, ["nameOrig"]))),
-    ):
-        table.create(rows.schema)
-        rewrites = Rewrites(table)
-        rewrites.finish_interrupted()
-        rewrites.apply(unique_name("refresh"), scope, rows)
+    with room_for_accounts(silver):
+        for table, rows in (
+            (report, report.arrange(daily_report(silver, "event_date"))),
+            (windows, on_every_quarter(unpack_accounts(hourly, ["nameOrig"]))),
+        ):
+            table.create(rows.schema)
+            rewrites = Rewrites(table)
+            rewrites.finish_interrupted()
+            rewrites.apply(unique_name("refresh"), scope, rows)
 
 
 def build_hourly_totals(lake: Lake, silver: DataFrame, load_id: str) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.accounts import TOKEN
 from tallyguard.jobs.medallion import refresh_layers
 from tallyguard.operators.masking import mask_accounts, token_map
+from tallyguard.operators.sizing import room_for_accounts
 from tallyguard.sources.catalog import (
     BRONZE,
     DAILY_REPORT,
@@ -32,6 +33,12 @@ def export_masked(bronze: DataFrame, folder: str) -> DataFrame:
     return bronze.sparkSession.read.schema(masked.schema).parquet(folder)
 
 
+def build_token_map(lake: Lake, bronze: DataFrame, secret: str) -> int:
+    """Replace the restricted map from clear ids to their tokens, and return the number of ids."""
+    with room_for_accounts(bronze):
+        return lake.table(TOKEN_MAP).overwrite(token_map(bronze, secret))
+
+
 def publish_layers(lake: Lake, export_folder: str, secret: str) -> DataFrame:
     """From stored bronze, write silver, gold, the token map and a masked export; then audit them.
 
@@ -40,7 +47,7 @@ def publish_layers(lake: Lake, export_folder: str, secret: str) -> DataFrame:
     """
     bronze = lake.table(BRONZE).read()
     export_masked(bronze, export_folder)
-    lake.table(TOKEN_MAP).overwrite(token_map(bronze, secret))
+    build_token_map(lake, bronze, secret)
     refresh_layers(lake, ["silver", "gold"])
     return audit_clear_ids(lake, export_folder)
 

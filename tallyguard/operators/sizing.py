@@ -1,4 +1,4 @@
-"""Shuffles before work that multiplies the rows.
+"""Shuffles before work that multiplies the rows, or keeps a group for nearly each of them.
 
 Spark sizes a task by the bytes that it reads, and cannot know what the task will make of them.
 """
@@ -6,13 +6,23 @@ Spark sizes a task by the bytes that it reads, and cannot know what the task wil
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyguard.sources.schema import ACCOUNT_COLUMNS
 
 # Aggregating and sorting this many windows takes a few hundred megabytes.
 ROWS_PER_TASK = 1_000_000
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Per session, the value of that option as each block that is still open found it.
+_found_on_entry: dict[SparkSession, list[str | None]] = {}
+_changing = Lock()
+
 
 def spread(
     rows: DataFrame, keys: Sequence[str], rows_made: int, in_key_ranges: bool = False
@@ -26,3 +36,35 @@ def spread(
         return shuffle(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return shuffle(max(math.ceil(rows_made / ROWS_PER_TASK), cores), *keys)
+
+
+@contextmanager
+def room_for_groups(spark: SparkSession, most_groups: int) -> Iterator[None]:
+    """Give the aggregations that run within the block enough tasks for so many groups.
+
+    Adaptive execution merges an aggregation's small partitions but never splits large ones, so it
+    has to start with enough. Unlike :func:`spread`, this lets rows be reduced before the shuffle.
+    Blocks may overlap in threads: the last one to end gives the session its own setting back.
+    """
+    needed = math.ceil(most_groups / ROWS_PER_TASK)
+    with _changing:
+        found = spark.conf.get(INITIAL_PARTITIONS, None)
+        if needed > int(found or spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(INITIAL_PARTITIONS, needed)
+        _found_on_entry.setdefault(spark, []).append(found)
+    try:
+        yield
+    finally:
+        with _changing:
+            earliest = _found_on_entry[spark].pop()
+            if not _found_on_entry[spark]:
+                del _found_on_entry[spark]
+                if earliest is None:
+                    spark.conf.unset(INITIAL_PARTITIONS)
+                else:
+                    spark.conf.set(INITIAL_PARTITIONS, earliest)
+
+
+def room_for_accounts(transactions: DataFrame) -> AbstractContextManager[None]:
+    """:func:`room_for_groups` for the case that no sender or recipient occurs twice."""
+    return room_for_groups(transactions.sparkSession, len(ACCOUNT_COLUMNS) * transactions.count())

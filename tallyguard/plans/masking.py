@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.jobs.publishing import export_masked
+from tallyguard.jobs.publishing import build_token_map, export_masked
 from tallyguard.operators import masking
 from tallyguard.operators.cleaning import to_silver, unmasked_silver
 from tallyguard.operators.investigation import answer_lookups
@@ -35,9 +35,9 @@ def mask_token_map(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET
     It lets authorised staff identify an account, or move stored data from plain to keyed tokens.
     The secret itself is not stored.
     """
-    table = Lake.fresh(spark, "token_map").table(TOKEN_MAP)
-    table.overwrite(masking.token_map(read_bronze(spark, data_dir), secret))
-    return table.read()
+    lake = Lake.fresh(spark, "token_map")
+    build_token_map(lake, read_bronze(spark, data_dir), secret)
+    return lake.table(TOKEN_MAP).read()
 
 
 def masked_views_by_role(

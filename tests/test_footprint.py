@@ -1,5 +1,7 @@
 """Jobs move few bytes per row, and their tasks do not grow with the input."""
 
+import re
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,16 +15,17 @@ from tallyguard.operators import joins, sizing
 from tallyguard.operators.cleaning import to_silver
 from tallyguard.operators.masking import pack_accounts, unpack_accounts
 from tallyguard.operators.velocity import velocity
-from tallyguard.plans import changes, investigation, layers, streams
+from tallyguard.plans import changes, investigation, layers, masking, streams
 from tallyguard.plans.velocity import velocity_score_backtest
 from tallyguard.settings import Settings
 from tallyguard.sources import catalog
 from tallyguard.sources.inputs import read_bronze
 from tallyguard.sources.lake import Lake
+from tallyguard.sources.tables import Table
 from tallyguard.streaming.open_windows import OpenWindows
 from tallyguard.streaming.sinks import Batch
 from tallyguard.streaming.velocity import FEED_TALLIES
-from tests.support import at, bag, bronze, final_plan, tx, write_tables
+from tests.support import at, bag, bronze, configured, final_plan, tx, write_tables
 
 
 def stored_files(rows):
@@ -129,6 +132,55 @@ def test_published_velocity_is_built_by_small_tasks(spark, many_senders):
     assert_written_by_small_tasks(windows)
 
 
+@pytest.mark.parametrize(
+    ("query", "tasks"),
+    [
+        (
+            layers.layer_schemas_publish,
+            {catalog.TOKEN_MAP: 10, catalog.DAILY_REPORT: 10, catalog.VELOCITY: 5},
+        ),
+        (layers.gold_velocity_metrics, {catalog.VELOCITY: 5}),
+        (layers.medallion_selective_refresh, {catalog.DAILY_SUMMARY: 10}),
+        (layers.medallion_merge_run, {catalog.EVENT_DATE_REPORT: 10}),
+        (changes.gold_report_incremental, {catalog.DAILY_REPORT: 10}),
+        (masking.mask_token_map, {catalog.TOKEN_MAP: 10}),
+    ],
+)
+def test_accounts_are_grouped_by_more_tasks_than_the_session_has_partitions(
+    spark, tmp_path, monkeypatch, query, tasks
+):
+    rows = [tx(nameOrig=f"C{n}", nameDest=f"M{n}") for n in range(500)]
+    data_dir = write_tables(tmp_path, transactions_raw=rows, transactions_incoming=rows)
+    by_account = r"hashpartitioning\(.*(?:nameOrig|account_id).*, (\d+)\), ENSURE_REQUIREMENTS"
+    counted, found = Table._counted, {spec: [] for spec in tasks}
+
+    def planning(table, written):
+        if table.spec in found:
+            found[table.spec] += map(int, re.findall(by_account, final_plan(written)))
+        return counted(table, written)
+
+    monkeypatch.setattr(Table, "_counted", planning)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        query(spark, data_dir)
+    for spec, least in tasks.items():
+        assert min(found[spec]) >= least, spec.name
+
+
+@pytest.mark.parametrize(("own", "within"), [(None, "30"), ("10", "30"), ("50", "50")])
+def test_overlapping_jobs_leave_the_session_its_own_partitions_even_if_one_fails(
+    spark, own, within
+):
+    with configured(spark, {sizing.INITIAL_PARTITIONS: own} if own else {}):
+        with pytest.raises(OSError), ExitStack() as first:
+            first.enter_context(sizing.room_for_groups(spark, 20 * sizing.ROWS_PER_TASK))
+            with sizing.room_for_groups(spark, 30 * sizing.ROWS_PER_TASK):
+                first.close()
+                assert spark.conf.get(sizing.INITIAL_PARTITIONS) == within
+                raise OSError("the write failed")
+        assert spark.conf.get(sizing.INITIAL_PARTITIONS, None) == own
+
+
 def test_the_review_queue_takes_as_many_tasks_as_its_windows_need(spark, many_senders):
     queue = investigation.top_suspicious_accounts_daily(spark, many_senders)
     assert "20), REPARTITION_BY_NUM" in final_plan(queue)
